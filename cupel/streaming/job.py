@@ -12,11 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cupel.runtime import is_local
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# State on disk, saved as a log of changes, with one store per partition for a join instead of four.
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a local disk, the default checkpoint writer starts several helper processes for every file it renames.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 _SETTINGS_LOCK = threading.Lock()
 
@@ -56,10 +63,10 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open, just long enough for new queries to copy them."""
-    settings = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
+        settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB_SETTINGS)
+        if is_local(spark):
+            settings |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         try:
             for name in unset:

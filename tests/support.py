@@ -16,7 +16,9 @@ def local_session(checkpoint_dir: str) -> SparkSession:
     builder = SparkSession.builder.master("local[*]").appName("cupel-tests")
     settings = {
         "spark.checkpoint.dir": checkpoint_dir,
-        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
