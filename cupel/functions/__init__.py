@@ -1 +1 @@
-"""Column expressions. Nothing here runs a Spark job."""
+"""Expressions, as Columns or as SQL text. Nothing here runs a Spark job."""

@@ -5,27 +5,23 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cupel.functions.sql import array_of, identifier
+
 
 def quoted(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks, as names from files may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(identifier(name))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def all_present(names: Iterable[str]) -> Column:
-    return all_of(quoted(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in names) or "true")
 
 
 def total(value: Column | str) -> Column:
@@ -33,7 +29,18 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def fan_out(rows: Iterable[Mapping[str, Any]]) -> Column:
-    """A generator that turns each input row into ``rows``, whose values are expressions or constants."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return F.inline(F.array(*structs))
+def fan_out(rows: Iterable[Mapping[str, str | int]]) -> Column:
+    """A generator that turns each input row into ``rows``, whose values are SQL expressions.
+
+    If the expressions are aggregates, the whole table turns into ``rows`` in a single scan.
+    """
+    fields = [", ".join(f"{value} AS {identifier(name)}" for name, value in row.items()) for row in rows]
+    return F.expr(f"inline({array_of(f'struct({row})' for row in fields)})")
+
+
+def evaluated_once(names: Iterable[str]) -> Column:
+    """Selects the columns such that a later filter reads their values instead of computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, but not below a generator.
+    """
+    return fan_out([{name: identifier(name) for name in names}])

@@ -1,4 +1,4 @@
-"""Reading typed values from text.
+"""Reading typed values from text columns, as SQL expressions.
 
 A plain cast raises on bad text in ANSI mode and accepts oddities such as ``1.5d``, ``NaN`` or ``2023`` as a
 time. Each type therefore has a stated format; text outside it is *unreadable* and gives null. Testing the
@@ -7,43 +7,73 @@ format first also spares Spark an exception for every bad value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
-_PADDING = r"[ \t\r\n]*+"
-_WHOLE_NUMBER = r"[+-]?\d++"
-_PLAIN_DECIMAL = r"[+-]?\d{1,300}+(?:\.\d*+)?+"
-_ANY_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
-_CLOCK_TIME = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?"
+from cupel.functions.sql import identifier
+
+
+class _Reading(NamedTuple):
+    """``pattern`` is the format. ``usual`` is a shortcut past it for unpadded text, at a fraction of its cost.
+
+    ``usual`` passes the everyday spelling of a value. Of the other text that it passes, ``cast`` reads none.
+    """
 
+    pattern: str
+    usual: str
+    cast: str
 
-def _has_format(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{_PADDING}{pattern}{_PADDING}\z")
+
+_PADDING = r"[ \t\r\n]*+"
+_UNPADDED = "{0} >= '+' AND {0} < ':' AND contains('0123456789', substr({0}, -1))"
+_SHORT_WHOLE_NUMBER = "octet_length({0}) < 9 AND NOT contains({0}, '.')"
+
+# Narrowest first.
+_READINGS = {
+    "int": _Reading(r"[+-]?\d++", _SHORT_WHOLE_NUMBER, "try_cast({0} AS int)"),
+    "bigint": _Reading(r"[+-]?\d++", _SHORT_WHOLE_NUMBER, "try_cast({0} AS bigint)"),
+    "double": _Reading(
+        r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?",
+        "contains({0}, '.') AND NOT contains({0}, 'x') AND NOT contains({0}, 'X')",
+        # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+        "nanvl(try_cast({0} AS double) % double('inf'), NULL)",
+    ),
+    "timestamp": _Reading(
+        r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?",
+        "octet_length({0}) = 19 AND instr({0}, '-') = 5 AND instr({0}, ' ') = 11 AND substr({0}, 17, 1) = ':'",
+        "try_cast({0} AS timestamp_ntz)",
+    ),
+}
+READABLE_TYPES = tuple(_READINGS)
 
 
-def parse(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``, or null if it is unreadable. White space around the value is ignored.
+def parse(column: str, data_type: str) -> str:
+    """The column's text as ``data_type``, or null if it is unreadable. White space around it is ignored.
 
     ``timestamp`` means clock time without a zone, so results do not depend on the session's time zone.
-    Types other than ``int``, ``bigint``, ``double`` and ``timestamp`` follow Spark's ``try_cast``.
+    Types outside ``READABLE_TYPES`` follow Spark's ``try_cast``.
     """
-    if data_type in ("int", "bigint"):
-        return F.when(_has_format(text, _WHOLE_NUMBER), text.try_cast(data_type))
-    if data_type == "double":
-        number = text.try_cast("double")
-        # Only the rare second form can overflow, so only it pays for the test.
-        is_finite = _has_format(text, _ANY_DECIMAL) & (F.abs(number) < float("inf"))
-        return F.when(_has_format(text, _PLAIN_DECIMAL) | is_finite, number)
-    if data_type == "timestamp":
-        return F.when(_has_format(text, _CLOCK_TIME), text.try_cast("timestamp_ntz"))
-    return text.try_cast(data_type)
-
-
-def is_unreadable(text: Column, data_type: str) -> Column:
+    text = identifier(column)
+    if data_type not in _READINGS:
+        return f"try_cast({text} AS {data_type})"
+    pattern, usual, cast = _READINGS[data_type]
+    is_usual = f"{usual} AND {_UNPADDED}".format(text)
+    has_format = rf"{text} RLIKE r'\A{_PADDING}{pattern}{_PADDING}\z'"
+    return f"if({is_usual} OR {has_format}, {cast.format(text)}, NULL)"
+
+
+def is_unreadable(column: str, data_type: str) -> str:
     """True where there is text, the empty string included, and ``parse`` loses it."""
-    return text.isNotNull() & parse(text, data_type).isNull()
+    return f"({identifier(column)} IS NOT NULL AND {parse(column, data_type)} IS NULL)"
 
 
-def to_cents(amount: Column) -> Column:
-    """An amount in whole cents, halves away from zero. The result is a decimal, so its sums are exact."""
-    return (amount.try_cast("decimal(24,2)") * 100).cast("decimal(26,0)")
+def narrowest_type(column: str) -> str:
+    """The name of the first of ``READABLE_TYPES`` that reads the column's text, else ``string``."""
+    text = identifier(column)
+    # Marks that rule a type out, so that most values are parsed at most once.
+    starts_with_letter = f"{text} >= ':'"
+    never_holds = {"int": ".:", "bigint": ".:", "double": ":", "timestamp": ""}
+    branches = []
+    for data_type, marks in never_holds.items():
+        tests = [*(f"NOT contains({text}, '{mark}')" for mark in marks), f"{parse(column, data_type)} IS NOT NULL"]
+        branches.append(f"WHEN {' AND '.join(tests)} THEN '{data_type}'")
+    return f"CASE WHEN {starts_with_letter} THEN 'string' {' '.join(branches)} ELSE 'string' END"

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted
+from cupel.functions.sql import identifier
 
 AUDIT_PREFIX = "_"
 
@@ -48,4 +48,4 @@ def business_columns(df: DataFrame, prefix: str = AUDIT_PREFIX) -> list[str]:
 
 def drop_metadata(df: DataFrame, prefix: str = AUDIT_PREFIX) -> DataFrame:
     """Keep only the business columns."""
-    return df.select(*map(quoted, business_columns(df, prefix)))
+    return df.select(*map(identifier, business_columns(df, prefix)))

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.sql import array_of, literal
+
 Centre = tuple[float, float]
 
 
@@ -52,8 +54,8 @@ def _fit_centres(positions: DataFrame, weight: str, k: int, seed: int) -> list[C
 
 
 def _nearest_centre(centres: list[Centre]) -> Column:
-    choices = [
-        F.struct(F.hypot(F.col("lat") - lat, F.col("lng") - lng).alias("distance"), F.lit(zone).alias("zone"))
+    choices = (
+        f"struct(hypot(lat - {literal(lat)}, lng - {literal(lng)}) AS distance, {zone} AS zone)"
         for zone, (lat, lng) in enumerate(centres)
-    ]
-    return F.array_min(F.array(*choices))
+    )
+    return F.expr(f"array_min({array_of(choices)})")

@@ -9,11 +9,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_of, fan_out, quoted
-from cupel.functions.parsing import is_unreadable, parse
-
-# Narrowest first.
-INFERABLE_TYPES = ("int", "bigint", "double", "timestamp")
+from cupel.functions.columns import fan_out
+from cupel.functions.parsing import is_unreadable, narrowest_type, parse
+from cupel.functions.sql import identifier, literal
+from cupel.operators.stacking import StackedColumns
 
 
 @dataclass(frozen=True)
@@ -35,19 +34,18 @@ def apply_types(df: DataFrame, types: Mapping[str, str], on_error: Literal["null
     if on_error not in ("null", "raise"):
         raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
 
-    def convert(name: str, data_type: str) -> Column:
-        text = quoted(name)
+    def convert(name: str, data_type: str) -> str:
         if on_error == "null":
-            return parse(text, data_type)
-        complaint = F.concat(F.lit(f"{name}: cannot read as {data_type}: "), text)
-        return F.coalesce(parse(text, data_type), F.when(text.isNotNull(), F.raise_error(complaint)))
+            return parse(name, data_type)
+        text, complaint = identifier(name), literal(f"{name}: cannot read as {data_type}: ")
+        return f"coalesce({parse(name, data_type)}, if({text} IS NULL, NULL, raise_error({complaint} || {text})))"
 
-    return df.withColumns({name: convert(name, data_type) for name, data_type in types.items()})
+    return df.withColumns({name: F.expr(convert(name, data_type)) for name, data_type in types.items()})
 
 
 def has_unreadable(types: Mapping[str, str]) -> Column:
     """Whether conversion would lose any value of the row."""
-    return any_of(is_unreadable(quoted(name), data_type) for name, data_type in types.items())
+    return F.expr(" OR ".join(is_unreadable(name, data_type) for name, data_type in types.items()) or "false")
 
 
 class AuditedConversion:
@@ -63,13 +61,13 @@ class AuditedConversion:
         self.counters = [counter for pair in self.counter_names.values() for counter in pair]
 
     def apply(self, df: DataFrame) -> DataFrame:
-        def flags(side: int) -> dict[str, Column]:
-            return {pair[side]: quoted(name).isNull().cast("int") for name, pair in self.counter_names.items()}
+        def flags(side: int) -> list[str]:
+            return [f"int({identifier(name)} IS NULL) AS {pair[side]}" for name, pair in self.counter_names.items()]
 
-        return apply_types(df.withColumns(flags(0)), self.types).withColumns(flags(1))
+        return apply_types(df.selectExpr("*", *flags(0)), self.types).selectExpr("*", *flags(1))
 
     def sums(self) -> list[Column]:
-        return [F.coalesce(F.sum(counter), F.lit(0)).alias(counter) for counter in self.counters]
+        return [F.expr(f"coalesce(sum({counter}), 0) AS {counter}") for counter in self.counters]
 
     def report(self, sums: Mapping[str, int]) -> list[ColumnAudit]:
         return [
@@ -80,40 +78,60 @@ class AuditedConversion:
 
 def cast_audit(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """``column_name, data_type, nulls_before, nulls_after, new_nulls`` for each listed column, in one scan."""
-    conversion = AuditedConversion(types)
-    per_column = fan_out(
-        {"column_name": name, "data_type": types[name], "nulls_before": F.col(before), "nulls_after": F.col(after)}
-        for name, (before, after) in conversion.counter_names.items()
-    )
-    audit = conversion.apply(df).agg(*conversion.sums()).select(per_column)
-    return audit.withColumn("new_nulls", F.col("nulls_after") - F.col("nulls_before"))
+
+    def audit(name: str, data_type: str) -> dict[str, str]:
+        n_texts, n_values = f"count({identifier(name)})", f"count({parse(name, data_type)})"
+        return {
+            "column_name": literal(name),
+            "data_type": literal(data_type),
+            "nulls_before": f"count(*) - {n_texts}",
+            "nulls_after": f"count(*) - {n_values}",
+            "new_nulls": f"{n_texts} - {n_values}",
+        }
+
+    return df.select(fan_out(audit(name, data_type) for name, data_type in types.items()))
 
 
 def unreadable_values(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """``column_name, raw_value, data_type, n_rows`` for each distinct text that conversion would lose."""
-    lost = {name: F.when(is_unreadable(quoted(name), kind), quoted(name)) for name, kind in types.items()}
-    cells = fan_out({"column_name": name, "raw_value": lost[name], "data_type": types[name]} for name in types)
-    failures = df.select(cells).where(F.col("raw_value").isNotNull())
-    return failures.groupBy("column_name", "raw_value", "data_type").agg(F.count("*").alias("n_rows"))
+    lost = df.selectExpr(
+        *(f"if({parse(name, types[name])} IS NULL, {identifier(name)}, NULL) AS {identifier(name)}" for name in types)
+    )
+    cells = fan_out(
+        {"column_name": literal(name), "raw_value": identifier(name), "data_type": literal(data_type)}
+        for name, data_type in types.items()
+    )
+    failures = lost.select(cells).where("raw_value IS NOT NULL")
+    return failures.groupBy(*failures.columns).agg(F.count("*").alias("n_rows"))
 
 
-def infer_types(df: DataFrame) -> dict[str, str]:
-    """The narrowest type that reads every value, for each text column that has one.
+def inferred_schema(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, position, data_type, n_rows``: the narrowest type that reads every value.
 
     Unlike the CSV reader's own inference, the answer does not depend on the order of the rows, and it uses
-    the formats that ``apply_types`` accepts, so converting with it loses nothing.
+    the formats that ``apply_types`` accepts, so converting with it loses nothing. Empty strings are ignored.
     """
+    stack = StackedColumns(tables)
+    kinds = stack.cells.selectExpr("column_id", f"if(value <> '', {narrowest_type('value')}, NULL) AS kind", "1 AS n")
+    first_fit = """CASE
+        WHEN every(kind = 'int') THEN 'int'
+        WHEN every(kind IN ('int', 'bigint')) THEN 'bigint'
+        WHEN every(kind IN ('int', 'bigint', 'double')) THEN 'double'
+        WHEN every(kind = 'timestamp') THEN 'timestamp'
+        ELSE 'string' END"""
+    columns = (
+        stack.with_every_column(kinds)
+        .groupBy("column_id")
+        .agg(
+            stack.position("column_id").alias("position"),
+            F.expr(first_fit).alias("data_type"),
+            F.count("n").alias("n_rows"),
+        )
+    )
+    return stack.named(columns)
 
-    def fitting_types(text: Column) -> Column:
-        """A bit for each type that reads the value. A number also fits every wider numeric type."""
-        bits = {"int": 0b0111, "bigint": 0b0110, "double": 0b0100, "timestamp": 0b1000}
-        first_fit = [F.when(parse(text, kind).isNotNull(), bits[kind]) for kind in INFERABLE_TYPES]
-        return F.when(text != "", F.coalesce(*first_fit, F.lit(0)))
-
-    cells = df.select(F.posexplode(F.array(*map(quoted, df.columns))).alias("index", "text"))
-    fits = dict(cells.groupBy("index").agg(F.bit_and(fitting_types(F.col("text")))).collect())
-    return {
-        name: next(kind for bit, kind in enumerate(INFERABLE_TYPES) if fits[index] >> bit & 1)
-        for index, name in enumerate(df.columns)
-        if fits.get(index)
-    }
+
+def infer_types(df: DataFrame) -> dict[str, str]:
+    """The ``inferred_schema`` type of each text column that has one other than ``string``."""
+    typed = inferred_schema({"": df}).where("data_type <> 'string'")
+    return dict(typed.select("column_name", "data_type").collect())

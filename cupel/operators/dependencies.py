@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out, total
+from cupel.functions.sql import identifier, literal
 from cupel.operators.stacking import StackedColumns
 from cupel.runtime import literal_frame, materialize
 
@@ -43,7 +44,7 @@ def inclusion_dependencies(tables: Mapping[str, DataFrame], min_containment: flo
     overlaps = materialize(column_pairs.groupBy("child", "parent").agg(F.sum("count").alias("n_shared")))
 
     sizes = overlaps.where(F.col("child") == F.col("parent"))
-    filled = cells.groupBy(F.col("column_id").alias("parent")).agg(F.count("*").alias("parent_rows"))
+    filled = stack.cells.groupBy(F.col("column_id").alias("parent")).agg(F.count("value").alias("parent_rows"))
     described = (
         overlaps.join(sizes.select("child", F.col("n_shared").alias("n_child")), "child")
         .join(sizes.select("parent", F.col("n_shared").alias("n_parent")), "parent")
@@ -71,8 +72,10 @@ def functional_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = list(permutations(columns, 2))
     combinations = df.groupBy(*columns).agg(F.count("*").alias("n"))
-    text = {name: F.col(name).cast("string") for name in columns}
-    per_pair = fan_out({"determinant": a, "dependent": b, "key": text[a], "value": text[b]} for a, b in pairs)
+    text = {name: f"string({identifier(name)})" for name in columns}
+    per_pair = fan_out(
+        {"determinant": literal(a), "dependent": literal(b), "key": text[a], "value": text[b]} for a, b in pairs
+    )
     cells = combinations.select(per_pair, "n").where(F.col("key").isNotNull())
     values = cells.groupBy("determinant", "dependent", "key", "value").agg(F.sum("n").alias("n"))
     keys = values.groupBy("determinant", "dependent", "key").agg(

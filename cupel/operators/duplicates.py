@@ -5,15 +5,19 @@ The *payload* of a row is its business columns other than the key. Rows with a n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present, quoted, total
+from cupel.functions.sql import identifier
 from cupel.functions.text import fingerprint, signature
 from cupel.operators.audit_columns import business_columns
 from cupel.operators.joins import skew_safe_join
+from cupel.operators.stacking import stack_reports
+from cupel.runtime import literal_frame
 
 EXACT, CONFLICTING = "exact", "conflicting"
 
@@ -53,7 +57,7 @@ def classify_duplicates(df: DataFrame, keys: Sequence[str], *also: Column) -> Da
 
     ``also`` adds aggregates, which see each distinct payload of the key once.
     """
-    payload = map(quoted, payload_columns(df, keys))
+    payload = map(identifier, payload_columns(df, keys))
     variants = df.where(all_present(keys)).groupBy(*keys, *payload).agg(F.count("*").alias("_copies"))
     groups = variants.groupBy(*keys).agg(
         F.sum("_copies").alias("n_rows"),
@@ -64,10 +68,12 @@ def classify_duplicates(df: DataFrame, keys: Sequence[str], *also: Column) -> Da
     return groups.where(F.col("n_rows") > 1)
 
 
-def duplicate_totals(classified: DataFrame) -> DataFrame:
-    """``kind, n_keys, n_rows`` over the result of ``classify_duplicates``, listing both kinds even at zero."""
-    both_kinds = classified.sparkSession.range(1).select(F.explode(F.lit([EXACT, CONFLICTING])), F.lit(None))
-    groups = classified.select("kind", "n_rows").union(both_kinds).groupBy("kind")
+def duplicate_totals(classified: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, kind, n_keys, n_rows`` over results of ``classify_duplicates``, listing both kinds even at zero."""
+    keys = stack_reports({name: df.select("kind", "n_rows") for name, df in classified.items()})
+    labels = product(classified, [EXACT, CONFLICTING])
+    kinds = literal_frame(keys.sparkSession, labels, "table_name string, kind string")
+    groups = keys.unionByName(kinds, allowMissingColumns=True).groupBy("table_name", "kind")
     return groups.agg(F.count("n_rows").alias("n_keys"), total("n_rows").alias("n_rows"))
 
 

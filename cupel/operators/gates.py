@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_of, quoted
 from cupel.functions.parsing import is_unreadable
 from cupel.operators.keys import key_uniqueness
 
@@ -56,9 +55,10 @@ def require_key_count(source: DataFrame, result: DataFrame, keys: Sequence[str])
 
 def require_readable(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Raise ``UnreadableValueError`` if converting the text columns to ``types`` would lose any value."""
-    lost = df.select(*(is_unreadable(quoted(name), kind).alias(name) for name, kind in types.items()))
-    flags = [quoted(name) for name in types]
-    n_rows, n_bad_rows, *per_column = lost.agg(F.count("*"), *map(F.count_if, [any_of(flags), *flags])).first()
+    flags = {f"lost_{index}": is_unreadable(name, types[name]) for index, name in enumerate(types)}
+    lost = df.selectExpr(*(f"{test} AS {flag}" for flag, test in flags.items()))
+    counted = ["true", " OR ".join(flags) or "false", *flags]
+    n_rows, n_bad_rows, *per_column = lost.selectExpr(*(f"count_if({test})" for test in counted)).first()
     if n_bad_rows:
         raise UnreadableValueError(sorted(name for name, n in zip(types, per_column) if n), n_rows, n_bad_rows)
     return df

@@ -40,7 +40,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
     Once no node has, every component is a star around its smallest node.
     """
-    ends = links.select(fan_out([{"node": F.col("high"), "down": F.col("low")}, {"node": F.col("low"), "down": None}]))
+    ends = links.select(fan_out([{"node": "high", "down": "low"}, {"node": "low", "down": "NULL"}]))
     nodes = ends.groupBy("node").agg(F.min("down").alias("smallest"), (F.count("*") > 1).alias("unsettled"))
     return nodes.where(F.col("smallest").isNotNull())
 

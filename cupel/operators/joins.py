@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_of, all_present, quoted
+from cupel.functions.columns import all_present
+from cupel.functions.sql import identifier
 
 
 def skew_safe_join(
@@ -25,7 +26,7 @@ def skew_safe_join(
     """
     aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(on)}
     candidates = lookup if match_nulls else lookup.where(all_present(on))
-    same_key = all_of(quoted(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    same_key = F.expr(" AND ".join(f"{identifier(key)} <=> {alias}" for key, alias in aliases.items()))
     return df.join(candidates.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -35,7 +36,7 @@ def lookup_enrich(df: DataFrame, lookup: DataFrame, on: Sequence[str], columns:
     A row appears once per matching lookup row, or once with nulls if its key is null or unmatched.
     """
     joined = skew_safe_join(df, lookup.select(*on, *columns), on)
-    return joined.select(*on, *(quoted(name) for name in joined.columns if name not in on))
+    return joined.select(*map(identifier, dict.fromkeys([*on, *joined.columns])))
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

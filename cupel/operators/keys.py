@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cupel.functions.columns import fan_out, quoted, total
-from cupel.runtime import literal_frame, materialize_measured
+from cupel.functions.columns import fan_out
+from cupel.functions.sql import identifier, literal
+from cupel.runtime import literal_frame
+
+Key = tuple[str, ...]
+
+# 2**18 HyperLogLog registers have a standard error of 0.2%. An estimate rules a key out only if it falls short by
+# eight standard errors and two rows, which happens to a real key about once in 10**15 times.
+_SCREEN_PRECISION = 18
+_SCREEN_MARGIN = 0.016
+_SCREEN_SLACK_ROWS = 2
 
 
 def key_uniqueness(df: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
@@ -19,51 +27,55 @@ def key_uniqueness(df: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFr
     Null is a key value like any other.
     """
     involved = list(dict.fromkeys(name for key in candidates for name in key))
-    masked_keys = fan_out(
-        {"candidate": index, **{f"part_{i}": quoted(name) if name in key else None for i, name in enumerate(involved)}}
-        for index, key in enumerate(candidates)
-    )
-    keys = df.select(masked_keys)
-    groups = keys.groupBy(*keys.columns).count()
-    counts = groups.agg(
-        total(F.when(F.col("candidate") == 0, F.col("count"))).alias("n_rows"),
-        F.array(*(F.count_if(F.col("candidate") == i) for i in range(len(candidates)))).alias("n_distinct"),
-    )
+
+    def masked(key: Sequence[str]) -> dict[str, str]:
+        return {f"part_{i}": identifier(name) if name in key else "NULL" for i, name in enumerate(involved)}
+
+    keys = df.select(fan_out({"candidate": index, **masked(key)} for index, key in enumerate(candidates)))
     report = fan_out(
-        {"key_columns": ",".join(key), "n_rows": F.col("n_rows"), "n_distinct": F.col("n_distinct")[index]}
+        {
+            "key_columns": literal(",".join(key)),
+            "n_rows": "coalesce(sum(count) FILTER (WHERE candidate = 0), 0)",
+            "n_distinct": f"count_if(candidate = {index})",
+        }
         for index, key in enumerate(candidates)
     )
-    return counts.select(report).withColumn("n_excess", F.col("n_rows") - F.col("n_distinct"))
+    return keys.groupBy(*keys.columns).count().select(report).selectExpr("*", "n_rows - n_distinct AS n_excess")
 
 
 def near_keys(df: DataFrame, max_width: int = 3, min_share: Fraction = Fraction(99, 100)) -> DataFrame:
     """``key_columns, n_rows, n_distinct, is_unique`` for each minimal column set that nearly identifies a row.
 
-    Identical rows count once. Sets are tested from narrow to wide, one scan per width. A set is skipped if it
-    contains a near key, or if the product of its parts' distinct counts proves that it cannot be one.
+    Identical rows count once. Counting every set exactly would shuffle the table dozens of times over, so one
+    scan without a shuffle first rules out the sets that are far from being keys. The others are counted exactly,
+    a wider set only after all the narrower ones in it have failed.
     """
-    rows, measured = materialize_measured(df.distinct(), F.count("*").alias("n_rows"))
-    n_rows = measured["n_rows"]
+    n_rows = df.distinct().count()
     needed = max(min_share * n_rows, 1)
-    at_most: dict[tuple[str, ...], int] = {}
-    found: list[tuple[str, ...]] = []
-
-    def upper_bound(key: tuple[str, ...]) -> int:
-        if len(key) == 1:
-            return n_rows
-        return min(at_most[key[i : i + 1]] * at_most[key[:i] + key[i + 1 :]] for i in range(len(key)))
-
-    for width in range(1, max_width + 1):
-        keys = combinations(sorted(df.columns), width)
-        minimal = [key for key in keys if not any(set(smaller) <= set(key) for smaller in found)]
-        at_most.update({key: upper_bound(key) for key in minimal})
-        if hopeful := [key for key in minimal if at_most[key] >= needed]:
-            counted = dict(key_uniqueness(rows, hopeful).select("key_columns", "n_distinct").collect())
-            at_most.update({key: counted[",".join(key)] for key in hopeful})
-            found += [key for key in hopeful if at_most[key] >= needed]
+    keys = [key for width in range(1, max_width + 1) for key in combinations(sorted(df.columns), width)]
+    cutoff = (1 - _SCREEN_MARGIN) * needed - _SCREEN_SLACK_ROWS
+    hopeful = [key for key, estimate in zip(keys, _estimate_distinct(df, keys)) if estimate >= cutoff]
+
+    found: dict[Key, int] = {}
+    while hopeful:
+        narrowest = [key for key in hopeful if not _extends_any(key, hopeful)]
+        counted = dict(key_uniqueness(df, narrowest).select("key_columns", "n_distinct").collect())
+        found |= {key: counted[",".join(key)] for key in narrowest if counted[",".join(key)] >= needed}
+        hopeful = [key for key in hopeful if key not in narrowest and not _extends_any(key, found)]
 
     return literal_frame(
         df.sparkSession,
-        [(",".join(key), n_rows, at_most[key], at_most[key] == n_rows) for key in found],
+        [(",".join(key), n_rows, n_distinct, n_distinct == n_rows) for key, n_distinct in found.items()],
         "key_columns string, n_rows bigint, n_distinct bigint, is_unique boolean",
     )
+
+
+def _extends_any(key: Key, others: Collection[Key]) -> bool:
+    return any(set(other) < set(key) for other in others)
+
+
+def _estimate_distinct(df: DataFrame, keys: Sequence[Key]) -> Sequence[int]:
+    """Each column is hashed once, so a long text costs no more for being in many sets."""
+    hashes = df.selectExpr(*(f"xxhash64({name}) AS {name}" for name in map(identifier, df.columns)))
+    sketches = [f"hll_sketch_agg(xxhash64({', '.join(map(identifier, key))}), {_SCREEN_PRECISION})" for key in keys]
+    return hashes.selectExpr(*(f"hll_sketch_estimate({sketch})" for sketch in sketches)).first()

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.sql import array_of, identifier
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import materialize, materialize_measured
 
@@ -21,57 +22,52 @@ MAX_SORTED_VALUES = 50_000
 # The sketch is read at this many evenly spaced ranks. A bracket spans at most four steps, and the sketch
 # errs by at most a fifth of a step at either end, so less than a hundredth of the values stay inside.
 _GRID_STEPS = 500
+_GRID_SHARES = array_of(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
 _SKETCH_ACCURACY = 5 * _GRID_STEPS
 _SHRINK_PER_PASS = 100
 
 
 class _Bracket:
-    """The aggregates for one value column, given the column that holds its group's bracket."""
-
-    def __init__(self, value: str) -> None:
-        self.name = f"_bracket_{value}"
-        self.value = F.nanvl(F.col(value).cast("double"), F.lit(None))
-        self.low = F.coalesce(F.col(self.name)[0], F.lit(float("-inf")))
-        self.high = F.coalesce(F.col(self.name)[1], F.lit(float("inf")))
-        self.inside = F.when((self.value > self.low) & (self.value < self.high), self.value)
-
-    def _middle_ranks(self) -> tuple[Column, Column]:
-        """The ranks, from 1, of the two middle values. They are equal for an odd count."""
-        n = F.count(self.value)
-        return F.shiftright(n + 1, 1), F.shiftright(n + 2, 1)
-
-    def _ranks_inside(self) -> list[Column]:
-        return [rank - F.count_if(self.value <= self.low) for rank in self._middle_ranks()]
+    """The aggregates for one value column, given the column ``name`` that holds its group's bracket."""
+
+    def __init__(self, column: str, name: str) -> None:
+        self.name = name
+        self.value = f"nanvl(double({identifier(column)}), NULL)"
+        self.low = f"coalesce({name}[0], double('-inf'))"
+        self.high = f"coalesce({name}[1], double('inf'))"
+        self.inside = f"if({self.value} > {self.low} AND {self.value} < {self.high}, {self.value}, NULL)"
+        # The ranks, from 1, of the two middle values among all and among those inside. An odd count has one middle.
+        self.middle_ranks = [f"((count({self.value}) + {offset}) DIV 2)" for offset in (1, 2)]
+        self.ranks_inside = [f"({rank} - count_if({self.value} <= {self.low}))" for rank in self.middle_ranks]
 
     def narrowed(self) -> Column:
-        shares = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})")
-        grid = F.percentile_approx(self.inside, shares, _SKETCH_ACCURACY)
-        n_inside = F.count(self.inside)
-        first, second = self._ranks_inside()
+        grid = f"percentile_approx({self.inside}, {_GRID_SHARES}, {_SKETCH_ACCURACY})"
+        n_inside = f"count({self.inside})"
+        first, second = self.ranks_inside
 
-        def grid_value(rank: Column, offset: int) -> Column:
-            step = F.floor(F.try_divide(rank, n_inside) * _GRID_STEPS) + offset
-            return grid[F.greatest(F.lit(0), F.least(F.lit(_GRID_STEPS), step))]
+        def grid_value(rank: str, offset: int) -> str:
+            step = f"floor(try_divide({rank}, {n_inside}) * {_GRID_STEPS}) + {offset}"
+            return f"{grid}[greatest(0, least({_GRID_STEPS}, {step}))]"
 
-        low = F.coalesce(F.when(first >= 1, grid_value(first, -1)), F.max(self.low))
-        high = F.coalesce(F.when(second <= n_inside, grid_value(second, 2)), F.max(self.high))
-        return F.array(low, high).alias(self.name)
+        low = f"coalesce(if({first} >= 1, {grid_value(first, -1)}, NULL), max({self.low}))"
+        high = f"coalesce(if({second} <= {n_inside}, {grid_value(second, 2)}, NULL), max({self.high}))"
+        return F.expr(f"array({low}, {high}) AS {self.name}")
 
     def median(self) -> Column:
-        values = F.sort_array(F.collect_list(self.inside))
         first, second = (
-            F.when(rank < 1, F.max(self.low))
-            .when(rank > F.count(self.inside), F.max(self.high))
-            .otherwise(F.get(values, (rank - 1).try_cast("int")))
-            for rank in self._ranks_inside()
-        )
-        first_rank, second_rank = self._middle_ranks()
-        missed = (F.count_if(self.value < self.low) >= first_rank) | (F.count_if(self.value <= self.high) < second_rank)
-        return (
-            F.when(F.count(self.value) == 0, None)
-            .when(missed, F.raise_error("the input changed while its median was being computed"))
-            .otherwise(first / 2 + second / 2)
+            f"""CASE WHEN {rank} < 1 THEN max({self.low})
+                     WHEN {rank} > count({self.inside}) THEN max({self.high})
+                     ELSE sort_array(collect_list({self.inside}))[{rank} - 1] END"""
+            for rank in self.ranks_inside
         )
+        first_rank, second_rank = self.middle_ranks
+        return F.expr(f"""
+            CASE WHEN count({self.value}) = 0 THEN NULL
+                 WHEN count_if({self.value} < {self.low}) >= {first_rank}
+                   OR count_if({self.value} <= {self.high}) < {second_rank}
+                 THEN raise_error('the input changed while its median was being computed')
+                 ELSE {first} / 2 + {second} / 2 END
+        """)
 
 
 def group_medians(
@@ -86,7 +82,7 @@ def group_medians(
     Nulls and NaN are skipped, and an even count gives the mean of the two middle values. Null is a key like
     any other. No task holds more than about ``max_sorted`` values of one group.
     """
-    brackets = {result: _Bracket(column) for result, column in medians.items()}
+    brackets = {result: _Bracket(medians[result], f"_bracket_{index}") for index, result in enumerate(medians)}
     unbounded = {bracket.name: F.lit(None).cast("array<double>") for bracket in brackets.values()}
 
     large = df.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > max_sorted)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import fan_out
+from cupel.functions.columns import fan_out, total
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import materialize
 
@@ -18,22 +18,27 @@ def volume_anomalies(df: DataFrame, day: Column, baseline_days: int = 28, sigmas
     whole numbers, so a day exactly on the limit is never flagged by rounding.
     """
     counts = materialize(df.groupBy(day.alias("day")).agg(F.count("*").alias("n"))).where(F.col("day").isNotNull())
-    calendar = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
-    daily = calendar.join(counts, "day", "left").select("day", F.coalesce("n", F.lit(0)).alias("n"))
+    every_day = counts.selectExpr("posexplode(sequence(unix_date(min(day)), unix_date(max(day))))")
+    calendar = every_day.selectExpr("date_from_unix_date(col) AS day", "0 AS age", "pos AS days_before")
 
     # Each day's count goes to itself and to the days whose baseline it belongs to.
-    shared = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+    shared = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
     past = F.when(F.col("age") > 0, F.col("n").cast("decimal(15,0)"))
-    days = shared.groupBy(F.date_add("day", "age").alias("day")).agg(
-        F.max(F.when(F.col("age") == 0, F.col("n"))).alias("n_rows"),
-        F.when(F.count(past) == baseline_days, F.sum(past)).alias("past_sum"),
-        F.sum(past * past).alias("past_squares"),
+    days = (
+        shared.unionByName(calendar, allowMissingColumns=True)
+        .groupBy(F.date_add("day", "age").alias("day"))
+        .agg(
+            F.max("days_before").alias("days_before"),
+            total(F.when(F.col("age") == 0, F.col("n"))).alias("n_rows"),
+            F.when(F.max("days_before") >= baseline_days, total(past)).alias("past_sum"),
+            total(past * past).alias("past_squares"),
+        )
     )
 
     excess = baseline_days * F.col("n_rows") - F.col("past_sum")
     scatter = baseline_days * F.col("past_squares") - F.col("past_sum") * F.col("past_sum")
     is_unusual = excess * excess * (baseline_days - 1) > scatter * (sigmas**2 * baseline_days)
-    return days.where(F.col("n_rows").isNotNull()).select(
+    return days.where(F.col("days_before").isNotNull()).select(
         "day",
         "n_rows",
         (F.col("past_sum").cast("double") / baseline_days).alias("baseline_mean"),
@@ -54,8 +59,7 @@ def distribution_drift(df: DataFrame, series: str, period: str, value: str) -> D
     periods = counts.groupBy(series, period).agg(F.sum("n").alias("n_rows"))
     periods = periods.withColumns({"previous": F.lag(period).over(timeline), "next": F.lead(period).over(timeline)})
 
-    share = F.col("n") / F.col("n_rows")
-    both_sides = fan_out([{period: F.col(period), "change": share}, {period: F.col("next"), "change": -share}])
+    both_sides = fan_out([{period: period, "change": "n / n_rows"}, {period: "next", "change": "-n / n_rows"}])
     changes = skew_safe_join(counts, periods, [series, period]).select(series, value, both_sides)
     per_value = changes.groupBy(series, period, value).agg(F.abs(F.sum("change")).alias("change"))
     moved = per_value.groupBy(series, period).agg(F.least(F.sum("change") / 2, F.lit(1.0)).alias("moved"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.geo import great_circle_km, is_on_earth
+from cupel.functions.sql import array_of, literal
 from cupel.operators.joins import skew_safe_join
 from cupel.operators.medians import group_medians
 
@@ -50,42 +51,43 @@ def anomaly_scores(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     A row scores high if a feature is extreme, or if features that usually move together do not. Missing
     features add nothing. ``df`` is read three times, so pass a stored table.
     """
-    sigmas = _robust_sigmas(df, list(features.values()))
-    standardized = df.withColumn("_sigmas", F.array(*sigmas))
-    z = [F.col("_sigmas")[index] for index in range(len(features))]
+    z = [f"_z{index}" for index in range(len(features))]
+    standardized = _in_robust_sigmas(df.withColumns(dict(zip(z, features.values()))), z)
     covariance = _clipped_covariance(standardized, z)
-    precision = np.linalg.inv(covariance)
 
     # A missing feature takes the value that its most correlated known feature predicts, so the gap is no surprise.
     def filled(i: int) -> Column:
         informants = np.argsort(-np.abs(covariance[i]) / np.sqrt(np.diag(covariance)))
-        return F.coalesce(z[i], *(z[j] * float(covariance[i, j] / covariance[j, j]) for j in informants), F.lit(0.0))
-
-    complete = standardized.withColumn("_sigmas", F.array(*map(filled, range(len(features)))))
-    shares = F.array(*(z[i] * sum(z_j * float(w) for z_j, w in zip(z, row)) for i, row in enumerate(precision)))
-    contributions = [F.col("_shares")[index] for index in range(len(features))]
-    top = F.element_at(F.lit(list(features)), F.array_position("_shares", F.array_max("_shares")).cast("int"))
-    return complete.withColumn("_shares", shares).select(
-        *df.columns, F.sqrt(F.greatest(sum(contributions), F.lit(0.0))).alias("anomaly_score"), top.alias("top_feature")
-    )
-
-
-def _robust_sigmas(df: DataFrame, features: Sequence[Column]) -> list[Column]:
-    """Each feature as its distance from the median in standard deviations, taken from the deciles if they differ."""
-    stats = df.agg(*(F.struct(F.percentile_approx(x, [0.1, 0.5, 0.9]), F.stddev(x)) for x in features)).first()
-    sigmas = []
-    for feature, (deciles, stddev) in zip(features, stats):
+        guesses = [f"{z[j]} * {literal(covariance[i, j] / covariance[j, j])}" for j in informants]
+        return F.expr(f"coalesce({z[i]}, {', '.join(guesses)}, 0)")
+
+    def share(name: str, weights: Sequence[float]) -> str:
+        return f"{name} * ({' + '.join(f'{other} * {literal(weight)}' for other, weight in zip(z, weights))})"
+
+    complete = standardized.withColumns({name: filled(index) for index, name in enumerate(z)})
+    shares = F.expr(array_of(map(share, z, np.linalg.inv(covariance))))
+    squared_distance = " + ".join(f"_shares[{index}]" for index in range(len(z)))
+    top = f"{array_of(map(literal, features))}[array_position(_shares, array_max(_shares)) - 1]"
+    scores = {"anomaly_score": F.expr(f"sqrt(greatest({squared_distance}, 0))"), "top_feature": F.expr(top)}
+    return complete.withColumn("_shares", shares).withColumns(scores).drop("_shares", *z)
+
+
+def _in_robust_sigmas(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column as its distance from the median in standard deviations, taken from the deciles if they differ."""
+    stats = df.selectExpr(*(f"(percentile_approx({x}, array(0.1, 0.5, 0.9), 1000), stddev({x}))" for x in columns))
+    sigmas = {}
+    for name, (deciles, stddev) in zip(columns, stats.first()):
         low, median, high = deciles or (0.0, 0.0, 0.0)
-        sigmas.append((feature - median) / ((high - low) / _DECILE_SPAN or stddev or 1.0))
-    return sigmas
+        spread = (high - low) / _DECILE_SPAN or stddev or 1.0
+        sigmas[name] = F.expr(f"({name} - {literal(median)}) / {literal(spread)}")
+    return df.withColumns(sigmas)
 
 
-def _clipped_covariance(df: DataFrame, z: Sequence[Column]) -> np.ndarray:
+def _clipped_covariance(df: DataFrame, z: Sequence[str]) -> np.ndarray:
     """Second moments with extreme values clipped, so that anomalies do not teach themselves as normal."""
-    clipped = [F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(_CLIP_SIGMAS)), F.lit(-_CLIP_SIGMAS)) for value in z]
-    values = df.select(*(value.alias(f"z{index}") for index, value in enumerate(clipped)))
+    clipped = df.selectExpr(*(f"greatest(least(nvl({x}, 0), {_CLIP_SIGMAS}), -{_CLIP_SIGMAS}) AS {x}" for x in z))
     rows, columns = np.triu_indices(len(z))
-    moments = values.agg(*(F.mean(F.col(f"z{i}") * F.col(f"z{j}")) for i, j in zip(rows, columns))).first()
+    moments = clipped.selectExpr(*(f"mean({z[i]} * {z[j]})" for i, j in zip(rows, columns))).first()
     covariance = np.zeros((len(z), len(z)))
     covariance[rows, columns] = covariance[columns, rows] = [moment or 0.0 for moment in moments]
     return covariance + _RIDGE * np.eye(len(z))

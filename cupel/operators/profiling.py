@@ -10,41 +10,46 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out, quoted
 from cupel.functions.json_lines import json_kind, top_level_fields
+from cupel.functions.sql import array_of, identifier, literal
 from cupel.functions.text import shape
 from cupel.operators.medians import group_medians
-from cupel.operators.stacking import StackedColumns, stack_reports
+from cupel.operators.stacking import StackedColumns
+from cupel.runtime import literal_frame, union_all
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name, n_rows`` for each table."""
-    return stack_reports({name: df.agg(F.count("*").alias("n_rows")) for name, df in tables.items()})
+    """``table_name, n_rows`` for each table, all counted in one stage."""
+    rows = union_all(df.selectExpr(f"{index} AS table_id", "1 AS n") for index, df in enumerate(tables.values()))
+    every_table = rows.sparkSession.range(0, len(tables), numPartitions=1).selectExpr("int(id)", "0")
+    name = F.expr(f"{array_of(map(literal, tables))}[table_id] AS table_name")
+    return rows.union(every_table).groupBy("table_id").agg(name, F.sum("n").alias("n_rows")).drop("table_id")
 
 
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, position, data_type, n_rows`` for every column, even of an empty table."""
-
-    def describe(df: DataFrame) -> DataFrame:
-        columns = fan_out(
-            {"column_name": name, "position": position, "data_type": data_type.removesuffix("_ntz")}
-            for position, (name, data_type) in enumerate(df.dtypes, start=1)
-        )
-        return df.agg(F.count("*").alias("n_rows")).select(columns, "n_rows")
-
-    return stack_reports({name: describe(df) for name, df in tables.items()})
+    sizes = row_counts(tables)
+    columns = [
+        (table, name, position, data_type.removesuffix("_ntz"))
+        for table, df in tables.items()
+        for position, (name, data_type) in enumerate(df.dtypes, start=1)
+    ]
+    ddl = "table_name string, column_name string, position int, data_type string"
+    return literal_frame(sizes.sparkSession, columns, ddl).join(sizes, "table_name")
 
 
-def percentage(part: Column, whole: Column) -> Column:
-    """``part`` of ``whole`` in percent, rounded half up to two decimals without binary rounding error."""
-    return F.round(F.try_divide(part.cast("decimal(20,0)") * 100, whole), 2).cast("double")
+def percentage(part: str, whole: str) -> str:
+    """SQL for one count in percent of another, rounded half up to two decimals in whole-number arithmetic."""
+    return f"(20000 * {part} + {whole}) DIV greatest(2 * {whole}, 1) / 100"
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """``column_name, n_null, null_pct`` for the columns that have nulls, however few, most nulls first."""
-    nulls = F.map_from_arrays(F.lit(df.columns), F.array(*(F.count_if(quoted(name).isNull()) for name in df.columns)))
-    counts = df.agg(F.count("*").alias("n_rows"), nulls.alias("nulls"))
-    columns = counts.select("n_rows", F.explode("nulls").alias("column_name", "n_null")).where(F.col("n_null") > 0)
-    null_pct = percentage(F.col("n_null"), F.col("n_rows")).alias("null_pct")
-    return columns.select("column_name", "n_null", null_pct).orderBy(F.desc("n_null"), "column_name")
+    counts = fan_out(
+        {"column_name": literal(name), "n_null": f"count_if({identifier(name)} IS NULL)", "n_rows": "count(*)"}
+        for name in df.columns
+    )
+    columns = df.select(counts).where("n_null > 0").withColumn("null_pct", F.expr(percentage("n_null", "n_rows")))
+    return columns.drop("n_rows").orderBy(F.desc("n_null"), "column_name")
 
 
 def value_distribution(df: DataFrame, column: str, order: Literal["count", "value"] | None = None) -> DataFrame:
@@ -55,11 +60,11 @@ def value_distribution(df: DataFrame, column: str, order: Literal["count", "valu
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, min_value, max_value`` for columns of one type, ignoring nulls."""
-    ranges = [
-        F.struct(F.lit(name).alias("column_name"), F.min(name).alias("min_value"), F.max(name).alias("max_value"))
+    ranges = fan_out(
+        {"column_name": literal(name), "min_value": f"min({identifier(name)})", "max_value": f"max({identifier(name)})"}
         for name in columns
-    ]
-    return df.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
+    )
+    return df.select(ranges)
 
 
 def count_violations(earlier: str, later: str) -> Column:

@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import fan_out, total
+from cupel.functions.columns import fan_out
+from cupel.functions.sql import identifier, literal
 from cupel.functions.text import tidy
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import union_all
@@ -25,8 +26,8 @@ def _parent_ids(relations: Sequence[Relation]) -> dict[tuple[str, str], int]:
 
 
 def _stack_keys(df: DataFrame, column: str, parent_id: int, relation_id: int) -> DataFrame:
-    key = F.col(column).cast("string").alias("key_value")
-    return df.select(F.lit(parent_id).alias("parent_id"), key, F.lit(relation_id).alias("relation_id"))
+    key = f"string({identifier(column)}) AS key_value"
+    return df.selectExpr(f"{parent_id} AS parent_id", key, f"{relation_id} AS relation_id")
 
 
 def _parent_keys(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
@@ -36,28 +37,27 @@ def _parent_keys(tables: Mapping[str, DataFrame], relations: Sequence[Relation])
 
 
 def _key_usage(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
-    """``parent_id, key_value, is_missing, child_rows``, the last being an array with a count per relation."""
+    """``parent_id, key_value, is_missing``, and in ``rows_<i>`` the key's child rows in each relation."""
     parent_ids = _parent_ids(relations)
     children = [
         _stack_keys(tables[relation.child], relation.column, parent_ids[relation.parent, relation.parent_column], i)
         for i, relation in enumerate(relations)
     ]
-    source = F.col("relation_id")
     keys = union_all([_parent_keys(tables, relations), *children]).groupBy("parent_id", "key_value")
     return keys.agg(
-        (F.col("key_value").isNull() | (F.min(source) >= 0)).alias("is_missing"),
-        F.array(*(F.count_if(source == index) for index in range(len(relations)))).alias("child_rows"),
+        F.expr("key_value IS NULL OR min(relation_id) >= 0 AS is_missing"),
+        *(F.expr(f"count_if(relation_id = {index}) AS rows_{index}") for index in range(len(relations))),
     )
 
 
-def _per_relation(relations: Sequence[Relation], **arrays: str) -> Column:
-    """A row for each relation, with its element of each array column."""
+def _per_relation(relations: Sequence[Relation], **values: str) -> Column:
+    """A row for each relation. ``values`` are SQL over ``_key_usage``, with ``{rows}`` for the relation's count."""
     return fan_out(
         {
-            "child_table": relation.child,
-            "child_column": relation.column,
-            "parent_table": relation.parent,
-            **{name: F.col(array)[index] for name, array in arrays.items()},
+            "child_table": literal(relation.child),
+            "child_column": literal(relation.column),
+            "parent_table": literal(relation.parent),
+            **{name: value.format(rows=f"rows_{index}") for name, value in values.items()},
         }
         for index, relation in enumerate(relations)
     )
@@ -68,14 +68,13 @@ def key_coverage(tables: Mapping[str, DataFrame], relations: Sequence[Relation])
 
     Keys are the child's distinct values, null counting once. Child and parent must have the same type.
     """
-    missing = F.col("is_missing")
-    rows = [F.col("child_rows")[index] for index in range(len(relations))]
-    totals = _key_usage(tables, relations).agg(
-        F.array(*(F.count_if(n > 0) for n in rows)).alias("keys"),
-        F.array(*(F.count_if(missing & (n > 0)) for n in rows)).alias("missing"),
-        F.array(*(total(F.when(missing, n)) for n in rows)).alias("orphans"),
+    totals = _per_relation(
+        relations,
+        n_keys="count_if({rows} > 0)",
+        missing_keys="count_if(is_missing AND {rows} > 0)",
+        missing_rows="coalesce(sum({rows}) FILTER (WHERE is_missing), 0)",
     )
-    return totals.select(_per_relation(relations, n_keys="keys", missing_keys="missing", missing_rows="orphans"))
+    return _key_usage(tables, relations).select(totals)
 
 
 def orphan_counts(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
@@ -91,7 +90,7 @@ def orphaned_keys(tables: Mapping[str, DataFrame], relations: Sequence[Relation]
     """
     missing = _key_usage(tables, relations).where("is_missing")
     tidy_key = tidy(F.col("key_value")).alias("tidy_key")
-    orphans = missing.select("parent_id", "key_value", tidy_key, _per_relation(relations, n_rows="child_rows"))
+    orphans = missing.select("parent_id", "key_value", tidy_key, _per_relation(relations, n_rows="{rows}"))
     repairs = _parent_keys(tables, relations).select("parent_id", tidy_key).distinct().withColumn("found", F.lit(True))
     return skew_safe_join(orphans.where(F.col("n_rows") > 0), repairs, ["parent_id", "tidy_key"]).select(
         "child_table", "child_column", "key_value", "n_rows", F.col("found").isNotNull().alias("repairable")

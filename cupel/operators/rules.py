@@ -22,27 +22,33 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import fan_out, quoted
-from cupel.functions.parsing import is_unreadable, parse
+from cupel.functions.columns import fan_out
+from cupel.functions.parsing import READABLE_TYPES, is_unreadable, narrowest_type, parse
+from cupel.functions.sql import array_of, identifier, literal
 from cupel.operators.stacking import StackedColumns
 from cupel.runtime import literal_frame, union_all
 
-# Tried in this order, narrowest first.
-_TYPES = ("int", "double", "timestamp")
+# Both are tried in this order, narrowest first. A type lists the kinds of value that it reads.
+_TYPES = {"int": ["int"], "double": ["int", "bigint", "double"], "timestamp": ["timestamp"]}
 _FORMATS = ("[0-9a-f]+", "[A-Z]+", r"[\p{Ll}_]+", r"[\p{L}\p{M} '-]+")
 
 _MAX_ALLOWED_VALUES = 50
 _MIN_ROWS_PER_ALLOWED_VALUE = 2
 _TAIL_SHARE = 0.002
+_SIGNIFICANT_DIGITS = 3
 
 _CHECK_SCHEMA = "table_name string, column_name string, rule string, argument string, n_rows long, n_violations long"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE " + literal(rf"\A(?:{pattern})\z")
+
+
+def _is_one_of(text: str, allowed: Sequence[str]) -> str:
+    return f"array_contains({array_of(map(literal, allowed))}, {text})"
 
 
 def suggest_rules(tables: Mapping[str, DataFrame], min_support: float = 0.97) -> DataFrame:
@@ -52,49 +58,64 @@ def suggest_rules(tables: Mapping[str, DataFrame], min_support: float = 0.97) ->
     leave out rare ones. The rows that break a suggested rule are therefore the first suspects.
     """
     stack = StackedColumns(tables)
-    columns = _column_statistics(stack.cells).join(_value_statistics(stack.cells), "column_id")
-    n_values = F.col("n_values")
-
-    def first_supported(counts: str, names: Sequence[str]) -> Column:
-        return F.coalesce(*(F.when(F.col(counts)[i] >= min_support * n_values, name) for i, name in enumerate(names)))
+    counts = stack.cells.groupBy("column_id", "value").agg(F.count("*").alias("n"))
+    columns = _column_statistics(counts, min_support).join(_commonest_values(counts), "column_id")
 
-    data_type, text_format = first_supported("n_readable", _TYPES), first_supported("n_matching", _FORMATS)
-    min_rows = F.greatest(_TAIL_SHARE * n_values, F.lit(_MIN_ROWS_PER_ALLOWED_VALUE))
-    allowed = F.filter("commonest", lambda item: item["n"] >= min_rows)
-    is_listed = F.aggregate(allowed["n"], F.lit(0).cast("long"), lambda a, b: a + b) >= min_support * n_values
-    is_free_text = data_type.isNull() & ~is_listed
+    min_rows = f"greatest({_TAIL_SHARE} * n_values, {_MIN_ROWS_PER_ALLOWED_VALUE})"
+    allowed = f"filter(commonest, item -> item.value IS NOT NULL AND item.n >= {min_rows})"
+    is_listed = f"aggregate({allowed}.n, 0L, (a, b) -> a + b) >= {min_support} * n_values"
+    is_free_text = f"data_type IS NULL AND NOT {is_listed}"
     candidates = {
-        "not_null": (n_values >= min_support * F.col("n_rows"), None),
-        "unique": (is_free_text & (F.col("n_distinct") >= min_support * n_values), None),
-        "readable_as": (data_type.isNotNull(), data_type),
-        "between": (data_type.isin("int", "double") & ~is_listed, F.to_json("number_range")),
-        "one_of": (is_listed, F.to_json(F.sort_array(allowed["value"]))),
-        "matches": (is_free_text & text_format.isNotNull(), text_format),
-        "length_between": (is_free_text, F.to_json("length_range")),
+        "not_null": (f"n_values >= {min_support} * n_rows", "NULL"),
+        "unique": (f"{is_free_text} AND n_distinct >= {min_support} * n_values", "NULL"),
+        "readable_as": ("data_type IS NOT NULL", "data_type"),
+        "between": (f"data_type IN ('int', 'double') AND NOT {is_listed}", "to_json(array(lowest, highest))"),
+        "one_of": (is_listed, f"to_json(sort_array({allowed}.value))"),
+        "matches": (f"{is_free_text} AND text_format IS NOT NULL", "text_format"),
+        "length_between": (is_free_text, "to_json(array(floor(lengths[0]), ceil(lengths[1])))"),
     }
-    rules = fan_out({"rule": rule, "argument": arg, "holds": holds} for rule, (holds, arg) in candidates.items())
+    rules = fan_out(
+        {"rule": literal(rule), "argument": argument, "holds": f"n_values > 0 AND {holds}"}
+        for rule, (holds, argument) in candidates.items()
+    )
     return stack.named(columns.select("column_id", rules).where("holds").drop("holds"))
 
 
-def _column_statistics(cells: DataFrame) -> DataFrame:
-    value = F.col("value")
-    tails = [_TAIL_SHARE, 1 - _TAIL_SHARE]
-    return cells.groupBy("column_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("n_values"),
-        F.array(*(F.count(parse(value, data_type)) for data_type in _TYPES)).alias("n_readable"),
-        F.array(*(F.count_if(_matches(value, pattern)) for pattern in _FORMATS)).alias("n_matching"),
-        F.percentile_approx(parse(value, "double"), tails).alias("number_range"),
-        F.percentile_approx(F.length(value), tails).alias("length_range"),
-    )
+def _column_statistics(counts: DataFrame, min_support: float) -> DataFrame:
+    """Each distinct value is examined once and weighs as much as its ``n`` rows.
+
+    Numbers are rounded outwards to a few digits, which keeps the ranges readable and the percentiles' state small.
+    """
+    values = counts.withColumn("kind", F.expr(narrowest_type("value")))
+    values = values.withColumn("number", F.expr(f"if({_is_one_of('kind', _TYPES['double'])}, double(value), NULL)"))
+    unit = f"pow(10, floor(log10(greatest(abs(number), 1e-30))) + 1 - {_SIGNIFICANT_DIGITS})"
+    n_values = "sum(n) FILTER (WHERE value IS NOT NULL)"
+
+    def first_supported(tests: Mapping[str, str]) -> str:
+        supported = {name: f"sum(if({test}, n, 0)) >= {min_support} * {n_values}" for name, test in tests.items()}
+        return f"CASE {' '.join(f'WHEN {test} THEN {literal(name)}' for name, test in supported.items())} END"
+
+    def limit(rounded: str, share: float) -> str:
+        return f"try_cast(format_string('%.9e', percentile({rounded}(number / {unit}) * {unit}, {share}, n)) AS double)"
+
+    statistics = {
+        "n_rows": "sum(n)",
+        "n_values": n_values,
+        "n_distinct": "count(value)",
+        "data_type": first_supported({name: _is_one_of("kind", kinds) for name, kinds in _TYPES.items()}),
+        "text_format": first_supported({pattern: _matches("value", pattern) for pattern in _FORMATS}),
+        "lowest": limit("floor", _TAIL_SHARE),
+        "highest": limit("ceil", 1 - _TAIL_SHARE),
+        "lengths": f"percentile(length(value), array({_TAIL_SHARE}, {1 - _TAIL_SHARE}), n)",
+    }
+    return values.groupBy("column_id").agg(*(F.expr(f"{value} AS {name}") for name, value in statistics.items()))
 
 
-def _value_statistics(cells: DataFrame) -> DataFrame:
-    counts = cells.where(F.col("value").isNotNull()).groupBy("column_id", "value").agg(F.count("*").alias("n"))
+def _commonest_values(counts: DataFrame) -> DataFrame:
+    """Spark applies the rank limit inside each partition first, so a column's values never meet in one task."""
     rank = F.row_number().over(Window.partitionBy("column_id").orderBy(F.desc("n"), "value"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= _MAX_ALLOWED_VALUES)
-    commonest = top.groupBy("column_id").agg(F.collect_list(F.struct("value", "n")).alias("commonest"))
-    return counts.groupBy("column_id").agg(F.count_if(F.col("n") > 0).alias("n_distinct")).join(commonest, "column_id")
+    return top.groupBy("column_id").agg(F.collect_list(F.struct("value", "n")).alias("commonest"))
 
 
 def check_rules(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:
@@ -109,35 +130,35 @@ def check_rules(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:
         # A distinct count drags every other counter of its aggregate through the shuffle, so it gets its own.
         for group in ([r for r in own if r.rule == "unique"], [r for r in own if r.rule != "unique"]):
             if group:
-                reports.append(_count_violations(tables[name], group))
+                reports.append(tables[name].select(fan_out(map(_checked, group))))
     return union_all(reports).withColumn("support", 1 - F.try_divide("n_violations", "n_rows"))
 
 
-def _count_violations(df: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    counts = df.agg(F.count("*").alias("n"), F.array(*map(_violations, rules)).alias("violations"))
-    return counts.select(
-        fan_out(
-            {**rule.asDict(), "n_rows": F.col("n"), "n_violations": F.col("violations")[index]}
-            for index, rule in enumerate(rules)
-        )
-    )
+def _checked(rule: Row) -> dict[str, str]:
+    described = {name: literal(value) for name, value in rule.asDict().items()}
+    return {**described, "n_rows": "count(*)", "n_violations": _count_violations(rule)}
+
+
+def _count_violations(rule: Row) -> str:
+    text = identifier(rule.column_name)
 
+    def outside_range(value: str) -> str:
+        low, high = map(literal, json.loads(rule.argument))
+        return f"count_if({value} NOT BETWEEN {low} AND {high})"
 
-def _violations(rule: Row) -> Column:
-    value = quoted(rule.column_name)
     match rule.rule:
         case "not_null":
-            return F.count_if(value.isNull())
+            return f"count_if({text} IS NULL)"
         case "unique":
-            return F.count(value) - F.count_distinct(value)
-        case "readable_as":
-            return F.count_if(is_unreadable(value, rule.argument))
+            return f"count({text}) - count(DISTINCT {text})"
+        case "readable_as" if rule.argument in READABLE_TYPES:
+            return f"count_if({is_unreadable(rule.column_name, rule.argument)})"
         case "between":
-            return F.count_if(~parse(value, "double").between(*json.loads(rule.argument)))
+            return outside_range(parse(rule.column_name, "double"))
         case "one_of":
-            return F.count_if(~value.isin(json.loads(rule.argument)))
+            return f"count_if(NOT {_is_one_of(text, json.loads(rule.argument))})"
         case "matches":
-            return F.count_if(~_matches(value, rule.argument))
+            return f"count_if(NOT {_matches(text, rule.argument)})"
         case "length_between":
-            return F.count_if(~F.length(value).between(*json.loads(rule.argument)))
-    raise ValueError(f"unknown rule {rule.rule!r} for {rule.table_name}.{rule.column_name}")
+            return outside_range(f"length({text})")
+    raise ValueError(f"unknown rule {rule.rule}({rule.argument}) for {rule.table_name}.{rule.column_name}")

@@ -12,7 +12,8 @@ from itertools import accumulate, combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_present, fan_out
+from cupel.functions.columns import all_present, evaluated_once, fan_out
+from cupel.functions.sql import identifier, literal
 from cupel.functions.times import epoch_seconds, seconds_between
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import literal_frame, materialize
@@ -23,7 +24,7 @@ def missing_numbers(df: DataFrame, keys: Sequence[str], number: str, slice_size:
 
     With 32-bit numbers a slice holds at most 65,536 distinct values and a key at most 32,768 slices.
     """
-    numbered = df.select(*keys, number).where(all_present(keys) & (F.col(number) >= 1))
+    numbered = df.select(evaluated_once([*keys, number])).where(all_present(keys) & (F.col(number) >= 1))
     slices = numbered.groupBy(*keys, F.floor(F.col(number) / slice_size).alias("_slice")).agg(
         F.sort_array(F.collect_set(number)).alias("_present")
     )
@@ -90,11 +91,12 @@ def value_periods(df: DataFrame, keys: Sequence[str], time: str, value: str, sli
 def misordered_times(df: DataFrame, keep: Sequence[str], milestones: Sequence[str]) -> DataFrame:
     """``*keep, earlier_column, later_column, seconds_early`` for every two milestones of a row in wrong order."""
     checks = fan_out(
-        {"earlier_column": first, "later_column": second, "seconds_early": seconds_between(F.col(second), F.col(first))}
-        for first, second in combinations(milestones, 2)
+        {"earlier_column": literal(a), "later_column": literal(b), "_earlier": identifier(a), "_later": identifier(b)}
+        for a, b in combinations(milestones, 2)
     )
-    findings = df.select(*keep, checks).where(F.col("seconds_early") > 0)
-    return findings.withColumn("seconds_early", F.floor("seconds_early").cast("long"))
+    seconds_early = F.floor(seconds_between(F.col("_later"), F.col("_earlier"))).cast("long").alias("seconds_early")
+    findings = df.select(*keep, checks).where("_later < _earlier")
+    return findings.select(*keep, "earlier_column", "later_column", seconds_early)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
+from cupel.functions.sql import identifier
 from cupel.operators.joins import skew_safe_join
 from cupel.operators.stacking import StackedColumns
 
@@ -39,7 +40,7 @@ def estimate_quantiles(tables: Mapping[str, DataFrame], percents: Sequence[int],
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     sketched = StackedColumns(tables, "double").per_column(F.count("value").alias("n"), quantiles.alias("quantiles"))
     per_percent = fan_out(
-        {"percent": percent, "n_values": F.col("n"), "approx_value": F.col("quantiles")[index]}
+        {"percent": percent, "n_values": "n", "approx_value": f"quantiles[{index}]"}
         for index, percent in enumerate(percents)
     )
     return sketched.select("table_name", "column_name", per_percent)
@@ -60,14 +61,11 @@ def estimate_heavy_keys(tables: Mapping[str, DataFrame], min_share: float = 0.01
     return stack.named(heavy.select("column_id", "key_value", "n_values", "approx_rows"))
 
 
-def _bloom_address(key: Column, n_words: int) -> tuple[Column, Column]:
+def _bloom_address(key: str, n_words: int) -> tuple[Column, Column]:
     """The word that a key belongs to, and the bits that it sets there."""
-    choices = F.xxhash64(key, F.lit("bits"))
-    mask = F.lit(0).cast("long")
-    for index in range(_BITS_PER_KEY):
-        position = F.shiftright(choices, 6 * index).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
-    return F.pmod(F.xxhash64(key), F.lit(n_words)), mask
+    positions = [f"int(shiftright(xxhash64({identifier(key)}, 'bits'), {6 * i}) & 63)" for i in range(_BITS_PER_KEY)]
+    mask = " | ".join(f"shiftleft(1L, {position})" for position in positions)
+    return F.expr(f"pmod(xxhash64({identifier(key)}), {n_words})"), F.expr(mask)
 
 
 def bloom_summary(df: DataFrame, key: str) -> DataFrame:
@@ -76,7 +74,7 @@ def bloom_summary(df: DataFrame, key: str) -> DataFrame:
     Being a table, it is built in parallel, can be stored, and need not fit in any one machine's memory.
     """
     n_words = df.count() // _KEYS_PER_WORD + 1
-    word, mask = _bloom_address(F.col(key), n_words)
+    word, mask = _bloom_address(key, n_words)
     words = df.where(F.col(key).isNotNull()).groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
     return words.withColumn("n_words", F.lit(n_words).cast("long"))
 
@@ -87,7 +85,7 @@ def screen_keys(df: DataFrame, key: str, summary: DataFrame) -> DataFrame:
     A key that is counted as missing is certainly absent from the summarized table.
     """
     any_word = summary.first()
-    word, mask = _bloom_address(F.col(key), any_word.n_words if any_word else 1)
+    word, mask = _bloom_address(key, any_word.n_words if any_word else 1)
     probes = skew_safe_join(df.select(key, word.alias("word")), summary.select("word", "bits"), ["word"])
     is_absent = F.bitwise_not(F.coalesce("bits", F.lit(0))).bitwiseAND(mask) != 0
     return probes.agg(

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted
+from cupel.functions.sql import array_of, identifier, literal
 from cupel.runtime import union_all
 
 
@@ -18,29 +18,32 @@ class StackedColumns:
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], data_type: str = "string") -> None:
-        self.labels: list[tuple[str, str]] = []
+        self.labels: list[tuple[str, str, int]] = []
         parts = []
         for table, df in tables.items():
-            values = F.array(*(quoted(name).cast(data_type) for name in df.columns))
-            cells = df.select(F.posexplode(values).alias("index", "value"))
-            parts.append(cells.select((F.col("index") + len(self.labels)).alias("column_id"), "value"))
-            self.labels += [(table, name) for name in df.columns]
+            values = array_of(f"CAST({identifier(name)} AS {data_type})" for name in df.columns)
+            cells = df.selectExpr(f"posexplode({values})")
+            parts.append(cells.selectExpr(f"pos + {len(self.labels)} AS column_id", "col AS value"))
+            self.labels += [(table, name, position) for position, name in enumerate(df.columns, start=1)]
         self.cells = union_all(parts)
 
     def with_every_column(self, df: DataFrame) -> DataFrame:
         """``df`` plus one otherwise null row per column, so that an empty table still forms its groups."""
         ids = df.sparkSession.range(0, len(self.labels), numPartitions=1)
-        return df.unionByName(ids.select(F.col("id").cast("int").alias("column_id")), allowMissingColumns=True)
+        return df.unionByName(ids.selectExpr("int(id) AS column_id"), allowMissingColumns=True)
 
     def per_column(self, *aggregates: Column) -> DataFrame:
         """One named row for every column. The aggregates must skip nulls in ``value``."""
         return self.named(self.with_every_column(self.cells).groupBy("column_id").agg(*aggregates))
 
     def table_name(self, column_id: str) -> Column:
-        return F.lit([table for table, _ in self.labels])[F.col(column_id)]
+        return F.expr(f"{array_of(literal(table) for table, _, _ in self.labels)}[{column_id}]")
 
     def column_name(self, column_id: str) -> Column:
-        return F.lit([name for _, name in self.labels])[F.col(column_id)]
+        return F.expr(f"{array_of(literal(name) for _, name, _ in self.labels)}[{column_id}]")
+
+    def position(self, column_id: str) -> Column:
+        return F.expr(f"{array_of(str(position) for _, _, position in self.labels)}[{column_id}]")
 
     def named(self, df: DataFrame) -> DataFrame:
         """Replace ``column_id`` by leading ``table_name`` and ``column_name`` columns."""

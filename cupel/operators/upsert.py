@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
+from cupel.functions.sql import identifier, literal
 from cupel.operators.collapse import newest_per_key
 from cupel.operators.joins import skew_safe_join
 
@@ -38,7 +39,8 @@ def value_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], columns:
     """
     before = old.select(*keys, F.struct(*columns).alias("_old"))
     cells = fan_out(
-        {"column_name": name, "old_value": F.col("_old")[name], "new_value": F.col(name)} for name in columns
+        {"column_name": literal(name), "old_value": f"_old.{identifier(name)}", "new_value": identifier(name)}
+        for name in columns
     )
     compared = new.join(before, list(keys), "left").select(*keys, cells, F.col("_old").isNull().alias("is_new"))
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

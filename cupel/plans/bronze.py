@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted, total
+from cupel.functions.columns import fan_out
 from cupel.functions.json_lines import CORRUPT_RECORD
+from cupel.functions.sql import identifier, literal
 from cupel.operators.audit_columns import AUDIT_PREFIX, LINEAGE, SOURCE_FILE, business_columns, lineage, stamp_lineage
 from cupel.operators.profiling import table_summary
 from cupel.operators.stacking import stack_reports
@@ -80,18 +81,17 @@ def control_totals(lake: Lakehouse, specs: Sequence[TableSpec], run_ts: datetime
 
     def measure(spec: TableSpec) -> DataFrame:
         df = stored[spec.name]
-        expected = lineage(spec.landing_file, spec.landing_format, run_ts)
-        stamps = [F.coalesce(F.any_value(name), value).alias(name) for name, value in expected.items()]
-        columns = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                *stamps,
-                F.count("*").alias("n_rows"),
-                F.count_if(quoted(name).isNull()).alias("n_null"),
-                total(F.length(quoted(name).cast("string"))).alias("n_chars"),
-            )
+        columns = fan_out(
+            {
+                "column_name": literal(name),
+                **{stamp: f"any_value({stamp})" for stamp in LINEAGE},
+                "n_rows": "count(*)",
+                "n_null": f"count_if({identifier(name)} IS NULL)",
+                "n_chars": f"coalesce(sum(length(string({identifier(name)}))), 0)",
+            }
             for name in business_columns(df)
-        ]
-        return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        )
+        expected = lineage(spec.landing_file, spec.landing_format, run_ts)
+        return df.select(columns).withColumns({stamp: F.coalesce(stamp, value) for stamp, value in expected.items()})
 
     return stack_reports({spec.name: measure(spec) for spec in specs})

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
-from cupel.functions.parsing import to_cents
 from cupel.functions.times import days_between, month_start
 from cupel.marketplace import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 from cupel.operators.joins import skew_safe_join
@@ -22,7 +21,12 @@ from cupel.sources.text_tables import TextTables
 
 def completeness(tables: TextTables) -> DataFrame:
     """How many order ids occur in each combination of the four order tables, with an example of each."""
-    flags = {"in_orders": "orders", "in_items": "order_items", "in_payments": "order_payments", "in_reviews": "order_reviews"}
+    flags = {
+        "in_orders": "orders",
+        "in_items": "order_items",
+        "in_payments": "order_payments",
+        "in_reviews": "order_reviews",
+    }
     orders = key_membership({flag: tables.text(name) for flag, name in flags.items()}, "order_id")
     return orders.groupBy(*flags).agg(F.count("*").alias("n_orders"), F.min("order_id").alias("example_order_id"))
 
@@ -31,7 +35,7 @@ def reconcile_payments(tables: TextTables, tolerance_cents: int = 1) -> DataFram
     """What each order's items and freight cost against what was paid, in whole cents, and the ``outcome``."""
 
     def cents_per_order(table: str, name: str, *amounts: str) -> DataFrame:
-        cents = sum(total(to_cents(F.col(amount))) for amount in amounts).try_cast("long")
+        cents = sum(total(_to_cents(F.col(amount))) for amount in amounts).try_cast("long")
         rows = tables.without_copies(table).where(F.col("order_id").isNotNull())
         return rows.groupBy("order_id").agg(cents.alias(name))
 
@@ -48,6 +52,11 @@ def reconcile_payments(tables: TextTables, tolerance_cents: int = 1) -> DataFram
     return due.join(paid, "order_id", "full").withColumns({"difference_cents": difference, "outcome": outcome})
 
 
+def _to_cents(amount: Column) -> Column:
+    """An amount in whole cents, halves away from zero. The result is a decimal, so its sums are exact."""
+    return (amount.try_cast("decimal(24,2)") * 100).cast("decimal(26,0)")
+
+
 def monthly_drift(tables: TextTables) -> DataFrame:
     """How far the mix of order statuses, review scores and payment types moves from month to month."""
     purchases = tables.merged("orders").select("order_id", PURCHASE)

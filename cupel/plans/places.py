@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import evaluated_once
 from cupel.functions.geo import great_circle_km, is_on_earth
 from cupel.functions.text import tidy
 from cupel.marketplace import ADDRESS_COLUMNS
@@ -26,7 +27,8 @@ def addresses(tables: TextTables, name: str) -> DataFrame:
 
 def points(tables: TextTables) -> DataFrame:
     """``zip, lat, lng`` of every observed point."""
-    return addresses(tables, "geolocation").select("zip", "geolocation_lat", "geolocation_lng").toDF("zip", "lat", "lng")
+    columns = evaluated_once(["zip", "geolocation_lat", "geolocation_lng"])
+    return addresses(tables, "geolocation").select(columns).toDF("zip", "lat", "lng")
 
 
 def possible_points(tables: TextTables) -> DataFrame:
@@ -64,11 +66,13 @@ def with_route(items: DataFrame, tables: TextTables) -> DataFrame:
 
     def located(name: str, role: str) -> DataFrame:
         zips = tables.merged(name).select(f"{role}_id", F.col(ADDRESS_COLUMNS[name][0]).alias("zip"))
-        return skew_safe_join(zips, positions, ["zip"], "inner").select(f"{role}_id", F.struct("lat", "lng").alias(f"_{role}"))
+        position = F.struct("lat", "lng").alias(f"_{role}")
+        return skew_safe_join(zips, positions, ["zip"], "inner").select(f"{role}_id", position)
 
     orders = tables.merged("orders").select("order_id", "customer_id")
     destinations = skew_safe_join(orders, located("customers", "customer"), ["customer_id"], "inner").drop("customer_id")
-    routed = skew_safe_join(skew_safe_join(items, destinations, ["order_id"]), located("sellers", "seller"), ["seller_id"])
+    routed = skew_safe_join(items, destinations, ["order_id"])
+    routed = skew_safe_join(routed, located("sellers", "seller"), ["seller_id"])
     ends = [F.col(f"_{role}.{axis}") for role in ("seller", "customer") for axis in ("lat", "lng")]
     return routed.select(*items.columns, great_circle_km(*ends).alias("distance_km"))
 
@@ -77,9 +81,11 @@ def address_agreement(tables: TextTables) -> DataFrame:
     """``table_name, outcome, n_rows, n_zips``: how addresses compare with their zip's commonest city and state."""
 
     def tidied(name: str) -> DataFrame:
-        return addresses(tables, name).select("zip", *(tidy(F.col(part)).alias(part) for part in ("city", "state")))
+        rows = addresses(tables, name).withColumns({part: tidy(F.col(part)) for part in ("city", "state")})
+        return rows.select(evaluated_once(["zip", "city", "state"]))
 
-    labels = group_mode(tidied("geolocation").dropna(), ["zip"], ["city", "state"]).toDF("zip", "usual_city", "usual_state")
+    commonest = group_mode(tidied("geolocation").dropna(), ["zip"], ["city", "state"])
+    labels = commonest.toDF("zip", "usual_city", "usual_state")
     claims = stack_reports({name: tidied(name) for name in ("customers", "sellers")})
     outcome = (
         F.when(F.col("zip").isNull(), "no_zip")
@@ -99,7 +105,7 @@ def city_spellings(tables: TextTables) -> DataFrame:
     """``state, city, city_key, n_rows, standard_city`` for every spelling in any table with addresses."""
     cities = union_all(addresses(tables, name).select("state", "city") for name in ADDRESS_COLUMNS)
     spellings = standard_spellings(cities, "state", "city")
-    return spellings.select("state", "city", F.col("folded").alias("city_key"), "n_rows", F.col("standard").alias("standard_city"))
+    return spellings.selectExpr("state", "city", "folded AS city_key", "n_rows", "standard AS standard_city")
 
 
 def build_delivery_zones(lake: Lakehouse, tables: TextTables, n_zones: int = 12) -> DataFrame:

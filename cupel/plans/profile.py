@@ -3,91 +3,99 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted
+from cupel.functions.sql import array_of, identifier, literal
 from cupel.operators.keys import key_uniqueness
-from cupel.operators.profiling import count_violations, percentage, value_distribution
+from cupel.operators.profiling import percentage, value_distribution
 from cupel.operators.relations import orphan_counts
-from cupel.runtime import materialize, run_concurrently, union_all
+from cupel.runtime import literal_frame, materialize_measured, run_concurrently, union_all
 from cupel.sources.text_tables import TextTables
 from cupel.specs import Dataset, TableSpec
 
 log = logging.getLogger(__name__)
 
-WHOLE_TABLE = "*"
-_FINDING_TYPE = "struct<table_name string, check_name string, subject string, n bigint, pct double, ts timestamp_ntz>"
+_FINDING_TYPE = "struct<table_name string, check_name string, subject string, n bigint, pct double, ts string>"
 
 
 def profile_folder(spark: SparkSession, raw: str, dataset: Dataset) -> DataFrame:
-    """``profile_tables`` over a folder of raw CSV files, with empty and unreadable text counted as null.
+    """``profile_tables`` over a folder of raw CSV files, with empty and unreadable text counted as null."""
+    return profile_tables(spark, TextTables.from_csv(spark, raw, dataset).typed, dataset)
 
-    Every file is parsed once: a table that several checks read is first copied to Parquet.
+
+def profile_tables(spark: SparkSession, read: Callable[[str], DataFrame], dataset: Dataset) -> DataFrame:
+    """``table_name, check_name, subject, n, pct, ts``, one row per finding about the typed tables of ``read``.
+
+    The checks are ``rows``; ``duplicates``, the rows beyond one per declared key; ``nulls`` per column that
+    has any; ``orphans`` per relation; ``earliest`` and ``latest`` per time column of the tables in
+    ``time_ranges``; and the data set's distributions and orderings under their own names.
+
+    Each table is read once. That pass answers every check that needs no shuffle, and sets aside the few
+    columns that the others group by.
     """
-    files = TextTables.from_csv(spark, raw, dataset)
-    read_again = {
-        *(spec.name for spec in dataset.tables if spec.key),
-        *(name for relation in dataset.relations for name in (relation.child, relation.parent)),
-        *(check.table for check in dataset.distributions),
+
+    def scan(spec: TableSpec) -> tuple[str, DataFrame | None]:
+        df = read(spec.name)
+        log.info("%s: %s", spec.name, df.schema.simpleString())
+        findings = F.expr(f"to_json({array_of(_scan_checks(df, spec, dataset))}) AS findings")
+        if grouped := _grouped_columns(spec, dataset):
+            stored, measured = materialize_measured(df, findings, keep=grouped)
+            return measured["findings"], stored
+        return df.select(findings).first().findings, None
+
+    scanned, stored = zip(*run_concurrently(spark, scan, dataset.tables))
+    per_table = literal_frame(spark, zip(scanned), "findings string")
+    findings = per_table.select(F.explode(F.from_json("findings", f"array<{_FINDING_TYPE}>")).alias("finding"))
+    findings = union_all([findings.dropna(), *_grouping_checks(dict(zip(dataset.names, stored)), dataset)])
+    return findings.select("finding.*").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+
+
+def _grouped_columns(spec: TableSpec, dataset: Dataset) -> list[str]:
+    used = {
+        *((relation.child, relation.column) for relation in dataset.relations),
+        *((relation.parent, relation.parent_column) for relation in dataset.relations),
+        *((check.table, check.column) for check in dataset.distributions),
     }
+    return sorted({*spec.key, *(column for table, column in used if table == spec.name)})
 
-    def load(name: str) -> tuple[str, DataFrame]:
-        typed = files.typed(name)
-        log.info("%s: %s", name, typed.schema.simpleString())
-        return name, materialize(typed) if name in read_again else typed
 
-    return profile_tables(dict(run_concurrently(spark, load, dataset.names)), dataset)
+def _scan_checks(df: DataFrame, spec: TableSpec, dataset: Dataset) -> Iterator[str]:
+    """The findings that need no shuffle, as aggregates over the table. A column without nulls gives a null."""
+    table = literal(spec.name)
+    yield _finding(table, "rows", n="count(*)")
+    for name in df.columns:
+        n_null = f"count_if({identifier(name)} IS NULL)"
+        nulls = _finding(table, "nulls", literal(name), n=n_null, pct=percentage(n_null, "count(*)"))
+        yield f"if({n_null} > 0, {nulls}, NULL)"
+    if spec.name in dataset.time_ranges:
+        for name in spec.columns_of_type("timestamp"):
+            yield _finding(table, "earliest", literal(name), ts=f"min({identifier(name)})")
+            yield _finding(table, "latest", literal(name), ts=f"max({identifier(name)})")
+    for check in dataset.orderings:
+        if check.table == spec.name:
+            misordered = f"{identifier(check.later)} < {identifier(check.earlier)}"
+            yield _finding(table, check.check_name, n=f"count_if({misordered})")
 
 
-def profile_tables(tables: Mapping[str, DataFrame], dataset: Dataset) -> DataFrame:
-    """``table_name, check_name, subject, n, pct, ts``, one row per finding about the typed ``tables``.
+def _grouping_checks(tables: Mapping[str, DataFrame], dataset: Dataset) -> Iterator[DataFrame]:
+    def reported(df: DataFrame, finding: str) -> DataFrame:
+        return df.selectExpr(f"{finding} AS finding")
 
-    The checks are ``rows``; ``duplicates``, the rows beyond one per declared key; ``nulls`` per column that
-    has any; ``orphans`` per relation; ``earliest`` and ``latest`` per time column of the tables in
-    ``time_ranges``; and the data set's distributions and orderings under their own names.
-    """
-    findings = []
     for spec in dataset.tables:
-        df = tables[spec.name]
-        in_one_scan = df.agg(F.array(*_row_checks(df, spec, dataset)).alias("findings"))
-        findings.append(in_one_scan.select(F.explode("findings").alias("finding")))
         if spec.key:
-            findings.append(key_uniqueness(df, [spec.key]).select(_finding(spec.name, "duplicates", n=F.col("n_excess"))))
+            counts = key_uniqueness(tables[spec.name], [spec.key])
+            yield reported(counts, _finding(literal(spec.name), "duplicates", n="n_excess"))
     for check in dataset.distributions:
         counts = value_distribution(tables[check.table], check.column)
-        findings.append(counts.select(_finding(check.table, check.check_name, F.col("value"), n=F.col("n"))))
+        yield reported(counts, _finding(literal(check.table), check.check_name, "value", n="n"))
     if dataset.relations:
-        orphans = _finding(F.col("child_table"), "orphans", F.col("child_column"), n=F.col("orphan_rows"))
-        findings.append(orphan_counts(tables, dataset.relations).select(orphans))
-    return union_all(findings).where(F.col("finding").isNotNull()).select("finding.*")
+        counts = orphan_counts(tables, dataset.relations)
+        yield reported(counts, _finding("child_table", "orphans", "child_column", n="orphan_rows"))
 
 
-def _row_checks(df: DataFrame, spec: TableSpec, dataset: Dataset) -> Iterator[Column]:
-    """The findings that need no shuffle, as aggregates over the table."""
-    n_rows = F.count("*")
-    yield _finding(spec.name, "rows", n=n_rows)
-    for name in df.columns:
-        n_null = n_rows - F.count(quoted(name))
-        yield F.when(n_null > 0, _finding(spec.name, "nulls", name, n=n_null, pct=percentage(n_null, n_rows)))
-    if spec.name in dataset.time_ranges:
-        for name in spec.columns_of_type("timestamp"):
-            yield _finding(spec.name, "earliest", name, ts=F.min(quoted(name)))
-            yield _finding(spec.name, "latest", name, ts=F.max(quoted(name)))
-    for check in dataset.orderings:
-        if check.table == spec.name:
-            yield _finding(spec.name, check.check_name, n=count_violations(check.earlier, check.later))
-
-
-def _finding(
-    table: str | Column,
-    check: str,
-    subject: str | Column = WHOLE_TABLE,
-    n: Column | None = None,
-    pct: Column | None = None,
-    ts: Column | None = None,
-) -> Column:
-    fields = F.struct(*map(F.lit, (table, check, subject, n, pct, ts)))
-    return fields.cast(_FINDING_TYPE).alias("finding")
+def _finding(table: str, check: str, subject: str = "'*'", n: str = "NULL", pct: str = "NULL", ts: str = "NULL") -> str:
+    """One finding as a struct. All arguments but ``check`` are SQL; the default subject is the whole table."""
+    return f"CAST(struct({table}, {literal(check)}, {subject}, {n}, {pct}, {ts}) AS {_FINDING_TYPE})"

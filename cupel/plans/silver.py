@@ -104,7 +104,8 @@ def refine_enriched(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> Refin
     sums = typed.agg(F.count("*").alias("n_rows"), *conversion.sums()).first()
     audit = _warn_about_new_nulls(spec.name, conversion.report(sums))
 
-    enriched = lookup_enrich(typed.drop(*conversion.counters), lake.read(SILVER, lookup.table), [lookup.on], [lookup.column])
+    entries = lake.read(SILVER, lookup.table)
+    enriched = lookup_enrich(typed.drop(*conversion.counters), entries, [lookup.on], [lookup.column])
     filled = fill_defaults(enriched, dict.fromkeys([lookup.on, lookup.column], lookup.default))
     fallbacks = Observation()
     rows = _write(lake, spec.name, filled.observe(fallbacks, count_fallbacks(lookup.column, lookup.default)), run_ts)
@@ -119,16 +120,18 @@ def refine_enriched(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> Refin
 def refine_collapsed(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> RefineReport:
     """Reduce a table to one row per key, and write it only if no key was lost; a null key is always lost.
 
-    Lineage does not survive, since a collapsed row has many sources.
+    Bronze is read once: the audit rides along with the collapse, and the gate counts the source's keys from its
+    groups. Lineage does not survive, since a collapsed row has many sources.
     """
     keys, means, modes = [spec.collapse.key], spec.collapse.means, spec.collapse.modes
     conversion = AuditedConversion(spec.types)
     typed = conversion.apply(lake.read(BRONZE, spec.name))
-    tallies = tally(typed, keys, means, modes, *conversion.sums())
-    groups, sums = materialize_measured(collapse_tallies(tallies, keys, means, modes, *conversion.sums()), *conversion.sums())
+    nulls = conversion.sums()
+    tallies = tally(typed, keys, means, modes, *nulls)
+    groups, sums = materialize_measured(collapse_tallies(tallies, keys, means, modes, *nulls), *nulls)
     audit = _warn_about_new_nulls(spec.name, conversion.report(sums))
 
-    collapsed = require_key_count(typed, groups.where(all_present(keys)).drop(*conversion.counters), keys)
+    collapsed = require_key_count(groups, groups.where(all_present(keys)).drop(*conversion.counters), keys)
     rows = _write(lake, spec.name, collapsed, run_ts)
     return RefineReport(spec.name, rows, audit, uncovered_keys=_uncovered_keys(lake, spec))
 
@@ -160,6 +163,6 @@ def _write(lake: Lakehouse, table: str, df: DataFrame, run_ts: datetime) -> int:
 
 def _warn_about_new_nulls(table: str, audit: list[ColumnAudit]) -> list[ColumnAudit]:
     for column in audit:
-        if column.new_nulls:
-            log.warning("%s.%s: %d values are unreadable as %s", table, column.column_name, column.new_nulls, column.data_type)
+        if lost := column.new_nulls:
+            log.warning("%s.%s: %d values are unreadable as %s", table, column.column_name, lost, column.data_type)
     return audit

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
+from cupel.functions.sql import literal
 from cupel.functions.text import tidy
 from cupel.marketplace import CATEGORY, GEOLOCATION, PRODUCT_SIZES
 from cupel.operators.collapse import collapse_to_key, group_mean, group_mode
@@ -161,7 +162,7 @@ def product_size_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = impute_medians(inputs.extract(spark, data_dir).typed("products"), CATEGORY, PRODUCT_SIZES, "category")
     products = inputs.new_lakehouse(spark).publish(SILVER, "products_filled", filled)
     cells = fan_out(
-        {"column_name": name, "filled_value": F.col(name), "basis": F.col(f"{name}_basis")} for name in PRODUCT_SIZES
+        {"column_name": literal(name), "filled_value": name, "basis": f"{name}_basis"} for name in PRODUCT_SIZES
     )
     return products.select("product_id", cells).where(F.col("basis").isNotNull())
 

@@ -122,7 +122,7 @@ def classify_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every keyed table, how many repeated keys are harmless copies and how many conflict."""
     tables = inputs.extract(spark, data_dir)
     classified = {spec.name: duplicates.classify_duplicates(tables.text(spec.name), spec.key) for spec in _KEYED}
-    return stack_reports({name: duplicates.duplicate_totals(groups) for name, groups in classified.items()})
+    return duplicates.duplicate_totals(classified)
 
 
 CLASSIFY_DUPLICATE_KEYS_SQL = with_views(

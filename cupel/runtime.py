@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cupel.functions.sql import identifier
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -67,10 +69,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize`` that also evaluates named whole-table aggregates during the same pass."""
+def materialize_measured(
+    df: DataFrame, *metrics: Column, keep: Sequence[str] | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` that also evaluates named whole-table aggregates during the same pass.
+
+    The aggregates see all columns, even if only those in ``keep`` are stored.
+    """
     observation = Observation()
-    stored = materialize(df.observe(observation, *metrics))
+    observed = df.observe(observation, *metrics)
+    stored = materialize(observed if keep is None else observed.select(*map(identifier, keep)))
     return stored, observation.get
 
 
