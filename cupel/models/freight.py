@@ -29,7 +29,8 @@ _PRODUCTS = {"kg_km": "clean_kg * clean_distance_km", "litre_km": "clean_litres
 def examples(tables: TextTables, test_from: str = training.DEFAULT_TEST_FROM) -> DataFrame:
     """One row per item row. Those due for shipping from ``test_from`` on are held out."""
     grams, length, height, width = (F.when(F.col(name) > 0, F.col(name).cast("double")) for name in PRODUCT_SIZES)
-    sizes = tables.merged("products").select("product_id", (grams / 1000).alias("kg"), (length * height * width / 1000).alias("litres"))
+    kg, litres = grams / 1000, length * height * width / 1000
+    sizes = tables.merged("products").select("product_id", kg.alias("kg"), litres.alias("litres"))
     items = skew_safe_join(with_route(tables.typed("order_items"), tables), sizes, ["product_id"])
     split = training.split_by_time(F.col("freight_value"), F.col("shipping_limit_date"), test_from)
     return items.select("order_id", "order_item_id", "freight_value", split, *_INPUTS)

@@ -42,7 +42,11 @@ def examples(tables: TextTables, test_from: str = training.DEFAULT_TEST_FROM) ->
     """
     farthest = F.max(F.struct("distance_km", "seller_id"))
     routes = with_route(tables.text("order_items"), tables).groupBy("order_id")
-    routes = routes.agg(F.count("*").alias("n_items"), farthest["seller_id"].alias("seller_id"), (farthest["distance_km"] / 1000).alias("megametres"))
+    routes = routes.agg(
+        F.count("*").alias("n_items"),
+        farthest["seller_id"].alias("seller_id"),
+        (farthest["distance_km"] / 1000).alias("megametres"),
+    )
     orders = orders_with_state(tables).dropna(subset=[PURCHASE, ESTIMATE]).join(routes, "order_id", "left")
 
     is_late = on_later_day(F.col(DELIVERY), F.col(ESTIMATE))
@@ -68,10 +72,12 @@ def fit(train: DataFrame) -> PipelineModel:
         share_late = train.agg(F.mean(F.col("is_late").cast("double"))).first()[0]
         return training.constant_model(late_probability=f"{share_late or 0.0!r}D")
 
+    inputs = [*(f"clean_{name}" for name in _NUMBERS), *_LABELS]
+    ridge = _PRIOR_ORDERS * spread / n_orders
     stages = [
         training.fit_cleaner(delivered, _NUMBERS),
-        FeatureHasher(inputCols=[*(f"clean_{name}" for name in _NUMBERS), *_LABELS], outputCol="features", numFeatures=_N_WEIGHTS),
-        LinearRegression(labelCol="log_days", regParam=_PRIOR_ORDERS * spread / n_orders, standardization=False, maxIter=30, tol=1e-4),
+        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_N_WEIGHTS),
+        LinearRegression(labelCol="log_days", regParam=ridge, standardization=False, maxIter=30, tol=1e-4),
     ]
     duration = Pipeline(stages=stages).fit(delivered)
     scale = max(duration.stages[-1].summary.rootMeanSquaredError, 1e-3) * math.sqrt(3) / math.pi
@@ -89,4 +95,5 @@ def train(lake: Lakehouse, tables: TextTables, test_from: str = training.DEFAULT
     model = fit(training.rows_of(orders, TRAIN))
     training.save_model(lake, NAME, model)
     predictions = predict(model, orders)
-    return training.reported(NAME, Trained(predictions, "AUC", training.held_out_auc(predictions, "is_late", "late_probability")))
+    auc = training.held_out_auc(predictions, "is_late", "late_probability")
+    return training.reported(NAME, Trained(predictions, "AUC", auc))

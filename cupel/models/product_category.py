@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.marketplace import CATEGORY, PRODUCTS
-from cupel.models.training import TEST, TRAIN, Trained, constant_model, fit_cleaner, reported, rows_of, save_model, split
+from cupel.models import training
+from cupel.models.training import TEST, TRAIN, Trained
 from cupel.runtime import materialize
 from cupel.sources.tables import Lakehouse
 from cupel.sources.text_tables import TextTables
@@ -27,15 +28,15 @@ def examples(tables: TextTables) -> DataFrame:
     """One row per product. Those whose id ends in 0, 1 or 2 are held out."""
     is_test = F.right("product_id", F.lit(1)).isin("0", "1", "2")
     logs = [F.when(F.col(name) > 0, F.log(name)).alias(name) for name in _MEASURES]
-    return tables.merged("products").select("product_id", CATEGORY, split(F.col(CATEGORY), is_test), *logs)
+    return tables.merged("products").select("product_id", CATEGORY, training.split(F.col(CATEGORY), is_test), *logs)
 
 
 def fit(train: DataFrame) -> PipelineModel:
     if train.isEmpty():
-        return constant_model(predicted_category="CAST(NULL AS string)")
+        return training.constant_model(predicted_category="CAST(NULL AS string)")
     labels = StringIndexer(inputCol=CATEGORY, outputCol="label").fit(train)
     stages = [
-        fit_cleaner(train, _MEASURES),
+        training.fit_cleaner(train, _MEASURES),
         VectorAssembler(inputCols=[f"clean_{name}" for name in _MEASURES], outputCol="features"),
         NaiveBayes(modelType="gaussian"),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
@@ -55,8 +56,9 @@ def predict(model: PipelineModel, products: DataFrame) -> DataFrame:
 def train(lake: Lakehouse, tables: TextTables) -> Trained:
     """Fit and store the model, and measure its accuracy."""
     products = materialize(examples(tables))
-    model = fit(rows_of(products, TRAIN))
-    save_model(lake, NAME, model)
+    model = fit(training.rows_of(products, TRAIN))
+    training.save_model(lake, NAME, model)
     predictions = predict(model, products)
     is_right = (F.col("predicted_category") == F.col(CATEGORY)).cast("double")
-    return reported(NAME, Trained(predictions, "accuracy", rows_of(predictions, TEST).agg(F.mean(is_right)).first()[0]))
+    accuracy = training.rows_of(predictions, TEST).agg(F.mean(is_right)).first()[0]
+    return training.reported(NAME, Trained(predictions, "accuracy", accuracy))

@@ -63,4 +63,5 @@ def train(lake: Lakehouse, tables: TextTables, test_from: str = training.DEFAULT
     model = fit(training.rows_of(reviews, TRAIN))
     training.save_model(lake, NAME, model)
     predictions = predict(model, reviews)
-    return training.reported(NAME, Trained(predictions, "AUC", training.held_out_auc(predictions, "is_low", "low_probability")))
+    auc = training.held_out_auc(predictions, "is_low", "low_probability")
+    return training.reported(NAME, Trained(predictions, "AUC", auc))

@@ -47,13 +47,14 @@ def volume_anomalies(df: DataFrame, day: Column, baseline_days: int = 28, sigmas
     )
 
 
-def distribution_drift(df: DataFrame, series: str, period: str, value: str) -> DataFrame:
+def distribution_drift(df: DataFrame, series: str, period: str, value: str, weight: str | None = None) -> DataFrame:
     """``series, period, n_rows, previous, distance`` for each period of each series that has rows.
 
     The distance is the total variation between the value shares of the period and of the nearest earlier
     one: 0 for the same distribution, 1 for no value in common. Null is a value; undated rows are ignored.
+    The column ``weight``, if given, says how many rows each row stands for.
     """
-    counts = df.groupBy(series, period, value).agg(F.count("*").alias("n"))
+    counts = df.groupBy(series, period, value).agg(F.sum(weight or F.lit(1)).alias("n"))
     counts = materialize(counts).where(F.col(period).isNotNull())
     timeline = Window.partitionBy(series).orderBy(period)
     periods = counts.groupBy(series, period).agg(F.sum("n").alias("n_rows"))

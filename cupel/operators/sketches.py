@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import fan_out
+from cupel.functions.columns import fan_out, total
 from cupel.functions.sql import identifier
 from cupel.operators.joins import skew_safe_join
 from cupel.operators.stacking import StackedColumns
@@ -19,6 +19,9 @@ HLL_PRECISION = 14
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
+# The filter of up to four million keys, 16 MB of words and bits, is small enough to broadcast.
+_BROADCAST_WORDS = 1_000_000
+
 
 def distinct_sketch(value: Column) -> Column:
     """An aggregate: a HyperLogLog sketch of the non-null values, hashed first so that empty strings count."""
@@ -79,17 +82,24 @@ def bloom_summary(df: DataFrame, key: str) -> DataFrame:
     return words.withColumn("n_words", F.lit(n_words).cast("long"))
 
 
-def screen_keys(df: DataFrame, key: str, summary: DataFrame) -> DataFrame:
+def screen_keys(df: DataFrame, key: str, summary: DataFrame, max_broadcast_words: int = _BROADCAST_WORDS) -> DataFrame:
     """One row of ``n_rows, n_null_keys, approx_missing_keys``, testing keys against a ``bloom_summary``.
 
-    A key that is counted as missing is certainly absent from the summarized table.
+    A key that is counted as missing is certainly absent from the summarized table. A small filter is broadcast,
+    and only the missing keys are shuffled. A large one is joined to the distinct keys, so a hot key is one row.
     """
     any_word = summary.first()
-    word, mask = _bloom_address(key, any_word.n_words if any_word else 1)
-    probes = skew_safe_join(df.select(key, word.alias("word")), summary.select("word", "bits"), ["word"])
+    n_words = any_word.n_words if any_word else 1
+    words, keys = summary.select("word", "bits"), df.selectExpr(f"{identifier(key)} AS key", "1 AS n")
+    if n_words <= max_broadcast_words:
+        words = F.broadcast(words)
+    else:
+        keys = keys.groupBy("key").agg(F.sum("n").alias("n"))
+
+    word, mask = _bloom_address("key", n_words)
     is_absent = F.bitwise_not(F.coalesce("bits", F.lit(0))).bitwiseAND(mask) != 0
-    return probes.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col(key).isNull()).alias("n_null_keys"),
-        F.count_distinct(F.when(is_absent, F.col(key))).alias("approx_missing_keys"),
+    return skew_safe_join(keys.withColumn("word", word), words, ["word"]).agg(
+        total("n").alias("n_rows"),
+        total(F.when(F.isnull("key"), F.col("n"))).alias("n_null_keys"),
+        F.count_distinct(F.when(is_absent, F.col("key"))).alias("approx_missing_keys"),
     )

@@ -36,7 +36,8 @@ def buyers(tables: TextTables) -> DataFrame:
     purchases = tables.typed("orders").groupBy("customer_id").agg(F.max(PURCHASE).alias("used_at"))
     customers = addresses(tables, "customers").where(F.col("customer_unique_id").isNotNull())
     parts = ["zip", "city", "state"]
-    address = preferred(parts, F.col("zip").isNull(), latest(F.col("used_at")), *(smallest(F.col(part)) for part in parts))
+    tie_breaks = [smallest(F.col(part)) for part in parts]
+    address = preferred(parts, F.isnull("zip"), latest(F.col("used_at")), *tie_breaks)
     return (
         skew_safe_join(customers, purchases, ["customer_id"])
         .groupBy("customer_unique_id")

@@ -7,7 +7,7 @@ before it is joined, so repeated keys never multiply a figure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
@@ -16,14 +16,33 @@ from cupel.marketplace import CATEGORY, DELIVERY, ENGLISH_CATEGORY, ESTIMATE, HA
 from cupel.operators.gates import require_unique
 from cupel.operators.joins import fill_defaults, lookup_enrich, skew_safe_join
 from cupel.operators.medians import group_medians
+from cupel.operators.sequences import number_rows
 from cupel.plans.entities import product_categories
 from cupel.plans.places import with_route
-from cupel.runtime import materialize
+from cupel.runtime import materialize, run_concurrently
+from cupel.sources.tables import GOLD, Lakehouse
 from cupel.sources.text_tables import TextTables
 
 DISTANCE_BAND_KM = 250
 
 
+def build_gold(lake: Lakehouse, tables: TextTables) -> dict[str, int]:
+    """Replace every reporting table and return the rows written for each."""
+    reports = {
+        "order_facts": order_facts,
+        "category_monthly_revenue": category_monthly_revenue,
+        "category_sizes": category_sizes,
+        "seller_scorecard": seller_scorecard,
+        "delivery_by_state": delivery_by_state,
+        "shipping_distance": shipping_distance,
+    }
+
+    def build(name: str) -> tuple[str, int]:
+        return name, lake.replace(GOLD, name, reports[name](tables))
+
+    return dict(run_concurrently(lake.spark, build, reports))
+
+
 def orders_with_state(tables: TextTables) -> DataFrame:
     """One typed row per order, with its ``customer_state``."""
     states = tables.merged("customers").select("customer_id", "customer_state")
@@ -31,10 +50,9 @@ def orders_with_state(tables: TextTables) -> DataFrame:
 
 
 def item_totals(tables: TextTables) -> DataFrame:
-    return (
-        tables.without_copies("order_items")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("n_items"), F.sum("price").alias("item_total"), F.sum("freight_value").alias("freight_total"))
+    items = tables.without_copies("order_items").groupBy("order_id")
+    return items.agg(
+        F.count("*").alias("n_items"), F.sum("price").alias("item_total"), F.sum("freight_value").alias("freight_total")
     )
 
 
@@ -133,18 +151,23 @@ def shipping_distance(tables: TextTables) -> DataFrame:
     return (
         with_route(tables.without_copies("order_items"), tables)
         .groupBy(band.cast("int").alias("band_km"))
-        .agg(F.count("*").alias("n_items"), F.mean("freight_value").alias("mean_freight"), F.mean("price").alias("mean_price"))
+        .agg(
+            F.count("*").alias("n_items"),
+            F.mean("freight_value").alias("mean_freight"),
+            F.mean("price").alias("mean_price"),
+        )
     )
 
 
 def category_sizes(tables: TextTables) -> DataFrame:
     """Products per English category, largest first, with the reasons why some fall back to the default."""
-    products = lookup_enrich(tables.text("products"), tables.text("category_translation"), [CATEGORY], [ENGLISH_CATEGORY])
+    translations = tables.text("category_translation")
+    products = lookup_enrich(tables.text("products"), translations, [CATEGORY], [ENGLISH_CATEGORY])
     own, english = F.col(CATEGORY), F.col(ENGLISH_CATEGORY)
     sizes = products.groupBy(F.coalesce(english, F.lit(UNKNOWN_CATEGORY)).alias(ENGLISH_CATEGORY)).agg(
         F.count("*").alias("n_products"),
         F.count_if(own.isNull()).alias("n_no_category"),
         F.count_if(own.isNotNull() & english.isNull()).alias("n_untranslated"),
     )
-    # This window sees at most one row per entry of the lookup, however many products there are.
-    return sizes.withColumn("position", F.row_number().over(Window.orderBy(F.desc("n_products"), ENGLISH_CATEGORY)))
+    ranked = number_rows(sizes, [F.desc("n_products"), F.asc(ENGLISH_CATEGORY)], "position")
+    return ranked.withColumn("position", F.col("position").cast("int"))

@@ -60,16 +60,17 @@ def _to_cents(amount: Column) -> Column:
 def monthly_drift(tables: TextTables) -> DataFrame:
     """How far the mix of order statuses, review scores and payment types moves from month to month."""
     purchases = tables.merged("orders").select("order_id", PURCHASE)
+    payments = tables.text("order_payments").groupBy("order_id", "payment_type").agg(F.count("*").alias("n"))
     dated = {
-        "order_status": (tables.typed("orders"), PURCHASE),
-        "review_score": (tables.typed("order_reviews"), "review_creation_date"),
-        "payment_type": (skew_safe_join(tables.text("order_payments"), purchases, ["order_id"]), PURCHASE),
+        "order_status": (tables.typed("orders").withColumn("n", F.lit(1)), PURCHASE),
+        "review_score": (tables.typed("order_reviews").withColumn("n", F.lit(1)), "review_creation_date"),
+        "payment_type": (skew_safe_join(payments, purchases, ["order_id"]), PURCHASE),
     }
     series = {
-        name: df.select(month_start(F.col(time)).alias("month_start"), F.col(name).cast("string").alias("value"))
+        name: df.select(month_start(F.col(time)).alias("month_start"), F.col(name).cast("string").alias("value"), "n")
         for name, (df, time) in dated.items()
     }
-    drift = distribution_drift(stack_reports(series, "column_name"), "column_name", "month_start", "value")
+    drift = distribution_drift(stack_reports(series, "column_name"), "column_name", "month_start", "value", "n")
     return drift.withColumnRenamed("previous", "previous_month")
 
 

@@ -31,7 +31,9 @@ class MergeReport:
     set_aside: int
 
 
-def merge_updates(lake: Lakehouse, updates: DataFrame, run_ts: datetime, source: str = "order_updates.parquet") -> MergeReport:
+def merge_updates(
+    lake: Lakehouse, updates: DataFrame, run_ts: datetime, source: str = "order_updates.parquet"
+) -> MergeReport:
     """Upsert updates into Silver orders, which from then on carry the ``update_id`` and ``extracted_at`` applied.
 
     An order's newest update replaces all its stored rows. Merging again, or in any order, gives the same
@@ -46,7 +48,7 @@ def merge_updates(lake: Lakehouse, updates: DataFrame, run_ts: datetime, source:
     )
     report = MergeReport(**counts, set_aside=_set_aside(lake, updates.where(F.col("order_id").isNull())))
     if report.inserted or report.replaced:
-        stamped = stamp_lineage(changes.drop("_is_insert"), source, source.rpartition(".")[2], run_ts)
+        stamped = stamp_lineage(changes.drop("_is_insert"), source, "parquet", run_ts)
         lake.replace(SILVER, ORDERS.name, replace_by_key(stored, stamp_processed(stamped, run_ts), ORDERS.key))
     log.info("orders: %s", report)
     return report

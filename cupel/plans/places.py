@@ -70,8 +70,8 @@ def with_route(items: DataFrame, tables: TextTables) -> DataFrame:
         return skew_safe_join(zips, positions, ["zip"], "inner").select(f"{role}_id", position)
 
     orders = tables.merged("orders").select("order_id", "customer_id")
-    destinations = skew_safe_join(orders, located("customers", "customer"), ["customer_id"], "inner").drop("customer_id")
-    routed = skew_safe_join(items, destinations, ["order_id"])
+    destinations = skew_safe_join(orders, located("customers", "customer"), ["customer_id"], "inner")
+    routed = skew_safe_join(items, destinations.drop("customer_id"), ["order_id"])
     routed = skew_safe_join(routed, located("sellers", "seller"), ["seller_id"])
     ends = [F.col(f"_{role}.{axis}") for role in ("seller", "customer") for axis in ("lat", "lng")]
     return routed.select(*items.columns, great_circle_km(*ends).alias("distance_km"))

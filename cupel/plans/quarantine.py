@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present, any_of
@@ -17,7 +17,7 @@ from cupel.operators.duplicates import repeated_keys
 from cupel.operators.gates import GateError
 from cupel.operators.joins import mark_known, skew_safe_join
 from cupel.operators.relations import orphan_counts
-from cupel.runtime import materialize_measured, run_concurrently
+from cupel.runtime import literal_frame, materialize_measured, run_concurrently
 from cupel.sources.tables import CONSISTENT, QUARANTINE, SILVER, Lakehouse
 from cupel.sources.text_tables import TextTables
 from cupel.specs import Relation
@@ -59,10 +59,10 @@ def validate_items(lake: Lakehouse, tables: TextTables) -> ValidationReport:
         *(F.count_if(F.array_contains("reasons", name)).alias(name) for name in rules),
     )
     passes = F.size("reasons") == 0
+    valid = apply_types(judged.where(passes).drop("reasons"), spec.types)
+    invalid = judged.where(~passes).withColumn("reasons", F.array_join("reasons", ","))
     report = ValidationReport(
-        lake.replace(SILVER, VALID_ITEMS, apply_types(judged.where(passes).drop("reasons"), spec.types)),
-        lake.replace(QUARANTINE, INVALID_ITEMS, judged.where(~passes).withColumn("reasons", F.array_join("reasons", ","))),
-        per_rule,
+        lake.replace(SILVER, VALID_ITEMS, valid), lake.replace(QUARANTINE, INVALID_ITEMS, invalid), per_rule
     )
     log.info("order_items: %s", report)
     return report
@@ -79,6 +79,11 @@ class CleanupReport:
     n_cascaded: int
 
 
+def cleanup_frame(spark: SparkSession, reports: Sequence[CleanupReport]) -> DataFrame:
+    columns = "table_name string, n_rows bigint, n_kept bigint, n_direct bigint, n_cascaded bigint"
+    return literal_frame(spark, map(astuple, reports), columns)
+
+
 def remove_orphans(lake: Lakehouse, tables: TextTables, relations: Sequence[Relation]) -> list[CleanupReport]:
     """Write a referentially consistent copy of the child tables, and their removed rows to quarantine.
 
@@ -108,7 +113,9 @@ def remove_orphans(lake: Lakehouse, tables: TextTables, relations: Sequence[Rela
     return reports
 
 
-def _mark_removals(df: DataFrame, name: str, judged: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
+def _mark_removals(
+    df: DataFrame, name: str, judged: Mapping[str, DataFrame], relations: Sequence[Relation]
+) -> DataFrame:
     """Add ``_removal``: null for a kept row, else ``direct`` or ``cascaded``."""
     marked, survivals = df, []
     for index, relation in enumerate(relation for relation in relations if relation.child == name):

@@ -72,6 +72,7 @@ def refresh(lake: Lakehouse, dataset: Dataset, landing: str, run_ts: datetime, s
     """
     journal = Journal(lake, run_ts)
     run_no = journal.start_run()
+    log.info("run %d of the refresh with run time %s", run_no, as_utc(run_ts).isoformat())
 
     def build_bronze(spec: TableSpec) -> Outcome:
         ingest_sources(lake, [spec], landing, run_ts)

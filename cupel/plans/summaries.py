@@ -35,7 +35,8 @@ def screen_relations(lake: Lakehouse, tables: TextTables) -> DataFrame:
     def screen(relation: Relation) -> DataFrame:
         summary = lake.read(QUALITY, _key_filter_name(relation.parent, relation.parent_column))
         counts = screen_keys(tables.text(relation.child), relation.column, summary)
-        return counts.select(F.lit(relation.child).alias("child_table"), F.lit(relation.column).alias("child_column"), "*")
+        labels = F.lit(relation.child).alias("child_table"), F.lit(relation.column).alias("child_column")
+        return counts.select(*labels, "*")
 
     return union_all(run_concurrently(lake.spark, screen, tables.dataset.relations))
 

@@ -4,3 +4,25 @@ A query runs the library's jobs and operators over whole tables. Whatever it has
 lakehouse in scratch space. Where SQL can say what a query returns, a ``*_SQL`` constant beside the query says
 it independently for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name: the public functions of the modules in this package, helper modules aside."""
+    names = {module.name for module in pkgutil.iter_modules(__path__)} - {"inputs", "duckdb_views"}
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in sorted(names))
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.functions.json_lines import CORRUPT_RECORD
 from cupel.marketplace import CATEGORY_TRANSLATION, GEOLOCATION, MARKETPLACE, ORDER_ITEMS, ORDER_REVIEWS, PRODUCTS
 from cupel.operators.audit_columns import SOURCE_FILE
-from cupel.operators.profiling import json_fields, table_summary
+from cupel.operators.conversion import inferred_schema
+from cupel.operators.profiling import json_fields
 from cupel.plans import bronze
 from cupel.plans.landing import export_csv
 from cupel.queries import inputs
 from cupel.queries.duckdb_views import typed, with_views
 from cupel.runtime import literal_frame, run_concurrently, scratch_path
 from cupel.sources import files
+from cupel.sources.text_tables import TextTables
 from cupel.specs import TableSpec
 
 log = logging.getLogger(__name__)
@@ -84,12 +86,7 @@ def items_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema and size of each raw CSV file, with types inferred from all of its values."""
-    folder = _csv_folder(spark, data_dir, *MARKETPLACE.tables)
-
-    def read(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, files.scan_csv_inferred(spark, f"{folder}/{spec.raw_file}")
-
-    return table_summary(dict(run_concurrently(spark, read, MARKETPLACE.tables)))
+    return inferred_schema(TextTables.from_csv(spark, _csv_folder(spark, data_dir, *MARKETPLACE.tables)).texts())
 
 
 CSV_INFERRED_SCHEMA_SQL = with_views(f"""

@@ -11,7 +11,8 @@ from cupel.plans.bronze import ingest_tables
 from cupel.plans.landing import land_tables
 from cupel.runtime import scratch_path
 from cupel.sources.files import unpack_files
-from cupel.sources.tables import Lakehouse
+from cupel.sources.storage import StoragePath
+from cupel.sources.tables import BRONZE, Lakehouse
 from cupel.sources.text_tables import TextTables
 from cupel.specs import TableSpec
 
@@ -21,6 +22,9 @@ PROCESSING_TIME = datetime(2025, 3, 15, 1, tzinfo=UTC)
 
 
 def extract(spark: SparkSession, data_dir: str) -> TextTables:
+    """The source tables of an extract, or the Bronze tables if ``data_dir`` is the root of a lakehouse."""
+    if StoragePath(spark, f"{data_dir}/{BRONZE}").exists():
+        return TextTables.from_bronze(Lakehouse(spark, data_dir))
     return TextTables.from_extract(spark, data_dir)
 
 

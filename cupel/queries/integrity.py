@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from cupel.operators.stacking import stack_reports
 from cupel.plans import order_checks, places, quarantine
 from cupel.queries import inputs
 from cupel.queries.duckdb_views import distance_km, typed_columns, union, unreadable, with_views
-from cupel.runtime import literal_frame, materialize
+from cupel.runtime import materialize
 from cupel.sources.tables import QUARANTINE, SILVER
 
 
@@ -192,9 +191,7 @@ ORDER_ITEMS_QUARANTINE_SQL = f"""
 def referential_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the order tables without orphans; returns what was kept, removed, and removed in turn."""
     lake, tables = inputs.new_lakehouse(spark), inputs.extract(spark, data_dir)
-    reports = quarantine.remove_orphans(lake, tables, REQUIRED_RELATIONS)
-    columns = "table_name string, n_rows bigint, n_kept bigint, n_direct bigint, n_cascaded bigint"
-    return literal_frame(spark, map(astuple, reports), columns)
+    return quarantine.cleanup_frame(spark, quarantine.remove_orphans(lake, tables, REQUIRED_RELATIONS))
 
 
 REFERENTIAL_CLEANUP_SQL = """

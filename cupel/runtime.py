@@ -24,6 +24,16 @@ from cupel.functions.sql import identifier
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For whoever builds the session. Results do not depend on these, only speed.
+SESSION_SETTINGS = {
+    # Recording the Python call site of every Column costs a dozen round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs over many tables generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which converting a very wide table would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 MAX_CONCURRENT_JOBS = 9
 _SETUP_LOCK = threading.Lock()
 

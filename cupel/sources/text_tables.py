@@ -11,6 +11,7 @@ from cupel.marketplace import MARKETPLACE
 from cupel.operators.audit_columns import drop_metadata
 from cupel.operators.collapse import merge_repeats
 from cupel.operators.conversion import apply_types
+from cupel.runtime import run_concurrently
 from cupel.sources.files import scan_csv_raw
 from cupel.sources.tables import BRONZE, Lakehouse
 from cupel.specs import Dataset, TableSpec
@@ -30,7 +31,7 @@ class TextTables:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, dataset: Dataset = MARKETPLACE) -> TextTables:
-        return cls(spark, dataset, lambda spec: scan_csv_raw(spark, f"{folder}/{spec.raw_file}"))
+        return cls(spark, dataset, lambda spec: scan_csv_raw(spark, f"{folder}/{spec.raw_file}", list(spec.columns)))
 
     @classmethod
     def from_extract(cls, spark: SparkSession, folder: str, dataset: Dataset = MARKETPLACE) -> TextTables:
@@ -45,8 +46,9 @@ class TextTables:
         return self._read(name)
 
     def texts(self, *names: str) -> dict[str, DataFrame]:
-        """The named tables as text, by default all."""
-        return {name: self.text(name) for name in names or self.dataset.names}
+        """The named tables as text, by default all, with their files listed concurrently."""
+        wanted = names or self.dataset.names
+        return dict(zip(wanted, run_concurrently(self.spark, self.text, wanted)))
 
     def typed(self, name: str) -> DataFrame:
         return apply_types(self.text(name), self.dataset[name].types)

@@ -146,7 +146,9 @@ class Dataset:
         return [spec.name for spec in self.tables]
 
     def __getitem__(self, name: str) -> TableSpec:
-        return {spec.name: spec for spec in self.tables}[name]
+        if name not in self.names:
+            raise KeyError(f"no table {name!r}; there are {', '.join(self.names)}")
+        return self.tables[self.names.index(name)]
 
     @classmethod
     def from_dict(cls, description: Mapping[str, Any]) -> Dataset:

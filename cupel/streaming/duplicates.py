@@ -62,7 +62,7 @@ class DuplicateMonitor(StreamJob):
         keyed = drop_metadata(rows).where(all_present(self._keys))
         sightings = keyed.select(*self._keys, F.lit(False).alias("_is_variant"))
         variants = first_sightings(keyed).select(*self._keys, F.lit(True))
-        n_rows, n_variants = F.count_if(~F.col("_is_variant")), F.count_if("_is_variant")
-        counts = sightings.union(variants).groupBy(*self._keys).agg(n_rows.alias("n_rows"), n_variants.alias("n_variants"))
+        counters = F.count_if(~F.col("_is_variant")).alias("n_rows"), F.count_if("_is_variant").alias("n_variants")
+        counts = sightings.union(variants).groupBy(*self._keys).agg(*counters)
         repeated = counts.where(F.col("n_rows") > 1).withColumn("kind", duplicate_kind(F.col("n_variants")))
         return {"findings": repeated.writeStream.outputMode("update").foreachBatch(self.findings.upsert)}

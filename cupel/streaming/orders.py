@@ -93,8 +93,9 @@ class ReviewMatch(StreamJob):
         left = apply_types(self._salted(orders, "orders"), ORDERS.types).select(*keys, *order_columns)
         right = apply_types(self._salted(reviews, "reviews"), ORDER_REVIEWS.types).select(*keys, *review_columns)
         wait = seconds_between(F.col(PURCHASE), F.col("review_answer_timestamp"))
-        pairs = left.join(right, keys).where(wait.between(0, REVIEW_WINDOW_SECONDS))
-        return {"pairs": pairs.select("order_id", *order_columns, *review_columns).writeStream.foreachBatch(self.pairs.append)}
+        matches = left.join(right, keys).where(wait.between(0, REVIEW_WINDOW_SECONDS))
+        pairs = matches.select("order_id", *order_columns, *review_columns)
+        return {"pairs": pairs.writeStream.foreachBatch(self.pairs.append)}
 
     def _salted(self, rows: DataFrame, own_side: str) -> DataFrame:
         salting = json.loads(self._salting.read_text())

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import redirect_stdout
+from dataclasses import dataclass
+from io import StringIO
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.runtime import SESSION_SETTINGS
+
 
 def local_session(checkpoint_dir: str) -> SparkSession:
     """A session in a time zone with daylight saving, so that any dependence on the zone shows."""
     builder = SparkSession.builder.master("local[*]").appName("cupel-tests")
     settings = {
+        **SESSION_SETTINGS,
         "spark.checkpoint.dir": checkpoint_dir,
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
@@ -37,6 +44,21 @@ def rows(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.withColumns(in_utc).collect()]
 
 
+@dataclass(frozen=True)
+class Answer:
+    """A query's collected result. Iterating gives records with the columns as attributes."""
+
+    types: dict[str, str]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, df: DataFrame) -> Answer:
+        return cls(dict(df.dtypes), rows(df))
+
+    def __iter__(self) -> Iterator[SimpleNamespace]:
+        return (SimpleNamespace(**dict(zip(self.types, row))) for row in self.rows)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, each as often, in any order. Floats may differ by summation error."""
 
@@ -56,16 +78,30 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
+    """The rows of one of an extract's tables, read without Spark."""
+    stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns) or None)
+    return list(zip(*stored.to_pydict().values()))
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and return the physical plan that adaptive execution ended with."""
+    df.collect()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over an extract's tables."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for file in (*Path(data_dir).glob("raw_*.parquet"), *Path(data_dir).glob("landing_*.parquet")):
             database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(answer: Answer, data_dir: str, sql: str) -> None:
     names, expected = run_sql(data_dir, sql)
-    assert df.columns == names
-    assert_same_rows(df, expected)
+    assert list(answer.types) == names
+    assert_same_rows(answer.rows, expected)
