@@ -37,6 +37,7 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "folder with a subfolder for each arriving source"},
     "--updates": {"required": True, "help": "Parquet file or folder of order updates"},
     "--data": {"required": True, "help": "folder of an extract, or root of a lakehouse"},
+    "--since": {"required": True, "type": int, "help": "number of the earlier version"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time to stamp rows with, in UTC unless it has a zone"},
     "--strict": {"action": "store_true", "help": "refuse a table if any of its values is unreadable"},
     "--key": {"action": "append", "type": lambda text: text.split(","), "help": "comma-separated columns; repeatable"},
@@ -62,9 +63,11 @@ _COMMANDS = {
     commands.inventory: ["--root", "tables"],
     commands.keys: ["--root", "--key", "table"],
     commands.duplicates: ["--root", "table"],
+    commands.changes: ["--root", "--since", "table"],
     commands.learn_rules: ["--root"],
     commands.apply_rules: ["--root"],
     commands.validate: ["--root"],
+    commands.repair: ["--root", "table"],
     commands.remove_orphans: ["--root"],
     commands.merge: ["--root", "--updates", "--run-time"],
     commands.gold: ["--root"],

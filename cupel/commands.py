@@ -16,7 +16,7 @@ from cupel.operators.keys import key_uniqueness
 from cupel.operators.rules import check_rules, suggest_rules
 from cupel.plans import bronze, quarantine, silver
 from cupel.plans.gold import build_gold
-from cupel.plans.investigation import investigate_duplicates
+from cupel.plans.investigation import changes_since, investigate_duplicates
 from cupel.plans.landing import land_raw_files
 from cupel.plans.order_updates import merge_updates
 from cupel.plans.profile import profile_folder
@@ -24,7 +24,7 @@ from cupel.plans.refresh import reconcile_layers, silver_stages
 from cupel.plans.refresh import refresh as run_refresh
 from cupel.queries import catalog
 from cupel.runtime import literal_frame, run_concurrently
-from cupel.sources.tables import BRONZE, QUALITY, Lakehouse
+from cupel.sources.tables import BRONZE, QUALITY, SILVER, Lakehouse
 from cupel.sources.text_tables import TextTables
 from cupel.specs import TableSpec
 from cupel.streaming.duplicates import Deduplicate, DuplicateMonitor
@@ -116,6 +116,11 @@ def duplicates(spark: SparkSession, args: Namespace) -> DataFrame:
     return investigate_duplicates(_lake(spark, args), spec.name, spec.key or list(spec.columns)).example
 
 
+def changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows that a Silver table has gained and lost since an earlier version."""
+    return changes_since(_lake(spark, args), SILVER, args.table, args.since)
+
+
 def learn_rules(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn validation rules from the Bronze tables and store them."""
     return _lake(spark, args).publish(QUALITY, "rules", suggest_rules(_bronze(spark, args).texts()))
@@ -133,6 +138,12 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return literal_frame(spark, counts.items(), "outcome string, n_rows bigint")
 
 
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a typed copy of a Bronze table with misspelled values and keys repaired, and count the repairs."""
+    repaired = quarantine.repair_rows(_bronze(spark, args), args.table)
+    return _lake(spark, args).publish(SILVER, f"repaired_{args.table}", repaired).groupBy("repaired_columns").count()
+
+
 def remove_orphans(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a copy of the Bronze order tables in which every reference holds."""
     reports = quarantine.remove_orphans(_lake(spark, args), _bronze(spark, args), REQUIRED_RELATIONS)

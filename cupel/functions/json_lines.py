@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 CORRUPT_RECORD = "_corrupt_record"
 STRICT_JSON = {
@@ -13,6 +13,10 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+
 
 def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
@@ -28,9 +32,29 @@ def holds_one_object(line: Column) -> Column:
     return is_braced & F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))).eqNullSafe(2)
 
 
+def with_distinct_names(data_type: DataType) -> DataType:
+    """JSON tells names apart by case and Spark does not, so underscores are appended until it can, at any depth."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    fields: dict[str, StructField] = {}
+    for field in data_type:
+        name = field.name
+        while name.lower() in fields:
+            name += "_"
+        fields[name.lower()] = StructField(name, with_distinct_names(field.dataType))
+    return StructType(list(fields.values()))
+
+
 def parse_object(line: Column, schema: StructType) -> Column:
-    """The fields of ``schema`` as a struct, plus ``_corrupt_record``, which is set on a syntax error."""
-    return F.from_json(line, StructType([*schema, StructField(CORRUPT_RECORD, StringType())]), STRICT_JSON)
+    """The all-text ``schema`` as a struct with distinct names, plus ``_corrupt_record``, set on a syntax error.
+
+    Numbers are put in quotes first, because ``from_json`` would rewrite ``1.50`` as ``1.5``.
+    """
+    wanted = StructType([*schema, StructField(CORRUPT_RECORD, StringType())])
+    all_text = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.from_json(all_text, wanted, STRICT_JSON).cast(with_distinct_names(wanted))
 
 
 def top_level_fields(line: Column) -> Column:

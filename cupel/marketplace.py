@@ -1,6 +1,6 @@
 """The online marketplace data set: the columns, types, keys and relations of its nine source tables."""
 
-from cupel.specs import Collapse, Dataset, Distribution, Lookup, Ordering, Relation, TableSpec
+from cupel.specs import Collapse, Dataset, Distribution, Lookup, Ordering, Relation, Respelling, TableSpec
 
 PURCHASE = "order_purchase_timestamp"
 APPROVAL = "order_approved_at"
@@ -175,6 +175,25 @@ MARKETPLACE = Dataset(
     time_ranges=["orders"],
 )
 
+# Other spellings that the sources are known to use, by a column's type and by the end of its name. A comma before
+# exactly three digits may separate thousands, and is left alone.
+_RESPELLINGS = {
+    "int": [Respelling("zero_fraction", r"([+-]?\d+)\.0+")],
+    "double": [
+        Respelling("decimal_comma", r"([+-]?\d+),(\d{1,2}|\d{4,})", "$1.$2"),
+        Respelling("currency_sign", r"\$ ?([+-]?[\d.]+)"),
+    ],
+    "timestamp": [Respelling("day_first", r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)", "$3-$2-$1 $4:00")],
+    "_g": [Respelling("unit", r"(\d+) ?g")],
+    "_cm": [Respelling("unit", r"(\d+) ?cm")],
+    "_prefix": [Respelling("full_zip", r"(\d{5})-\d{3}")],
+}
+RESPELLINGS = {
+    name: _RESPELLINGS[data_type] + _RESPELLINGS.get("_" + name.rpartition("_")[2], [])
+    for spec in MARKETPLACE.tables
+    for name, data_type in spec.types.items()
+}
+
 # An order update is a whole order in text plus three delivery columns. Of two updates to one order,
 # the one with the greater UPDATE_VERSION is the newer.
 UPDATE_SCHEMA = "update_id bigint, received_at timestamp_ntz, extracted_at timestamp_ntz, " + ", ".join(

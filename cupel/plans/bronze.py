@@ -12,6 +12,7 @@ from cupel.functions.columns import fan_out
 from cupel.functions.json_lines import CORRUPT_RECORD
 from cupel.functions.sql import identifier, literal
 from cupel.operators.audit_columns import AUDIT_PREFIX, LINEAGE, SOURCE_FILE, business_columns, lineage, stamp_lineage
+from cupel.operators.comparison import checksums
 from cupel.operators.profiling import table_summary
 from cupel.operators.stacking import stack_reports
 from cupel.runtime import run_concurrently
@@ -71,6 +72,20 @@ def lineage_preview(lake: Lakehouse, name: str, n_rows: int = 2) -> DataFrame:
     return scan_table(lake.spark, lake.path(BRONZE, name), lake.fmt, columns=LINEAGE, limit=n_rows)
 
 
+def compare_with_source(lake: Lakehouse, source: TextTables) -> DataFrame:
+    """``table_name, n_rows, checksum`` of each Bronze table, and ``matches_source``: whether it is what was sent.
+
+    CSV cannot tell an empty string from null, so for tables that land as CSV the two count as the same.
+    """
+    sent = {
+        name: df.replace("", None) if source.dataset[name].landing_format == "csv" else df
+        for name, df in source.texts().items()
+    }
+    expected = checksums(sent).withColumn("matches_source", F.lit(True))
+    stored = checksums(TextTables.from_bronze(lake, source.dataset).texts())
+    return stored.join(expected, stored.columns, "left").fillna({"matches_source": False})
+
+
 def control_totals(lake: Lakehouse, specs: Sequence[TableSpec], run_ts: datetime) -> DataFrame:
     """``table_name, column_name``, the lineage, ``n_rows, n_null, n_chars`` for each stored source column.
 

@@ -1,4 +1,4 @@
-"""Finding out why a key repeats, before anyone decides how to treat the repeats."""
+"""Looking into stored tables before deciding what to do: why a key repeats, and what a load changed."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cupel.operators.audit_columns import drop_metadata
+from cupel.functions.sql import identifier
+from cupel.operators.audit_columns import business_columns, drop_metadata
+from cupel.operators.comparison import row_changes
 from cupel.operators.duplicates import CONFLICTING, EXACT, classify_duplicates, conflict_examples
 from cupel.sources.tables import BRONZE, QUALITY, Lakehouse
 
@@ -40,3 +42,10 @@ def investigate_duplicates(lake: Lakehouse, table: str, keys: Sequence[str], *al
     n_exact, n_conflicting = kinds.get[EXACT], kinds.get[CONFLICTING]
     log.info("%s: %d repeated keys are exact copies and %d conflict", table, n_exact, n_conflicting)
     return Investigation(groups, n_exact, n_conflicting, example)
+
+
+def changes_since(lake: Lakehouse, layer: str, table: str, version: int) -> DataFrame:
+    """``row_changes`` from an earlier version of a table to the current one, over the business columns of both."""
+    old, new = lake.read(layer, table, version), lake.read(layer, table)
+    shared = [identifier(name) for name in business_columns(old) if name in new.columns]
+    return row_changes(old.select(*shared), new.select(*shared))

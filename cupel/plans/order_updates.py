@@ -39,7 +39,9 @@ def merge_updates(
     An order's newest update replaces all its stored rows. Merging again, or in any order, gives the same
     table, and a merge that changes nothing writes no new version.
     """
-    stored = lake.read(SILVER, ORDERS.name).unionByName(updates.select(*UPDATE_VERSION).limit(0), True)
+    stored = lake.read(SILVER, ORDERS.name)
+    lacking = [field for field in updates.select(*UPDATE_VERSION).schema if field.name not in stored.columns]
+    stored = stored.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
     typed = apply_types(updates.select(*ORDERS.columns, *UPDATE_VERSION), ORDERS.types)
     changes, counts = materialize_measured(
         effective_changes(stored, typed, ORDERS.key, UPDATE_VERSION),
@@ -47,7 +49,7 @@ def merge_updates(
         F.count_if(~F.col("_is_insert")).alias("replaced"),
     )
     report = MergeReport(**counts, set_aside=_set_aside(lake, updates.where(F.col("order_id").isNull())))
-    if report.inserted or report.replaced:
+    if lacking or report.inserted or report.replaced:
         stamped = stamp_lineage(changes.drop("_is_insert"), source, "parquet", run_ts)
         lake.replace(SILVER, ORDERS.name, replace_by_key(stored, stamp_processed(stamped, run_ts), ORDERS.key))
     log.info("orders: %s", report)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present, any_of
-from cupel.marketplace import ORDER_ITEMS
+from cupel.marketplace import ORDER_ITEMS, RESPELLINGS
 from cupel.operators.conversion import apply_types
 from cupel.operators.duplicates import repeated_keys
 from cupel.operators.gates import GateError
 from cupel.operators.joins import mark_known, skew_safe_join
 from cupel.operators.relations import orphan_counts
+from cupel.operators.repair import relink, respell
 from cupel.runtime import literal_frame, materialize_measured, run_concurrently
 from cupel.sources.tables import CONSISTENT, QUARANTINE, SILVER, Lakehouse
 from cupel.sources.text_tables import TextTables
@@ -68,6 +69,22 @@ def validate_items(lake: Lakehouse, tables: TextTables) -> ValidationReport:
     return report
 
 
+def repair_rows(tables: TextTables, name: str) -> DataFrame:
+    """A typed table with known other spellings read and mistyped foreign keys relinked, to shrink the quarantine.
+
+    ``repaired_columns`` names the columns that were changed in a row, comma-separated, and is null for none.
+    """
+    spec = tables.dataset[name]
+    rows = tables.text(name).withColumn("_before", F.struct(*spec.columns))
+    rows = respell(rows, {column: RESPELLINGS[column] for column in spec.types})
+    for relation in tables.dataset.relations:
+        if relation.child == name:
+            rows = relink(rows, relation.column, tables.text(relation.parent), relation.parent_column)
+    changed = [f"if({column} <> _before.{column}, '{column}', NULL)" for column in spec.columns]
+    marked = rows.selectExpr(*spec.columns, f"nullif(concat_ws(',', {', '.join(changed)}), '') AS repaired_columns")
+    return apply_types(marked, spec.types)
+
+
 @dataclass(frozen=True)
 class CleanupReport:
     """``n_cascaded`` rows had a parent, but lost it to the cleanup; ``n_direct`` rows never had one."""

@@ -129,7 +129,9 @@ _VIEWS = {
     """,
     "silver_sizes": """
         SELECT DISTINCT table_name, n_rows AS bronze_rows, CASE table_name
-            WHEN 'products' THEN (SELECT count(*) FROM translated_products)
+            WHEN 'products' THEN (
+                SELECT count(*) FROM raw_products p
+                LEFT JOIN raw_category_translation t ON nullif(p.product_category_name, '') = t.product_category_name)
             WHEN 'order_reviews' THEN (
                 SELECT count(*) FROM raw_order_reviews HAVING count(*) = count(DISTINCT (review_id, order_id)))
             WHEN 'geolocation' THEN (

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.marketplace import ORDERS
+from cupel.plans.investigation import changes_since
 from cupel.plans.order_updates import merge_updates, preview_updates, status_history
 from cupel.plans.silver import convert_and_store
 from cupel.queries import inputs
 from cupel.queries.duckdb_views import union, with_views
-from cupel.sources.tables import SILVER
+from cupel.sources.tables import SILVER, Lakehouse
 
 
-def orders_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored Silver orders after the updates were upserted; ``update_id`` is null for untouched rows."""
+def _lakehouse_after_merge(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = inputs.new_lakehouse(spark)
     convert_and_store(lake, ORDERS, inputs.extract(spark, data_dir).text(ORDERS.name), inputs.PROCESSING_TIME)
     merge_updates(lake, inputs.order_updates(spark, data_dir), inputs.PROCESSING_TIME)
-    return lake.read(SILVER, ORDERS.name).select(*ORDERS.columns, "update_id")
+    return lake
+
+
+def orders_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored Silver orders after the updates were upserted; ``update_id`` is null for untouched rows."""
+    return _lakehouse_after_merge(spark, data_dir).read(SILVER, ORDERS.name).select(*ORDERS.columns, "update_id")
 
 
 ORDERS_MERGE_UPDATES_SQL = with_views("""
@@ -27,6 +32,19 @@ ORDERS_MERGE_UPDATES_SQL = with_views("""
 """)
 
 
+def orders_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the merge of updates took out of and put into Silver orders, from its two stored versions."""
+    return changes_since(_lakehouse_after_merge(spark, data_dir), SILVER, ORDERS.name, version=1)
+
+
+ORDERS_VERSION_DIFF_SQL = with_views(f"""
+    SELECT * EXCLUDE (is_new), count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new
+    FROM (SELECT *, false AS is_new FROM typed_orders
+          UNION ALL SELECT * EXCLUDE (update_id), true FROM ({ORDERS_MERGE_UPDATES_SQL}))
+    GROUP BY ALL HAVING n_old <> n_new
+""")
+
+
 def orders_update_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value by value, what the updates would change in the orders."""
     return preview_updates(inputs.extract(spark, data_dir).text(ORDERS.name), inputs.order_updates(spark, data_dir))

@@ -50,8 +50,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(folder or _local_temporary_folder(spark))
+            folder = spark.conf.get("spark.checkpoint.dir", None) or _local_temporary_folder(spark)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -6,7 +6,8 @@ Further keyword options go to Spark's reader and override the defaults.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,36 +15,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions.columns import quoted
-from cupel.functions.json_lines import CORRUPT_RECORD, STRICT_JSON, holds_one_object, is_blank, parse_object
+from cupel.functions.json_lines import (
+    CORRUPT_RECORD,
+    STRICT_JSON,
+    holds_one_object,
+    is_blank,
+    parse_object,
+    with_distinct_names,
+)
+from cupel.functions.sql import identifier
 from cupel.operators.conversion import apply_types, infer_types
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import materialize
+from cupel.sources.large_csv import StrayQuotes, lines_are_records, parse_records
+from cupel.sources.storage import StoragePath
 from cupel.sources.versions import current_location, write_version
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: a header, double quotes around fields, and a doubled quote for a quote. Nothing else escapes.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# One task reads a multi-line CSV file whole, so the files written here are kept to a task's worth.
+# The cheapest way to read multi-line CSV is one task per file, so the files written here are kept to a task's worth.
+MAX_TASK_BYTES = 1024**3
 MAX_ROWS_PER_CSV_FILE = 1_000_000
-TARGET_PART_BYTES = 64 * 1024 * 1024
+TARGET_PART_BYTES = 64 * 1024**2
 
 
 def scan_csv_raw(
-    spark: SparkSession, path: str, expected: Sequence[str] = (), file_column: str | None = None, **options: object
+    spark: SparkSession,
+    path: str,
+    expected: Sequence[str] = (),
+    file_column: str | None = None,
+    max_task_bytes: int = MAX_TASK_BYTES,
+    **options: object,
 ) -> DataFrame:
     """Read headed CSV with every column as text, named by the header, or by ``expected`` if there is no file.
 
     Quoted fields may hold commas, line breaks and doubled quotes. Empty fields are null, short records are
     padded and extra fields dropped. A file whose header differs from the others fails the read instead of
-    shifting columns. Pass ``multiLine=False`` if no field spans lines; Spark can then split large files.
+    shifting columns.
+
+    Files over ``max_task_bytes`` are read by many tasks, at the price of extra scans, unless ``options`` are
+    given. Pass ``multiLine=False`` to have that for free if no field spans lines.
     """
     defaults = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
     reader = spark.read.format("csv").options(**{**defaults, **options})
     location = current_location(spark, path)
     schema = _discover_schema(reader, location) or _text_schema(expected)
+
+    if not options and _has_file_over(spark, location, max_task_bytes):
+        text = scan_lines(spark, location, lineSep="\n")
+        if lines_are_records(text):
+            reader = reader.option("multiLine", False)
+        else:
+            try:
+                names = [source_file("file_path").alias(file_column)] if file_column else []
+                return parse_records(text, schema, CSV_DIALECT).select("fields.*", *names)
+            except StrayQuotes as reason:
+                log.warning("%s: %s, so each file is read by a single task", path, reason)
     return _with_file_column(reader.schema(schema).load(location), file_column)
 
 
+def _has_file_over(spark: SparkSession, location: str, n_bytes: int) -> bool:
+    if StoragePath(spark, location).total_bytes() <= n_bytes:
+        return False
+    listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    return not listing.select("length").where(F.col("length") > n_bytes).isEmpty()
+
+
 def scan_csv_inferred(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """Read headed CSV, giving each column the narrowest type that fits all of its values."""
     text = scan_csv_raw(spark, path, **options)
@@ -55,20 +95,34 @@ def scan_ndjson_raw(
 ) -> DataFrame:
     """Read one JSON object per line, discovering the fields from all lines and keeping primitives as text.
 
-    The ``expected`` fields come first and exist even if no line has them. Nested fields keep their shape. A
-    broken line is kept whole in ``_corrupt_record``, with every field null.
+    The ``expected`` fields come first and exist even if no line has them. Nested fields keep their shape. Names
+    match exactly, and one that differs from an earlier one only in case gets an underscore appended. A broken
+    line is kept whole in ``_corrupt_record``, with every field null.
     """
-    defaults = {**STRICT_JSON, "primitivesAsString": True, "recursiveFileLookup": True}
-    reader = spark.read.format("json").options(**{**defaults, **options})
+    settings = {**STRICT_JSON, "primitivesAsString": True, "recursiveFileLookup": True, **options}
     location = current_location(spark, path)
-    declared = {name.lower() for name in expected}
-    further = [field for field in _discover_schema(reader, location) if field.name.lower() not in declared]
+    further = [field for field in _discover_json_fields(spark, location, settings) if field.name not in expected]
     schema = StructType([*_text_schema(expected), *further])
-    df = _with_file_column(reader.schema(schema).load(location), file_column)
+    fields = StructType([field for field in schema if field.name != CORRUPT_RECORD])
+    if with_distinct_names(schema) != schema:
+        return parse_json_lines(scan_lines(spark, location, file_column), fields)
+
+    df = _with_file_column(spark.read.load(location, "json", schema, **settings), file_column)
     if CORRUPT_RECORD not in schema.names:
         return df
     intact = F.col(CORRUPT_RECORD).isNull()
-    return df.withColumns({name: F.when(intact, quoted(name)) for name in schema.names if name != CORRUPT_RECORD})
+    return df.withColumns({name: F.when(intact, quoted(name)) for name in fields.names})
+
+
+def _discover_json_fields(spark: SparkSession, location: str, settings: Mapping[str, object]) -> StructType:
+    try:
+        return _discover_schema(spark.read.format("json").options(**settings), location)
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    return _discover_schema(exact.read.format("json").options(**settings), location)
 
 
 def _discover_schema(reader: DataFrameReader, location: str) -> StructType:
@@ -89,9 +143,10 @@ def _with_file_column(df: DataFrame, name: str | None) -> DataFrame:
     return df.withColumn(name, source_file()) if name else df
 
 
-def scan_lines(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, file_column: str | None = None, **options: object) -> DataFrame:
     """Read text files as one row per line, in the column ``value``."""
-    return _with_file_column(spark.read.text(current_location(spark, path), recursiveFileLookup=True), file_column)
+    reader = spark.read.options(recursiveFileLookup=True, **options)
+    return _with_file_column(reader.text(current_location(spark, path)), file_column)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -103,8 +158,9 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     line, others = F.col("value"), lines.drop("value").columns
     parsed = lines.where(~is_blank(line)).withColumn("_object", parse_object(line, schema))
     checked = parsed.withColumn("_intact", holds_one_object(line) & F.col("_object")[CORRUPT_RECORD].isNull())
-    fields = [F.when(F.col("_intact"), F.col("_object")[name]).alias(name) for name in schema.names]
-    return checked.select(*fields, F.when(~F.col("_intact"), line).alias(CORRUPT_RECORD), *others)
+    names = map(identifier, with_distinct_names(schema).names)
+    fields = [f"if(_intact, _object.{name}, NULL) AS {name}" for name in names]
+    return checked.selectExpr(*fields, f"if(_intact, NULL, value) AS {CORRUPT_RECORD}", *map(identifier, others))
 
 
 def write_csv(df: DataFrame, path: str) -> int:
@@ -143,12 +199,13 @@ def unpack_files(
     in_order.drop("position").write.partitionBy("file", "part").text(folder)
 
 
-def source_file() -> Column:
+def source_file(path: str = "_metadata.file_path") -> Column:
     """The name of the file that a row was read from; for a part from ``unpack_files``, that of the whole."""
 
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    def unescape(text: str) -> str:
+        return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
-    whole = F.regexp_extract("_metadata.file_path", r"/file=([^/]+)/part=\d+/[^/]+$", 1)
+    name, part, whole = (f"substring_index(substring_index({path}, '/', -{depth}), '/', 1)" for depth in (1, 2, 3))
     # Spark escapes a name once to make it a folder name and once more to report the path as a URI.
-    return F.when(whole != "", unescape(unescape(whole))).otherwise(unescape(F.col("_metadata.file_name")))
+    whole_name = unescape(unescape(f"substr({whole}, {len('file=') + 1})"))
+    return F.expr(f"if(startswith({part}, 'part=') AND startswith({whole}, 'file='), {whole_name}, {unescape(name)})")

@@ -1,0 +1,86 @@
+"""Reading a CSV file with many tasks although its quoted fields may hold line breaks.
+
+Spark's multi-line reader gives a whole file to one task, because a task that starts in the middle cannot know
+whether it is inside quotes. But only a line with an odd number of quotes enters or leaves a quoted field. Taken
+two by two, those *edges* mark the records that span lines, and every other line is a record of its own.
+
+The functions take a text scan that breaks at line feeds only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cupel.runtime import materialize, materialize_measured
+
+_IS_EDGE = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+_WITHOUT_LINE_ENDING = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_OPENS_FIELD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
+
+
+class StrayQuotes(ValueError):
+    """The edges do not open and close fields in turn. Only a reader that starts at the top copes with that."""
+
+
+def lines_are_records(text: DataFrame) -> bool:
+    """Whether Spark's splittable reader will do, which ends a record at every line feed or carriage return."""
+    return text.where(rf"{_IS_EDGE} OR contains({_WITHOUT_LINE_ENDING}, '\r')").isEmpty()
+
+
+def parse_records(text: DataFrame, schema: StructType, dialect: Mapping[str, object]) -> DataFrame:
+    """``fields``, a struct of ``schema``, and ``file_path`` for each record. Any other header fails the read."""
+    records = _join_lines(text).withColumn("value", F.expr(_WITHOUT_LINE_ENDING))
+    fields = F.from_csv("value", schema.toDDL(), dialect)
+    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
+    complaint = F.raise_error(F.concat(F.lit("unexpected CSV header in "), "file_path"))
+    is_data = F.when(F.col("line") > 0, F.col("value") != "").when(fields != header, complaint)
+    return records.where(is_data).select(fields.alias("fields"), "file_path")
+
+
+def _join_lines(text: DataFrame) -> DataFrame:
+    """``file_path, line, value`` for each record, where ``line`` counts from 0 to its first line."""
+    # Stored, because another scan need not cut the files into the same splits.
+    stored = materialize(
+        text.selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+            f"{_IS_EDGE} AS is_edge",
+            "value",
+        )
+    )
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = stored.groupBy("file_path", "split").agg(
+        (F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("id")).alias("id_to_line"),
+        F.zeroifnull(F.sum(F.count_if("is_edge")).over(earlier)).alias("earlier_edges"),
+    )
+    lines = stored.join(materialize(splits), ["file_path", "split"]).withColumn("line", F.expr("id + id_to_line"))
+
+    parts = _parts_of_long_records(lines.where("is_edge"))
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    joined = lines.join(parts, ["file_path", "line"]).groupBy("file_path", "first").agg(F.array_join(in_order, "\n"))
+    return lines.join(parts, ["file_path", "line"], "left_anti").select("file_path", "line", "value").union(joined)
+
+
+def _parts_of_long_records(edges: DataFrame) -> DataFrame:
+    """``file_path, line, first`` for every line from an opening edge, ``first``, to its closing edge."""
+    number = F.col("earlier_edges") + F.row_number().over(Window.partitionBy("file_path", "split").orderBy("line")) - 1
+    value = F.col("value")
+    fits = F.when(F.col("number") % 2 == 0, value.rlike(_OPENS_FIELD)).otherwise(value.rlike(_CLOSES_FIELD))
+    spans = (
+        edges.withColumn("number", number)
+        .groupBy("file_path", F.expr("number DIV 2"))
+        .agg(F.min("line").alias("first"), F.max("line").alias("last"), (F.count_if(fits) < 2).alias("is_stray"))
+    )
+    spans, measured = materialize_measured(spans, F.count_if("is_stray").alias("n_stray"))
+    if measured["n_stray"]:
+        raise StrayQuotes(f"{measured['n_stray']} records have stray quotes")
+    return materialize(spans.select("file_path", F.explode(F.sequence("first", "last")).alias("line"), "first"))

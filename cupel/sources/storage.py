@@ -30,6 +30,9 @@ class StoragePath:
         matches = self._fs.globStatus((self / pattern)._path) or []
         return sorted(status.getPath().getName() for status in matches)
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.runtime import run_concurrently
 from cupel.sources.storage import StoragePath
-from cupel.sources.versions import current_location, latest_version, write_version
+from cupel.sources.versions import current_location, find_version, latest_version, write_version
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,17 @@ def scan_table(
     fmt: str = "parquet",
     columns: Sequence[str] | None = None,
     limit: int | None = None,
+    version: int | None = None,
 ) -> DataFrame:
-    """Read a stored table, optionally only some columns, or a preview of ``limit`` rows."""
-    df = spark.read.load(current_location(spark, path), format=fmt)
+    """Read a stored table: optionally only some columns, a preview of ``limit`` rows, or an earlier ``version``."""
+    if version is None:
+        df = spark.read.load(current_location(spark, path), format=fmt)
+    elif fmt in TRANSACTIONAL_FORMATS:
+        df = spark.read.load(path, format=fmt, versionAsOf=version)
+    elif folder := find_version(spark, path, version):
+        df = spark.read.load(folder, format=fmt)
+    else:
+        raise FileNotFoundError(f"{path} has no finished version {version}")
     if columns is not None:
         df = df.select(*columns)
     return df if limit is None else df.limit(limit)
@@ -60,8 +68,8 @@ class Lakehouse:
             return StoragePath(self.spark, self.path(layer, table)).exists()
         return latest_version(self.spark, self.path(layer, table)) is not None
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return scan_table(self.spark, self.path(layer, table), self.fmt)
+    def read(self, layer: str, table: str, version: int | None = None) -> DataFrame:
+        return scan_table(self.spark, self.path(layer, table), self.fmt, version=version)
 
     def read_all(self, layer: str, tables: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name, with their files listed concurrently."""

@@ -20,8 +20,8 @@ _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{32}")
 _MARKER = "_SUCCESS"
 
 
-def _attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    matches = map(_VERSION_NAME.fullmatch, StoragePath(spark, path).names("v*"))
+def _attempts(spark: SparkSession, path: str, pattern: str = "v*") -> list[tuple[int, str]]:
+    matches = map(_VERSION_NAME.fullmatch, StoragePath(spark, path).names(pattern))
     return [(int(match[1]), f"{path}/{match[0]}") for match in matches if match]
 
 
@@ -29,9 +29,15 @@ def _is_finished(spark: SparkSession, folder: str) -> bool:
     return StoragePath(spark, f"{folder}/{_MARKER}").exists()
 
 
-def finished_versions(spark: SparkSession, path: str, after: int = -1) -> dict[int, str]:
-    """The folder of every finished version whose number exceeds ``after``, oldest first."""
-    return {n: folder for n, folder in _attempts(spark, path) if n > after and _is_finished(spark, folder)}
+def finished_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of every finished version, oldest first."""
+    return {number: folder for number, folder in _attempts(spark, path) if _is_finished(spark, folder)}
+
+
+def find_version(spark: SparkSession, path: str, number: int) -> str | None:
+    """The folder of one version, if it has finished."""
+    attempts = _attempts(spark, path, f"v{number:010d}-*")
+    return next((folder for _, folder in reversed(attempts) if _is_finished(spark, folder)), None)
 
 
 def latest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:

@@ -47,6 +47,15 @@ class Collapse:
     used_by: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Respelling:
+    """A known other way to write a value. Text that matches ``pattern`` as a whole means ``replacement``."""
+
+    name: str
+    pattern: str
+    replacement: str = "$1"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One source table.

@@ -102,5 +102,5 @@ class RunningCollapse(StreamJob):
 
     def _collapse_changed(self, batch: DataFrame, batch_id: int) -> None:
         self._tallies.upsert(batch, batch_id)
-        affected = self._tallies.read(matching=self._tallies.last_batch().select(self._key))
+        affected = self._tallies.read(matching=self._tallies.changed_by(batch_id).select(self._key))
         self.collapsed.upsert(collapse_tallies(affected, *self._shape, F.sum("n_rows").alias("n_rows")), batch_id)

@@ -7,21 +7,21 @@ version is found and nothing changes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import skew_safe_join
-from cupel.sources.versions import finished_versions, latest_version, write_version
+from cupel.sources.versions import find_version, finished_versions, latest_version, write_version
 
 _BATCH = "_batch_id"
 
 
 def _write_once(batch: DataFrame, path: str, batch_id: int) -> None:
-    last_id, _ = latest_version(batch.sparkSession, path) or (-1, None)
-    if batch_id < last_id:
-        raise RuntimeError(f"{path} already holds batch {last_id}; the saved progress belongs to another table")
-    if batch_id == last_id:
+    if find_version(batch.sparkSession, path, batch_id + 1):
+        raise RuntimeError(f"{path} already holds batch {batch_id + 1}; the saved progress belongs to another table")
+    if find_version(batch.sparkSession, path, batch_id):
         # Stateful operators save their state only when the whole batch is read.
         batch.write.save(format="noop", mode="append")
     else:
@@ -68,14 +68,14 @@ class UpsertTable:
             rows = skew_safe_join(rows, matching.distinct(), matching.columns, "left_semi", match_nulls=True)
         return self._latest_rows(rows).drop(_BATCH)
 
-    def last_batch(self) -> DataFrame:
-        _, folder = latest_version(self._spark, self._changes)
-        return self._spark.read.parquet(folder).drop(_BATCH)
+    def changed_by(self, batch_id: int) -> DataFrame:
+        return self._spark.read.parquet(find_version(self._spark, self._changes, batch_id)).drop(_BATCH)
 
     def _all_rows(self) -> DataFrame:
         snapshot = latest_version(self._spark, self._snapshots)
         since, folders = (snapshot[0], [snapshot[1]]) if snapshot else (-1, [])
-        return self._spark.read.parquet(*folders, *finished_versions(self._spark, self._changes, since).values())
+        later = (find_version(self._spark, self._changes, batch_id) for batch_id in count(since + 1))
+        return self._spark.read.parquet(*folders, *takewhile(bool, later))
 
     def _latest_rows(self, rows: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*rows.drop(*self._keys).columns), _BATCH)

@@ -64,7 +64,8 @@ def test_step_by_step_from_raw_files_to_silver(run, shop, lake, tmp_path):
 def test_a_refresh_with_a_refusal_reports_all_tables_and_exits_with_its_own_code(run, shop, lake, tmp_path):
     landing = write_files(tmp_path / "landing", sightings="zip,lat,town\n,1,a\n")
     report = run("refresh", "--landing", landing, "--root", lake.root, *shop, exit_code=EXIT_REFUSED)
-    assert {row.table_name: row.silver_rows for row in report} == {"sightings": None, "goods": 3, "kinds": 1, "sales": 3}
+    stored = {row.table_name: row.silver_rows for row in report}
+    assert stored == {"sightings": None, "goods": 3, "kinds": 1, "sales": 3}
 
 
 def test_queries_and_gold_run_on_bronze(run, market, extracts):

@@ -37,7 +37,8 @@ def test_lookup_keeps_unmatched_rows_and_repeats_for_repeated_entries(frame):
     products = frame("id int, name string", [(1, "casa"), (2, "jogos"), (3, None), (4, "")])
     lookup = frame("name string, english string", [("casa", "home"), ("casa", "house"), (None, "never")])
     filled = fill_defaults(lookup_enrich(products, lookup, ["name"], ["english"]), {"name": "?", "english": "?"})
-    assert_same_rows(filled, [("casa", 1, "home"), ("casa", 1, "house"), ("jogos", 2, "?"), ("?", 3, "?"), ("", 4, "?")])
+    expected = [("casa", 1, "home"), ("casa", 1, "house"), ("jogos", 2, "?"), ("?", 3, "?"), ("", 4, "?")]
+    assert_same_rows(filled, expected)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -47,7 +47,8 @@ def test_every_small_misspelling_of_a_value_is_read_by_the_stated_format(spark):
     values = ["01037", "-2147483648", "9223372036854775807", "-12.50", "1.5e308", "1.0e99", "01.8p1", "NaN", "Infinity"]
     values += ["2024-02-29", "2024-02-29 10:15:59", "2023-12-31T23:59:59.123", "2024-1-1 1:1:1+1:00"]
     letters = ["", *"019 \t\n\x00\x0b\x7f\xa0+-.,:_/edfxXTZ٣"]
-    edits = {v[:i] + letter + v[i + gap :] for v in values for i in range(len(v) + 1) for letter in letters for gap in (0, 1)}
+    cuts = [(value[:i], value[i + gap :]) for value in values for i in range(len(value) + 1) for gap in (0, 1)]
+    edits = {head + letter + tail for head, tail in cuts for letter in letters}
     assert_read_as_in_python(spark, sorted(edits))
 
 

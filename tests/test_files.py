@@ -78,15 +78,24 @@ def test_conversion_to_ndjson_keeps_spelling_nulls_and_letters(spark, tmp_path):
 
 
 def test_ndjson_keeps_nested_shapes_and_broken_lines(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{"z":4.0,"a":true,"o":{"n":1},"t":[1,2]}\n{"z":"cut\n')
+    broken = ['{"z":"cut', '{"z":"whole","a":', "not json", "42", '"text"', "null", "true", "{"]
+    (tmp_path / "a.json").write_text("\n".join(['{"z":4.0,"a":true,"o":{"n":1},"t":[1,2]}', "", "  ", *broken]))
     df = files.scan_ndjson_raw(spark, str(tmp_path), expected=["z", "absent"])
     assert df.columns[:2] == ["z", "absent"]
     assert_same_rows(
         df.select("z", "a", "o.n", "t", "_corrupt_record"),
-        [("4.0", "true", "1", ["1", "2"], None), (None, None, None, None, '{"z":"cut')],
+        [("4.0", "true", "1", ["1", "2"], None), *((None, None, None, None, line) for line in broken)],
     )
 
 
+def test_fields_that_differ_only_in_case_are_all_kept(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"ID":"a","id":"b","o":[{"N":1,"n":2}]}\n{"Id":"c"}\n')
+    df = files.scan_ndjson_raw(spark, str(tmp_path), expected=["id"])
+    assert df.columns[:3] == ["id", "ID_", "Id__"]
+    expected = [("b", "a", None, ["1"], ["2"]), (None, None, "c", None, None)]
+    assert_same_rows(df.select("id", "ID_", "Id__", "o.N", "o.n_"), expected)
+
+
 def test_only_one_complete_object_counts_as_a_json_line(frame):
     broken = ['{"a":"1"} x', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', '[{"a":"1"}]', "{'a':'1'}", "null", "\t"]
     lines = frame("value string", zip([*broken, ' {"a":1} ', "", "  "]))

@@ -11,7 +11,7 @@ from cupel.operators.relations import key_coverage, orphan_counts
 from cupel.specs import Relation
 from tests.support import assert_same_rows, rows, stored_rows
 
-LOOKALIKES = [(1, "a||b", "c"), (1, "a", "b||c"), (2, None, "x"), (2, "<<NULL>>", "x"), (3, None, None), (3, None, None)]
+LOOKALIKES = [(1, "a||b", "c"), (1, "a", "b||c"), (2, None, "x"), (2, "<<NULL>>", "x"), *[(3, None, None)] * 2]
 
 
 def test_null_is_a_key_value_like_any_other(frame):

@@ -1,0 +1,69 @@
+"""Large multi-line CSV files are read in splits, with the same rows as when one task reads them."""
+
+import csv
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from cupel.sources.files import scan_csv_raw
+from tests.made_up import AWKWARD_TEXTS
+from tests.support import assert_same_rows, final_plan, rows
+
+# Spans several splits, and its lines look like records.
+RECORDS_IN_A_FIELD = "1,x,y\n" * 700
+
+
+@pytest.fixture(scope="module")
+def session(spark):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    small_splits.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return small_splits
+
+
+def write(path, records, **dialect):
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, **dialect).writerows([("n", "a b", "c"), *records])
+
+
+def n_tasks(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+@pytest.mark.parametrize(("ending", "quoting"), [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)])
+def test_records_are_put_together_across_splits(session, tmp_path, ending, quoting):
+    draw = random.Random(12)
+    records = [(str(n), *draw.choices(AWKWARD_TEXTS[:-1], k=2)) for n in range(300)]
+    records[100:100] = [("long", RECORDS_IN_A_FIELD, "a\nb"), ("n", "a b", "c"), (), ("short",), ("1", "2", "3", "4")]
+    write(tmp_path / "a.csv", records, lineterminator=ending, quoting=quoting)
+    write(tmp_path / "b.csv", records[:3], lineterminator=ending, quoting=quoting)
+
+    df = scan_csv_raw(session, str(tmp_path), file_column="file", max_task_bytes=1500)
+    padded = [[field or None for field in (*record, "", "")][:3] for record in records if record]
+    assert_same_rows(df, [*((*row, "a.csv") for row in padded), *((*row, "b.csv") for row in padded[:3])])
+    assert df.columns == ["n", "a b", "c", "file"] and n_tasks(df) > 4
+
+
+def test_a_file_without_multi_line_fields_is_split_without_a_shuffle(session, tmp_path):
+    records = [(str(n), 'say "hi", twice', None) for n in range(400)]
+    write(tmp_path / "a.csv", records)
+    df = scan_csv_raw(session, str(tmp_path / "a.csv"), max_task_bytes=1500)
+    assert_same_rows(df, records)
+    assert n_tasks(df) > 4 and "Exchange" not in final_plan(df)
+
+
+@pytest.mark.parametrize("stray", ['1,5" disk,x\n2,7" disk,y\n', '1,x,"never closed\n'])
+def test_stray_quotes_fall_back_to_one_task(session, tmp_path, caplog, stray):
+    # Deliberately malformed, and made up for the test.
+    (tmp_path / "a.csv").write_text("n,a,c\n" + '0,"two\nlines",z\n' * 200 + stray)
+    df = scan_csv_raw(session, str(tmp_path), max_task_bytes=1500)
+    assert_same_rows(df, rows(scan_csv_raw(session, str(tmp_path))))
+    assert "stray quotes" in caplog.text
+
+
+def test_another_header_fails_the_read(session, tmp_path):
+    write(tmp_path / "a.csv", [("1", RECORDS_IN_A_FIELD, "x")])
+    (tmp_path / "b.csv").write_text("c,a b,n\nx,y,2\n")
+    with pytest.raises(Exception, match="unexpected CSV header"):
+        scan_csv_raw(session, str(tmp_path), max_task_bytes=1500).collect()

@@ -53,10 +53,11 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(frame):
 
 def test_typo_links_connect_the_same_spellings_as_comparing_every_pair(frame):
     draw = random.Random(7)
-    sparse = {(block, f"{block}" * 3 + "".join(draw.choices("ab😀", k=draw.randrange(9)))) for block in [*range(9)] * 12}
+    sparse = {(n, f"{n}" * 3 + "".join(draw.choices("ab😀", k=draw.randrange(9)))) for n in [*range(9)] * 12}
     short = {(9, text) for text in ["", "x", "xy", "xyzw", "qqqq"]}
     # These share their first segment, which makes its bucket too full to verify pair by pair.
-    crowded = {(10, "zz" + "".join(letters)) for letters in draw.sample(list(product("cdefghijklmnopqrstuv", repeat=4)), 90)}
+    endings = draw.sample(list(product("cdefghijklmnopqrstuv", repeat=4)), 90)
+    crowded = {(10, "zz" + "".join(letters)) for letters in endings}
     spellings = sorted(sparse | short | crowded)
     links = rows(typo_links(frame("block int, text string", spellings), tile_size=4))
     assert all(within_edits(*link) for link in links)
@@ -72,7 +73,8 @@ def test_case_accents_form_and_spacing_never_separate_spellings(frame):
 
 @pytest.mark.query("city_spelling_clusters")
 def test_city_clusters(answer, data_dir):
-    _, points = run_sql(data_dir, with_views("SELECT geolocation_zip_code_prefix, geolocation_city FROM typed_geolocation"))
+    sql = with_views("SELECT geolocation_zip_code_prefix, geolocation_city FROM typed_geolocation")
+    _, points = run_sql(data_dir, sql)
     spellings = [(code, city.lower().strip(" ")) for code, city in points if None not in (code, city)]
     counts, roots = Counter(text for _, text in spellings), smallest_connected(close_pairs(spellings))
     clusters = defaultdict(list)

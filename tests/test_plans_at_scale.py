@@ -26,7 +26,8 @@ def skewed(spark):
     }
     for name, value in settings.items():
         session.conf.set(name, value)
-    return session.range(0, N_ROWS, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS k", "md5(string(id)) AS v")
+    ids = session.range(0, N_ROWS, numPartitions=8)
+    return ids.selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS k", "md5(string(id)) AS v")
 
 
 @pytest.mark.parametrize(
@@ -63,4 +64,5 @@ def test_all_relations_share_one_shuffle_and_read_only_their_keys(spark, extract
 
 
 def test_top_values_are_cut_before_they_are_shuffled(spark, extracts):
-    assert re.search("WindowGroupLimit .* 5, Partial", final_plan(catalog()["frequent_values"](spark, extracts["small"])))
+    plan = final_plan(catalog()["frequent_values"](spark, extracts["small"]))
+    assert re.search("WindowGroupLimit .* 5, Partial", plan)

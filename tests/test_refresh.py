@@ -64,7 +64,8 @@ def test_lost_values_and_multiplied_rows_cause_warnings(lake, frame, caplog):
 
 def test_refused_tables_keep_their_last_version_and_stop_no_other(lake, tmp_path):
     refresh(lake, SHOP, write_files(tmp_path / "monday"), RUN_TIME)
-    spoiled = write_files(tmp_path / "tuesday", sales="id,zip,sold,sent\ns,1,,\ns,01,,\n", sightings="zip,lat,town\nx,1,a\n")
+    repeated_grain, unreadable_key = "id,zip,sold,sent\ns,1,,\ns,01,,\n", "zip,lat,town\nx,1,a\n"
+    spoiled = write_files(tmp_path / "tuesday", sales=repeated_grain, sightings=unreadable_key)
     outcomes = refresh(lake, SHOP, spoiled, RUN_TIME + timedelta(days=1))
     assert {outcome.table for outcome in outcomes if outcome.status == "refused"} == {"sales", "sightings"}
     stamps = {name: rows(lake.read(SILVER, name).select(PROCESSED_AT))[0][0].day for name in SHOP.names}
@@ -92,8 +93,10 @@ def test_a_resumed_refresh_builds_only_what_is_missing(refreshed, lake, tmp_path
     finished = set(Path(lake.root).glob("*/*/v*/_SUCCESS"))
 
     outcomes = refresh(lake, SHOP, landing, RUN_TIME)
-    assert [(outcome.layer, outcome.table) for outcome in outcomes if outcome.run_no == 2] == [(SILVER, "goods")]
-    assert [marker.parts[-3] for marker in set(Path(lake.root).glob("*/*/v*/_SUCCESS")) ^ finished] == ["silver_goods"]
+    # The failed table, and the one of the stage that the first run never reached.
+    missing = ["silver_goods", "silver_sightings"]
+    assert [f"{outcome.layer}_{outcome.table}" for outcome in outcomes if outcome.run_no == 2] == missing
+    assert sorted(marker.parts[-3] for marker in set(Path(lake.root).glob("*/*/v*/_SUCCESS")) ^ finished) == missing
     assert_same_rows(lake.read(SILVER, "goods"), rows(refreshed[0].read(SILVER, "goods")))
 
 

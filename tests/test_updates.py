@@ -82,7 +82,8 @@ def test_upsert_table_reads_only_what_came_after_its_snapshot(spark, frame, tmp_
 
 
 def test_salting_hot_orders_neither_loses_nor_repeats_a_match(spark, frame, tmp_path):
-    n_orders, n_reviews = {"left": 30, "right": 2, "both": 12, "cold": 1}, {"left": 2, "right": 30, "both": 12, "cold": 1}
+    n_orders = {"left": 30, "right": 2, "both": 12, "cold": 1}
+    n_reviews = {"left": 2, "right": 30, "both": 12, "cold": 1}
     orders = [order(key, str(n % 5)) for key in n_orders for n in range(n_orders[key])]
     reviews = [(str(n), key, "5", None, None, None, "2025-03-02") for key in n_reviews for n in range(n_reviews[key])]
     too_late = ("late", "cold", "5", None, None, None, "2025-03-02 00:00:01")
