@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_present
+from cupel.functions.columns import all_present, evaluated_once
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -24,8 +24,8 @@ def collapse_to_key(
     df: DataFrame, keys: Sequence[str], mean_cols: Sequence[str], mode_cols: Sequence[str]
 ) -> DataFrame:
     """``group_mean`` and ``group_mode`` side by side for each non-null key, from one scan and without a join."""
-    tallies = tally(df, keys, mean_cols, mode_cols)
-    return collapse_tallies(tallies, keys, mean_cols, mode_cols).where(all_present(keys))
+    collapsed = collapse_tallies(tally(df, keys, mean_cols, mode_cols), keys, mean_cols, mode_cols)
+    return collapsed.select(evaluated_once(collapsed.columns)).where(all_present(keys))
 
 
 def tally(

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cupel.functions.sql import array_of, identifier
+from cupel.functions.sql import identifier
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import materialize, materialize_measured
 
@@ -22,7 +22,7 @@ MAX_SORTED_VALUES = 50_000
 # The sketch is read at this many evenly spaced ranks. A bracket spans at most four steps, and the sketch
 # errs by at most a fifth of a step at either end, so less than a hundredth of the values stay inside.
 _GRID_STEPS = 500
-_GRID_SHARES = array_of(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
+_GRID_SHARES = ",".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
 _SKETCH_ACCURACY = 5 * _GRID_STEPS
 _SHRINK_PER_PASS = 100
 
@@ -32,16 +32,19 @@ class _Bracket:
 
     def __init__(self, column: str, name: str) -> None:
         self.name = name
-        self.value = f"nanvl(double({identifier(column)}), NULL)"
-        self.low = f"coalesce({name}[0], double('-inf'))"
-        self.high = f"coalesce({name}[1], double('inf'))"
-        self.inside = f"if({self.value} > {self.low} AND {self.value} < {self.high}, {self.value}, NULL)"
+        value = f"nanvl(double({identifier(column)}), NULL)"
+        low, high = f"coalesce({name}[0], double('-inf'))", f"coalesce({name}[1], double('inf'))"
+        inside = f"if({value} > {low} AND {value} < {high}, {value}, NULL)"
+        # These become columns first, because sketches and lists evaluate their arguments without generated code.
+        self.columns = {f"{name}_value": value, f"{name}_low": low, f"{name}_high": high, f"{name}_inside": inside}
+        self.value, self.low, self.high, self.inside = self.columns
         # The ranks, from 1, of the two middle values among all and among those inside. An odd count has one middle.
         self.middle_ranks = [f"((count({self.value}) + {offset}) DIV 2)" for offset in (1, 2)]
         self.ranks_inside = [f"({rank} - count_if({self.value} <= {self.low}))" for rank in self.middle_ranks]
 
     def narrowed(self) -> Column:
-        grid = f"percentile_approx({self.inside}, {_GRID_SHARES}, {_SKETCH_ACCURACY})"
+        shares = f"CAST(split('{_GRID_SHARES}', ',') AS array<double>)"
+        grid = f"percentile_approx({self.inside}, {shares}, {_SKETCH_ACCURACY})"
         n_inside = f"count({self.inside})"
         first, second = self.ranks_inside
 
@@ -75,25 +78,30 @@ def group_medians(
     keys: Sequence[str],
     medians: Mapping[str, str],
     *also: Column,
+    few_groups: bool = False,
     max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """``*keys``, the aggregates in ``also``, and an exact median for each ``{result name: column}``.
 
     Nulls and NaN are skipped, and an even count gives the mean of the two middle values. Null is a key like
-    any other. No task holds more than about ``max_sorted`` values of one group.
+    any other. No task holds more than about ``max_sorted`` values of one group. With ``few_groups``, the scan
+    that finds the large groups already sketches them all, which saves a pass.
     """
     brackets = {result: _Bracket(medians[result], f"_bracket_{index}") for index, result in enumerate(medians)}
-    unbounded = {bracket.name: F.lit(None).cast("array<double>") for bracket in brackets.values()}
-
-    large = df.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > max_sorted)
-    large, measured = materialize_measured(large, F.max("_size").alias("largest"))
-    widest = measured["largest"] or 0
-    bounds = large.drop("_size").withColumns(unbounded)
-    rows = df.withColumns(unbounded)
-    while widest > max_sorted:
-        large_rows = skew_safe_join(df, bounds, keys, "inner", match_nulls=True)
-        bounds = materialize(large_rows.groupBy(*keys).agg(*(bracket.narrowed() for bracket in brackets.values())))
+    unbounded = [F.expr(f"CAST(NULL AS array<double>) AS {bracket.name}") for bracket in brackets.values()]
+    narrowed = [bracket.narrowed() for bracket in brackets.values()]
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        prepared = [f"{sql} AS {name}" for bracket in brackets.values() for name, sql in bracket.columns.items()]
+        return rows.selectExpr("*", *prepared).groupBy(*keys)
+
+    rows = df.select("*", *unbounded)
+    sized = grouped(rows).agg(F.count("*").alias("_size"), *(narrowed if few_groups else unbounded))
+    large, measured = materialize_measured(sized.where(F.col("_size") > max_sorted), F.max("_size").alias("largest"))
+    if largest := measured["largest"]:
+        bounds, widest = large.drop("_size"), largest // _SHRINK_PER_PASS if few_groups else largest
+        while widest > max_sorted:
+            bounds = materialize(grouped(skew_safe_join(df, bounds, keys, "inner", match_nulls=True)).agg(*narrowed))
+            widest //= _SHRINK_PER_PASS
         rows = skew_safe_join(df, bounds, keys, match_nulls=True)
-        widest //= _SHRINK_PER_PASS
-
-    return rows.groupBy(*keys).agg(*also, *(bracket.median().alias(name) for name, bracket in brackets.items()))
+    return grouped(rows).agg(*also, *(bracket.median().alias(name) for name, bracket in brackets.items()))

@@ -154,5 +154,6 @@ def numeric_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(value).alias("max_value"),
         F.mean(value).alias("mean_value"),
         F.stddev_samp(value).alias("stddev_value"),
+        few_groups=True,
     )
     return stack.named(stats)

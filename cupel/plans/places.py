@@ -43,9 +43,9 @@ def zip_positions(tables: TextTables) -> DataFrame:
 
 def store_zip_labels(lake: Lakehouse, tables: TextTables, name: str) -> int:
     """Store a table's commonest city and state per zip, unless that would lose a zip. Returns the rows written."""
-    source = addresses(tables, name)
-    labels = materialize(collapse_to_key(source, ["zip"], [], ["city", "state"]))
-    return lake.replace(SILVER, f"{name}_zip_labels", require_key_count(source, labels, ["zip"]))
+    every_zip = materialize(group_mode(addresses(tables, name), ["zip"], ["city", "state"]))
+    labels = require_key_count(every_zip, every_zip.dropna(subset="zip"), ["zip"])
+    return lake.replace(SILVER, f"{name}_zip_labels", labels)
 
 
 def geocode(df: DataFrame, positions: DataFrame, reach: int = 500) -> DataFrame:

@@ -13,7 +13,7 @@ from cupel.marketplace import ORDER_ITEMS, UNKNOWN_CATEGORY
 from cupel.operators.audit_columns import LINEAGE, SOURCE_FILE, stamp_lineage, stamp_processed
 from cupel.operators.collapse import collapse_tallies, tally
 from cupel.operators.conversion import AuditedConversion, apply_types
-from cupel.operators.joins import fill_defaults, mark_known, skew_safe_join
+from cupel.operators.joins import fill_defaults, skew_safe_join
 from cupel.plans.entities import product_categories
 from cupel.runtime import materialize
 from cupel.sources.files import parse_json_lines
@@ -58,7 +58,7 @@ class SilverItems(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: TextTables) -> None:
         super().__init__(spark, folder)
         self._products = materialize(product_categories(tables).withColumn("product_known", F.lit(True)))
-        self._sellers = tables.text("sellers")
+        self._sellers = materialize(tables.merged("sellers").select("seller_id", F.lit(True).alias("seller_known")))
         self.silver = AppendTable(spark, f"{folder}/silver")
 
     def writers(self, items: DataFrame) -> dict[str, DataStreamWriter]:
@@ -67,8 +67,8 @@ class SilverItems(StreamJob):
     def _refine(self, batch: DataFrame, batch_id: int) -> None:
         conversion, nulls = AuditedConversion(ORDER_ITEMS.types), Observation()
         items = skew_safe_join(conversion.apply(batch), self._products, ["product_id"])
-        items = fill_defaults(items, {"product_known": False, "category": UNKNOWN_CATEGORY})
-        items = mark_known(items, self._sellers, "seller_id", "seller_known")
+        items = skew_safe_join(items, self._sellers, ["seller_id"])
+        items = fill_defaults(items, {"product_known": False, "seller_known": False, "category": UNKNOWN_CATEGORY})
         self.silver.append(items.observe(nulls, *conversion.sums()).drop(*conversion.counters), batch_id)
         new_nulls = {column.column_name: column.new_nulls for column in conversion.report(nulls.get)}
         level = logging.WARNING if any(new_nulls.values()) else logging.INFO

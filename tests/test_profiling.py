@@ -33,8 +33,8 @@ def test_only_a_strictly_earlier_time_is_a_violation(frame):
     assert rows(profiling.column_ranges(df, ["a", "b"])) == [("a", noon, noon), ("b", noon - second, noon + second)]
 
 
-@pytest.mark.parametrize("max_sorted", [10, 10**6])
-def test_medians_are_exact_with_and_without_brackets(frame, max_sorted):
+@pytest.mark.parametrize("options", [{}, {"max_sorted": 10}, {"max_sorted": 10, "few_groups": True}], ids=str)
+def test_medians_are_exact_with_and_without_brackets(frame, options):
     draw = random.Random(3)
     groups = {
         "odd": [draw.lognormvariate(0, 3) for _ in range(3001)],
@@ -47,7 +47,7 @@ def test_medians_are_exact_with_and_without_brackets(frame, max_sorted):
     values = [(key, value) for key, group in groups.items() for value in [*group, None, math.nan]]
     df = frame("k string, v double", [*values, ("no values", None)]).repartition(3)
     expected = {key: statistics.median(value / 2 for value in group) * 2 for key, group in groups.items()}
-    assert dict(rows(group_medians(df, ["k"], {"m": "v"}, max_sorted=max_sorted))) == {**expected, "no values": None}
+    assert dict(rows(group_medians(df, ["k"], {"m": "v"}, **options))) == {**expected, "no values": None}
 
 
 def test_lost_and_doubled_days_are_flagged(frame):
