@@ -1,14 +1,15 @@
 """Telling from a review's words whether its score is low, for reviews whose score is missing or unreadable.
 
 The model is naive Bayes over which words occur in the whole title and message. Words are hashed, so there is
-no vocabulary to collect, and training is a single pass.
+no vocabulary to collect, and training is a single pass. Both outcomes are given the same total weight, or
+smoothing would make every rare word speak for the rarer outcome; their true shares are put back afterwards.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from cupel.sources.text_tables import TextTables
 
 NAME = "review_score"
 _N_WORD_HASHES = 2**16
-_SMOOTHING = 0.25
+_SMOOTHING = 10.0
 
 
 def examples(tables: TextTables, test_from: str = training.DEFAULT_TEST_FROM) -> DataFrame:
@@ -45,15 +46,19 @@ def fit(train: DataFrame) -> PipelineModel:
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+|\p{So}", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_N_WORD_HASHES, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
+        NaiveBayes(smoothing=_SMOOTHING, weightCol="weight"),
+        SQLTransformer(statement=f"SELECT *, {share_low!r}D AS share_low FROM __THIS__"),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    weight = F.when(F.col("is_low"), 0.5 / share_low).otherwise(0.5 / (1 - share_low))
+    return Pipeline(stages=stages).fit(labelled.withColumn("weight", weight))
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     scored = model.transform(reviews)
     if "probability" in scored.columns:
-        scored = scored.withColumn("low_probability", vector_to_array("probability")[1])
+        balanced, share_low = vector_to_array("probability"), F.col("share_low")
+        low, high = balanced[1] * share_low, balanced[0] * (1 - share_low)
+        scored = scored.withColumn("low_probability", low / (low + high))
     return scored.select("review_id", "split", "is_low", "low_probability")
 
 

@@ -46,8 +46,10 @@ def cluster_positions(positions: DataFrame, weight: str, k: int, slack: float =
 
 
 def _fit_centres(positions: DataFrame, weight: str, k: int, seed: int) -> list[Centre]:
-    if k == 1 or positions.isEmpty():
-        return [(0.0, 0.0)]
+    # MLlib fails if it ends up with a single centre, and is not needed unless there are more positions than zones.
+    some = positions.select("lat", "lng").distinct().take(k + 1)
+    if k == 1 or len(some) <= k:
+        return sorted(map(tuple, some[:k])) or [(0.0, 0.0)]
     vectors = positions.select(array_to_vector(F.array("lat", "lng")).alias("features"), weight)
     model = KMeans(k=k, weightCol=weight, seed=seed, initSteps=4, maxIter=100, tol=1e-3).fit(vectors)
     return sorted((float(lat), float(lng)) for lat, lng in model.clusterCenters())

@@ -52,7 +52,8 @@ def collapse_tallies(
 def merge_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per non-null key, holding each other column's smallest non-null value."""
     smallest = [F.min(name).alias(name) for name in df.columns if name not in keys]
-    return df.where(all_present(keys)).groupBy(*keys).agg(*smallest)
+    keyed = df.where(all_present(keys))
+    return keyed.groupBy(*keys).agg(*smallest) if smallest else keyed.distinct()
 
 
 def preferred(columns: Sequence[str], *sort_keys: Column) -> list[Column]:

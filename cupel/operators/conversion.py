@@ -51,20 +51,22 @@ def has_unreadable(types: Mapping[str, str]) -> Column:
 class AuditedConversion:
     """Conversion whose audit rides along with other work instead of reading the table again.
 
-    ``apply`` converts and adds a 0/1 counter for each column's nulls before and after. The caller sums the
-    ``counters`` in an aggregate or observation that it runs anyway and hands the sums to ``report``.
+    ``apply`` converts and adds 0/1 counters: for the row itself, and for each column's nulls before and after.
+    The caller adds them up with ``sums``, in an aggregate or observation that it runs anyway, for ``report``.
     """
 
+    ROWS = "_converted_rows"
+
     def __init__(self, types: Mapping[str, str]) -> None:
         self.types = types
         self.counter_names = {name: (f"_null_before_{i}", f"_null_after_{i}") for i, name in enumerate(types)}
-        self.counters = [counter for pair in self.counter_names.values() for counter in pair]
+        self.counters = [self.ROWS, *(counter for pair in self.counter_names.values() for counter in pair)]
 
     def apply(self, df: DataFrame) -> DataFrame:
         def flags(side: int) -> list[str]:
             return [f"int({identifier(name)} IS NULL) AS {pair[side]}" for name, pair in self.counter_names.items()]
 
-        return apply_types(df.selectExpr("*", *flags(0)), self.types).selectExpr("*", *flags(1))
+        return apply_types(df.selectExpr("*", *flags(0)), self.types).selectExpr("*", *flags(1), f"1 AS {self.ROWS}")
 
     def sums(self) -> list[Column]:
         return [F.expr(f"coalesce(sum({counter}), 0) AS {counter}") for counter in self.counters]

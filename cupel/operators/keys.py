@@ -7,9 +7,10 @@ from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
-from cupel.functions.sql import identifier, literal
+from cupel.functions.sql import array_of, identifier, literal
 from cupel.runtime import literal_frame
 
 Key = tuple[str, ...]
@@ -19,6 +20,7 @@ Key = tuple[str, ...]
 _SCREEN_PRECISION = 18
 _SCREEN_MARGIN = 0.016
 _SCREEN_SLACK_ROWS = 2
+_SKETCHES_PER_MERGE = 128
 
 
 def key_uniqueness(df: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
@@ -47,7 +49,7 @@ def near_keys(df: DataFrame, max_width: int = 3, min_share: Fraction = Fraction(
     """``key_columns, n_rows, n_distinct, is_unique`` for each minimal column set that nearly identifies a row.
 
     Identical rows count once. Counting every set exactly would shuffle the table dozens of times over, so one
-    scan without a shuffle first rules out the sets that are far from being keys. The others are counted exactly,
+    scan with sketches first rules out the sets that are far from being keys. The others are counted exactly,
     a wider set only after all the narrower ones in it have failed.
     """
     n_rows = df.distinct().count()
@@ -74,8 +76,14 @@ def _extends_any(key: Key, others: Collection[Key]) -> bool:
     return any(set(other) < set(key) for other in others)
 
 
-def _estimate_distinct(df: DataFrame, keys: Sequence[Key]) -> Sequence[int]:
-    """Each column is hashed once, so a long text costs no more for being in many sets."""
+def _estimate_distinct(df: DataFrame, keys: Sequence[Key]) -> list[int]:
+    """Each column is hashed once, so a long text costs no more for being in many sets.
+
+    The sketches are large, so those of neighbouring partitions are merged first, and then each set's on its own.
+    """
     hashes = df.selectExpr(*(f"xxhash64({name}) AS {name}" for name in map(identifier, df.columns)))
     sketches = [f"hll_sketch_agg(xxhash64({', '.join(map(identifier, key))}), {_SCREEN_PRECISION})" for key in keys]
-    return hashes.selectExpr(*(f"hll_sketch_estimate({sketch})" for sketch in sketches)).first()
+    neighbours = hashes.groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+    merged = neighbours.agg(F.expr(array_of(sketches)).alias("sketches")).select(F.posexplode("sketches"))
+    estimates = merged.groupBy("pos").agg(F.hll_sketch_estimate(F.hll_union_agg("col")))
+    return [estimate for _, estimate in sorted(estimates.collect())]

@@ -69,8 +69,8 @@ def suggest_rules(tables: Mapping[str, DataFrame], min_support: float = 0.97) ->
         "not_null": (f"n_values >= {min_support} * n_rows", "NULL"),
         "unique": (f"{is_free_text} AND n_distinct >= {min_support} * n_values", "NULL"),
         "readable_as": ("data_type IS NOT NULL", "data_type"),
-        "between": (f"data_type IN ('int', 'double') AND NOT {is_listed}", "to_json(array(lowest, highest))"),
-        "one_of": (is_listed, f"to_json(sort_array({allowed}.value))"),
+        "between": ("data_type IN ('int', 'double')", "to_json(array(lowest, highest))"),
+        "one_of": (f"data_type IS NULL AND {is_listed}", f"to_json(sort_array({allowed}.value))"),
         "matches": (f"{is_free_text} AND text_format IS NOT NULL", "text_format"),
         "length_between": (is_free_text, "to_json(array(floor(lengths[0]), ceil(lengths[1])))"),
     }
@@ -88,15 +88,15 @@ def _column_statistics(counts: DataFrame, min_support: float) -> DataFrame:
     """
     values = counts.withColumn("kind", F.expr(narrowest_type("value")))
     values = values.withColumn("number", F.expr(f"if({_is_one_of('kind', _TYPES['double'])}, double(value), NULL)"))
-    unit = f"pow(10, floor(log10(greatest(abs(number), 1e-30))) + 1 - {_SIGNIFICANT_DIGITS})"
     n_values = "sum(n) FILTER (WHERE value IS NOT NULL)"
 
     def first_supported(tests: Mapping[str, str]) -> str:
         supported = {name: f"sum(if({test}, n, 0)) >= {min_support} * {n_values}" for name, test in tests.items()}
         return f"CASE {' '.join(f'WHEN {test} THEN {literal(name)}' for name, test in supported.items())} END"
 
-    def limit(rounded: str, share: float) -> str:
-        return f"try_cast(format_string('%.9e', percentile({rounded}(number / {unit}) * {unit}, {share}, n)) AS double)"
+    def limit(direction: str, share: float) -> str:
+        found = _rounded(f"percentile({_rounded('number', direction)}, {share}, n)", direction)
+        return f"try_cast(format_string('%.{_SIGNIFICANT_DIGITS}e', {found}) AS double)"
 
     statistics = {
         "n_rows": "sum(n)",
@@ -111,6 +111,12 @@ def _column_statistics(counts: DataFrame, min_support: float) -> DataFrame:
     return values.groupBy("column_id").agg(*(F.expr(f"{value} AS {name}") for name, value in statistics.items()))
 
 
+def _rounded(number: str, direction: str) -> str:
+    unit = f"pow(10, floor(log10(greatest(abs({number}), 1e-30))) + 1 - {_SIGNIFICANT_DIGITS})"
+    # Through float, so that a quotient which misses a whole number only by rounding error counts as that number.
+    return f"{direction}(float({number} / {unit})) * {unit}"
+
+
 def _commonest_values(counts: DataFrame) -> DataFrame:
     """Spark applies the rank limit inside each partition first, so a column's values never meet in one task."""
     rank = F.row_number().over(Window.partitionBy("column_id").orderBy(F.desc("n"), "value"))

@@ -10,7 +10,7 @@ from cupel.functions.geo import great_circle_km, is_on_earth
 from cupel.functions.text import tidy
 from cupel.marketplace import ADDRESS_COLUMNS
 from cupel.operators.clustering import cluster_positions
-from cupel.operators.collapse import collapse_to_key, group_mean, group_mode
+from cupel.operators.collapse import group_mean, group_mode
 from cupel.operators.gates import require_key_count
 from cupel.operators.joins import nearest_key, skew_safe_join
 from cupel.operators.spelling import standard_spellings

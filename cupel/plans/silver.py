@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present
 from cupel.operators.audit_columns import stamp_processed
@@ -69,6 +68,8 @@ def refine(lake: Lakehouse, spec: TableSpec, run_ts: datetime, strict: bool = Fa
         return refine_collapsed(lake, spec, run_ts)
     if spec.grain:
         return refine_gated(lake, spec, run_ts)
+    if not spec.types:
+        return refine_passthrough(lake, spec.name, run_ts)
     return convert_and_store(lake, spec, lake.read(BRONZE, spec.name), run_ts)
 
 
@@ -101,7 +102,7 @@ def refine_enriched(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> Refin
     lookup = spec.lookup
     conversion = AuditedConversion(spec.types)
     typed = conversion.apply(lake.read(BRONZE, spec.name))
-    sums = typed.agg(F.count("*").alias("n_rows"), *conversion.sums()).first()
+    sums = typed.agg(*conversion.sums()).first()
     audit = _warn_about_new_nulls(spec.name, conversion.report(sums))
 
     entries = lake.read(SILVER, lookup.table)
@@ -112,8 +113,8 @@ def refine_enriched(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> Refin
 
     n_fallback = fallbacks.get["n_fallback"]
     log.info("%s: %d rows have %s = %r", spec.name, n_fallback, lookup.column, lookup.default)
-    if rows > sums.n_rows:
-        log.warning("%s: repeated keys in %s added %d rows", spec.name, lookup.table, rows - sums.n_rows)
+    if added := rows - sums[conversion.ROWS]:
+        log.warning("%s: repeated keys in %s added %d rows", spec.name, lookup.table, added)
     return RefineReport(spec.name, rows, audit, fallback_rows=n_fallback)
 
 
@@ -148,8 +149,6 @@ def _uncovered_keys(lake: Lakehouse, spec: TableSpec) -> dict[str, int]:
 
 def convert_and_store(lake: Lakehouse, spec: TableSpec, bronze: DataFrame, run_ts: datetime) -> RefineReport:
     """Replace a Silver table with the given text rows, converted, audited and counted in a single pass."""
-    if not spec.types:
-        return RefineReport(spec.name, _write(lake, spec.name, bronze, run_ts))
     # No shuffle lies between the observation and the write, so a retried task is still counted once.
     conversion, nulls = AuditedConversion(spec.types), Observation()
     typed = conversion.apply(bronze).observe(nulls, *conversion.sums()).drop(*conversion.counters)

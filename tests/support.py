@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 
 from cupel.runtime import SESSION_SETTINGS
 
+# Thousands of tiny jobs never repay the optimizing compiler.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 def local_session(checkpoint_dir: str) -> SparkSession:
-    """A session in a time zone with daylight saving, so that any dependence on the zone shows."""
-    builder = SparkSession.builder.master("local[*]").appName("cupel-tests")
+    """A session in a time zone with daylight saving, so that any dependence on the zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
+    builder = SparkSession.builder.master("local[*,2]").appName("cupel-tests")
     settings = {
         **SESSION_SETTINGS,
         "spark.checkpoint.dir": checkpoint_dir,
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": _QUICK_START_JVM,
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from cupel.operators.audit_columns import LINEAGE, PROCESSED_AT, drop_metadata, stamp_processed
 from cupel.plans import silver
@@ -13,7 +14,7 @@ from cupel.plans.bronze import lineage_preview
 from cupel.plans.profile import profile_folder
 from cupel.plans.refresh import reconcile_layers, refresh, silver_stages
 from cupel.sources.tables import BRONZE, SILVER, Lakehouse
-from cupel.specs import Dataset, Relation, TableSpec
+from cupel.specs import Collapse, Dataset, Relation, TableSpec
 from tests.shop import RUN_TIME, SHOP, write_files
 from tests.support import assert_same_rows, rows
 
@@ -62,6 +63,26 @@ def test_lost_values_and_multiplied_rows_cause_warnings(lake, frame, caplog):
     assert "goods: repeated keys in kinds added 1 rows" in caplog.text
 
 
+def test_rows_of_a_task_that_dies_and_is_retried_are_stored_and_counted_once(spark, lake):
+    def die_midway_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    text = spark.range(0, 400, numPartitions=2).selectExpr("if(id % 4 = 0, 'n/a', string(id)) AS n")
+    unsteady = text.mapInArrow(die_midway_once, text.schema)
+    report = silver.convert_and_store(lake, TableSpec("t", {"n": "int"}), unsteady, RUN_TIME)
+    assert (report.rows_written, report.new_nulls) == (400, 100)
+    assert_same_rows(lake.read(SILVER, "t").select("n"), [(n if n % 4 else None,) for n in range(400)])
+
+
+def test_a_table_without_typed_columns_can_be_collapsed(lake, frame):
+    spec = TableSpec("t", {"k": "string", "v": "string"}, collapse=Collapse("k", [], ["v"]))
+    lake.replace(BRONZE, "t", frame("k string, v string", [("a", "y"), ("a", "y"), ("a", "x")]))
+    assert silver.refine(lake, spec, RUN_TIME).rows_written == 1
+    assert rows(lake.read(SILVER, "t")) == [("a", "y", STAMP)]
+
+
 def test_refused_tables_keep_their_last_version_and_stop_no_other(lake, tmp_path):
     refresh(lake, SHOP, write_files(tmp_path / "monday"), RUN_TIME)
     repeated_grain, unreadable_key = "id,zip,sold,sent\ns,1,,\ns,01,,\n", "zip,lat,town\nx,1,a\n"
