@@ -19,7 +19,7 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
 
 
 def is_blank(line: Column) -> Column:
-    return F.trim(line) == ""
+    return F.trim(line).isin("", "\r")
 
 
 def holds_one_object(line: Column) -> Column:
@@ -64,7 +64,6 @@ def top_level_fields(line: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.coalesce(F.try_element_at(lookup, F.coalesce(spark_type, F.lit("VOID"))), F.lit("number"))
+    spark_type = F.ifnull(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    kinds = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
+    return F.ifnull(F.try_element_at(F.expr(kinds), spark_type), F.lit("number"))

@@ -7,25 +7,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted, total
 from cupel.functions.sql import identifier
-from cupel.functions.text import fingerprint
 from cupel.operators.stacking import stack_reports
 
-_CHECKSUM_HEX_DIGITS = 15
-
 
 def checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, n_rows, checksum`` from one scan of each table, without shuffling a row.
 
-    The checksum adds up 60 bits of every row's SHA-256 fingerprint, with the columns in name order. A sum, unlike
-    an exclusive or, also notices a row that was doubled, and the other side can compute it without Spark.
+    The checksum adds up a 64-bit hash of every row, with the columns in name order. A sum, unlike an exclusive or,
+    also notices a row that was doubled. It detects accidents, not tampering.
     """
 
     def summed(df: DataFrame) -> DataFrame:
-        digest = fingerprint([quoted(name) for name in sorted(df.columns)])
-        bits = F.conv(F.substring(digest, 1, _CHECKSUM_HEX_DIGITS), 16, 10).cast("decimal(28,0)")
-        return df.agg(F.count("*").alias("n_rows"), total(bits).cast("string").alias("checksum"))
+        # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
+        values = ", ".join(f"{name} IS NULL, {name}" for name in map(identifier, sorted(df.columns)))
+        checksum = f"coalesce(sum(CAST(xxhash64({values}) AS decimal(28, 0))), 0)"
+        return df.selectExpr("count(*) AS n_rows", f"string({checksum}) AS checksum")
 
     return stack_reports({name: summed(df) for name, df in tables.items()})
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out, total
-from cupel.functions.sql import identifier, literal
+from cupel.functions.sql import array_of, identifier, literal
 from cupel.operators.stacking import StackedColumns
 from cupel.runtime import literal_frame, materialize
 
@@ -18,9 +18,8 @@ _WORD_BITS = 64
 
 def _column_set(n_columns: int) -> Column:
     """An aggregate: the group's ``column_id`` values as a bit set, which combines faster than a collected set."""
-    bit = F.expr(f"shiftleft(1L, column_id % {_WORD_BITS})")
-    word = F.floor(F.col("column_id") / _WORD_BITS)
-    return F.array(*(F.bit_or(F.when(word == i, bit).otherwise(0)) for i in range(n_columns // _WORD_BITS + 1)))
+    word, bit = f"column_id DIV {_WORD_BITS}", f"shiftleft(1L, column_id % {_WORD_BITS})"
+    return F.expr(array_of(f"bit_or(if({word} = {i}, {bit}, 0))" for i in range(n_columns // _WORD_BITS + 1)))
 
 
 def _members(bit_set: Column, n_columns: int) -> Column:
@@ -40,11 +39,12 @@ def inclusion_dependencies(tables: Mapping[str, DataFrame], min_containment: flo
     cells = stack.cells.where(F.col("value").isNotNull())
     holders = cells.groupBy("value").agg(_column_set(n_columns).alias("holders")).groupBy("holders").count()
     column_sets = holders.select(_members(F.col("holders"), n_columns).alias("ids"), "count")
-    column_pairs = column_sets.withColumn("child", F.explode("ids")).withColumn("parent", F.explode("ids"))
+    # No set is empty, but a plain explode would make Spark test that, and for every value instead of every set.
+    column_pairs = column_sets.withColumn("child", F.explode_outer("ids")).withColumn("parent", F.explode_outer("ids"))
     overlaps = materialize(column_pairs.groupBy("child", "parent").agg(F.sum("count").alias("n_shared")))
 
     sizes = overlaps.where(F.col("child") == F.col("parent"))
-    filled = stack.cells.groupBy(F.col("column_id").alias("parent")).agg(F.count("value").alias("parent_rows"))
+    filled = stack.stacked(lambda column: f"count({column})").toDF("parent", "parent_rows")
     described = (
         overlaps.join(sizes.select("child", F.col("n_shared").alias("n_child")), "child")
         .join(sizes.select("parent", F.col("n_shared").alias("n_parent")), "parent")

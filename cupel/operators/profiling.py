@@ -130,13 +130,14 @@ def value_patterns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def json_fields(lines: DataFrame, text: str, file: str) -> DataFrame:
     """``field_name, json_kind, n_lines, n_files, first_file, last_file`` over the lines that are JSON objects."""
     fields = lines.select(file, F.explode_outer(top_level_fields(F.col(text))).alias("field_name", "value"))
-    kinds = fields.groupBy("field_name", json_kind(F.col("value")).alias("json_kind"))
+    per_file = fields.groupBy("field_name", json_kind(F.col("value")).alias("json_kind"), file).count()
+    kinds = per_file.where(F.col("field_name").isNotNull()).groupBy("field_name", "json_kind")
     return kinds.agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct(file).alias("n_files"),
+        F.sum("count").alias("n_lines"),
+        F.count("*").alias("n_files"),
         F.min(file).alias("first_file"),
         F.max(file).alias("last_file"),
-    ).where(F.col("field_name").isNotNull())
+    )
 
 
 def numeric_stats(tables: Mapping[str, DataFrame]) -> DataFrame:

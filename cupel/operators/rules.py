@@ -88,6 +88,7 @@ def _column_statistics(counts: DataFrame, min_support: float) -> DataFrame:
     """
     values = counts.withColumn("kind", F.expr(narrowest_type("value")))
     values = values.withColumn("number", F.expr(f"if({_is_one_of('kind', _TYPES['double'])}, double(value), NULL)"))
+    values = values.selectExpr("*", *(f"{_rounded('number', way)} AS number_{way}" for way in ("floor", "ceil")))
     n_values = "sum(n) FILTER (WHERE value IS NOT NULL)"
 
     def first_supported(tests: Mapping[str, str]) -> str:
@@ -95,15 +96,16 @@ def _column_statistics(counts: DataFrame, min_support: float) -> DataFrame:
         return f"CASE {' '.join(f'WHEN {test} THEN {literal(name)}' for name, test in supported.items())} END"
 
     def limit(direction: str, share: float) -> str:
-        found = _rounded(f"percentile({_rounded('number', direction)}, {share}, n)", direction)
+        found = _rounded(f"percentile(number_{direction}, {share}, n)", direction)
         return f"try_cast(format_string('%.{_SIGNIFICANT_DIGITS}e', {found}) AS double)"
 
+    may_be_text = "kind NOT IN ('double', 'timestamp')"
     statistics = {
         "n_rows": "sum(n)",
         "n_values": n_values,
         "n_distinct": "count(value)",
         "data_type": first_supported({name: _is_one_of("kind", kinds) for name, kinds in _TYPES.items()}),
-        "text_format": first_supported({pattern: _matches("value", pattern) for pattern in _FORMATS}),
+        "text_format": first_supported({form: f"{may_be_text} AND {_matches('value', form)}" for form in _FORMATS}),
         "lowest": limit("floor", _TAIL_SHARE),
         "highest": limit("ceil", 1 - _TAIL_SHARE),
         "lengths": f"percentile(length(value), array({_TAIL_SHARE}, {1 - _TAIL_SHARE}), n)",

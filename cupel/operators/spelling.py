@@ -57,6 +57,7 @@ def typo_links(spellings: DataFrame, tile_size: int = _TILE_SIZE) -> DataFrame:
     """
     members = _segment_buckets(spellings)
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("is_owner").alias("has_owner"))
+    # Spark's size estimates ignore how far a generator multiplies rows, so such tables are never left to be broadcast.
     shared = buckets.where(F.col("has_owner") & (F.col("size") > 1)).hint("merge")
     is_crowded = F.col("size") > F.pow(F.col("owner_length") + 1, 2)
     members, measured = materialize_measured(
@@ -113,28 +114,33 @@ def _verified_links(members: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _pattern_links(spellings: DataFrame) -> DataFrame:
-    """Link each text to the smallest one that shares a pattern with it.
+    """Link each text to the first one that shares a pattern with it.
 
     A pattern is what remains of a text around two holes, each hiding one character or none. Texts share a
     pattern exactly when they are within two edits, so nothing needs verifying and no pairs are formed. Even
-    hole positions lie between characters and odd ones on a character.
+    hole positions lie between characters and odd ones on a character. Only numbers are shuffled: an id for
+    the text and a 128-bit hash for the pattern.
     """
+    numbered = materialize(spellings.withColumn("id", F.monotonically_increasing_id()))
     text, last = F.col("text"), 2 * F.length("text")
     parallelism = int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     holes = (
-        spellings.withColumn("first", F.explode(F.sequence(F.lit(0), last)))
-        .repartition(parallelism, "block", "text", "first")
+        numbered.withColumn("first", F.explode(F.sequence(F.lit(0), last)))
+        .repartition(parallelism, "id", "first")
         .withColumn("second", F.explode(F.sequence("first", last)))
     )
-    pattern = F.array(
-        _part(text, F.lit(0), F.shiftright("first", 1)),
-        _part(text, F.shiftright(F.col("first") + 1, 1), F.shiftright("second", 1)),
-        _part(text, F.shiftright(F.col("second") + 1, 1), F.length(text)),
-    )
-    patterns = holes.select("block", pattern.alias("pattern"), "text")
-    groups = patterns.groupBy("block", "pattern").agg(F.min(text).alias("head"), F.max(text).alias("tail"))
+    parts = {
+        "before": _part(text, F.lit(0), F.shiftright("first", 1)),
+        "between": _part(text, F.shiftright(F.col("first") + 1, 1), F.shiftright("second", 1)),
+        "after": _part(text, F.shiftright(F.col("second") + 1, 1), F.length(text)),
+    }
+    pattern = {f"hash_{seed}": F.xxhash64(F.lit(seed), "block", *parts) for seed in (1, 2)}
+    patterns = holes.withColumns(parts).withColumns(pattern).select(*pattern, "id")
+    groups = patterns.groupBy(*pattern).agg(F.min("id").alias("head"), F.max("id").alias("tail"))
     shared = groups.where(F.col("head") != F.col("tail")).hint("merge")
-    return skew_safe_join(patterns, shared, ["block", "pattern"], "inner").select("head", "text")
+    links = materialize(skew_safe_join(patterns, shared, list(pattern), "inner").select("head", "id").distinct())
+    heads = skew_safe_join(links, numbered.selectExpr("id AS head", "text AS a"), ["head"])
+    return skew_safe_join(heads, numbered.selectExpr("id", "text AS b"), ["id"]).select("a", "b")
 
 
 def _part(text: Column, start: Column, end: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,18 @@ class StackedColumns:
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], data_type: str = "string") -> None:
-        self.labels: list[tuple[str, str, int]] = []
-        parts = []
-        for table, df in tables.items():
-            values = array_of(f"CAST({identifier(name)} AS {data_type})" for name in df.columns)
-            cells = df.selectExpr(f"posexplode({values})")
-            parts.append(cells.selectExpr(f"pos + {len(self.labels)} AS column_id", "col AS value"))
-            self.labels += [(table, name, position) for position, name in enumerate(df.columns, start=1)]
-        self.cells = union_all(parts)
+        self._tables = tables
+        self.labels = [(table, name, n) for table, df in tables.items() for n, name in enumerate(df.columns, start=1)]
+        self.cells = self.stacked(lambda column: f"CAST({column} AS {data_type})")
+
+    def stacked(self, value: Callable[[str], str]) -> DataFrame:
+        """``column_id, value`` with the SQL that ``value`` gives for each column; one row each if it aggregates."""
+        parts, first_id = [], 0
+        for df in self._tables.values():
+            values = df.selectExpr(f"posexplode({array_of(value(identifier(name)) for name in df.columns)})")
+            parts.append(values.selectExpr(f"pos + {first_id} AS column_id", "col AS value"))
+            first_id += len(df.columns)
+        return union_all(parts)
 
     def with_every_column(self, df: DataFrame) -> DataFrame:
         """``df`` plus one otherwise null row per column, so that an empty table still forms its groups."""

@@ -91,7 +91,7 @@ def unusual_orders(tables: TextTables) -> DataFrame:
     }
     measured = materialize(orders.select("order_id", *(value.alias(name) for name, value in measures.items())))
     scored = anomaly_scores(measured, {name: _signed_log(F.col(name)) for name in measures})
-    ranked = number_rows(materialize(scored), [F.desc("anomaly_score"), F.asc("order_id")], "anomaly_rank")
+    ranked = number_rows(scored, [F.desc("anomaly_score"), F.asc("order_id")], "anomaly_rank")
     return ranked.select("order_id", "anomaly_rank", "anomaly_score", "top_feature", *measures)
 
 

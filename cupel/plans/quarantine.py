@@ -54,14 +54,13 @@ def validate_items(lake: Lakehouse, tables: TextTables) -> ValidationReport:
         items = mark_known(items, tables.text(f"{parent}s"), f"{parent}_id", f"_{parent}_known")
         rules[f"unknown_{parent}"] = ~F.col(f"_{parent}_known")
 
-    broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
+    broken = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
     judged, per_rule = materialize_measured(
         items.select("_text.*", broken.alias("reasons")),
-        *(F.count_if(F.array_contains("reasons", name)).alias(name) for name in rules),
+        *(F.expr(f"count_if(find_in_set('{name}', reasons) > 0) AS {name}") for name in rules),
     )
-    passes = F.size("reasons") == 0
-    valid = apply_types(judged.where(passes).drop("reasons"), spec.types)
-    invalid = judged.where(~passes).withColumn("reasons", F.array_join("reasons", ","))
+    valid = apply_types(judged.where("reasons = ''").drop("reasons"), spec.types)
+    invalid = judged.where("reasons <> ''")
     report = ValidationReport(
         lake.replace(SILVER, VALID_ITEMS, valid), lake.replace(QUARANTINE, INVALID_ITEMS, invalid), per_rule
     )

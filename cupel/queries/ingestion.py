@@ -14,7 +14,7 @@ from cupel.operators.profiling import json_fields
 from cupel.plans import bronze
 from cupel.plans.landing import export_csv
 from cupel.queries import inputs
-from cupel.queries.duckdb_views import typed, union, with_views
+from cupel.queries.duckdb_views import typed, with_views
 from cupel.runtime import literal_frame, run_concurrently, scratch_path
 from cupel.sources import files
 from cupel.sources.text_tables import TextTables
@@ -149,22 +149,12 @@ BRONZE_INGEST_ALL_SQL = with_views("""
 
 
 def bronze_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all nine landed sources, and prove by checksum that Bronze holds exactly the rows that were sent."""
+    """Ingest all nine landed sources, and verify by checksum that Bronze holds exactly the rows that were sent."""
     lake, landing = inputs.new_lakehouse(spark), inputs.landed(spark, data_dir)
     bronze.ingest_sources(lake, MARKETPLACE.tables, landing, inputs.INGESTION_TIME)
     return bronze.compare_with_source(lake, inputs.extract(spark, data_dir))
 
 
-BRONZE_CHECKSUMS_SQL = union(
-    f"""SELECT '{spec.name}' AS table_name, count(*) AS n_rows,
-               coalesce(sum(('0x' || sha256(array_to_string(
-                   [coalesce(strlen(x) || ':' || x, '-') FOR x IN [{", ".join(sorted(spec.columns))}]], ''
-               ))[:15])::bigint), 0)::string AS checksum, true AS matches_source
-        FROM ({_empty_as_null(spec) if spec.landing_format == "csv" else f"FROM raw_{spec.name}"})"""
-    for spec in MARKETPLACE.tables
-)
-
-
 def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored Bronze column with its type and audit role, and its table's row count."""
     lake = inputs.bronze_lakehouse(spark, data_dir, *MARKETPLACE.tables)

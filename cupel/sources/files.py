@@ -65,7 +65,7 @@ def scan_csv_raw(
     schema = _discover_schema(reader, location) or _text_schema(expected)
 
     if not options and _has_file_over(spark, location, max_task_bytes):
-        text = scan_lines(spark, location, lineSep="\n")
+        text = scan_lines(spark, location)
         if lines_are_records(text):
             reader = reader.option("multiLine", False)
         else:
@@ -143,10 +143,10 @@ def _with_file_column(df: DataFrame, name: str | None) -> DataFrame:
     return df.withColumn(name, source_file()) if name else df
 
 
-def scan_lines(spark: SparkSession, path: str, file_column: str | None = None, **options: object) -> DataFrame:
-    """Read text files as one row per line, in the column ``value``."""
-    reader = spark.read.options(recursiveFileLookup=True, **options)
-    return _with_file_column(reader.text(current_location(spark, path)), file_column)
+def scan_lines(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
+    """Read text files as one row per line, in the column ``value``. Only a line feed ends a line."""
+    lines = spark.read.text(current_location(spark, path), lineSep="\n", recursiveFileLookup=True)
+    return _with_file_column(lines, file_column)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:

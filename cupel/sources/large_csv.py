@@ -4,7 +4,7 @@ Spark's multi-line reader gives a whole file to one task, because a task that st
 whether it is inside quotes. But only a line with an odd number of quotes enters or leaves a quoted field. Taken
 two by two, those *edges* mark the records that span lines, and every other line is a record of its own.
 
-The functions take a text scan that breaks at line feeds only.
+The functions take the result of ``files.scan_lines``.
 """
 
 from __future__ import annotations

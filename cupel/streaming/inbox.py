@@ -27,7 +27,7 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of text files as they arrive: ``value, _source_file``."""
-    return spark.readStream.options(**_WATCH_OPTIONS).text(folder).withColumn(SOURCE_FILE, source_file())
+    return spark.readStream.options(**_WATCH_OPTIONS).text(folder, lineSep="\n").withColumn(SOURCE_FILE, source_file())
 
 
 @dataclass(frozen=True)

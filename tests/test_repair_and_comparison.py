@@ -1,8 +1,9 @@
 """Repairs change only what is certain, and comparisons notice every difference."""
 
 import pytest
+import xxhash
 
-from cupel.marketplace import RESPELLINGS
+from cupel.marketplace import MARKETPLACE, RESPELLINGS
 from cupel.operators.comparison import checksums
 from cupel.operators.repair import propose_respellings, relink
 from cupel.plans.bronze import compare_with_source, ingest_sources
@@ -10,7 +11,7 @@ from cupel.plans.investigation import changes_since
 from cupel.sources.tables import SILVER
 from cupel.sources.text_tables import TextTables
 from tests.shop import RUN_TIME, SHOP, write_files
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, stored_rows
 
 
 @pytest.mark.parametrize(
@@ -47,6 +48,24 @@ def test_checksums_ignore_order_and_nothing_else(frame):
     assert sums["base"] == sums["reordered"] and len(set(sums.values())) == len(variants) - 1
 
 
+@pytest.mark.query("bronze_checksums")
+def test_bronze_checksums_equal_those_computed_from_the_source_without_spark(answer, data_dir):
+    def row_hash(row: list[str | None]) -> int:
+        seed = 42
+        for value in row:
+            seed = xxhash.xxh64_intdigest((value is None).to_bytes(4, "little"), seed)
+            seed = seed if value is None else xxhash.xxh64_intdigest(value.encode(), seed)
+        return seed - 2**64 if seed >= 2**63 else seed
+
+    expected = []
+    for spec in MARKETPLACE.tables:
+        sent = stored_rows(data_dir, f"raw_{spec.name}", *sorted(spec.columns))
+        if spec.landing_format == "csv":
+            sent = [[value or None for value in row] for row in sent]
+        expected.append((spec.name, len(sent), str(sum(map(row_hash, sent))), True))
+    assert_same_rows(answer.rows, expected)
+
+
 def test_a_bronze_table_that_differs_from_its_source_is_named(spark, lake, tmp_path):
     ingest_sources(lake, SHOP.tables, write_files(tmp_path / "landed", sightings="zip,lat,town\n1,1,a\n"), RUN_TIME)
     sent = TextTables.from_csv(spark, write_files(tmp_path / "sent", sightings="zip,lat,town\n01,1,a\n"), SHOP)
