@@ -17,6 +17,7 @@ SOURCE_FORMAT = "_source_format"
 INGESTED_AT = "_ingestion_timestamp"
 PROCESSED_AT = "_silver_processed_timestamp"
 LINEAGE = (SOURCE_FILE, SOURCE_FORMAT, INGESTED_AT)
+LINEAGE_SCHEMA = f"{SOURCE_FILE} string, {SOURCE_FORMAT} string, {INGESTED_AT} timestamp"
 
 
 def as_utc(time: datetime) -> datetime:

@@ -18,6 +18,7 @@ from cupel.operators.joins import skew_safe_join
 from cupel.runtime import materialize, materialize_measured
 
 MAX_SORTED_VALUES = 50_000
+_MAX_BROADCAST_GROUPS = 200_000
 
 # The sketch is read at this many evenly spaced ranks. A bracket spans at most four steps, and the sketch
 # errs by at most a fifth of a step at either end, so less than a hundredth of the values stay inside.
@@ -97,11 +98,18 @@ def group_medians(
 
     rows = df.select("*", *unbounded)
     sized = grouped(rows).agg(F.count("*").alias("_size"), *(narrowed if few_groups else unbounded))
-    large, measured = materialize_measured(sized.where(F.col("_size") > max_sorted), F.max("_size").alias("largest"))
+    large, measured = materialize_measured(
+        sized.where(F.col("_size") > max_sorted), F.max("_size").alias("largest"), F.count("*").alias("n_large")
+    )
+
+    def with_bounds(bounds: DataFrame, how: str) -> DataFrame:
+        lookup = F.broadcast(bounds) if measured["n_large"] <= _MAX_BROADCAST_GROUPS else bounds
+        return skew_safe_join(df, lookup, keys, how, match_nulls=True)
+
     if largest := measured["largest"]:
         bounds, widest = large.drop("_size"), largest // _SHRINK_PER_PASS if few_groups else largest
         while widest > max_sorted:
-            bounds = materialize(grouped(skew_safe_join(df, bounds, keys, "inner", match_nulls=True)).agg(*narrowed))
+            bounds = materialize(grouped(with_bounds(bounds, "inner")).agg(*narrowed))
             widest //= _SHRINK_PER_PASS
-        rows = skew_safe_join(df, bounds, keys, match_nulls=True)
+        rows = with_bounds(bounds, "left")
     return grouped(rows).agg(*also, *(bracket.median().alias(name) for name, bracket in brackets.items()))

@@ -161,13 +161,13 @@ def shipping_distance(tables: TextTables) -> DataFrame:
 
 def category_sizes(tables: TextTables) -> DataFrame:
     """Products per English category, largest first, with the reasons why some fall back to the default."""
-    translations = tables.text("category_translation")
-    products = lookup_enrich(tables.text("products"), translations, [CATEGORY], [ENGLISH_CATEGORY])
+    counts = tables.text("products").groupBy(CATEGORY).count()
+    translated = lookup_enrich(counts, tables.text("category_translation"), [CATEGORY], [ENGLISH_CATEGORY])
     own, english = F.col(CATEGORY), F.col(ENGLISH_CATEGORY)
-    sizes = products.groupBy(F.coalesce(english, F.lit(UNKNOWN_CATEGORY)).alias(ENGLISH_CATEGORY)).agg(
-        F.count("*").alias("n_products"),
-        F.count_if(own.isNull()).alias("n_no_category"),
-        F.count_if(own.isNotNull() & english.isNull()).alias("n_untranslated"),
+    sizes = translated.groupBy(F.coalesce(english, F.lit(UNKNOWN_CATEGORY)).alias(ENGLISH_CATEGORY)).agg(
+        total("count").alias("n_products"),
+        total(F.when(own.isNull(), F.col("count"))).alias("n_no_category"),
+        total(F.when(own.isNotNull() & english.isNull(), F.col("count"))).alias("n_untranslated"),
     )
     ranked = number_rows(sizes, [F.desc("n_products"), F.asc(ENGLISH_CATEGORY)], "position")
     return ranked.withColumn("position", F.col("position").cast("int"))

@@ -22,7 +22,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the monthly NDJSON files as they land; returns what was stored and quarantined from each."""
     job = BronzeIngest(spark, scratch_path(spark, "stream"), ORDER_REVIEWS)
     backfill(job, Backlog.of_files(inputs.archived_json_lines(spark, data_dir)))
-    lines = job.bronze.read().unionByName(job.quarantine.read(), allowMissingColumns=True)
+    lines = job.bronze().unionByName(job.quarantine(), allowMissingColumns=True)
     return lines.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(
         F.count_if(F.col(CORRUPT_RECORD).isNull()).alias("n_stored"),
         F.count(CORRUPT_RECORD).alias("n_quarantined"),

@@ -43,7 +43,7 @@ class Deduplicate(StreamJob):
         self.distinct = AppendTable(spark, f"{folder}/distinct")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"rows": first_sightings(rows.select(*self._columns)).writeStream.foreachBatch(self.distinct.append)}
+        return {"rows": self.distinct.sink(first_sightings(rows.select(*self._columns)))}
 
 
 class DuplicateMonitor(StreamJob):
@@ -65,4 +65,4 @@ class DuplicateMonitor(StreamJob):
         counters = F.count_if(~F.col("_is_variant")).alias("n_rows"), F.count_if("_is_variant").alias("n_variants")
         counts = sightings.union(variants).groupBy(*self._keys).agg(*counters)
         repeated = counts.where(F.col("n_rows") > 1).withColumn("kind", duplicate_kind(F.col("n_variants")))
-        return {"findings": repeated.writeStream.outputMode("update").foreachBatch(self.findings.upsert)}
+        return {"findings": self.findings.sink(repeated)}

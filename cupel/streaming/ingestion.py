@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cupel.functions.json_lines import CORRUPT_RECORD
 from cupel.marketplace import ORDER_ITEMS, UNKNOWN_CATEGORY
-from cupel.operators.audit_columns import LINEAGE, SOURCE_FILE, stamp_lineage, stamp_processed
+from cupel.operators.audit_columns import LINEAGE_SCHEMA, SOURCE_FILE, stamp_lineage, stamp_processed
 from cupel.operators.collapse import collapse_tallies, tally
 from cupel.operators.conversion import AuditedConversion, apply_types
 from cupel.operators.joins import fill_defaults, skew_safe_join
 from cupel.plans.entities import product_categories
 from cupel.runtime import materialize
 from cupel.sources.files import parse_json_lines
+from cupel.sources.tables import BRONZE, QUARANTINE
 from cupel.sources.text_tables import TextTables
 from cupel.specs import TableSpec
 from cupel.streaming.job import StreamJob
@@ -26,27 +28,31 @@ log = logging.getLogger(__name__)
 
 
 class BronzeIngest(StreamJob):
-    """Append NDJSON lines from ``watch_lines`` to ``bronze`` as text, and broken ones to ``quarantine``."""
+    """Append NDJSON lines from ``watch_lines`` to ``bronze`` as text, and broken ones to ``quarantine``.
+
+    The two are partitions of one table, so each line is parsed once and a batch reaches both or neither.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
         super().__init__(spark, folder)
         self._spec = spec
-        self.bronze = AppendTable(spark, f"{folder}/bronze")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self._lines = AppendTable(spark, f"{folder}/lines")
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_json_lines(lines, self._spec.text_schema)
         stamped = stamp_lineage(parsed, F.col(SOURCE_FILE), "json", F.current_timestamp())
-        return {"lines": stamped.writeStream.foreachBatch(self._store)}
+        layer = F.when(F.isnull(CORRUPT_RECORD), BRONZE).otherwise(QUARANTINE)
+        return {"lines": self._lines.sink(stamped.withColumn("_layer", layer)).partitionBy("_layer")}
+
+    def bronze(self) -> DataFrame:
+        return self._stored(BRONZE, self._spec.text_schema.toDDL())
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        is_broken = F.col(CORRUPT_RECORD).isNotNull()
-        batch.persist()
-        try:
-            self.bronze.append(batch.where(~is_broken).drop(CORRUPT_RECORD), batch_id)
-            self.quarantine.append(batch.where(is_broken).select(CORRUPT_RECORD, *LINEAGE), batch_id)
-        finally:
-            batch.unpersist()
+    def quarantine(self) -> DataFrame:
+        return self._stored(QUARANTINE, f"{CORRUPT_RECORD} string")
+
+    def _stored(self, layer: str, columns: str) -> DataFrame:
+        lines = self._lines.read(f"{columns}, {LINEAGE_SCHEMA}, _layer string")
+        return lines.where(F.col("_layer") == layer).drop("_layer")
 
 
 class SilverItems(StreamJob):
@@ -59,20 +65,22 @@ class SilverItems(StreamJob):
         super().__init__(spark, folder)
         self._products = materialize(product_categories(tables).withColumn("product_known", F.lit(True)))
         self._sellers = materialize(tables.merged("sellers").select("seller_id", F.lit(True).alias("seller_known")))
+        self._conversion = AuditedConversion(ORDER_ITEMS.types)
         self.silver = AppendTable(spark, f"{folder}/silver")
 
     def writers(self, items: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"items": stamp_processed(items, F.current_timestamp()).writeStream.foreachBatch(self._refine)}
-
-    def _refine(self, batch: DataFrame, batch_id: int) -> None:
-        conversion, nulls = AuditedConversion(ORDER_ITEMS.types), Observation()
-        items = skew_safe_join(conversion.apply(batch), self._products, ["product_id"])
+        items = skew_safe_join(self._conversion.apply(items), self._products, ["product_id"])
         items = skew_safe_join(items, self._sellers, ["seller_id"])
         items = fill_defaults(items, {"product_known": False, "seller_known": False, "category": UNKNOWN_CATEGORY})
-        self.silver.append(items.observe(nulls, *conversion.sums()).drop(*conversion.counters), batch_id)
-        new_nulls = {column.column_name: column.new_nulls for column in conversion.report(nulls.get)}
+        audited = items.observe("nulls", *self._conversion.sums()).drop(*self._conversion.counters)
+        return {"items": self.silver.sink(stamp_processed(audited, F.current_timestamp()))}
+
+    def report(self, name: str, batch: StreamingQueryProgress) -> None:
+        super().report(name, batch)
+        audit = self._conversion.report(batch.observedMetrics["nulls"])
+        new_nulls = {column.column_name: column.new_nulls for column in audit}
         level = logging.WARNING if any(new_nulls.values()) else logging.INFO
-        log.log(level, "order_items batch %d: new nulls %s", batch_id, new_nulls)
+        log.log(level, "%s batch %d: new nulls %s", name, batch.batchId, new_nulls)
 
 
 class RunningCollapse(StreamJob):
@@ -97,7 +105,7 @@ class RunningCollapse(StreamJob):
         tallies = tally(typed.where(has_key), *self._shape)
         return {
             "tallies": tallies.writeStream.outputMode("update").foreachBatch(self._collapse_changed),
-            "set_aside": typed.where(~has_key).select("_text.*").writeStream.foreachBatch(self.set_aside.append),
+            "set_aside": self.set_aside.sink(typed.where(~has_key).select("_text.*")),
         }
 
     def _collapse_changed(self, batch: DataFrame, batch_id: int) -> None:

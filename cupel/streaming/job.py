@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -9,9 +10,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cupel.runtime import is_local
 
+log = logging.getLogger(__name__)
+
+_REPORT_EVERY_SECONDS = 10
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -39,26 +45,37 @@ class StreamJob(ABC):
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, under names that stay the same from one start to the next."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, every: str | None = None) -> dict[str, StreamingQuery]:
         """Continue from the saved progress: once per interval ``every``, or until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = self.writers(*streams)
         with _state_defaults(self.spark):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
+            return {
+                name: writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in writers.items()
-            ]
+            }
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
-        """``start`` and wait. If one query fails, the others are stopped and its error is raised."""
-        queries = self.start(*streams, every=every)
+        """``start``, ``report`` each batch, and wait. If one query fails, the others stop and its error is raised."""
+        running = self.start(*streams, every=every)
+        reported = dict.fromkeys(running, -1)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            while running:
+                for name, query in list(running.items()):
+                    if query.awaitTermination(_REPORT_EVERY_SECONDS):
+                        del running[name]
+                    for batch in query.recentProgress:
+                        if batch.numInputRows and batch.batchId > reported[name]:
+                            self.report(name, batch)
+                            reported[name] = batch.batchId
         finally:
-            for query in queries:
+            for query in running.values():
                 query.stop()
 
+    def report(self, name: str, batch: StreamingQueryProgress) -> None:
+        n_state = sum(operator.numRowsTotal for operator in batch.stateOperators)
+        log.info("%s batch %d: read %d rows, %d in state", name, batch.batchId, batch.numInputRows, n_state)
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:

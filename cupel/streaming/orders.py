@@ -33,10 +33,7 @@ class CurrentOrders(StreamJob):
     def writers(self, updates: DataFrame) -> dict[str, DataStreamWriter]:
         typed = apply_types(updates.select(*ORDERS.columns, "update_id", "extracted_at"), ORDERS.types)
         newest = newest_per_key(typed, ORDERS.key, UPDATE_VERSION, F.count("*").alias("n_updates"))
-        return {
-            "orders": newest.writeStream.outputMode("update").foreachBatch(self.orders.upsert),
-            "set_aside": updates.where(F.col("order_id").isNull()).writeStream.foreachBatch(self.set_aside.append),
-        }
+        return {"orders": self.orders.sink(newest), "set_aside": self.set_aside.sink(updates.where("order_id IS NULL"))}
 
 
 class QualityWindows(StreamJob):
@@ -57,7 +54,7 @@ class QualityWindows(StreamJob):
             F.count_if("_unreadable").alias("n_unreadable"),
             count_violations(PURCHASE, DELIVERY).alias("n_impossible"),
         )
-        return {"metrics": days.writeStream.outputMode("update").foreachBatch(self.metrics.upsert)}
+        return {"metrics": self.metrics.sink(days)}
 
 
 class ReviewMatch(StreamJob):
@@ -94,8 +91,7 @@ class ReviewMatch(StreamJob):
         right = apply_types(self._salted(reviews, "reviews"), ORDER_REVIEWS.types).select(*keys, *review_columns)
         wait = seconds_between(F.col(PURCHASE), F.col("review_answer_timestamp"))
         matches = left.join(right, keys).where(wait.between(0, REVIEW_WINDOW_SECONDS))
-        pairs = matches.select("order_id", *order_columns, *review_columns)
-        return {"pairs": pairs.writeStream.foreachBatch(self.pairs.append)}
+        return {"pairs": self.pairs.sink(matches.select("order_id", *order_columns, *review_columns))}
 
     def _salted(self, rows: DataFrame, own_side: str) -> DataFrame:
         salting = json.loads(self._salting.read_text())

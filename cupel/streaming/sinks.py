@@ -1,8 +1,4 @@
-"""Parquet tables that take each micro-batch exactly once.
-
-A batch is written as the version that carries its id. If Spark replays the batch after a crash, the finished
-version is found and nothing changes.
-"""
+"""Parquet tables that take each micro-batch exactly once."""
 
 from __future__ import annotations
 
@@ -11,42 +7,35 @@ from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.operators.joins import skew_safe_join
-from cupel.sources.versions import find_version, finished_versions, latest_version, write_version
+from cupel.sources.versions import find_version, latest_version, write_version
 
 _BATCH = "_batch_id"
 
 
-def _write_once(batch: DataFrame, path: str, batch_id: int) -> None:
-    if find_version(batch.sparkSession, path, batch_id + 1):
-        raise RuntimeError(f"{path} already holds batch {batch_id + 1}; the saved progress belongs to another table")
-    if find_version(batch.sparkSession, path, batch_id):
-        # Stateful operators save their state only when the whole batch is read.
-        batch.write.save(format="noop", mode="append")
-    else:
-        write_version(batch, path, "parquet", batch_id)
-
-
 class AppendTable:
-    """The rows of all batches."""
+    """The rows of all batches, through Spark's own file sink. ``path`` can be read as a table or as a stream."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch, self._path, batch_id)
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").option("path", self.path)
 
-    def read(self) -> DataFrame:
-        return self._spark.read.parquet(*finished_versions(self._spark, self._path).values())
+    def read(self, schema: str | None = None) -> DataFrame:
+        """A partitioned table that may have no rows has no file to take a ``schema`` from."""
+        return self._spark.read.load(self.path, "parquet", schema)
 
 
 class UpsertTable:
     """One row per key, from the latest batch that had the key. Null is a key like any other.
 
-    A batch writes only its own rows, and readers lay those over the last snapshot. A new snapshot is taken
-    every ``snapshot_every`` batches, which bounds both the files and the rows per key that a reader merges.
+    A batch writes only its own rows, as the version that carries its id, so a replayed batch changes nothing.
+    Readers lay those rows over the last snapshot. A new snapshot is taken every ``snapshot_every`` batches, which
+    bounds both the files and the rows per key that a reader merges.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:
@@ -55,6 +44,10 @@ class UpsertTable:
         self._keys = keys
         self._snapshot_every = snapshot_every
 
+    def sink(self, aggregate: DataFrame) -> DataStreamWriter:
+        """The writer that keeps this table equal to a streaming aggregate grouped by the table's keys."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
+
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
         _write_once(batch.withColumn(_BATCH, F.lit(batch_id).cast("long")), self._changes, batch_id)
@@ -80,3 +73,13 @@ class UpsertTable:
     def _latest_rows(self, rows: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*rows.drop(*self._keys).columns), _BATCH)
         return rows.groupBy(*self._keys).agg(latest.alias("_row")).select(*self._keys, "_row.*").select(*rows.columns)
+
+
+def _write_once(batch: DataFrame, path: str, batch_id: int) -> None:
+    if find_version(batch.sparkSession, path, batch_id + 1):
+        raise RuntimeError(f"{path} already holds batch {batch_id + 1}; the saved progress belongs to another table")
+    if find_version(batch.sparkSession, path, batch_id):
+        # Stateful operators save their state only when the whole batch is read.
+        batch.write.save(format="noop", mode="append")
+    else:
+        write_version(batch, path, "parquet", batch_id)

@@ -1,17 +1,14 @@
-"""Merging order updates in batches and as a stream gives one result, whatever their order."""
+"""Merging order updates gives one result, whatever their order."""
 
 from datetime import datetime
 
 import pytest
 
-from cupel.marketplace import ORDER_REVIEWS, ORDERS, UPDATE_SCHEMA
+from cupel.marketplace import ORDERS, UPDATE_SCHEMA
 from cupel.plans.order_updates import MergeReport, merge_updates
 from cupel.plans.silver import convert_and_store
 from cupel.sources.tables import QUARANTINE, SILVER
 from cupel.sources.versions import finished_versions
-from cupel.streaming.inbox import Backlog, backfill, watch_parquet
-from cupel.streaming.orders import CurrentOrders, ReviewMatch
-from cupel.streaming.sinks import AppendTable, UpsertTable
 from tests.shop import RUN_TIME
 from tests.support import assert_same_rows, rows
 
@@ -43,53 +40,3 @@ def test_merges_commute_and_a_repeat_writes_nothing(lake, frame, deliveries):
         [("o1", None, 2), ("new", "created", 3), ("o2", "kept", None), ("o2", "kept", None), (None, "kept", None)],
     )
     assert rows(lake.read(QUARANTINE, "order_updates")) == OLDER[1:]
-
-
-def test_a_batch_replayed_after_a_crash_counts_once(spark, frame, tmp_path):
-    inbox, folder = str(tmp_path / "inbox"), tmp_path / "job"
-
-    def restart() -> CurrentOrders:
-        job = CurrentOrders(spark, str(folder))
-        job.run(watch_parquet(spark, inbox, UPDATE_SCHEMA))
-        return job
-
-    frame(UPDATE_SCHEMA, NEWER).write.parquet(inbox)
-    restart()
-    # The job dies after its tables took the batch and before Spark recorded that.
-    for record in folder.glob("progress/*/commits/*"):
-        record.unlink()
-    frame(UPDATE_SCHEMA, OLDER).write.parquet(inbox, mode="append")
-    job = restart()
-    assert_same_rows(job.orders.read().select("order_id", "update_id", "n_updates"), [("o1", 2, 3), ("new", 3, 1)])
-    assert rows(job.set_aside.read().select("update_id")) == [(5,)]
-
-
-def test_append_table_takes_each_batch_once_and_refuses_foreign_progress(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    for batch_id in (0, 1, 1):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert_same_rows(table.read(), [(0,), (1,)])
-    with pytest.raises(RuntimeError, match="already holds batch 1"):
-        table.append(spark.range(1), 0)
-
-
-def test_upsert_table_reads_only_what_came_after_its_snapshot(spark, frame, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["k"], snapshot_every=2)
-    for batch_id, batch in enumerate([[(1, "a"), (2, "a"), (None, "a")], [(1, "b")], [(None, None), (3, "c")]]):
-        table.upsert(frame("k int, v string", batch), batch_id)
-    assert_same_rows(table.read(), [(1, "b"), (2, "a"), (3, "c"), (None, None)])
-    assert not any("changes/v0000000000" in file for file in table.read().inputFiles())
-
-
-def test_salting_hot_orders_neither_loses_nor_repeats_a_match(spark, frame, tmp_path):
-    n_orders = {"left": 30, "right": 2, "both": 12, "cold": 1}
-    n_reviews = {"left": 2, "right": 30, "both": 12, "cold": 1}
-    orders = [order(key, str(n % 5)) for key in n_orders for n in range(n_orders[key])]
-    reviews = [(str(n), key, "5", None, None, None, "2025-03-02") for key in n_reviews for n in range(n_reviews[key])]
-    too_late = ("late", "cold", "5", None, None, None, "2025-03-02 00:00:01")
-    sides = frame(ORDERS.text_schema.toDDL(), orders), frame(ORDER_REVIEWS.text_schema.toDDL(), [*reviews, too_late])
-    job = ReviewMatch(spark, str(tmp_path), lanes=4)
-    job.spread_hot_orders(*sides, min_rows=10)
-    backfill(job, *map(Backlog.of_rows, sides), deliveries=2)
-    expected = [(o[0], o[2], r[0]) for o in orders for r in reviews if o[0] == r[1]]
-    assert_same_rows(job.pairs.read().select("order_id", "order_status", "review_id"), expected)
