@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cupel.marketplace import PRODUCT_SIZES
 from cupel.models import training
 from cupel.models.training import TEST, TRAIN, Trained
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 from cupel.plans.places import with_route
 from cupel.runtime import materialize
 from cupel.sources.tables import Lakehouse
@@ -31,7 +31,8 @@ def examples(tables: TextTables, test_from: str = training.DEFAULT_TEST_FROM) ->
     grams, length, height, width = (F.when(F.col(name) > 0, F.col(name).cast("double")) for name in PRODUCT_SIZES)
     kg, litres = grams / 1000, length * height * width / 1000
     sizes = tables.merged("products").select("product_id", kg.alias("kg"), litres.alias("litres"))
-    items = skew_safe_join(with_route(tables.typed("order_items"), tables), sizes, ["product_id"])
+    typed = tables.typed("order_items")
+    items = salted_join(with_route(typed, tables), sizes, ["product_id"], source=typed)
     split = training.split_by_time(F.col("freight_value"), F.col("shipping_limit_date"), test_from)
     return items.select("order_id", "order_item_id", "freight_value", split, *_INPUTS)
 

@@ -1,5 +1,5 @@
 """Functions from DataFrames to DataFrames that know no table or business column by name.
 
 They assume that one key may hold a large share of the rows: they aggregate before they shuffle, join through
-``joins.skew_safe_join``, and use a window or a collected list only over a group of bounded size.
+``joins``, and use a window or a collected list only over a group of bounded size.
 """

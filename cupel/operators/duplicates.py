@@ -15,7 +15,7 @@ from cupel.functions.columns import all_present, quoted, total
 from cupel.functions.sql import identifier
 from cupel.functions.text import fingerprint, signature
 from cupel.operators.audit_columns import business_columns
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 from cupel.operators.stacking import stack_reports
 from cupel.runtime import literal_frame
 
@@ -49,7 +49,7 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key is repeated, with ``n_key_rows``."""
-    return skew_safe_join(df, repeated_keys(df, keys), keys, "inner")
+    return salted_join(df, repeated_keys(df, keys), keys, "inner")
 
 
 def classify_duplicates(df: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
@@ -82,4 +82,4 @@ def conflict_examples(df: DataFrame, keys: Sequence[str], n: int = 1, classified
     if classified is None:
         classified = classify_duplicates(df, keys)
     chosen = classified.where(F.col("kind") == CONFLICTING).select(*keys).orderBy(*keys).limit(n)
-    return skew_safe_join(df, chosen, keys, "left_semi")
+    return salted_join(df, chosen, keys, "left_semi")

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 from cupel.runtime import materialize, materialize_measured, union_all
 
 # 64 sectors and at most about 230 rings between the smallest radius and the size of the globe.
@@ -52,7 +52,7 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.004) ->
 
 def _solve_on_grid(points: DataFrame, key: str, guesses: DataFrame, cell_angle: float) -> DataFrame:
     around = [key, "guess_lat", "guess_lng"]
-    offsets = skew_safe_join(points, guesses.toDF(*around), [key], "inner").select(
+    offsets = salted_join(points, guesses.toDF(*around), [key], "inner").select(
         *around, (F.col("lat") - F.col("guess_lat")).alias("x"), (F.col("lng") - F.col("guess_lng")).alias("y")
     )
     ring = F.floor(F.log(F.greatest(F.hypot("x", "y"), F.lit(_SMALLEST_RADIUS))) / cell_angle)

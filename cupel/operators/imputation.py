@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 from cupel.operators.medians import group_medians
 from cupel.runtime import materialize
 
@@ -32,4 +32,4 @@ def impute_medians(df: DataFrame, group: str, columns: Sequence[str], label: str
         filled[name] = F.coalesce(usable[name], median, F.lit(fallback))
         basis = F.when(F.col(median).isNotNull(), label).otherwise("none" if fallback is None else "overall")
         filled[f"{name}_basis"] = F.when(usable[name].isNull(), basis)
-    return skew_safe_join(df, medians, [group]).withColumns(filled).drop(*names)
+    return salted_join(df, medians, [group]).withColumns(filled).drop(*names)

@@ -1,7 +1,11 @@
-"""Joins from many rows to a lookup that stay balanced when one key holds most of the rows."""
+"""Joins from many rows to a lookup that stay balanced when one key holds most of the rows.
+
+``skew_safe_join`` is enough for rows that differ from each other. Rows that may be copies need ``salted_join``.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +13,14 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present
 from cupel.functions.sql import identifier
+from cupel.runtime import fits_broadcast, shuffle_partitions
+
+# Hot keys are recognized from a sample. It only decides which task joins a row, never whether the row is joined.
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 50
+_MAX_SALTED_KEYS = 100
+# Lanes fall on partitions at random, so each is kept to a fraction of an average partition.
+_LANES_PER_PARTITION = 4
 
 
 def skew_safe_join(
@@ -30,12 +42,45 @@ def skew_safe_join(
     return df.join(candidates.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_join(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", source: DataFrame | None = None
+) -> DataFrame:
+    """``skew_safe_join`` that also spreads a flood of identical rows.
+
+    Adaptive execution judges a partition by its compressed size, and copies compress to almost nothing. Unless
+    the lookup is small enough to broadcast, one scan therefore finds the hot keys first. Their rows are dealt out
+    over several lanes, and their lookup rows copied to each. If ``df`` is costly to compute, give the ``source``
+    table that its keys come from, which is then scanned instead.
+    """
+    keys = [identifier(key) for key in on]
+    hashes_agree = df.select(*keys).dtypes == lookup.select(*keys).dtypes
+    key_hash = f"xxhash64({', '.join(keys)})"
+    lanes = _lanes_of_hot_keys(source or df, key_hash) if hashes_agree and not fits_broadcast(lookup) else {}
+    if not lanes:
+        return skew_safe_join(df, lookup, on, how)
+
+    n_lanes = f"nvl(map({', '.join(f'{key}L, {count}' for key, count in lanes.items())})[{key_hash}], 1)"
+    # Unlike a random number, the partition number is the same when a lost task is run again.
+    dealt = df.withColumn("_lane", F.expr(f"spark_partition_id() % {n_lanes}"))
+    copied = lookup.withColumn("_lane", F.expr(f"explode(sequence(0, {n_lanes} - 1))"))
+    return skew_safe_join(dealt, copied, [*on, "_lane"], how).drop("_lane")
+
+
+def _lanes_of_hot_keys(df: DataFrame, key_hash: str) -> dict[int, int]:
+    """The lanes for the hash of each key that would fill more than an average partition on its own."""
+    sample = df.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_SHARE, seed=1)
+    commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + _MAX_SALTED_KEYS))
+    average = commonest.pop(None, 0) / shuffle_partitions(df.sparkSession)
+    hot = {key: rows for key, rows in commonest.items() if rows > max(average, _MIN_SAMPLED_ROWS)}
+    return {key: math.ceil(_LANES_PER_PARTITION * rows / average) for key, rows in hot.items()}
+
+
 def lookup_enrich(df: DataFrame, lookup: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` from ``lookup`` and put the key first.
 
     A row appears once per matching lookup row, or once with nulls if its key is null or unmatched.
     """
-    joined = skew_safe_join(df, lookup.select(*on, *columns), on)
+    joined = salted_join(df, lookup.select(*on, *columns), on)
     return joined.select(*map(identifier, dict.fromkeys([*on, *joined.columns])))
 
 
@@ -44,10 +89,10 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.fillna(dict(defaults))
 
 
-def mark_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_known(df: DataFrame, parent: DataFrame, key: str, flag: str, source: DataFrame | None = None) -> DataFrame:
     """Add the boolean ``flag``: whether ``parent`` holds the row's key. Repeated parents multiply nothing."""
     known = parent.select(key).distinct().withColumn(flag, F.lit(True))
-    return fill_defaults(skew_safe_join(df, known, [key]), {flag: False})
+    return fill_defaults(salted_join(df, known, [key], source=source), {flag: False})
 
 
 def nearest_key(wanted: DataFrame, known: DataFrame, key: str, reach: int) -> DataFrame:

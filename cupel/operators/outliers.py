@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.geo import great_circle_km, is_on_earth
 from cupel.functions.sql import array_of, literal
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 from cupel.operators.medians import group_medians
 
 # In a normal distribution the 10th and 90th percentiles lie this many standard deviations apart.
@@ -27,7 +27,7 @@ def ratio_outliers(df: DataFrame, key: str, value: str, factor: float = 4.0, min
     typical = group_medians(df.select(key, value), [key], {"median": value}, F.count(value).alias("n_values"))
     judged = typical.where((F.col("n_values") >= min_values) & (F.col("median") > 0))
     side = F.when(F.col(value) > F.col("median") * factor, "high").when(F.col(value) < F.col("median") / factor, "low")
-    return skew_safe_join(df, judged, [key], "inner").withColumn("side", side).where(F.col("side").isNotNull())
+    return salted_join(df, judged, [key], "inner").withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def stray_points(points: DataFrame, key: str, max_km: float = 50.0) -> DataFrame:
@@ -40,7 +40,7 @@ def stray_points(points: DataFrame, key: str, max_km: float = 50.0) -> DataFrame
     centres = group_medians(points.where(is_possible), [key], {"centre_lat": "lat", "centre_lng": "lng"})
     distance = F.when(is_possible, great_circle_km(lat, lng, F.col("centre_lat"), F.col("centre_lng")))
     reason = F.when(~is_possible, "out_of_range").when(distance > max_km, "far")
-    judged = skew_safe_join(points.dropna(subset=[key, "lat", "lng"]), centres, [key])
+    judged = salted_join(points.dropna(subset=[key, "lat", "lng"]), centres, [key])
     strays = judged.select(*points.columns, reason.alias("reason"), distance.alias("distance_km"))
     return strays.where(F.col("reason").isNotNull())
 

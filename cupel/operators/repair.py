@@ -12,7 +12,7 @@ from cupel.functions.parsing import parse
 from cupel.functions.sql import identifier, literal
 from cupel.functions.text import tidy
 from cupel.operators.conversion import unreadable_values
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 from cupel.specs import Respelling
 
 
@@ -48,10 +48,12 @@ def propose_respellings(
     return proposals.selectExpr(*lost.columns, *repairs)
 
 
-def relink(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def relink(
+    df: DataFrame, column: str, parent: DataFrame, parent_column: str, source: DataFrame | None = None
+) -> DataFrame:
     """Give each foreign key the parent's spelling, if just one parent key equals it but for case and padding."""
-    key = quoted(parent_column)
+    key, tidy_key = quoted(parent_column), tidy(quoted(column)).alias("_tidy")
     spellings = parent.groupBy(tidy(key).alias("_tidy")).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     unambiguous = spellings.where("_first = _last").drop("_last")
-    matched = skew_safe_join(df.withColumn("_tidy", tidy(quoted(column))), unambiguous, ["_tidy"])
+    matched = salted_join(df.select("*", tidy_key), unambiguous, ["_tidy"], source=(source or df).select(tidy_key))
     return matched.withColumn(column, F.coalesce("_first", quoted(column))).drop("_tidy", "_first")

@@ -11,7 +11,7 @@ from cupel.functions.columns import fan_out
 from cupel.functions.text import fold
 from cupel.operators.graph import connected_components, with_component
 from cupel.operators.joins import skew_safe_join
-from cupel.runtime import materialize, materialize_measured
+from cupel.runtime import materialize, materialize_measured, shuffle_partitions
 
 _MAX_EDITS = 2
 _SEGMENTS = _MAX_EDITS + 1
@@ -123,10 +123,9 @@ def _pattern_links(spellings: DataFrame) -> DataFrame:
     """
     numbered = materialize(spellings.withColumn("id", F.monotonically_increasing_id()))
     text, last = F.col("text"), 2 * F.length("text")
-    parallelism = int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     holes = (
         numbered.withColumn("first", F.explode(F.sequence(F.lit(0), last)))
-        .repartition(parallelism, "id", "first")
+        .repartition(shuffle_partitions(spellings.sparkSession), "id", "first")
         .withColumn("second", F.explode(F.sequence("first", last)))
     )
     parts = {

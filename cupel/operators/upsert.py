@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import fan_out
 from cupel.functions.sql import identifier, literal
 from cupel.operators.collapse import newest_per_key
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 
 
 def effective_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -20,7 +20,7 @@ def effective_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]
     Because only versions decide, changes may be applied again, or in any order, with the same end result.
     """
     newest = newest_per_key(changes, keys, version)
-    affected = skew_safe_join(stored, changes.select(*keys).distinct(), keys, "left_semi")
+    affected = salted_join(stored, changes.select(*keys).distinct(), keys, "left_semi")
     held = affected.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_held"))
     compared = newest.join(held, list(keys), "left").withColumn("_is_insert", F.col("_held").isNull())
     return compared.where(F.col("_is_insert") | (F.struct(*version) > F.col("_held"))).drop("_held")
@@ -28,7 +28,7 @@ def effective_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]
 
 def replace_by_key(stored: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with all rows of each key in ``replacements`` replaced, and its new keys added."""
-    untouched = skew_safe_join(stored, replacements.select(*keys), keys, "left_anti")
+    untouched = salted_join(stored, replacements.select(*keys), keys, "left_anti")
     return untouched.unionByName(replacements, allowMissingColumns=True)
 
 

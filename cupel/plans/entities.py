@@ -9,7 +9,7 @@ from cupel.functions.ordering import highest, latest, smallest
 from cupel.marketplace import CATEGORY, ENGLISH_CATEGORY, PURCHASE
 from cupel.operators.collapse import preferred
 from cupel.operators.graph import connected_components, with_component
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join, skew_safe_join
 from cupel.plans.places import addresses
 from cupel.runtime import materialize
 from cupel.sources.text_tables import TextTables
@@ -39,7 +39,7 @@ def buyers(tables: TextTables) -> DataFrame:
     tie_breaks = [smallest(F.col(part)) for part in parts]
     address = preferred(parts, F.isnull("zip"), latest(F.col("used_at")), *tie_breaks)
     return (
-        skew_safe_join(customers, purchases, ["customer_id"])
+        salted_join(customers, purchases, ["customer_id"])
         .groupBy("customer_unique_id")
         .agg(
             *address,

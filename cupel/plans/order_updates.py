@@ -13,7 +13,7 @@ from cupel.marketplace import ORDERS, UPDATE_VERSION
 from cupel.operators.audit_columns import stamp_lineage, stamp_processed
 from cupel.operators.collapse import merge_repeats, newest_per_key
 from cupel.operators.conversion import apply_types
-from cupel.operators.joins import skew_safe_join
+from cupel.operators.joins import salted_join
 from cupel.operators.sequences import value_periods
 from cupel.operators.upsert import effective_changes, replace_by_key, value_changes
 from cupel.runtime import materialize_measured
@@ -65,7 +65,7 @@ def _set_aside(lake: Lakehouse, rejected: DataFrame) -> int:
 def preview_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Each text value that an order's newest update would change, and whether the order is new."""
     newest = newest_per_key(updates.select(*ORDERS.columns, *UPDATE_VERSION), ORDERS.key, UPDATE_VERSION)
-    affected = skew_safe_join(orders, updates.select(*ORDERS.key).distinct(), ORDERS.key, "left_semi")
+    affected = salted_join(orders, updates.select(*ORDERS.key).distinct(), ORDERS.key, "left_semi")
     columns = [name for name in ORDERS.columns if name not in ORDERS.key]
     changes = value_changes(merge_repeats(affected, ORDERS.key), newest, ORDERS.key, columns)
     return changes.withColumnRenamed("is_new", "is_new_order")

@@ -12,7 +12,7 @@ from cupel.marketplace import ADDRESS_COLUMNS
 from cupel.operators.clustering import cluster_positions
 from cupel.operators.collapse import group_mean, group_mode
 from cupel.operators.gates import require_key_count
-from cupel.operators.joins import nearest_key, skew_safe_join
+from cupel.operators.joins import nearest_key, salted_join, skew_safe_join
 from cupel.operators.spelling import standard_spellings
 from cupel.operators.stacking import stack_reports
 from cupel.runtime import materialize, union_all
@@ -54,10 +54,10 @@ def geocode(df: DataFrame, positions: DataFrame, reach: int = 500) -> DataFrame:
     Near numbers are mostly near places, so an unknown zip takes the nearest known one within ``reach``.
     """
     matches = nearest_key(df, positions, "zip", reach).withColumnRenamed("nearest", "matched_zip")
-    located = matches.join(positions.withColumnRenamed("zip", "matched_zip"), "matched_zip")
+    located = materialize(matches.join(positions.withColumnRenamed("zip", "matched_zip"), "matched_zip"))
     matched = F.col("matched_zip")
     method = F.when(matched.isNull(), "none").when(matched == F.col("zip"), "exact").otherwise("nearest")
-    return skew_safe_join(df, located, ["zip"]).select(*df.columns, matched, method.alias("method"), "lat", "lng")
+    return salted_join(df, located, ["zip"]).select(*df.columns, matched, method.alias("method"), "lat", "lng")
 
 
 def with_route(items: DataFrame, tables: TextTables) -> DataFrame:
@@ -71,8 +71,9 @@ def with_route(items: DataFrame, tables: TextTables) -> DataFrame:
 
     orders = tables.merged("orders").select("order_id", "customer_id")
     destinations = skew_safe_join(orders, located("customers", "customer"), ["customer_id"], "inner")
-    routed = skew_safe_join(items, destinations.drop("customer_id"), ["order_id"])
-    routed = skew_safe_join(routed, located("sellers", "seller"), ["seller_id"])
+    every_item = tables.text("order_items")
+    routed = salted_join(items, destinations.drop("customer_id"), ["order_id"], source=every_item)
+    routed = salted_join(routed, located("sellers", "seller"), ["seller_id"], source=every_item)
     ends = [F.col(f"_{role}.{axis}") for role in ("seller", "customer") for axis in ("lat", "lng")]
     return routed.select(*items.columns, great_circle_km(*ends).alias("distance_km"))
 

@@ -15,7 +15,7 @@ from cupel.marketplace import ORDER_ITEMS, RESPELLINGS
 from cupel.operators.conversion import apply_types
 from cupel.operators.duplicates import repeated_keys
 from cupel.operators.gates import GateError
-from cupel.operators.joins import mark_known, skew_safe_join
+from cupel.operators.joins import mark_known, salted_join
 from cupel.operators.relations import orphan_counts
 from cupel.operators.repair import relink, respell
 from cupel.runtime import literal_frame, materialize_measured, run_concurrently
@@ -42,8 +42,9 @@ def validate_items(lake: Lakehouse, tables: TextTables) -> ValidationReport:
     ``reasons``, so that they can be corrected and loaded again.
     """
     spec = ORDER_ITEMS
-    items = apply_types(tables.text(spec.name).withColumn("_text", F.struct(*spec.columns)), spec.types)
-    items = skew_safe_join(items, repeated_keys(items, spec.key), spec.key)
+    text = tables.text(spec.name)
+    items = apply_types(text.withColumn("_text", F.struct(*spec.columns)), spec.types)
+    items = salted_join(items, repeated_keys(items, spec.key), spec.key)
     rules = {
         "null_key": ~all_present(spec.key),
         "duplicate_key": F.col("n_key_rows").isNotNull(),
@@ -51,7 +52,7 @@ def validate_items(lake: Lakehouse, tables: TextTables) -> ValidationReport:
         "negative_amount": F.least("price", "freight_value") < 0,
     }
     for parent in ("order", "product", "seller"):
-        items = mark_known(items, tables.text(f"{parent}s"), f"{parent}_id", f"_{parent}_known")
+        items = mark_known(items, tables.text(f"{parent}s"), f"{parent}_id", f"_{parent}_known", source=text)
         rules[f"unknown_{parent}"] = ~F.col(f"_{parent}_known")
 
     broken = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
@@ -74,11 +75,12 @@ def repair_rows(tables: TextTables, name: str) -> DataFrame:
     ``repaired_columns`` names the columns that were changed in a row, comma-separated, and is null for none.
     """
     spec = tables.dataset[name]
-    rows = tables.text(name).withColumn("_before", F.struct(*spec.columns))
+    text = tables.text(name)
+    rows = text.withColumn("_before", F.struct(*spec.columns))
     rows = respell(rows, {column: RESPELLINGS[column] for column in spec.types})
     for relation in tables.dataset.relations:
         if relation.child == name:
-            rows = relink(rows, relation.column, tables.text(relation.parent), relation.parent_column)
+            rows = relink(rows, relation.column, tables.text(relation.parent), relation.parent_column, source=text)
     changed = [f"if({column} <> _before.{column}, '{column}', NULL)" for column in spec.columns]
     marked = rows.selectExpr(*spec.columns, f"nullif(concat_ws(',', {', '.join(changed)}), '') AS repaired_columns")
     return apply_types(marked, spec.types)
@@ -137,7 +139,7 @@ def _mark_removals(
     for index, relation in enumerate(relation for relation in relations if relation.child == name):
         parents = judged[relation.parent].groupBy(F.col(relation.parent_column).alias(relation.column))
         parents = parents.agg(F.bool_or(F.col("_removal").isNull()).alias(f"_survives_{index}"))
-        marked = skew_safe_join(marked, parents, [relation.column])
+        marked = salted_join(marked, parents, [relation.column], source=df)
         survivals.append(F.col(f"_survives_{index}"))
     lacks_own_key = ~all_present(relation.parent_column for relation in relations if relation.parent == name)
     removal = F.when(lacks_own_key | any_of(survives.isNull() for survives in survivals), "direct")

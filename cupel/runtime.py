@@ -92,6 +92,16 @@ def materialize_measured(
     return stored, observation.get
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's limit for broadcasting a side of a join."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``job`` to each item from its own thread, so that small tables do not queue behind large ones.
 

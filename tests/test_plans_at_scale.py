@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.operators.comparison import row_changes
 from cupel.operators.duplicates import duplicate_rows
-from cupel.operators.joins import mark_known, skew_safe_join
+from cupel.operators.joins import mark_known, salted_join, skew_safe_join
 from cupel.queries import catalog
 from tests.support import final_plan
 
@@ -14,8 +15,8 @@ N_ROWS = 60_000
 
 
 @pytest.fixture(scope="module")
-def skewed(spark):
-    """Rows of which a third share a key, in a session that treats kilobytes as a cluster treats gigabytes."""
+def session(spark):
+    """A session that treats kilobytes as a cluster treats gigabytes."""
     session = spark.newSession()
     settings = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
@@ -26,8 +27,18 @@ def skewed(spark):
     }
     for name, value in settings.items():
         session.conf.set(name, value)
-    ids = session.range(0, N_ROWS, numPartitions=8)
-    return ids.selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS k", "md5(string(id)) AS v")
+    return session
+
+
+def skewed(session, payload: str, hot_key: str = "0"):
+    """Rows of which a third share a key."""
+    keyed = session.range(0, N_ROWS, numPartitions=16).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS k")
+    return keyed.selectExpr("k", f"md5(string({payload})) AS v")
+
+
+def most_rows_in_a_task(df) -> int:
+    per_task = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.struct("*")))
+    return max(row.n for row in per_task.collect())
 
 
 @pytest.mark.parametrize(
@@ -38,10 +49,24 @@ def skewed(spark):
         pytest.param(lambda df: duplicate_rows(df, ["k"]), id="duplicate_rows"),
     ],
 )
-def test_a_hot_key_is_joined_by_many_tasks(skewed, join):
-    joined = join(skewed).withColumn("task", F.spark_partition_id())
-    per_task = joined.groupBy("task").agg(F.count("*").alias("n"), F.max(F.struct("*"))).collect()
-    assert max(row.n for row in per_task) < N_ROWS / 10
+def test_a_hot_key_is_joined_by_many_tasks(session, join):
+    assert most_rows_in_a_task(join(skewed(session, payload="id"))) < N_ROWS / 10
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_flood_of_identical_rows_is_joined_by_many_tasks(session, hot_key):
+    copies = skewed(session, payload="k", hot_key=hot_key)
+    lookup = copies.groupBy("k").count()
+    assert most_rows_in_a_task(skew_safe_join(copies, lookup, ["k"])) > N_ROWS / 3
+    assert most_rows_in_a_task(salted_join(copies, lookup, ["k"])) < N_ROWS / 10
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_salting_changes_no_row(session, how, key_type):
+    copies = skewed(session, payload="k")
+    lookup = session.range(3000).selectExpr(f"CAST(nullif(id DIV 2, 5) AS {key_type}) AS k", "id AS entry")
+    assert row_changes(copies.join(lookup, "k", how), salted_join(copies, lookup, ["k"], how)).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["locations_by_zip", "order_time_ranges", "repeated_item_keys", "review_key_check"])
