@@ -145,7 +145,7 @@ def repair(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def remove_orphans(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a copy of the Bronze order tables in which every reference holds."""
+    """Write a copy of the Bronze order tables in which every row has its parents."""
     reports = quarantine.remove_orphans(_lake(spark, args), _bronze(spark, args), REQUIRED_RELATIONS)
     return quarantine.cleanup_frame(spark, reports)
 

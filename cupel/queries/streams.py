@@ -34,7 +34,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items typed and enriched as they arrive, with unknown products and sellers marked."""
     tables = inputs.extract(spark, data_dir)
-    job = SilverItems(spark, scratch_path(spark, "stream"), tables)
+    job = SilverItems(spark, scratch_path(spark, "stream"), tables, at_hand=tables.text(ORDER_ITEMS.name))
     backfill(job, Backlog.of_rows(tables.text(ORDER_ITEMS.name)))
     return job.silver.read().select(*ORDER_ITEMS.columns, "product_known", "seller_known", "category")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cupel.marketplace import ORDER_ITEMS, UNKNOWN_CATEGORY
 from cupel.operators.audit_columns import LINEAGE_SCHEMA, SOURCE_FILE, stamp_lineage, stamp_processed
 from cupel.operators.collapse import collapse_tallies, tally
 from cupel.operators.conversion import AuditedConversion, apply_types
-from cupel.operators.joins import fill_defaults, skew_safe_join
+from cupel.operators.joins import fill_defaults, salted_join, skew_safe_join
 from cupel.plans.entities import product_categories
 from cupel.runtime import materialize
 from cupel.sources.files import parse_json_lines
@@ -58,19 +59,21 @@ class BronzeIngest(StreamJob):
 class SilverItems(StreamJob):
     """Append order items to ``silver``, typed, with their category and whether product and seller are known.
 
-    Products, translations and sellers are taken as they are when the job is created.
+    Products, translations and sellers are taken as they are when the job is created. Items ``at_hand``, such as a
+    backlog or an earlier load, show which products and sellers are hot and need salting.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: TextTables) -> None:
+    def __init__(self, spark: SparkSession, folder: str, tables: TextTables, at_hand: DataFrame | None = None) -> None:
         super().__init__(spark, folder)
+        self._join = skew_safe_join if at_hand is None else partial(salted_join, source=at_hand)
         self._products = materialize(product_categories(tables).withColumn("product_known", F.lit(True)))
         self._sellers = materialize(tables.merged("sellers").select("seller_id", F.lit(True).alias("seller_known")))
         self._conversion = AuditedConversion(ORDER_ITEMS.types)
         self.silver = AppendTable(spark, f"{folder}/silver")
 
     def writers(self, items: DataFrame) -> dict[str, DataStreamWriter]:
-        items = skew_safe_join(self._conversion.apply(items), self._products, ["product_id"])
-        items = skew_safe_join(items, self._sellers, ["seller_id"])
+        items = self._join(self._conversion.apply(items), self._products, ["product_id"])
+        items = self._join(items, self._sellers, ["seller_id"])
         items = fill_defaults(items, {"product_known": False, "seller_known": False, "category": UNKNOWN_CATEGORY})
         audited = items.observe("nulls", *self._conversion.sums()).drop(*self._conversion.counters)
         return {"items": self.silver.sink(stamp_processed(audited, F.current_timestamp()))}
