@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
 from cupel.operators.joins import skew_safe_join
-from cupel.runtime import materialize, materialize_measured
+from cupel.runtime import materialize, materialize_measured, union_all
 
+_PRUNE_RATIO = 4
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, min_links_to_prune: int = 200_000) -> DataFrame:
     """``node, component`` from a table of two columns of linked nodes; a component is named by its smallest node.
 
     Nodes that are the smallest of their component, unlinked ones included, get no row: see ``with_component``.
@@ -18,14 +20,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). It needs a logarithmic number of passes even on long chains, never adds
     edges, and handles a node's neighbours by aggregate and join, so a hub is never gathered in one task.
+    Once most of a large graph has settled, its finished components are set aside, so that one long chain does
+    not drag all the others through its passes.
     """
     a, b = edges.columns
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     links = materialize(links.distinct())
+    finished = []
     while True:
-        nodes, measured = materialize_measured(_smallest_neighbours(links), F.count_if("unsettled").alias("unsettled"))
+        nodes, measured = materialize_measured(
+            _smallest_neighbours(links), F.count("*").alias("linked"), F.count_if("unsettled").alias("unsettled")
+        )
         if not measured["unsettled"]:
-            return links.toDF("node", "component")
+            return union_all([*finished, links]).toDF("node", "component")
+        if measured["linked"] >= max(min_links_to_prune, _PRUNE_RATIO * measured["unsettled"]):
+            marked = materialize(_mark_open(links, nodes))
+            finished.append(marked.where("is_open IS NULL").drop("is_open"))
+            links = marked.where("is_open").drop("is_open")
         links = materialize(_small_star(_large_star(links, nodes)))
 
 
@@ -45,6 +56,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return nodes.where(F.col("smallest").isNotNull())
 
 
+def _mark_open(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``is_open``, which is null for the links of a star in which neither the centre nor a leaf is unsettled."""
+    unsettled = nodes.where("unsettled").select("node")
+    centres_of_unsettled = skew_safe_join(links, unsettled.toDF("high"), ["high"], "left_semi").select("low")
+    open_centres = centres_of_unsettled.union(unsettled).distinct().withColumn("is_open", F.lit(True))
+    return skew_safe_join(links, open_centres, ["low"])
+
+
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its smallest neighbour."""
     joined = skew_safe_join(links, nodes.select(F.col("node").alias("low"), "smallest"), ["low"])

@@ -17,7 +17,7 @@ from cupel.functions.columns import all_present
 from cupel.operators.audit_columns import stamp_processed
 from cupel.operators.collapse import collapse_tallies, tally
 from cupel.operators.conversion import AuditedConversion, ColumnAudit, apply_types
-from cupel.operators.gates import require_key_count, require_readable, require_unique
+from cupel.operators.gates import GateError, require_key_count, require_readable, require_unique
 from cupel.operators.joins import fill_defaults, lookup_enrich
 from cupel.operators.profiling import count_fallbacks
 from cupel.operators.relations import key_coverage
@@ -100,6 +100,8 @@ def refine_enriched(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> Refin
     Gaps are filled after matching, so an unmatched key keeps its own name and only a null one gets the default.
     """
     lookup = spec.lookup
+    if not lake.has(SILVER, lookup.table):
+        raise GateError(f"{spec.name} needs the Silver table {lookup.table}, which has never been written")
     conversion = AuditedConversion(spec.types)
     typed = conversion.apply(lake.read(BRONZE, spec.name))
     sums = typed.agg(*conversion.sums()).first()

@@ -43,11 +43,12 @@ def close_pairs(spellings) -> list[tuple[str, str]]:
     return [pair for texts in blocks.values() for pair in combinations(texts, 2) if within_edits(*pair)]
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(frame):
+@pytest.mark.parametrize("min_links_to_prune", [0, 10**6])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(frame, min_links_to_prune):
     draw = random.Random(6)
     links = [*pairwise(draw.sample(range(100), 100)), *((399, node) for node in range(200, 399)), (7000, 7000)]
     links += [(draw.randrange(1000, 1200), draw.randrange(1000, 1200)) for _ in range(120)]
-    found = connected_components(frame("a int, b int", [*links, (None, 1)]))
+    found = connected_components(frame("a int, b int", [*links, (None, 1)]), min_links_to_prune)
     assert_same_rows(found, smallest_connected(links).items())
 
 

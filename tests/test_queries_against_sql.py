@@ -1,6 +1,8 @@
 """Every query that has a DuckDB statement gives the same rows as that statement."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +19,11 @@ def test_query_matches_its_statement(answer, data_dir, sql):
     assert_matches_sql(answer, data_dir, sql)
 
 
+def test_every_query_without_a_statement_has_a_test_of_its_own():
+    tests = "".join(file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("test_*.py"))
+    assert {name for name, sql in STATEMENTS.items() if not sql} == set(re.findall(r'mark\.query\("(\w+)"\)', tests))
+
+
 def test_every_query_is_documented_and_takes_a_session_and_a_folder():
     for query in catalog().values():
         assert query.__doc__ and list(inspect.signature(query).parameters) == ["spark", "data_dir"]

@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from cupel.operators.audit_columns import LINEAGE, PROCESSED_AT, drop_metadata, stamp_processed
+from cupel.operators.gates import GateError
 from cupel.plans import silver
 from cupel.plans.bronze import lineage_preview
 from cupel.plans.profile import profile_folder
@@ -54,8 +55,10 @@ def test_layers_reconcile(refreshed):
     assert_same_rows(reconcile_layers(*refreshed), [(*row[:3], "written", row[3]) for row in counts])
 
 
-def test_lost_values_and_multiplied_rows_cause_warnings(lake, frame, caplog):
+def test_a_missing_lookup_refuses_while_lost_values_and_multiplied_rows_only_warn(lake, frame, caplog):
     lake.replace(BRONZE, "goods", frame("id string, kind string, grams string", [("g1", "casa", "350 g")]))
+    with pytest.raises(GateError, match="goods needs the Silver table kinds"):
+        silver.refine(lake, SHOP["goods"], RUN_TIME)
     lake.replace(SILVER, "kinds", frame("kind string, label string", [("casa", "home"), ("casa", "house")]))
     report = silver.refine(lake, SHOP["goods"], RUN_TIME)
     assert (report.rows_written, report.new_nulls) == (2, 1)
