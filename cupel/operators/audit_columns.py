@@ -29,13 +29,9 @@ def _instant(time: datetime | Column) -> Column:
     return F.lit(as_utc(time)) if isinstance(time, datetime) else time
 
 
-def lineage(file: str | Column, fmt: str, run_ts: datetime | Column) -> dict[str, Column]:
-    return {SOURCE_FILE: F.lit(file), SOURCE_FORMAT: F.lit(fmt), INGESTED_AT: _instant(run_ts)}
-
-
 def stamp_lineage(df: DataFrame, file: str | Column, fmt: str, run_ts: datetime | Column) -> DataFrame:
     """Add the source file, its format and the ingestion time."""
-    return df.withColumns(lineage(file, fmt, run_ts))
+    return df.withColumns({SOURCE_FILE: F.lit(file), SOURCE_FORMAT: F.lit(fmt), INGESTED_AT: _instant(run_ts)})
 
 
 def stamp_processed(df: DataFrame, run_ts: datetime | Column) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, starmap, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
 from cupel.functions.sql import array_of, identifier, literal
-from cupel.runtime import literal_frame
+from cupel.runtime import literal_frame, union_all
 
 Key = tuple[str, ...]
 
@@ -45,6 +45,22 @@ def key_uniqueness(df: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFr
     return keys.groupBy(*keys.columns).count().select(report).selectExpr("*", "n_rows - n_distinct AS n_excess")
 
 
+def excess_rows(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, n_excess`` as in ``key_uniqueness``, for the key columns of many tables in a single shuffle."""
+    width = max(len(df.columns) for df in keys.values())
+
+    def padded(table_id: int, df: DataFrame) -> DataFrame:
+        parts = zip_longest(range(width), map(identifier, df.columns), fillvalue="NULL")
+        return df.selectExpr(f"{table_id} AS table_id", *(f"string({part}) AS part_{i}" for i, part in parts))
+
+    stacked = union_all(starmap(padded, enumerate(keys.values())))
+    report = fan_out(
+        {"table_name": literal(name), "n_excess": f"coalesce(sum(count - 1) FILTER (WHERE table_id = {table_id}), 0)"}
+        for table_id, name in enumerate(keys)
+    )
+    return stacked.groupBy(*stacked.columns).count().select(report)
+
+
 def near_keys(df: DataFrame, max_width: int = 3, min_share: Fraction = Fraction(99, 100)) -> DataFrame:
     """``key_columns, n_rows, n_distinct, is_unique`` for each minimal column set that nearly identifies a row.
 

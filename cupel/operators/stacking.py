@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +14,23 @@ from cupel.runtime import union_all
 class StackedColumns:
     """Every cell of ``tables`` as a row of ``cells``: ``column_id, value``, with values cast to ``data_type``.
 
-    A small number stands for the table and column through the shuffles; ``named`` puts the names back.
+    A small number stands for the table and column through the shuffles; ``named`` puts the names back. The
+    columns in ``keep`` are not stacked but repeated beside each cell.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], data_type: str = "string") -> None:
-        self._tables = tables
-        self.labels = [(table, name, n) for table, df in tables.items() for n, name in enumerate(df.columns, start=1)]
+    def __init__(self, tables: Mapping[str, DataFrame], data_type: str = "string", keep: Sequence[str] = ()) -> None:
+        self._tables, self._keep = tables, keep
+        self._names = {table: [name for name in df.columns if name not in keep] for table, df in tables.items()}
+        self.labels = [(table, name, n) for table in tables for n, name in enumerate(self._names[table], start=1)]
         self.cells = self.stacked(lambda column: f"CAST({column} AS {data_type})")
 
     def stacked(self, value: Callable[[str], str]) -> DataFrame:
         """``column_id, value`` with the SQL that ``value`` gives for each column; one row each if it aggregates."""
         parts, first_id = [], 0
-        for df in self._tables.values():
-            values = df.selectExpr(f"posexplode({array_of(value(identifier(name)) for name in df.columns)})")
-            parts.append(values.selectExpr(f"pos + {first_id} AS column_id", "col AS value"))
-            first_id += len(df.columns)
+        for df, names in zip(self._tables.values(), self._names.values()):
+            values = df.selectExpr(f"posexplode({array_of(value(identifier(name)) for name in names)})", *self._keep)
+            parts.append(values.selectExpr(f"pos + {first_id} AS column_id", "col AS value", *self._keep))
+            first_id += len(names)
         return union_all(parts)
 
     def with_every_column(self, df: DataFrame) -> DataFrame:

@@ -8,14 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import fan_out
 from cupel.functions.json_lines import CORRUPT_RECORD
-from cupel.functions.sql import identifier, literal
-from cupel.operators.audit_columns import AUDIT_PREFIX, LINEAGE, SOURCE_FILE, business_columns, lineage, stamp_lineage
+from cupel.operators.audit_columns import AUDIT_PREFIX, LINEAGE, LINEAGE_SCHEMA, SOURCE_FILE, as_utc, stamp_lineage
 from cupel.operators.comparison import checksums
 from cupel.operators.profiling import table_summary
-from cupel.operators.stacking import stack_reports
-from cupel.runtime import run_concurrently
+from cupel.operators.stacking import StackedColumns
+from cupel.runtime import literal_frame, run_concurrently
 from cupel.sources.files import parse_json_lines, scan_csv_raw, scan_lines, scan_ndjson_raw
 from cupel.sources.tables import BRONZE, Lakehouse, scan_table
 from cupel.sources.text_tables import TextTables
@@ -90,23 +88,13 @@ def control_totals(lake: Lakehouse, specs: Sequence[TableSpec], run_ts: datetime
     """``table_name, column_name``, the lineage, ``n_rows, n_null, n_chars`` for each stored source column.
 
     Comparing these with the sender's own totals shows whether a row, null or character was lost on the way.
-    An empty table stores no lineage, so it reports what its spec and ``run_ts`` would have stamped.
+    The lineage that the run at ``run_ts`` should have stamped is always listed, with zeros if no row has it.
     """
-    stored = lake.read_all(BRONZE, [spec.name for spec in specs])
-
-    def measure(spec: TableSpec) -> DataFrame:
-        df = stored[spec.name]
-        columns = fan_out(
-            {
-                "column_name": literal(name),
-                **{stamp: f"any_value({stamp})" for stamp in LINEAGE},
-                "n_rows": "count(*)",
-                "n_null": f"count_if({identifier(name)} IS NULL)",
-                "n_chars": f"coalesce(sum(length(string({identifier(name)}))), 0)",
-            }
-            for name in business_columns(df)
-        )
-        expected = lineage(spec.landing_file, spec.landing_format, run_ts)
-        return df.select(columns).withColumns({stamp: F.coalesce(stamp, value) for stamp, value in expected.items()})
-
-    return stack_reports({spec.name: measure(spec) for spec in specs})
+    stack = StackedColumns(lake.read_all(BRONZE, [spec.name for spec in specs]), keep=LINEAGE)
+    stamps = {spec.name: (spec.landing_file, spec.landing_format, as_utc(run_ts)) for spec in specs}
+    expected = [(column_id, *stamps[table]) for column_id, (table, _, _) in enumerate(stack.labels)]
+    cells = stack.cells.withColumn("n", F.lit(1)).unionByName(
+        literal_frame(lake.spark, expected, f"column_id int, {LINEAGE_SCHEMA}"), allowMissingColumns=True
+    )
+    totals = "count(n) AS n_rows", "count(n) - count(value) AS n_null", "coalesce(sum(length(value)), 0) AS n_chars"
+    return stack.named(cells.groupBy("column_id", *LINEAGE).agg(*map(F.expr, totals)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.sql import array_of, identifier, literal
-from cupel.operators.keys import key_uniqueness
+from cupel.operators.keys import excess_rows
 from cupel.operators.profiling import percentage, value_distribution
 from cupel.operators.relations import orphan_counts
 from cupel.runtime import literal_frame, materialize_measured, run_concurrently, union_all
@@ -84,10 +84,8 @@ def _grouping_checks(tables: Mapping[str, DataFrame], dataset: Dataset) -> Itera
     def reported(df: DataFrame, finding: str) -> DataFrame:
         return df.selectExpr(f"{finding} AS finding")
 
-    for spec in dataset.tables:
-        if spec.key:
-            counts = key_uniqueness(tables[spec.name], [spec.key])
-            yield reported(counts, _finding(literal(spec.name), "duplicates", n="n_excess"))
+    if keys := {spec.name: tables[spec.name].select(*spec.key) for spec in dataset.tables if spec.key}:
+        yield reported(excess_rows(keys), _finding("table_name", "duplicates", n="n_excess"))
     for check in dataset.distributions:
         counts = value_distribution(tables[check.table], check.column)
         yield reported(counts, _finding(literal(check.table), check.check_name, "value", n="n"))
