@@ -176,10 +176,22 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from its saved progress, until nothing is waiting or --every interval."""
-    folder = f"{args.root}/streams/{args.job}"
+    folder, sources = f"{args.root}/streams/{args.job}", STREAM_SOURCES[args.job]
+
+    def at_hand(source: str) -> DataFrame:
+        reader = spark.read.schema(args.dataset[source].text_schema)
+        return reader.parquet(f"{args.inbox}/{source}", recursiveFileLookup=True)
+
+    def watch(source: str) -> DataFrame:
+        inbox = f"{args.inbox}/{source}"
+        if source == "review_lines":
+            return watch_lines(spark, inbox)
+        columns = UPDATE_SCHEMA if source == "order_updates" else args.dataset[source].text_schema
+        return watch_parquet(spark, inbox, columns)
+
     jobs = {
         "bronze_reviews": lambda: BronzeIngest(spark, folder, ORDER_REVIEWS),
-        "silver_items": lambda: SilverItems(spark, folder, _bronze(spark, args)),
+        "silver_items": lambda: SilverItems(spark, folder, _bronze(spark, args), at_hand("order_items")),
         "current_orders": lambda: CurrentOrders(spark, folder),
         "distinct_updates": lambda: Deduplicate(spark, folder, ["extracted_at", *ORDERS.columns]),
         "update_quality": lambda: QualityWindows(spark, folder),
@@ -187,15 +199,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         "payment_duplicates": lambda: DuplicateMonitor(spark, folder, ORDER_PAYMENTS.key),
         "reviewed_orders": lambda: ReviewMatch(spark, folder),
     }
-
-    def watch(source: str) -> DataFrame:
-        inbox = f"{args.inbox}/{source}"
-        if source == "review_lines":
-            return watch_lines(spark, inbox)
-        columns = UPDATE_SCHEMA if source == "order_updates" else args.dataset[source].text_schema
-        return watch_parquet(spark, inbox, columns)
-
-    jobs[args.job]().run(*map(watch, STREAM_SOURCES[args.job]), every=args.every)
+    job = jobs[args.job]()
+    if isinstance(job, ReviewMatch):
+        job.spread_hot_orders(*map(at_hand, sources))
+    job.run(*map(watch, sources), every=args.every)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -72,7 +72,9 @@ class ReviewMatch(StreamJob):
         self.pairs = AppendTable(spark, f"{folder}/pairs")
 
     def spread_hot_orders(self, orders: DataFrame, reviews: DataFrame, min_rows: int = 10_000) -> None:
-        """Before the first start, find the hot order ids, at most 200 per side, in the data already at hand."""
+        """Find the hot order ids, at most 200 per side, in the data at hand. After the first start it is too late."""
+        if self._salting.exists():
+            return
         heavy = estimate_heavy_keys({"orders": orders.select("order_id"), "reviews": reviews.select("order_id")})
         hot = heavy.where(F.col("approx_rows") >= min_rows).select("table_name", "key_value")
         self._fix_salting(hot.collect())

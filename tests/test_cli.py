@@ -1,23 +1,25 @@
 """The command line, from raw files to reports."""
 
 import json
+import shutil
 from dataclasses import asdict
 from datetime import datetime
 
 import pytest
 
 from cupel.cli import EXIT_REFUSED, main
+from cupel.commands import STREAM_SOURCES
 from cupel.marketplace import MARKETPLACE
 from cupel.plans.bronze import ingest_tables
 from cupel.queries import inputs
 from cupel.queries.integrity import ORPHAN_KEYS_SQL, REFERENTIAL_CLEANUP_SQL
 from cupel.queries.reporting import GOLD_SELLER_SCORECARD_SQL
-from cupel.queries.streams import STREAM_QUALITY_WINDOWS_SQL
+from cupel.queries.streams import STREAM_ORDER_REVIEW_MATCH_SQL, STREAM_QUALITY_WINDOWS_SQL, STREAM_SILVER_ITEMS_SQL
 from cupel.sources.tables import BRONZE, CONSISTENT, GOLD, QUARANTINE, SILVER, Lakehouse, scan_table
 from cupel.specs import Dataset
 from cupel.streaming.orders import QualityWindows
 from tests.shop import RUN_TIME, SHOP, write_files
-from tests.support import Answer, assert_matches_sql, rows, stored_rows
+from tests.support import Answer, assert_matches_sql, assert_same_rows, rows, run_sql, stored_rows
 
 
 @pytest.fixture
@@ -106,6 +108,21 @@ def test_updates_are_merged_and_streamed(spark, run, market, extracts, tmp_path)
     assert_matches_sql(Answer.of(metrics), extracts["small"], STREAM_QUALITY_WINDOWS_SQL)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [("silver_items", "silver", STREAM_SILVER_ITEMS_SQL), ("reviewed_orders", "pairs", STREAM_ORDER_REVIEW_MATCH_SQL)],
+    ids=["silver_items", "reviewed_orders"],
+)
+def test_a_stream_run_twice_leaves_a_plain_parquet_table(spark, market, extracts, tmp_path, job, table, sql):
+    for source in STREAM_SOURCES[job]:
+        (tmp_path / source).mkdir()
+        shutil.copy(f"{extracts['small']}/raw_{source}.parquet", tmp_path / source)
+    for _ in range(2):
+        assert main(["stream", job, "--root", market.root, "--inbox", str(tmp_path)]) == 0
+    names, expected = run_sql(extracts["small"], sql)
+    assert_same_rows(spark.read.parquet(f"{market.root}/streams/{job}/{table}").select(names), expected)
+
+
 def test_list_and_describe(capsys):
     assert main(["describe"]) == 0
     assert Dataset.from_dict(json.loads(capsys.readouterr().out)).names == MARKETPLACE.names

@@ -9,6 +9,8 @@ from cupel.operators.comparison import row_changes
 from cupel.operators.duplicates import duplicate_rows
 from cupel.operators.joins import mark_known, salted_join, skew_safe_join
 from cupel.queries import catalog
+from cupel.runtime import materialize
+from cupel.streaming.sinks import AppendTable
 from tests.support import final_plan
 
 N_ROWS = 60_000
@@ -23,6 +25,7 @@ def session(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "16",
         "spark.sql.shuffle.partitions": "32",
     }
     for name, value in settings.items():
@@ -69,6 +72,18 @@ def test_salting_changes_no_row(session, how, key_type):
     assert row_changes(copies.join(lookup, "k", how), salted_join(copies, lookup, ["k"], how)).isEmpty()
 
 
+def test_a_stream_is_salted_by_the_rows_at_hand(session, tmp_path):
+    copies = skewed(session, payload="k")
+    copies.write.parquet(str(tmp_path / "inbox"))
+    lookup = materialize(copies.groupBy("k").count())
+    stream = session.readStream.schema(copies.schema).parquet(str(tmp_path / "inbox"))
+    table = AppendTable(session, str(tmp_path / "joined"))
+    writer = table.sink(salted_join(stream, lookup, ["k"], source=copies)).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert row_changes(copies.join(lookup, "k"), table.read()).isEmpty()
+    assert max(n for _, n in table.read().groupBy("_metadata.file_name").count().collect()) < N_ROWS / 5
+
+
 @pytest.mark.parametrize("name", ["locations_by_zip", "order_time_ranges", "repeated_item_keys", "review_key_check"])
 def test_one_scan_combined_before_the_shuffle_and_no_python(spark, extracts, name):
     plan = final_plan(catalog()[name](spark, extracts["small"]))
