@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import Namespace
 from collections.abc import Mapping
 from dataclasses import astuple
@@ -32,6 +33,8 @@ from cupel.streaming.inbox import watch_lines, watch_parquet
 from cupel.streaming.ingestion import BronzeIngest, RunningCollapse, SilverItems
 from cupel.streaming.orders import CurrentOrders, QualityWindows, ReviewMatch
 
+log = logging.getLogger(__name__)
+
 MODELS = {model.NAME: model for model in (freight, late_delivery, product_category, review_score)}
 
 # Each streaming job and the folders under the inbox that it watches.
@@ -100,7 +103,10 @@ def schema(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the columns and row counts of stored Bronze tables."""
-    return bronze.inventory(_lake(spark, args), args.tables or args.dataset.names).orderBy("table_name", "position")
+    lake, names = _lake(spark, args), [spec.name for spec in _specs(args)]
+    for name in names:
+        log.info("lineage of two rows of %s: %s", name, bronze.lineage_preview(lake, name).collect())
+    return bronze.inventory(lake, names).orderBy("table_name", "position")
 
 
 def keys(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -20,7 +20,10 @@ Key = tuple[str, ...]
 _SCREEN_PRECISION = 18
 _SCREEN_MARGIN = 0.016
 _SCREEN_SLACK_ROWS = 2
-_SKETCHES_PER_MERGE = 128
+
+# A sketch takes 256 KB, so a task holds at most 64 MB of them however wide the table is.
+_SKETCHES_PER_SCAN = 256
+_PARTITIONS_PER_MERGE = 128
 
 
 def key_uniqueness(df: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
@@ -64,7 +67,7 @@ def excess_rows(keys: Mapping[str, DataFrame]) -> DataFrame:
 def near_keys(df: DataFrame, max_width: int = 3, min_share: Fraction = Fraction(99, 100)) -> DataFrame:
     """``key_columns, n_rows, n_distinct, is_unique`` for each minimal column set that nearly identifies a row.
 
-    Identical rows count once. Counting every set exactly would shuffle the table dozens of times over, so one
+    Identical rows count once. Counting every set exactly would shuffle the table dozens of times over, so a
     scan with sketches first rules out the sets that are far from being keys. The others are counted exactly,
     a wider set only after all the narrower ones in it have failed.
     """
@@ -72,7 +75,8 @@ def near_keys(df: DataFrame, max_width: int = 3, min_share: Fraction = Fraction(
     needed = max(min_share * n_rows, 1)
     keys = [key for width in range(1, max_width + 1) for key in combinations(sorted(df.columns), width)]
     cutoff = (1 - _SCREEN_MARGIN) * needed - _SCREEN_SLACK_ROWS
-    hopeful = [key for key, estimate in zip(keys, _estimate_distinct(df, keys)) if estimate >= cutoff]
+    scans = [keys[start : start + _SKETCHES_PER_SCAN] for start in range(0, len(keys), _SKETCHES_PER_SCAN)]
+    hopeful = [key for scan in scans for key, estimate in zip(scan, _estimate_distinct(df, scan)) if estimate >= cutoff]
 
     found: dict[Key, int] = {}
     while hopeful:
@@ -99,7 +103,7 @@ def _estimate_distinct(df: DataFrame, keys: Sequence[Key]) -> list[int]:
     """
     hashes = df.selectExpr(*(f"xxhash64({name}) AS {name}" for name in map(identifier, df.columns)))
     sketches = [f"hll_sketch_agg(xxhash64({', '.join(map(identifier, key))}), {_SCREEN_PRECISION})" for key in keys]
-    neighbours = hashes.groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+    neighbours = hashes.groupBy(F.expr(f"spark_partition_id() DIV {_PARTITIONS_PER_MERGE}"))
     merged = neighbours.agg(F.expr(array_of(sketches)).alias("sketches")).select(F.posexplode("sketches"))
     estimates = merged.groupBy("pos").agg(F.hll_sketch_estimate(F.hll_union_agg("col")))
     return [estimate for _, estimate in sorted(estimates.collect())]

@@ -1,6 +1,6 @@
 """CSV and NDJSON files, read and written without changing their values.
 
-A path may be one file or a folder. Given a ``file_column``, a reader adds the name of each row's file.
+A path may be a file, a folder or a glob pattern. Given a ``file_column``, a reader adds the name of each row's file.
 Further keyword options go to Spark's reader and override the defaults.
 """
 
@@ -78,7 +78,7 @@ def scan_csv_raw(
 
 
 def _has_file_over(spark: SparkSession, location: str, n_bytes: int) -> bool:
-    if StoragePath(spark, location).total_bytes() <= n_bytes:
+    if not StoragePath(spark, location).holds_more_than(n_bytes):
         return False
     listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
     return not listing.select("length").where(F.col("length") > n_bytes).isEmpty()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -30,8 +31,11 @@ class StoragePath:
         matches = self._fs.globStatus((self / pattern)._path) or []
         return sorted(status.getPath().getName() for status in matches)
 
-    def total_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+    def holds_more_than(self, n_bytes: int) -> bool:
+        """Whether the files at this path, which may be a glob pattern, together exceed a size."""
+        matches = self._fs.globStatus(self._path) or []
+        sizes = (self._fs.getContentSummary(status.getPath()).getLength() for status in matches)
+        return any(total > n_bytes for total in accumulate(sizes))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

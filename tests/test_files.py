@@ -1,6 +1,7 @@
 """CSV and NDJSON, compared with Python's own readers. The broken records here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 from collections import defaultdict
@@ -54,6 +55,14 @@ def test_ragged_csv_is_padded_and_cut(spark, tmp_path):
     assert_same_rows(read, [(*row, "a b.csv") for row in expected])
 
 
+def test_compressed_files_can_be_chosen_by_pattern(spark, tmp_path):
+    for name in ("2024-01.csv.gz", "2024-02.csv.gz", "2025-01.csv.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(f'month,note\n{name[:7]},"a\nb"\n'.encode()))
+    for max_task_bytes in (1, 10**9):
+        read = files.scan_csv_raw(spark, f"{tmp_path}/2024-*", max_task_bytes=max_task_bytes)
+        assert_same_rows(read, [("2024-01", "a\nb"), ("2024-02", "a\nb")])
+
+
 def test_csv_files_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("k,v\n1,x\n")
     (tmp_path / "b.csv").write_text("v,k\ny,2\n")

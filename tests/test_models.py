@@ -5,10 +5,16 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cupel.models import training
+from cupel.functions.parsing import parse
+from cupel.marketplace import MILESTONES, PURCHASE
+from cupel.models import freight, late_delivery, training
+from cupel.queries import inputs
 from cupel.queries.duckdb_views import with_views
-from tests.support import assert_same_rows, run_sql
+from cupel.runtime import run_concurrently
+from cupel.sources.text_tables import TextTables
+from tests.support import assert_same_rows, rows, run_sql
 
 
 def auc(labelled: list[tuple[bool, float]]) -> float:
@@ -81,6 +87,27 @@ def test_review_score(answer, data_dir):
         assert auc([(row.is_low, row.low_probability) for row in test]) >= 0.8
 
 
+@pytest.mark.parametrize(
+    ("model", "table", "dated_by", "outcomes"),
+    [
+        (freight, "order_items", "shipping_limit_date", {"freight_value": "999"}),
+        (late_delivery, "orders", PURCHASE, {"order_status": "lost", **dict.fromkeys(MILESTONES[1:], "2030-01-01")}),
+    ],
+    ids=["freight", "late_delivery"],
+)
+def test_outcomes_of_held_out_rows_never_reach_a_prediction(spark, extracts, model, table, dated_by, outcomes):
+    original = inputs.extract(spark, extracts["small"])
+    is_held_out = F.expr(parse(dated_by, "timestamp")) >= training.DEFAULT_TEST_FROM
+    changes = {name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    texts = original.texts() | {table: original.text(table).withColumns(changes)}
+    altered = TextTables(spark, original.dataset, lambda spec: texts[spec.name])
+
+    def predictions(tables: TextTables) -> list[tuple]:
+        return [(row[0], row[-1]) for row in rows(model.train(inputs.new_lakehouse(spark), tables).predictions)]
+
+    assert_same_rows(*run_concurrently(spark, predictions, [altered, original]))
+
+
 def test_binned_auc_is_close_to_the_exact_one_and_uses_only_test_rows(frame):
     draw = np.random.default_rng(11)
     labelled = [(bool(draw.random() < p), float(p)) for p in [0.0, 1.0, *draw.random(500).round(2)]]
