@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
 from cupel.operators.joins import skew_safe_join
-from cupel.runtime import materialize, materialize_measured, union_all
+from cupel.runtime import Workspace, union_all
 
 _PRUNE_RATIO = 4
 
@@ -21,23 +21,27 @@ def connected_components(edges: DataFrame, min_links_to_prune: int = 200_000) ->
     MapReduce and Beyond" (2014). It needs a logarithmic number of passes even on long chains, never adds
     edges, and handles a node's neighbours by aggregate and join, so a hub is never gathered in one task.
     Once most of a large graph has settled, its finished components are set aside, so that one long chain does
-    not drag all the others through its passes.
+    not drag all the others through its passes. Each pass discards the tables of the one before.
     """
     a, b = edges.columns
-    links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = materialize(links.distinct())
-    finished = []
-    while True:
-        nodes, measured = materialize_measured(
-            _smallest_neighbours(links), F.count("*").alias("linked"), F.count_if("unsettled").alias("unsettled")
-        )
-        if not measured["unsettled"]:
-            return union_all([*finished, links]).toDF("node", "component")
-        if measured["linked"] >= max(min_links_to_prune, _PRUNE_RATIO * measured["unsettled"]):
-            marked = materialize(_mark_open(links, nodes))
-            finished.append(marked.where("is_open IS NULL").drop("is_open"))
-            links = marked.where("is_open").drop("is_open")
-        links = materialize(_small_star(_large_star(links, nodes)))
+    ordered = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    with Workspace(edges.sparkSession) as workspace:
+        links = workspace.store(ordered.distinct())
+        finished = []
+        while True:
+            nodes, measured = workspace.store_measured(
+                _smallest_neighbours(links), F.count("*").alias("linked"), F.count_if("unsettled").alias("unsettled")
+            )
+            if not measured["unsettled"]:
+                return union_all(map(workspace.keep, [*finished, links])).toDF("node", "component")
+            spent = [links, nodes]
+            if measured["linked"] >= max(min_links_to_prune, _PRUNE_RATIO * measured["unsettled"]):
+                marked = workspace.store(_mark_open(links, nodes))
+                spent.append(marked)
+                finished.append(workspace.store(marked.where("is_open IS NULL").drop("is_open")))
+                links = marked.where("is_open").drop("is_open")
+            links = workspace.store(_small_star(_large_star(links, nodes)))
+            workspace.release(*spent)
 
 
 def with_component(df: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.functions.sql import identifier
+from cupel.sources.storage import NewFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -73,10 +74,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer a true size.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
+    return _through_parquet(df, scratch_path(df.sparkSession, "step"))
+
+
+def _through_parquet(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_measured(
@@ -92,6 +95,53 @@ def materialize_measured(
     return stored, observation.get
 
 
+class Workspace:
+    """The intermediate tables of one job. Those not kept for its result are discarded when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folders: list[tuple[NewFolder, DataFrame | None]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._folders:
+            self._folders.pop()[0].discard()
+
+    def new_folder(self, label: str) -> str:
+        """An unused path in the shared folder."""
+        folder = NewFolder(self.spark, f"{shared_folder(self.spark)}/{label}")
+        self._folders.append((folder, None))
+        return str(folder)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``materialize`` for as long as the job needs the table."""
+        table = _through_parquet(df, self.new_folder("step"))
+        self._folders[-1] = (self._folders[-1][0], table)
+        return table
+
+    def store_measured(self, df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``store`` that also evaluates named whole-table aggregates during the same pass."""
+        observation = Observation()
+        return self.store(df.observe(observation, *metrics)), observation.get
+
+    def release(self, *tables: DataFrame) -> None:
+        """Discard stored tables that nothing will read any more."""
+        for folder in self._forget(tables):
+            folder.discard()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the job, because its result reads it."""
+        self._forget([table])
+        return table
+
+    def _forget(self, tables: Sequence[DataFrame]) -> list[NewFolder]:
+        folders = [folder for folder, stored in self._folders if any(stored is table for table in tables)]
+        self._folders = [entry for entry in self._folders if entry[0] not in folders]
+        return folders
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's limit for broadcasting a side of a join."""
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
