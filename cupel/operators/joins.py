@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present
 from cupel.functions.sql import identifier
-from cupel.runtime import fits_broadcast, shuffle_partitions
+from cupel.runtime import fits_broadcast, literal_frame, shuffle_partitions
 
 # Hot keys are recognized from a sample. It only decides which task joins a row, never whether the row is joined.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 50
-_MAX_SALTED_KEYS = 100
 # Lanes fall on partitions at random, so each is kept to a fraction of an average partition.
 _LANES_PER_PARTITION = 4
 
@@ -52,25 +51,41 @@ def salted_join(
     over several lanes, and their lookup rows copied to each. If ``df`` is costly to compute, give the ``source``
     table that its keys come from, which is then scanned instead.
     """
-    keys = [identifier(key) for key in on]
-    hashes_agree = df.select(*keys).dtypes == lookup.select(*keys).dtypes
-    key_hash = f"xxhash64({', '.join(keys)})"
-    lanes = _lanes_of_hot_keys(source or df, key_hash) if hashes_agree and not fits_broadcast(lookup) else {}
+    common_types = df.select(*map(identifier, on)).union(lookup.select(*map(identifier, on))).dtypes
+    key_hash = f"xxhash64({', '.join(f'CAST({identifier(key)} AS {kind})' for key, kind in common_types)})"
+    lanes = {} if fits_broadcast(lookup) else _lanes_of_hot_keys(source or df, key_hash)
     if not lanes:
         return skew_safe_join(df, lookup, on, how)
 
-    n_lanes = f"nvl(map({', '.join(f'{key}L, {count}' for key, count in lanes.items())})[{key_hash}], 1)"
-    # Unlike a random number, the partition number is the same when a lost task is run again.
-    dealt = df.withColumn("_lane", F.expr(f"spark_partition_id() % {n_lanes}"))
-    copied = lookup.withColumn("_lane", F.expr(f"explode(sequence(0, {n_lanes} - 1))"))
+    # There are fewer hot keys than shuffle partitions.
+    hot = F.broadcast(literal_frame(df.sparkSession, lanes.items(), "_hot_key bigint, _n_lanes int"))
+
+    def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        marked = side.join(hot, F.expr(f"{key_hash} = _hot_key"), "left")
+        return marked.withColumn("_lane", F.expr(lane)).drop("_hot_key", "_n_lanes")
+
+    dealt = with_lane(_with_turns(df), "int(_turn % nvl(_n_lanes, 1))").drop("_turn")
+    copied = with_lane(lookup, "explode(sequence(0, nvl(_n_lanes, 1) - 1))")
     return skew_safe_join(dealt, copied, [*on, "_lane"], how).drop("_lane")
 
 
+def _with_turns(df: DataFrame) -> DataFrame:
+    """Add ``_turn``, which counts up within each partition.
+
+    Rows are first put in an order that depends on their values alone, so a task that is run again after a
+    loss gives the same rows the same turns.
+    """
+    values = [f"to_json({identifier(name)})" if "map<" in kind else identifier(name) for name, kind in df.dtypes]
+    ordered = df.sortWithinPartitions(F.expr(f"xxhash64({', '.join(f'{v}, isnull({v})' for v in values)})"))
+    return ordered.withColumn("_turn", F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id())
+
+
 def _lanes_of_hot_keys(df: DataFrame, key_hash: str) -> dict[int, int]:
     """The lanes for the hash of each key that would fill more than an average partition on its own."""
+    n_partitions = shuffle_partitions(df.sparkSession)
     sample = df.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_SHARE, seed=1)
-    commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + _MAX_SALTED_KEYS))
-    average = commonest.pop(None, 0) / shuffle_partitions(df.sparkSession)
+    commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + n_partitions))
+    average = commonest.pop(None, 0) / n_partitions
     hot = {key: rows for key, rows in commonest.items() if rows > max(average, _MIN_SAMPLED_ROWS)}
     return {key: math.ceil(_LANES_PER_PARTITION * rows / average) for key, rows in hot.items()}
 
