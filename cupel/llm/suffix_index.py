@@ -172,16 +172,17 @@ def _sample_suffixes(chunk: pa.RecordBatch, min_length: int) -> Iterator[Columns
         before, start, length = starts[run], starts[run + 1], n_windows[run] + min_length - 1
         is_first[run + 1] = data[before : before + length] != data[start : start + length]
     firsts = np.flatnonzero(is_first)
+    n_periods = np.diff(firsts, append=len(starts))
 
     suffixes = elected[np.searchsorted(changes, starts[firsts], "right") - 1]
     prefixes = sliding_window_view(np.frombuffer(data, np.uint8), depth)[suffixes]
     yield {
         "prefix": binary_array(prefixes, depth * np.arange(len(firsts) + 1)),
-        "n": np.ones(len(firsts), np.int64),
+        "n": n_periods,
         "doc_id": chunk["doc_id"].to_numpy()[owners[firsts]],
         "start": starts[firsts] - bounds[owners[firsts]],
         "n_windows": n_windows[firsts],
-        "n_periods": np.diff(firsts, append=len(starts)),
+        "n_periods": n_periods,
     }
 
 
