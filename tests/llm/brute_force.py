@@ -90,7 +90,7 @@ class KneserNey:
         self.counts = {order: Counter(gram for text in texts for gram in self.grams(text))}
         for n in range(order - 1, 0, -1):
             self.counts[n] = Counter(gram[1:] for gram in self.counts[n + 1])
-        self.discounts, self.followers = {}, defaultdict(list)
+        self.discounts, self.totals, self.freed = {}, Counter(), Counter()
         for n, counts in self.counts.items():
             n1, n2, n3, n4 = (Counter(counts.values())[count] for count in (1, 2, 3, 4))
             self.discounts[n] = (0, 0.5, 1, 1.5)
@@ -99,7 +99,8 @@ class KneserNey:
                 estimates = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
                 self.discounts[n] = (0, *estimates) if min(estimates) > 0 else self.discounts[n]
             for gram, count in counts.items():
-                self.followers[gram[:-1]].append(count)
+                self.totals[gram[:-1]] += count
+                self.freed[gram[:-1]] += self.discounts[n][min(count, 3)]
 
     def grams(self, text: str | None) -> list[tuple]:
         return windows([" start"] * (self.order - 1) + words(lowered(text)) + [" end"], self.order)
@@ -107,12 +108,10 @@ class KneserNey:
     def probability(self, gram: tuple) -> float:
         if not gram:
             return 1 / (len(self.counts[1]) + 1)
-        lower, followers = self.probability(gram[1:]), self.followers.get(gram[:-1])
-        if not followers:
+        lower, context, count = self.probability(gram[1:]), gram[:-1], self.counts[len(gram)][gram]
+        if context not in self.totals:
             return lower
-        count, discounts = self.counts[len(gram)][gram], self.discounts[len(gram)]
-        freed = sum(discounts[min(other, 3)] for other in followers)
-        return (count - discounts[min(count, 3)] + freed * lower) / sum(followers)
+        return (count - self.discounts[len(gram)][min(count, 3)] + self.freed[context] * lower) / self.totals[context]
 
     def log10_probability(self, text: str | None) -> float:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
