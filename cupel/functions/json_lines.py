@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 CORRUPT_RECORD = "_corrupt_record"
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": CORRUPT_RECORD,
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -48,13 +46,41 @@ def with_distinct_names(data_type: DataType) -> DataType:
 
 
 def parse_object(line: Column, schema: StructType) -> Column:
-    """The all-text ``schema`` as a struct with distinct names, plus ``_corrupt_record``, set on a syntax error.
+    """The all-text ``schema`` as a struct with distinct names, plus a last field that is set on a syntax error.
 
     Numbers are put in quotes first, because ``from_json`` would rewrite ``1.50`` as ``1.5``.
     """
-    wanted = StructType([*schema, StructField(CORRUPT_RECORD, StringType())])
+    error = with_distinct_names(StructType([*schema, StructField(CORRUPT_RECORD, StringType())]))[-1]
+    wanted = StructType([*schema, error])
     all_text = F.regexp_replace(line, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    return F.from_json(all_text, wanted, STRICT_JSON).cast(with_distinct_names(wanted))
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": error.name}
+    return F.from_json(all_text, wanted, options).cast(with_distinct_names(wanted))
+
+
+def shape_of_objects(line: Column) -> Column:
+    """An aggregate that describes the fields of all complete objects, for ``text_schema_of``.
+
+    Unlike the JSON reader's own inference, it tells names apart by case. A variant cannot hold an object that
+    repeats a name, so such a line contributes its top-level names only.
+    """
+    names = F.array_distinct(F.json_object_keys(line))
+    nulls = F.array_repeat(F.lit(None).cast("string"), F.size(names))
+    names_only = F.to_variant_object(F.map_from_arrays(names, nulls))
+    return F.schema_of_variant_agg(F.when(holds_one_object(line), F.coalesce(F.try_parse_json(line), names_only)))
+
+
+def text_schema_of(shape: str) -> StructType:
+    """A ``shape_of_objects`` with text for every primitive, and for every field whose shape varies."""
+
+    def as_text(data_type: DataType) -> DataType:
+        if isinstance(data_type, ArrayType):
+            return ArrayType(as_text(data_type.elementType))
+        if isinstance(data_type, StructType) and len(data_type):
+            return StructType([StructField(field.name, as_text(field.dataType)) for field in data_type])
+        return StringType()
+
+    schema = as_text(DataType.fromDDL(re.sub("(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape)))
+    return schema if isinstance(schema, StructType) else StructType()
 
 
 def top_level_fields(line: Column) -> Column:

@@ -1,43 +1,44 @@
 """CSV and NDJSON files, read and written without changing their values.
 
 A path may be a file, a folder or a glob pattern. Given a ``file_column``, a reader adds the name of each row's file.
-Further keyword options go to Spark's reader and override the defaults.
+How a record is read depends on its own bytes alone, never on the size of its file or on other records.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.functions.columns import quoted
 from cupel.functions.json_lines import (
     CORRUPT_RECORD,
-    STRICT_JSON,
     holds_one_object,
     is_blank,
     parse_object,
+    shape_of_objects,
+    text_schema_of,
     with_distinct_names,
 )
 from cupel.functions.sql import identifier
 from cupel.operators.conversion import apply_types, infer_types
 from cupel.operators.joins import skew_safe_join
-from cupel.runtime import materialize
-from cupel.sources.large_csv import StrayQuotes, lines_are_records, parse_records
+from cupel.runtime import materialize, run_concurrently, union_all
 from cupel.sources.storage import StoragePath
 from cupel.sources.versions import current_location, write_version
 
-log = logging.getLogger(__name__)
-
 # RFC 4180: a header, double quotes around fields, and a doubled quote for a quote. Nothing else escapes.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_FIRST_LINE_ENDING = re.compile(rb'(?:"[^"]*+"|[^\r\n])*+(\r\n|\r|\n)')
+_MAX_HEADER_BYTES = 64 * 1024
+_UNCLOSED_FIELD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
-# The cheapest way to read multi-line CSV is one task per file, so the files written here are kept to a task's worth.
-MAX_TASK_BYTES = 1024**3
+# Multi-line CSV is read by one task per file, so the files written here are kept to a task's worth.
 MAX_ROWS_PER_CSV_FILE = 1_000_000
 TARGET_PART_BYTES = 64 * 1024**2
 
@@ -47,41 +48,86 @@ def scan_csv_raw(
     path: str,
     expected: Sequence[str] = (),
     file_column: str | None = None,
-    max_task_bytes: int = MAX_TASK_BYTES,
+    multi_line: bool = True,
     **options: object,
 ) -> DataFrame:
     """Read headed CSV with every column as text, named by the header, or by ``expected`` if there is no file.
 
-    Quoted fields may hold commas, line breaks and doubled quotes. Empty fields are null, short records are
-    padded and extra fields dropped. A file whose header differs from the others fails the read instead of
-    shifting columns.
+    The records of a file end as its first line does. Quoted fields may hold commas, line breaks and doubled quotes.
+    Empty fields are null, short records are padded and extra fields dropped. A blank name becomes ``_c`` and its
+    position from 0, and a repeated one gets its position appended. A file whose header differs from the others fails
+    the read instead of shifting columns. Further ``options`` go to Spark's reader.
 
-    Files over ``max_task_bytes`` are read by many tasks, at the price of extra scans, unless ``options`` are
-    given. Pass ``multiLine=False`` to have that for free if no field spans lines.
+    A file takes one task, since a quoted line break cannot be told from the end of a record without reading all that
+    comes before. Turn ``multi_line`` off if no field spans lines, and many tasks share a large file. A field that spans
+    lines after all then fails the read. The rows are otherwise the same, except that Spark may take a U+FEFF at the
+    very start of a record for a byte order mark.
     """
-    defaults = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
-    reader = spark.read.format("csv").options(**{**defaults, **options})
     location = current_location(spark, path)
-    schema = _discover_schema(reader, location) or _text_schema(expected)
+    by_ending = _files_by_line_ending(spark, location) if multi_line else {None: [location]}
+
+    def read(schema: StructType | None, **more: object) -> Iterator[DataFrame]:
+        for ending, paths in by_ending.items():
+            parsing = {"multiLine": True, "lineSep": ending} if ending else {}
+            settings = {**CSV_DIALECT, **parsing, "recursiveFileLookup": True, **options, **more}
+            yield spark.read.load(paths, "csv", schema, **settings)
+
+    try:
+        schema = next(filter(None, (files.schema for files in read(None))), _text_schema(expected))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = _text_schema(expected)
+    # Spark checks each file's header against the column names, which it cannot do once it has changed a name.
+    if renamed := _has_made_up_names(schema.names):
+        _require_one_header(read(schema, header=False), path)
+    records = union_all(_with_file_column(files, file_column) for files in read(schema, enforceSchema=renamed))
+    if multi_line or not schema:
+        return records
+    lines = spark.read.text(location, recursiveFileLookup=True)
+    return records.union(_white_space_records(lines, len(schema), file_column))
+
 
-    if not options and _has_file_over(spark, location, max_task_bytes):
-        text = scan_lines(spark, location)
-        if lines_are_records(text):
-            reader = reader.option("multiLine", False)
-        else:
-            try:
-                names = [source_file("file_path").alias(file_column)] if file_column else []
-                return parse_records(text, schema, CSV_DIALECT).select("fields.*", *names)
-            except StrayQuotes as reason:
-                log.warning("%s: %s, so each file is read by a single task", path, reason)
-    return _with_file_column(reader.schema(schema).load(location), file_column)
+def _files_by_line_ending(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """The paths to read with each line ending, found from the first bytes of every file.
 
+    Left to detect the ending itself, Spark's parser also rewrites it inside quoted fields.
+    """
+
+    def ending_of(file: str) -> str:
+        found = _FIRST_LINE_ENDING.match(StoragePath(spark, file).head(_MAX_HEADER_BYTES))
+        return found[1].decode() if found else "\n"
+
+    files = sorted(map(unquote, spark.read.text(location, recursiveFileLookup=True).inputFiles()))
+    patterns = defaultdict(list)
+    for file, ending in zip(files, run_concurrently(spark, ending_of, files)):
+        patterns[ending].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file))
+    return patterns if len(patterns) > 1 else {next(iter(patterns), "\n"): [location]}
+
+
+def _has_made_up_names(names: Sequence[str]) -> bool:
+    stems = Counter(name.lower().removesuffix(str(n)) for n, name in enumerate(names) if name.endswith(str(n)))
+    return "_c" in stems or any(count > 1 for count in stems.values())
+
+
+def _require_one_header(scans: Iterator[DataFrame], path: str) -> None:
+    numbered = union_all(
+        rows.select(rows.metadataColumn("_metadata")["file_path"], F.struct("*"), F.monotonically_increasing_id())
+        .toDF("file", "row", "n")
+        for rows in scans
+    )
+    headers = numbered.groupBy("file").agg(F.min_by("row", "n").alias("header")).select("header").distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"the files of {path} differ in their header: {[tuple(row.header) for row in headers]}")
 
-def _has_file_over(spark: SparkSession, location: str, n_bytes: int) -> bool:
-    if not StoragePath(spark, location).holds_more_than(n_bytes):
-        return False
-    listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
-    return not listing.select("length").where(F.col("length") > n_bytes).isEmpty()
+
+def _white_space_records(lines: DataFrame, n_fields: int, file_column: str | None) -> DataFrame:
+    """What Spark's line-wise parser gets wrong: it skips these records, and it tears apart fields that span lines."""
+    line = F.col("value")
+    torn = F.raise_error(F.concat(F.lit("a field spans lines, so multi_line must be on for "), source_file()))
+    skipped = F.when(line.contains('"') & line.rlike(_UNCLOSED_FIELD), torn).otherwise(line.rlike(r"\A[\x00- ]++\z"))
+    padding = [F.lit(None)] * (n_fields - 1)
+    return lines.where(skipped).select(line, *padding, *([source_file()] if file_column else []))
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -91,48 +137,22 @@ def scan_csv_inferred(spark: SparkSession, path: str, **options: object) -> Data
 
 
 def scan_ndjson_raw(
-    spark: SparkSession, path: str, expected: Sequence[str] = (), file_column: str | None = None, **options: object
+    spark: SparkSession, path: str, expected: Sequence[str] = (), file_column: str | None = None
 ) -> DataFrame:
     """Read one JSON object per line, discovering the fields from all lines and keeping primitives as text.
 
     The ``expected`` fields come first and exist even if no line has them. Nested fields keep their shape. Names
-    match exactly, and one that differs from an earlier one only in case gets an underscore appended. A broken
-    line is kept whole in ``_corrupt_record``, with every field null.
+    match exactly, and one that differs from an earlier one only in case gets an underscore appended. Anything but
+    one complete object is kept whole in ``_corrupt_record``, a column that exists if it is expected or needed.
     """
-    settings = {**STRICT_JSON, "primitivesAsString": True, "recursiveFileLookup": True, **options}
-    location = current_location(spark, path)
-    further = [field for field in _discover_json_fields(spark, location, settings) if field.name not in expected]
-    schema = StructType([*_text_schema(expected), *further])
-    fields = StructType([field for field in schema if field.name != CORRUPT_RECORD])
-    if with_distinct_names(schema) != schema:
-        return parse_json_lines(scan_lines(spark, location, file_column), fields)
-
-    df = _with_file_column(spark.read.load(location, "json", schema, **settings), file_column)
-    if CORRUPT_RECORD not in schema.names:
-        return df
-    intact = F.col(CORRUPT_RECORD).isNull()
-    return df.withColumns({name: F.when(intact, quoted(name)) for name in fields.names})
-
-
-def _discover_json_fields(spark: SparkSession, location: str, settings: Mapping[str, object]) -> StructType:
-    try:
-        return _discover_schema(spark.read.format("json").options(**settings), location)
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", True)
-    return _discover_schema(exact.read.format("json").options(**settings), location)
-
-
-def _discover_schema(reader: DataFrameReader, location: str) -> StructType:
-    """The columns that the files name; none if the folder is empty."""
-    try:
-        return reader.load(location).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return StructType()
+    line = F.col("value")
+    lines = scan_lines(spark, path, file_column)
+    filled = lines.where(~is_blank(line))
+    shape, any_broken = filled.agg(shape_of_objects(line), F.some(~holds_one_object(line))).first()
+    declared = [name for name in expected if name != CORRUPT_RECORD]
+    further = [field for field in text_schema_of(shape) if field.name not in declared]
+    parsed = parse_json_lines(lines, StructType([*_text_schema(declared), *further]))
+    return parsed if any_broken or CORRUPT_RECORD in expected else parsed.drop(CORRUPT_RECORD)
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
@@ -140,7 +160,10 @@ def _text_schema(names: Sequence[str]) -> StructType:
 
 
 def _with_file_column(df: DataFrame, name: str | None) -> DataFrame:
-    return df.withColumn(name, source_file()) if name else df
+    if not name:
+        return df
+    with_path = df.withColumn(name, df.metadataColumn("_metadata")["file_path"])
+    return with_path.withColumn(name, source_file(identifier(name)))
 
 
 def scan_lines(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
@@ -153,20 +176,23 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``value`` by the fields of ``schema`` and ``_corrupt_record``, skipping blank lines.
 
     Stricter than Spark's JSON reader: anything but one complete object is corrupt and is kept unchanged, with
-    null fields. This also works on a stream.
+    null fields. A field named like another column gets an underscore appended. This also works on a stream.
     """
     line, others = F.col("value"), lines.drop("value").columns
     parsed = lines.where(~is_blank(line)).withColumn("_object", parse_object(line, schema))
-    checked = parsed.withColumn("_intact", holds_one_object(line) & F.col("_object")[CORRUPT_RECORD].isNull())
-    names = map(identifier, with_distinct_names(schema).names)
-    fields = [f"if(_intact, _object.{name}, NULL) AS {name}" for name in names]
+    *found, syntax_error = (f"_object.{identifier(name)}" for name in parsed.schema["_object"].dataType.names)
+    checked = parsed.withColumn("_intact", holds_one_object(line) & F.expr(syntax_error).isNull())
+    taken = [CORRUPT_RECORD, *others]
+    names = with_distinct_names(_text_schema([*taken, *schema.names])).names[len(taken) :]
+    fields = [f"if(_intact, {field}, NULL) AS {identifier(name)}" for field, name in zip(found, names)]
     return checked.selectExpr(*fields, f"if(_intact, NULL, value) AS {CORRUPT_RECORD}", *map(identifier, others))
 
 
-def write_csv(df: DataFrame, path: str) -> int:
+def write_csv(df: DataFrame, path: str, **options: object) -> int:
     """Replace the CSV folder at ``path``, keeping white space, and return the rows written."""
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    return write_version(df, path, "csv", **CSV_DIALECT, **keep_padding, maxRecordsPerFile=MAX_ROWS_PER_CSV_FILE)
+    settings = {**CSV_DIALECT, **keep_padding, "maxRecordsPerFile": MAX_ROWS_PER_CSV_FILE, **options}
+    return write_version(df, path, "csv", **settings)
 
 
 def write_ndjson(df: DataFrame, path: str) -> int:

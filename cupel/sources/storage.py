@@ -51,6 +51,17 @@ class StoragePath:
         finally:
             stream.close()
 
+    def head(self, n_bytes: int) -> bytes:
+        """The first bytes of a file, which is decompressed if its name calls for it."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._spark._jsc.hadoopConfiguration()).getCodec(self._path)
+        stream = self._fs.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = StoragePath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")

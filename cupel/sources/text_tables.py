@@ -31,7 +31,10 @@ class TextTables:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, dataset: Dataset = MARKETPLACE) -> TextTables:
-        return cls(spark, dataset, lambda spec: scan_csv_raw(spark, f"{folder}/{spec.raw_file}", list(spec.columns)))
+        def read(spec: TableSpec) -> DataFrame:
+            return scan_csv_raw(spark, f"{folder}/{spec.raw_file}", list(spec.columns), multi_line=spec.multi_line)
+
+        return cls(spark, dataset, read)
 
     @classmethod
     def from_extract(cls, spark: SparkSession, folder: str, dataset: Dataset = MARKETPLACE) -> TextTables:

@@ -62,7 +62,8 @@ class TableSpec:
 
     ``columns`` maps each column, in file order, to its Silver type. ``key`` is the declared key, which is
     only measured; ``grain`` is a key that the Silver job enforces. ``raw_file`` and ``landing_file`` default
-    to the table's name plus an extension.
+    to the table's name plus an extension. Turn ``multi_line`` off if no field of the table's CSV files spans lines,
+    so that many tasks can share a large file.
     """
 
     name: str
@@ -71,6 +72,7 @@ class TableSpec:
     landing_format: str = "csv"
     raw_file: str = ""
     landing_file: str = ""
+    multi_line: bool = True
     grain: Sequence[str] = ()
     lookup: Lookup | None = None
     collapse: Collapse | None = None
