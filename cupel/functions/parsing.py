@@ -66,6 +66,13 @@ def is_unreadable(column: str, data_type: str) -> str:
     return f"({identifier(column)} IS NOT NULL AND {parse(column, data_type)} IS NULL)"
 
 
+def exceeds_double(column: str) -> str:
+    """True where the text is a whole number so large that a double cannot tell it from its neighbours."""
+    text = identifier(column)
+    is_whole = rf"{text} RLIKE r'\A{_PADDING}{_READINGS['bigint'].pattern}{_PADDING}\z'"
+    return f"(octet_length({text}) > 15 AND {is_whole} AND abs(try_cast({text} AS double)) >= {2**53})"
+
+
 def narrowest_type(column: str) -> str:
     """The name of the first of ``READABLE_TYPES`` that reads the column's text, else ``string``."""
     text = identifier(column)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
-from cupel.functions.parsing import is_unreadable, narrowest_type, parse
+from cupel.functions.parsing import exceeds_double, is_unreadable, narrowest_type, parse
 from cupel.functions.sql import identifier, literal
 from cupel.operators.stacking import StackedColumns
 
@@ -111,14 +111,20 @@ def inferred_schema(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, position, data_type, n_rows``: the narrowest type that reads every value.
 
     Unlike the CSV reader's own inference, the answer does not depend on the order of the rows, and it uses
-    the formats that ``apply_types`` accepts, so converting with it loses nothing. Empty strings are ignored.
+    the formats that ``apply_types`` accepts, so converting with it loses nothing. Empty strings are ignored, and
+    whole numbers too long for a double, such as ids, stay text unless all values of their column fit a bigint.
     """
     stack = StackedColumns(tables)
-    kinds = stack.cells.selectExpr("column_id", f"if(value <> '', {narrowest_type('value')}, NULL) AS kind", "1 AS n")
+    kinds = stack.cells.selectExpr(
+        "column_id",
+        f"if(value <> '', {narrowest_type('value')}, NULL) AS kind",
+        f"{exceeds_double('value')} AS exceeds_double",
+        "1 AS n",
+    )
     first_fit = """CASE
         WHEN every(kind = 'int') THEN 'int'
         WHEN every(kind IN ('int', 'bigint')) THEN 'bigint'
-        WHEN every(kind IN ('int', 'bigint', 'double')) THEN 'double'
+        WHEN every(kind IN ('int', 'bigint', 'double')) AND NOT any(exceeds_double) THEN 'double'
         WHEN every(kind = 'timestamp') THEN 'timestamp'
         ELSE 'string' END"""
     columns = (

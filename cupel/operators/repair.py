@@ -26,10 +26,13 @@ def _first_match(column: str, respellings: Sequence[Respelling]) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def respell(df: DataFrame, respellings: Mapping[str, Sequence[Respelling]]) -> DataFrame:
-    """Rewrite the text of each listed column where one of its respellings matches."""
-    rewritten = {name: f"({_first_match(name, own)}).text" for name, own in respellings.items()}
-    return df.withColumns({name: F.coalesce(F.expr(text), quoted(name)) for name, text in rewritten.items()})
+def respell(df: DataFrame, types: Mapping[str, str], respellings: Mapping[str, Sequence[Respelling]]) -> DataFrame:
+    """Rewrite the text of each column of ``types`` where one of its respellings matches and makes it readable."""
+    for name, data_type in types.items():
+        proposed = df.withColumn("_respelled", F.expr(f"({_first_match(name, respellings[name])}).text"))
+        readable = F.when(F.expr(parse("_respelled", data_type)).isNotNull(), F.col("_respelled"))
+        df = proposed.withColumn(name, F.coalesce(readable, quoted(name))).drop("_respelled")
+    return df
 
 
 def propose_respellings(

@@ -77,7 +77,7 @@ def repair_rows(tables: TextTables, name: str) -> DataFrame:
     spec = tables.dataset[name]
     text = tables.text(name)
     rows = text.withColumn("_before", F.struct(*spec.columns))
-    rows = respell(rows, {column: RESPELLINGS[column] for column in spec.types})
+    rows = respell(rows, spec.types, RESPELLINGS)
     for relation in tables.dataset.relations:
         if relation.child == name:
             rows = relink(rows, relation.column, tables.text(relation.parent), relation.parent_column, source=text)

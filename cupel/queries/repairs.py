@@ -45,7 +45,10 @@ def order_items_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _REPAIRED_ITEM_TEXT = {
-    **{name: f"{_respelled(name)}['text']" for name in ORDER_ITEMS.types},
+    **{
+        name: f"if({typed(f'{_respelled(name)}.text', kind)} IS NULL, NULL, {_respelled(name)}.text)"
+        for name, kind in ORDER_ITEMS.types.items()
+    },
     **{
         f"{parent}_id": f"""(
             SELECT min(p.{parent}_id) FROM raw_{parent}s p

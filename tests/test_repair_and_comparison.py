@@ -1,5 +1,7 @@
 """Repairs change only what is certain, and comparisons notice every difference."""
 
+from datetime import datetime
+
 import pytest
 import xxhash
 
@@ -8,6 +10,7 @@ from cupel.operators.comparison import checksums
 from cupel.operators.repair import propose_respellings, relink
 from cupel.plans.bronze import compare_with_source, ingest_sources
 from cupel.plans.investigation import changes_since
+from cupel.plans.quarantine import repair_rows
 from cupel.sources.tables import SILVER
 from cupel.sources.text_tables import TextTables
 from tests.shop import RUN_TIME, SHOP, write_files
@@ -27,6 +30,21 @@ def test_only_unambiguous_spellings_are_repaired(frame, column, data_type, expec
     assert dict(rows(proposals.select("raw_value", "repaired_value"))) == expected
 
 
+def test_a_column_counts_as_repaired_only_if_it_became_readable(spark, frame):
+    items = [("12/31/2023 10:15", "$ 1.2.3", "1,50"), ("31/02/2023 10:15", "2", ""), ("31/12/2023 10:15", "$ 3", None)]
+
+    def read(spec):
+        return frame(spec.text_schema.toDDL(), [(*[None] * 4, *item) for item in items if spec.name == "order_items"])
+
+    repaired = repair_rows(TextTables(spark, MARKETPLACE, read), "order_items")
+    expected = [
+        (None, None, 1.5, "freight_value"),
+        (None, 2.0, None, None),
+        (datetime(2023, 12, 31, 10, 15), 3.0, None, "shipping_limit_date,price"),
+    ]
+    assert_same_rows(repaired.select(repaired.columns[4:]), expected)
+
+
 def test_a_key_with_two_possible_parents_is_left_alone(frame):
     parents = frame("id string", zip(["a", "a", "b", "B", None]))
     children = frame("k string", zip([" A ", "a", " b", "B", "c ", None]))
