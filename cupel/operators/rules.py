@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import fan_out
@@ -35,7 +35,6 @@ from cupel.runtime import literal_frame, union_all
 _TYPES = {"int": ["int"], "double": ["int", "bigint", "double"], "timestamp": ["timestamp"]}
 _FORMATS = ("[0-9a-f]+", "[A-Z]+", r"[\p{Ll}_]+", r"[\p{L}\p{M} '-]+")
 
-_MAX_ALLOWED_VALUES = 50
 _MIN_ROWS_PER_ALLOWED_VALUE = 2
 _TAIL_SHARE = 0.002
 _SIGNIFICANT_DIGITS = 3
@@ -59,18 +58,16 @@ def suggest_rules(tables: Mapping[str, DataFrame], min_support: float = 0.97) ->
     """
     stack = StackedColumns(tables)
     counts = stack.cells.groupBy("column_id", "value").agg(F.count("*").alias("n"))
-    columns = _column_statistics(counts, min_support).join(_commonest_values(counts), "column_id")
+    columns = _column_statistics(counts, min_support).join(_common_values(counts), "column_id", "left")
 
-    min_rows = f"greatest({_TAIL_SHARE} * n_values, {_MIN_ROWS_PER_ALLOWED_VALUE})"
-    allowed = f"filter(commonest, item -> item.value IS NOT NULL AND item.n >= {min_rows})"
-    is_listed = f"aggregate({allowed}.n, 0L, (a, b) -> a + b) >= {min_support} * n_values"
+    is_listed = f"nvl(n_allowed, 0) >= {min_support} * n_values"
     is_free_text = f"data_type IS NULL AND NOT {is_listed}"
     candidates = {
         "not_null": (f"n_values >= {min_support} * n_rows", "NULL"),
         "unique": (f"{is_free_text} AND n_distinct >= {min_support} * n_values", "NULL"),
         "readable_as": ("data_type IS NOT NULL", "data_type"),
         "between": ("data_type IN ('int', 'double')", "to_json(array(lowest, highest))"),
-        "one_of": (f"data_type IS NULL AND {is_listed}", f"to_json(sort_array({allowed}.value))"),
+        "one_of": (f"data_type IS NULL AND {is_listed}", "to_json(sort_array(allowed))"),
         "matches": (f"{is_free_text} AND text_format IS NOT NULL", "text_format"),
         "length_between": (is_free_text, "to_json(array(floor(lengths[0]), ceil(lengths[1])))"),
     }
@@ -119,11 +116,13 @@ def _rounded(number: str, direction: str) -> str:
     return f"{direction}(float({number} / {unit})) * {unit}"
 
 
-def _commonest_values(counts: DataFrame) -> DataFrame:
-    """Spark applies the rank limit inside each partition first, so a column's values never meet in one task."""
-    rank = F.row_number().over(Window.partitionBy("column_id").orderBy(F.desc("n"), "value"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= _MAX_ALLOWED_VALUES)
-    return top.groupBy("column_id").agg(F.collect_list(F.struct("value", "n")).alias("commonest"))
+def _common_values(counts: DataFrame) -> DataFrame:
+    """Each column's ``allowed`` values and their rows. Each has a minimum share, so there are at most 500."""
+    values = counts.where("value IS NOT NULL")
+    one_row_per_column = F.broadcast(values.groupBy("column_id").agg(F.sum("n").alias("n_values")))
+    min_rows = f"greatest({_TAIL_SHARE} * n_values, {_MIN_ROWS_PER_ALLOWED_VALUE})"
+    common = values.join(one_row_per_column, "column_id").where(f"n >= {min_rows}")
+    return common.groupBy("column_id").agg(F.collect_list("value").alias("allowed"), F.sum("n").alias("n_allowed"))
 
 
 def check_rules(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:

@@ -32,24 +32,40 @@ def completeness(tables: TextTables) -> DataFrame:
 
 
 def reconcile_payments(tables: TextTables, tolerance_cents: int = 1) -> DataFrame:
-    """What each order's items and freight cost against what was paid, in whole cents, and the ``outcome``."""
+    """What each order's items and freight cost against what was paid, in whole cents, and the ``outcome``.
+
+    The outcome is judged on the full sums. A sum beyond 64 bits is reported as null, which beside an outcome
+    other than ``no_items`` or ``no_payment`` marks the overflow.
+    """
 
     def cents_per_order(table: str, name: str, *amounts: str) -> DataFrame:
-        cents = sum(total(_to_cents(F.col(amount))) for amount in amounts).try_cast("long")
+        """Amounts that no decimal holds are summed apart, as ``huge`` doubles."""
+        cents = {amount: _to_cents(F.col(amount)) for amount in amounts}
+        exact = sum(map(total, cents.values())).cast("decimal(37,0)")
+        huge = sum(total(F.when(cents[amount].isNull(), F.col(amount))) for amount in amounts)
         rows = tables.without_copies(table).where(F.col("order_id").isNotNull())
-        return rows.groupBy("order_id").agg(cents.alias(name))
+        return rows.groupBy("order_id").agg(F.struct(exact.alias("exact"), huge.alias("huge")).alias(name))
+
+    def reported(name: str) -> Column:
+        return F.when(F.col(name)["huge"] == 0, F.col(name)["exact"].try_cast("long"))
 
-    due = cents_per_order("order_items", "due_cents", "price", "freight_value")
-    paid = cents_per_order("order_payments", "paid_cents", "payment_value")
-    difference = F.col("paid_cents") - F.col("due_cents")
+    due = cents_per_order("order_items", "due", "price", "freight_value")
+    paid = cents_per_order("order_payments", "paid", "payment_value")
+    difference = F.expr("double(paid.exact - due.exact) + 100 * (paid.huge - due.huge)")
     outcome = (
-        F.when(F.col("due_cents").isNull(), "no_items")
-        .when(F.col("paid_cents").isNull(), "no_payment")
+        F.when(F.col("due").isNull(), "no_items")
+        .when(F.col("paid").isNull(), "no_payment")
         .when(difference > tolerance_cents, "overpaid")
         .when(difference < -tolerance_cents, "underpaid")
         .otherwise("matched")
     )
-    return due.join(paid, "order_id", "full").withColumns({"difference_cents": difference, "outcome": outcome})
+    return due.join(paid, "order_id", "full").select(
+        "order_id",
+        reported("due").alias("due_cents"),
+        reported("paid").alias("paid_cents"),
+        F.try_subtract(reported("paid"), reported("due")).alias("difference_cents"),
+        outcome.alias("outcome"),
+    )
 
 
 def _to_cents(amount: Column) -> Column:

@@ -7,9 +7,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.marketplace import ORDERS, UPDATE_SCHEMA
 from cupel.operators.outliers import anomaly_scores
 from cupel.operators.rules import check_rules, suggest_rules
-from tests.support import stored_rows
+from cupel.queries.profiling import quality_rule_check
+from tests.support import assert_same_rows, stored_rows
+from tests.test_updates import order, update
 
 LOAD = "id string, status string, price string, note string"
 RULES = "table_name string, column_name string, rule string, argument string"
@@ -68,9 +71,27 @@ def test_suggested_rules_hold_for_nearly_all_rows(answer, data_dir):
 
 @pytest.mark.query("quality_rule_check")
 def test_updates_are_checked_against_the_rules_of_the_extract(answer, data_dir):
+    assert bool(answer.rows) == bool(stored_rows(data_dir, "raw_orders"))
     assert_simple_rules_recount(answer, data_dir, "raw_order_updates")
 
 
+def test_defects_planted_in_the_updates_are_found(spark, frame, tmp_path):
+    frame(ORDERS.text_schema.toDDL(), [order(f"a{n:03x}", "shipped") for n in range(100)]).write.parquet(
+        f"{tmp_path}/raw_orders.parquet"
+    )
+    updates = [update(1, 1, "a100", "shipped"), update(2, 1, "a101", "teleported"), update(3, 1, None, "shipped")]
+    frame(UPDATE_SCHEMA, updates).write.parquet(f"{tmp_path}/raw_order_updates.parquet")
+    broken = quality_rule_check(spark, str(tmp_path)).where("n_violations > 0")
+    expected = [("order_status", "one_of", 1), ("order_id", "not_null", 1)]
+    assert_same_rows(broken.select("column_name", "rule", "n_violations"), expected)
+
+
+def test_every_common_category_is_allowed_however_many_there_are(spark):
+    load = spark.range(11_000).selectExpr("concat('k', id % 55) AS few", "concat('k', id % 200) AS many")
+    listed = check_rules({"t": load}, suggest_rules({"t": load})).where("rule = 'one_of'").collect()
+    assert {(len(json.loads(row.argument)), row.n_violations) for row in listed} == {(55, 0), (200, 0)}
+
+
 def test_a_broken_correlation_outranks_ordinary_and_incomplete_rows(frame):
     draw = random.Random(10)
     amounts = [draw.gauss(0, 1) for _ in range(1000)]
