@@ -12,7 +12,9 @@ from cupel.runtime import Workspace, union_all
 _PRUNE_RATIO = 4
 
 
-def connected_components(edges: DataFrame, min_links_to_prune: int = 200_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, min_links_to_prune: int = 200_000, within: Workspace | None = None
+) -> DataFrame:
     """``node, component`` from a table of two columns of linked nodes; a component is named by its smallest node.
 
     Nodes that are the smallest of their component, unlinked ones included, get no row: see ``with_component``.
@@ -21,11 +23,12 @@ def connected_components(edges: DataFrame, min_links_to_prune: int = 200_000) ->
     MapReduce and Beyond" (2014). It needs a logarithmic number of passes even on long chains, never adds
     edges, and handles a node's neighbours by aggregate and join, so a hub is never gathered in one task.
     Once most of a large graph has settled, its finished components are set aside, so that one long chain does
-    not drag all the others through its passes. Each pass discards the tables of the one before.
+    not drag all the others through its passes. Each pass discards the tables of the one before, and the result
+    lasts as long as the workspace it is computed ``within``, if any.
     """
     a, b = edges.columns
     ordered = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    with Workspace(edges.sparkSession) as workspace:
+    with Workspace(edges.sparkSession, within) as workspace:
         links = workspace.store(ordered.distinct())
         finished = []
         while True:

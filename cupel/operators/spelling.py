@@ -11,7 +11,7 @@ from cupel.functions.columns import fan_out
 from cupel.functions.text import fold
 from cupel.operators.graph import connected_components, with_component
 from cupel.operators.joins import skew_safe_join
-from cupel.runtime import materialize, materialize_measured, shuffle_partitions
+from cupel.runtime import Workspace, materialize, shuffle_partitions
 
 _MAX_EDITS = 2
 _SEGMENTS = _MAX_EDITS + 1
@@ -42,31 +42,35 @@ def typo_clusters(df: DataFrame, block: str, text: str) -> DataFrame:
     everything that chains of links connect, across blocks.
     """
     counts = df.groupBy(F.col(block).alias("block"), F.col(text).alias("text")).agg(F.count("*").alias("n_rows"))
-    counts = materialize(counts).dropna()
-    components = connected_components(typo_links(counts.select("block", "text")))
-    spellings = counts.groupBy(F.col("text").alias(text)).agg(F.sum("n_rows").alias("n_rows"))
-    return _with_standard(with_component(spellings, text, components, "_cluster"), ["_cluster"], text).drop("_cluster")
+    with Workspace(df.sparkSession) as workspace:
+        counts = workspace.store(counts).dropna()
+        links = typo_links(counts.select("block", "text"), within=workspace)
+        spellings = counts.groupBy(F.col("text").alias(text)).agg(F.sum("n_rows").alias("n_rows"))
+        components = connected_components(links, within=workspace)
+        clustered = materialize(with_component(spellings, text, components, "_cluster"))
+    return _with_standard(clustered, ["_cluster"], text).drop("_cluster")
 
 
-def typo_links(spellings: DataFrame, tile_size: int = _TILE_SIZE) -> DataFrame:
+def typo_links(spellings: DataFrame, tile_size: int = _TILE_SIZE, within: Workspace | None = None) -> DataFrame:
     """Enough links between distinct ``block, text`` rows to connect all that are within two edits in a block.
 
     Two such texts always meet in a bucket of ``_segment_buckets``. Candidates in a bucket are verified
     directly while that is cheaper than listing wildcard patterns, of which a text has about twice its squared
     length. A fuller bucket is linked through those patterns, with work linear in its size. Both are exact.
     """
+    workspace = within or Workspace(spellings.sparkSession)
     members = _segment_buckets(spellings)
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("is_owner").alias("has_owner"))
     # Spark's size estimates ignore how far a generator multiplies rows, so such tables are never left to be broadcast.
     shared = buckets.where(F.col("has_owner") & (F.col("size") > 1)).hint("merge")
     is_crowded = F.col("size") > F.pow(F.col("owner_length") + 1, 2)
-    members, measured = materialize_measured(
+    members, measured = workspace.store_measured(
         skew_safe_join(members, shared, ["bucket"], "inner").withColumn("is_crowded", is_crowded),
         F.count_if("is_crowded").alias("crowded"),
     )
     links = _verified_links(members.where(~F.col("is_crowded")), tile_size)
     if measured["crowded"]:
-        links = links.union(_pattern_links(members.where("is_crowded").select("block", "text").distinct()))
+        links = links.union(_pattern_links(members.where("is_crowded").select("block", "text").distinct(), workspace))
     return links
 
 
@@ -113,7 +117,7 @@ def _verified_links(members: DataFrame, tile_size: int) -> DataFrame:
     return candidates.where(F.levenshtein("a", "b", _MAX_EDITS) >= 0)
 
 
-def _pattern_links(spellings: DataFrame) -> DataFrame:
+def _pattern_links(spellings: DataFrame, workspace: Workspace) -> DataFrame:
     """Link each text to the first one that shares a pattern with it.
 
     A pattern is what remains of a text around two holes, each hiding one character or none. Texts share a
@@ -121,7 +125,7 @@ def _pattern_links(spellings: DataFrame) -> DataFrame:
     hole positions lie between characters and odd ones on a character. Only numbers are shuffled: an id for
     the text and a 128-bit hash for the pattern.
     """
-    numbered = materialize(spellings.withColumn("id", F.monotonically_increasing_id()))
+    numbered = workspace.store(spellings.withColumn("id", F.monotonically_increasing_id()))
     text, last = F.col("text"), 2 * F.length("text")
     holes = (
         numbered.withColumn("first", F.explode(F.sequence(F.lit(0), last)))
@@ -137,7 +141,7 @@ def _pattern_links(spellings: DataFrame) -> DataFrame:
     patterns = holes.withColumns(parts).withColumns(pattern).select(*pattern, "id")
     groups = patterns.groupBy(*pattern).agg(F.min("id").alias("head"), F.max("id").alias("tail"))
     shared = groups.where(F.col("head") != F.col("tail")).hint("merge")
-    links = materialize(skew_safe_join(patterns, shared, list(pattern), "inner").select("head", "id").distinct())
+    links = workspace.store(skew_safe_join(patterns, shared, list(pattern), "inner").select("head", "id").distinct())
     heads = skew_safe_join(links, numbered.selectExpr("id AS head", "text AS a"), ["head"])
     return skew_safe_join(heads, numbered.selectExpr("id", "text AS b"), ["id"]).select("a", "b")
 

@@ -11,7 +11,7 @@ from cupel.operators.collapse import preferred
 from cupel.operators.graph import connected_components, with_component
 from cupel.operators.joins import salted_join, skew_safe_join
 from cupel.plans.places import addresses
-from cupel.runtime import materialize
+from cupel.runtime import Workspace, materialize
 from cupel.sources.text_tables import TextTables
 
 
@@ -58,10 +58,11 @@ def linked_orders(tables: TextTables) -> DataFrame:
     """
     filings = tables.text("order_reviews").select("review_id", "order_id").dropna().distinct()
     anchors = filings.groupBy("review_id").agg(F.min("order_id").alias("anchor"))
-    links = materialize(skew_safe_join(filings, anchors, ["review_id"]).select("order_id", "anchor"))
-
-    # A review is counted at its anchor, and so once in its group.
-    orders = links.groupBy("order_id").agg(F.count_if(F.col("order_id") == F.col("anchor")).alias("n_anchored"))
-    grouped = with_component(orders, "order_id", connected_components(links), "group_id")
+    with Workspace(tables.spark) as workspace:
+        links = workspace.store(skew_safe_join(filings, anchors, ["review_id"]).select("order_id", "anchor"))
+        # A review is counted at its anchor, and so once in its group.
+        orders = links.groupBy("order_id").agg(F.count_if(F.col("order_id") == F.col("anchor")).alias("n_anchored"))
+        components = connected_components(links, within=workspace)
+        grouped = materialize(with_component(orders, "order_id", components, "group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("n_orders"), F.sum("n_anchored").alias("n_reviews"))
     return skew_safe_join(grouped.drop("n_anchored"), sizes, ["group_id"])

@@ -96,29 +96,31 @@ def materialize_measured(
 
 
 class Workspace:
-    """The intermediate tables of one job. Those not kept for its result are discarded when the ``with`` block ends."""
+    """The intermediate tables of one job. Those not kept for its result are discarded when the ``with`` block ends.
 
-    def __init__(self, spark: SparkSession) -> None:
+    If the job is a step of a larger one, what it keeps passes to that job's workspace, the ``parent``.
+    """
+
+    def __init__(self, spark: SparkSession, parent: Workspace | None = None) -> None:
         self.spark = spark
-        self._folders: list[tuple[NewFolder, DataFrame | None]] = []
+        self._parent = parent
+        self._folders: dict[NewFolder, DataFrame | None] = {}
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *_: object) -> None:
         while self._folders:
-            self._folders.pop()[0].discard()
+            self._folders.popitem()[0].discard()
 
     def new_folder(self, label: str) -> str:
         """An unused path in the shared folder."""
-        folder = NewFolder(self.spark, f"{shared_folder(self.spark)}/{label}")
-        self._folders.append((folder, None))
-        return str(folder)
+        return str(self._new_folder(label))
 
     def store(self, df: DataFrame) -> DataFrame:
         """``materialize`` for as long as the job needs the table."""
-        table = _through_parquet(df, self.new_folder("step"))
-        self._folders[-1] = (self._folders[-1][0], table)
+        folder = self._new_folder("step")
+        self._folders[folder] = table = _through_parquet(df, str(folder))
         return table
 
     def store_measured(self, df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -133,12 +135,20 @@ class Workspace:
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a stored table outlive the job, because its result reads it."""
-        self._forget([table])
+        for folder in self._forget([table]):
+            if self._parent:
+                self._parent._folders[folder] = table
         return table
 
+    def _new_folder(self, label: str) -> NewFolder:
+        folder = NewFolder(self.spark, f"{shared_folder(self.spark)}/{label}")
+        self._folders[folder] = None
+        return folder
+
     def _forget(self, tables: Sequence[DataFrame]) -> list[NewFolder]:
-        folders = [folder for folder, stored in self._folders if any(stored is table for table in tables)]
-        self._folders = [entry for entry in self._folders if entry[0] not in folders]
+        folders = [folder for folder, stored in self._folders.items() if any(stored is table for table in tables)]
+        for folder in folders:
+            del self._folders[folder]
         return folders
 
 

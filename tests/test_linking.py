@@ -3,9 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
 
+from cupel import runtime
 from cupel.operators.graph import connected_components
 from cupel.operators.spelling import standard_spellings, typo_links
 from cupel.queries.duckdb_views import with_views
@@ -52,6 +55,15 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(frame, min_links_t
     assert_same_rows(found, smallest_connected(links).items())
 
 
+def test_a_long_chain_leaves_only_the_tables_that_its_result_reads(frame, monkeypatch, tmp_path):
+    links = frame("a int, b int", pairwise(random.Random(1).sample(range(40), 40)))
+    shared = runtime.shared_folder(links.sparkSession)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: tmp_path if current_thread() is main_thread() else shared)
+    found = connected_components(links)
+    assert {Path(file).parent.name for file in found.inputFiles()} == {folder.name for folder in tmp_path.iterdir()}
+    assert found.where("component = 0").count() == 39
+
+
 def test_typo_links_connect_the_same_spellings_as_comparing_every_pair(frame):
     draw = random.Random(7)
     sparse = {(n, f"{n}" * 3 + "".join(draw.choices("ab😀", k=draw.randrange(9)))) for n in [*range(9)] * 12}
