@@ -20,7 +20,7 @@ def effective_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]
     Because only versions decide, changes may be applied again, or in any order, with the same end result.
     """
     newest = newest_per_key(changes, keys, version)
-    affected = salted_join(stored, changes.select(*keys).distinct(), keys, "left_semi")
+    affected = salted_join(stored.select(*keys, *version), changes.select(*keys).distinct(), keys, "left_semi")
     held = affected.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_held"))
     compared = newest.join(held, list(keys), "left").withColumn("_is_insert", F.col("_held").isNull())
     return compared.where(F.col("_is_insert") | (F.struct(*version) > F.col("_held"))).drop("_held")

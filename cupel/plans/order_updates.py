@@ -15,7 +15,7 @@ from cupel.operators.collapse import merge_repeats, newest_per_key
 from cupel.operators.conversion import apply_types
 from cupel.operators.joins import salted_join
 from cupel.operators.sequences import value_periods
-from cupel.operators.upsert import effective_changes, replace_by_key, value_changes
+from cupel.operators.upsert import effective_changes, value_changes
 from cupel.runtime import materialize_measured
 from cupel.sources.tables import QUARANTINE, SILVER, Lakehouse
 
@@ -36,8 +36,9 @@ def merge_updates(
 ) -> MergeReport:
     """Upsert updates into Silver orders, which from then on carry the ``update_id`` and ``extracted_at`` applied.
 
-    An order's newest update replaces all its stored rows. Merging again, or in any order, gives the same
-    table, and a merge that changes nothing writes no new version.
+    An order's newest update replaces all its stored rows. Only the keys and versions of the stored orders are read,
+    and only the changed orders are written. Merging again, or in any order, gives the same table, and a merge that
+    changes nothing writes no new version.
     """
     stored = lake.read(SILVER, ORDERS.name)
     lacking = [field for field in updates.select(*UPDATE_VERSION).schema if field.name not in stored.columns]
@@ -51,15 +52,19 @@ def merge_updates(
     report = MergeReport(**counts, set_aside=_set_aside(lake, updates.where(F.col("order_id").isNull())))
     if lacking or report.inserted or report.replaced:
         stamped = stamp_lineage(changes.drop("_is_insert"), source, "parquet", run_ts)
-        lake.replace(SILVER, ORDERS.name, replace_by_key(stored, stamp_processed(stamped, run_ts), ORDERS.key))
+        lake.amend(SILVER, ORDERS.name, stamp_processed(stamped, run_ts), ORDERS.key)
     log.info("orders: %s", report)
     return report
 
 
 def _set_aside(lake: Lakehouse, rejected: DataFrame) -> int:
-    if lake.has(QUARANTINE, "order_updates"):
-        rejected = rejected.unionByName(lake.read(QUARANTINE, "order_updates")).distinct()
-    return lake.replace(QUARANTINE, "order_updates", rejected)
+    if not lake.has(QUARANTINE, "order_updates"):
+        return lake.replace(QUARANTINE, "order_updates", rejected)
+    held = lake.read(QUARANTINE, "order_updates")
+    unseen = rejected.join(held, "update_id", "left_anti")
+    if n_unseen := unseen.count():
+        lake.amend(QUARANTINE, "order_updates", unseen, ["update_id"])
+    return held.count() + n_unseen
 
 
 def preview_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:

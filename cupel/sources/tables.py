@@ -1,22 +1,38 @@
-"""Stored tables, addressed by path and replaced whole."""
+"""Stored tables, addressed by path, and optionally by a name in the catalog."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cupel.functions.sql import identifier, literal
+from cupel.operators.collapse import newest_per_key
+from cupel.operators.upsert import replace_by_key
 from cupel.runtime import run_concurrently
 from cupel.sources.storage import StoragePath
-from cupel.sources.versions import current_location, find_version, latest_version, write_version
+from cupel.sources.versions import (
+    amended_keys,
+    current_location,
+    find_version,
+    latest_version,
+    versions_needed_for,
+    write_version,
+)
 
 log = logging.getLogger(__name__)
 
 # Formats whose own overwrite is atomic, and which therefore need no version folders.
 TRANSACTIONAL_FORMATS = ("delta",)
 
+# Readers lay at most this many amendments over a table. The next one rewrites it.
+MAX_AMENDMENTS = 8
+
 # The layers: text as received, typed, and reporting; then rejected rows, findings, and the copy without orphans.
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 QUARANTINE, QUALITY, CONSISTENT = "quarantine", "quality", "consistent"
@@ -30,6 +46,20 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return scan_table(df.sparkSession, path, fmt).count()
 
 
+def amend_table(rows: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> None:
+    """Let each of ``rows`` replace all stored rows of its key, or add it. Keys must be unique and not null.
+
+    As a rule only ``rows`` are written. Columns that either side lacks are null there.
+    """
+    spark = rows.sparkSession
+    if fmt not in TRANSACTIONAL_FORMATS:
+        folders = versions_needed_for(spark, current_location(spark, path))
+        if folders != [path] and len(folders) <= MAX_AMENDMENTS and amended_keys(spark, folders[-1]) in ([], [*keys]):
+            write_version(rows, path, fmt, amends=keys)
+            return
+    overwrite_table(replace_by_key(scan_table(spark, path, fmt), rows, keys), path, fmt)
+
+
 def scan_table(
     spark: SparkSession,
     path: str,
@@ -40,11 +70,11 @@ def scan_table(
 ) -> DataFrame:
     """Read a stored table: optionally only some columns, a preview of ``limit`` rows, or an earlier ``version``."""
     if version is None:
-        df = spark.read.load(current_location(spark, path), format=fmt)
+        df = _scan_version(spark, current_location(spark, path), fmt)
     elif fmt in TRANSACTIONAL_FORMATS:
         df = spark.read.load(path, format=fmt, versionAsOf=version)
     elif folder := find_version(spark, path, version):
-        df = spark.read.load(folder, format=fmt)
+        df = _scan_version(spark, folder, fmt)
     else:
         raise FileNotFoundError(f"{path} has no finished version {version}")
     if columns is not None:
@@ -52,13 +82,43 @@ def scan_table(
     return df if limit is None else df.limit(limit)
 
 
+def _scan_version(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
+    whole, *amendments = (spark.read.load(needed, format=fmt) for needed in versions_needed_for(spark, folder))
+    if not amendments:
+        return whole
+    keys = amended_keys(spark, folder)
+    numbered = (rows.withColumn("_amendment", F.lit(number)) for number, rows in enumerate(amendments))
+    changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    newest = newest_per_key(changes, keys, ["_amendment"]) if len(amendments) > 1 else changes
+    return replace_by_key(whole, newest.drop("_amendment"), keys)
+
+
+def expose_table(spark: SparkSession, path: str, view: str, fmt: str = "parquet") -> None:
+    """Point a view in the catalog at the current version, so that anyone can read it with plain Spark or SQL."""
+    folders = versions_needed_for(spark, current_location(spark, path))
+    sources = [f"{fmt}.{identifier(unquote(StoragePath(spark, folder).uri()))}" for folder in folders]
+    stored = [list(map(identifier, spark.read.load(folder, format=fmt).columns)) for folder in folders]
+    keys = ", ".join(map(identifier, amended_keys(spark, folders[-1])))
+    selects = []
+    for number, source in enumerate(sources):
+        columns = (name if name in stored[number] else f"NULL AS {name}" for name in dict.fromkeys(sum(stored, [])))
+        replaced = (f"ANTI JOIN {later} USING ({keys})" for later in sources[number + 1 :])
+        selects.append(f"SELECT {', '.join(columns)} FROM {source} {' '.join(replaced)}")
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS {' UNION ALL '.join(selects)}")
+
+
 @dataclass(frozen=True)
 class Lakehouse:
-    """The tables under one root, each at ``<root>/<layer>/<layer>_<table>``."""
+    """The tables under one root, each at ``<root>/<layer>/<layer>_<table>``.
+
+    Given a ``database``, each finished write is also exposed as the view ``<database>.<layer>_<table>``.
+    """
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    database: str | None = None
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{layer}_{table}"
@@ -78,9 +138,22 @@ class Lakehouse:
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
         rows = overwrite_table(df, self.path(layer, table), self.fmt)
         log.info("%s_%s: wrote %d rows", layer, table, rows)
+        self._expose(layer, table)
         return rows
 
+    def amend(self, layer: str, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        amend_table(rows, self.path(layer, table), keys, self.fmt)
+        self._expose(layer, table)
+
     def publish(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         self.replace(layer, table, df)
         return self.read(layer, table)
+
+    def _expose(self, layer: str, table: str) -> None:
+        if self.database:
+            # The database gets a folder of its own, so that dropping it cannot take the tables along.
+            home = unquote(StoragePath(self.spark, f"{self.root}/_views").uri())
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {literal(home)}")
+            view = f"{identifier(self.database)}.{identifier(f'{layer}_{table}')}"
+            expose_table(self.spark, self.path(layer, table), view, self.fmt)

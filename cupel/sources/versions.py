@@ -3,12 +3,15 @@
 Spark's own overwrite empties the target first. Here each write goes to a new folder ``v<number>-<random>``
 under the target and counts only once it holds the usual ``_SUCCESS`` marker. Earlier versions are
 never removed; ``superseded_versions`` lists them for whoever manages retention.
+
+A version may be an *amendment*, which holds only the rows that replace some keys of the versions before it.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +21,7 @@ from cupel.sources.storage import NewFolder, StoragePath
 
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{32}")
 _MARKER = "_SUCCESS"
+_AMENDED_KEYS = "_amends-{}.json"
 
 
 def _attempts(spark: SparkSession, path: str, pattern: str = "v*") -> list[tuple[int, str]]:
@@ -45,19 +49,42 @@ def latest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return next((attempt for attempt in reversed(_attempts(spark, path)) if _is_finished(spark, attempt[1])), None)
 
 
+def amended_keys(spark: SparkSession, folder: str) -> list[str]:
+    """The key columns of a version that is an amendment, and none for any other folder."""
+    path, _, name = folder.rpartition("/")
+    if not _VERSION_NAME.fullmatch(name):
+        return []
+    note = StoragePath(spark, path) / _AMENDED_KEYS.format(name)
+    return json.loads(note.read_text()) if note.exists() else []
+
+
+def versions_needed_for(spark: SparkSession, folder: str) -> list[str]:
+    """The last whole version up to ``folder``, and the amendments since."""
+    if not amended_keys(spark, folder):
+        return [folder]
+    earlier = (other for other in finished_versions(spark, folder.rpartition("/")[0]).values() if other < folder)
+    return [*versions_needed_for(spark, max(earlier)), folder]
+
+
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of a replaced table that no new reader will open."""
     latest = latest_version(spark, path)
-    return [folder for number, folder in _attempts(spark, path) if latest and (number, folder) < latest]
+    oldest_needed = versions_needed_for(spark, latest[1])[0] if latest else ""
+    return [folder for _, folder in _attempts(spark, path) if folder < oldest_needed]
 
 
 def current_location(spark: SparkSession, path: str) -> str:
-    """Where to read ``path``: its newest finished version, or the path itself if it holds plain files."""
+    """Where to read ``path``: its newest finished version, or the path itself if it holds plain files.
+
+    A folder that holds both is refused, because either reading would leave some of its data out.
+    """
+    if not _attempts(spark, path):
+        return path
+    if strays := [name for name in StoragePath(spark, path).names("[!._]*") if not _VERSION_NAME.fullmatch(name)]:
+        raise ValueError(f"{path} holds written versions and also {strays[0]}; deliver files to a folder of their own")
     if latest := latest_version(spark, path):
         return latest[1]
-    if _attempts(spark, path):
-        raise FileNotFoundError(f"no write to {path} has finished")
-    return path
+    raise FileNotFoundError(f"no write to {path} has finished")
 
 
 @contextmanager
@@ -75,9 +102,17 @@ def new_version(spark: SparkSession, path: str, number: int | None = None) -> It
         (folder / _MARKER).write_text("")
 
 
-def write_version(df: DataFrame, path: str, fmt: str, number: int | None = None, **options: object) -> int:
-    """Write ``df`` as a new version of ``path`` and return the rows, which are counted during the write."""
+def write_version(
+    df: DataFrame, path: str, fmt: str, number: int | None = None, amends: Sequence[str] = (), **options: object
+) -> int:
+    """Write ``df`` as a new version of ``path`` and return the rows, which are counted during the write.
+
+    Given the key columns that it ``amends``, the version is an amendment.
+    """
     written = Observation()
     with new_version(df.sparkSession, path, number) as folder:
+        if amends:
+            note = StoragePath(df.sparkSession, path) / _AMENDED_KEYS.format(folder.rpartition("/")[2])
+            note.write_text(json.dumps(list(amends)))
         df.observe(written, F.count("*").alias("rows")).write.options(**options).save(folder, format=fmt)
     return written.get["rows"]

@@ -6,13 +6,15 @@ import io
 import json
 from collections import defaultdict
 from datetime import datetime
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.marketplace import ORDER_ITEMS, ORDER_REVIEWS
 from cupel.sources import files
 from tests.made_up import AWKWARD_TEXTS
-from tests.support import assert_same_rows, rows, stored_rows
+from tests.support import assert_same_rows, final_plan, rows, stored_rows
 
 REVIEW_FIELDS = list(ORDER_REVIEWS.columns)
 
@@ -58,16 +60,59 @@ def test_ragged_csv_is_padded_and_cut(spark, tmp_path):
 def test_compressed_files_can_be_chosen_by_pattern(spark, tmp_path):
     for name in ("2024-01.csv.gz", "2024-02.csv.gz", "2025-01.csv.gz"):
         (tmp_path / name).write_bytes(gzip.compress(f'month,note\n{name[:7]},"a\nb"\n'.encode()))
-    for max_task_bytes in (1, 10**9):
-        read = files.scan_csv_raw(spark, f"{tmp_path}/2024-*", max_task_bytes=max_task_bytes)
-        assert_same_rows(read, [("2024-01", "a\nb"), ("2024-02", "a\nb")])
+    assert_same_rows(files.scan_csv_raw(spark, f"{tmp_path}/2024-*"), [("2024-01", "a\nb"), ("2024-02", "a\nb")])
 
 
-def test_csv_files_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("k,v\n1,x\n")
-    (tmp_path / "b.csv").write_text("v,k\ny,2\n")
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("headers", [("k,v", "v,k"), (",v", "v,")])
+def test_csv_files_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path, headers, multi_line):
+    for number, header in enumerate(headers):
+        (tmp_path / f"{number}.csv").write_text(f"{header}\n1,x\n")
     with pytest.raises(Exception, match="header"):
-        files.scan_csv_raw(spark, str(tmp_path)).collect()
+        files.scan_csv_raw(spark, str(tmp_path), multi_line=multi_line).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_single_line_records_read_alike_whether_or_not_files_are_split(spark, tmp_path, multi_line):
+    texts = [text for text in AWKWARD_TEXTS[:-1] if not {"\r", "\n"} & set(text or "")]
+    records = [*product([text for text in texts if text != "\ufeffmark"], texts), ("a", "b")]
+    for name, ending in {"lf.csv": "\n", "crlf.csv": "\r\n"}.items():
+        csv.writer(text := io.StringIO(), lineterminator=ending).writerows([(), ("a", "b"), *records, (), ("   ",)])
+        (tmp_path / name).write_bytes(f'{text.getvalue()}5" disk,x'.encode())
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+
+    read = files.scan_csv_raw(small_splits, str(tmp_path), file_column="file", multi_line=multi_line)
+    expected = [*((a or None, b or None) for a, b in records), ("   ", None), ('5" disk', "x")]
+    assert_same_rows(read, [(*row, name) for row in expected for name in ("lf.csv", "crlf.csv")])
+    n_tasks = read.select(F.spark_partition_id()).distinct().count()
+    assert n_tasks == 2 if multi_line else n_tasks > 8
+    assert "Exchange" not in final_plan(read)
+
+
+@pytest.mark.parametrize(("ending", "inner"), list(product(["\n", "\r\n"], ["\n", "\r\n", "\r"])))
+def test_quoted_line_breaks_survive_or_fail_the_split_read(spark, tmp_path, ending, inner):
+    (tmp_path / "a.csv").write_bytes(f'{ending}a,b{ending}"x{inner}y","z{inner}"{ending}1,2{ending}'.encode())
+    assert_same_rows(files.scan_csv_raw(spark, str(tmp_path)), [(f"x{inner}y", f"z{inner}"), ("1", "2")])
+    with pytest.raises(Exception, match="spans lines"):
+        files.scan_csv_raw(spark, str(tmp_path), multi_line=False).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_blank_and_repeated_names_get_their_position(spark, tmp_path, multi_line):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(",_metadata,note,Note\n0,1,2,3\n")
+    read = files.scan_csv_raw(spark, str(tmp_path), file_column="file", multi_line=multi_line)
+    assert read.columns == ["_c0", "_metadata", "note2", "Note3", "file"]
+    assert_same_rows(read, [(*"0123", "a.csv"), (*"0123", "b.csv")])
+
+
+def test_each_file_has_its_own_line_ending(spark, tmp_path):
+    endings = {"a 100%.csv": "\n", "b*.csv": "\r\n", "c [1].csv": "\r"}
+    for name, ending in endings.items():
+        (tmp_path / name).write_bytes(f'"a","b"{ending}"x\r\ny\nz",2{ending}'.encode())
+    read = files.scan_csv_raw(spark, str(tmp_path), file_column="file")
+    assert_same_rows(read, [("x\r\ny\nz", "2", name) for name in endings])
 
 
 def test_inference_picks_the_narrowest_type_that_loses_nothing(spark, tmp_path):
@@ -79,6 +124,12 @@ def test_inference_picks_the_narrowest_type_that_loses_nothing(spark, tmp_path):
     assert (1037, 1, 1.0, datetime(2024, 1, 2, 3, 4, 5), "1", "1", None) in rows(df)
 
 
+def test_inference_keeps_whole_numbers_as_text_if_a_double_would_round_them(spark, tmp_path):
+    records = [(str(10**22 + 1), str(2**53 + 1), str(2**53 + 1)), (str(10**22 + 2), "0.5", "1")]
+    (tmp_path / "a.csv").write_text("\n".join(["id,mixed,whole", *map(",".join, records)]))
+    assert_same_rows(files.scan_csv_inferred(spark, str(tmp_path)), [(a, b, int(c)) for a, b, c in records])
+
+
 def test_conversion_to_ndjson_keeps_spelling_nulls_and_letters(spark, tmp_path):
     (tmp_path / "in.csv").write_text("a,b,c,d\n010,NA,,ação\n", encoding="utf-8")
     assert files.csv_to_ndjson(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")) == 1
@@ -105,6 +156,24 @@ def test_fields_that_differ_only_in_case_are_all_kept(spark, tmp_path):
     assert_same_rows(df.select("id", "ID_", "Id__", "o.N", "o.n_"), expected)
 
 
+@pytest.mark.parametrize("others", [[], ['{"x":1,"X":2}']])
+def test_no_json_line_changes_how_another_is_read(spark, tmp_path, others):
+    broken = ['{"id":"a"}{"id":"b"}', "\t", "[]"]
+    (tmp_path / "a.json").write_text("\n".join([*broken, '{"id":"c"}', *others]))
+    read = files.scan_ndjson_raw(spark, str(tmp_path)).select("id", "_corrupt_record")
+    assert_same_rows(read, [*((None, line) for line in broken), ("c", None), *[(None, None)] * len(others)])
+
+
+def test_every_field_survives_whatever_its_name(spark, tmp_path):
+    names = ["", "OBJECT<`a`.b", "_corrupt_record", "_metadata", "file", "userId", "userid", "value"]
+    lines = [*(json.dumps({name: name}) for name in names), '{"twice":"twice","twice":"twice"}']
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    read = files.scan_ndjson_raw(spark, str(tmp_path), file_column="file")
+    found = {value: name for row in read.collect() for name, value in row.asDict().items() if value is not None}
+    renamed = {"_corrupt_record": "_corrupt_record_", "file": "file_", "userid": "userid_", "a.json": "file"}
+    assert found == {name: name for name in [*names, "twice"]} | renamed
+
+
 def test_only_one_complete_object_counts_as_a_json_line(frame):
     broken = ['{"a":"1"} x', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', '[{"a":"1"}]', "{'a':'1'}", "null", "\t"]
     lines = frame("value string", zip([*broken, ' {"a":1} ', "", "  "]))
@@ -112,6 +181,18 @@ def test_only_one_complete_object_counts_as_a_json_line(frame):
     assert_same_rows(parsed, [("1", None), *((None, line) for line in broken)])
 
 
+@pytest.mark.parametrize(
+    ("write", "scan"), [(files.write_csv, files.scan_csv_raw), (files.write_ndjson, files.scan_ndjson_raw)]
+)
+def test_a_file_delivered_beside_written_versions_stops_the_read(spark, frame, tmp_path, write, scan):
+    write(frame("a string", [("written",)]), str(tmp_path))
+    (tmp_path / "_notes").write_text("hidden from every reader")
+    assert rows(scan(spark, str(tmp_path))) == [("written",)]
+    (tmp_path / "late delivery").write_text("a\ndelivered\n")
+    with pytest.raises(ValueError, match="late delivery"):
+        scan(spark, str(tmp_path))
+
+
 def test_a_large_file_is_unpacked_in_parts_under_one_name(spark, frame, tmp_path):
     records = frame("file_name string, position long, text string", [("a/b 1%.csv", n, str(n)) for n in range(200)])
     files.unpack_files(records, str(tmp_path / "out"), header="n", part_bytes=200)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel import runtime
-from cupel.sources.tables import overwrite_table, scan_table
+from cupel.sources.tables import MAX_AMENDMENTS, Lakehouse, overwrite_table, scan_table
 from cupel.sources.versions import superseded_versions
 from tests.support import assert_same_rows, rows
 
@@ -44,6 +44,30 @@ def test_a_version_left_by_a_killed_writer_is_never_read(spark, lake):
     assert rows(lake.publish("silver", "t", spark.range(1))) == [(0,)]
 
 
+def test_plain_spark_reads_the_last_finished_version_by_name(spark, tmp_path):
+    lake, outsider = Lakehouse(spark, str(tmp_path / "a lake"), database="published"), spark.newSession()
+    for n_rows in (5, 2):
+        lake.replace("bronze", "t", spark.range(n_rows))
+        assert outsider.table("published.bronze_t").count() == n_rows
+    with pytest.raises(Exception, match="disk full"):
+        lake.replace("bronze", "t", failing(spark))
+    assert_same_rows(outsider.table("published.bronze_t"), [(0,), (1,)])
+
+
+def test_amendments_are_laid_over_a_table_until_it_is_rewritten(spark, frame, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path), database="amended")
+    untouched = [(2, "twice", None), (2, "twice", None), (None, "keyless", None)]
+    lake.replace("silver", "t", frame("k int, v string", [(1, "a"), (1, "b"), *(row[:2] for row in untouched)]))
+    for number in range(MAX_AMENDMENTS + 1):
+        assert not superseded_versions(spark, lake.path("silver", "t"))
+        lake.amend("silver", "t", frame("k int, n int", [(1 + 2 * (number % 2), number)]), ["k"])
+        if number in (2, MAX_AMENDMENTS):
+            for table in (lake.read("silver", "t"), spark.table("amended.silver_t")):
+                assert_same_rows(table, [(1, None, number), (3, None, number - 1), *untouched])
+    assert len(superseded_versions(spark, lake.path("silver", "t"))) == 1 + MAX_AMENDMENTS
+    assert_same_rows(lake.read("silver", "t", version=2), [(1, None, 0), *untouched])
+
+
 def test_an_empty_table_keeps_its_columns(frame, lake):
     assert lake.replace("silver", "t", frame("a int, b string", [])) == 0
     assert lake.read("silver", "t").dtypes == [("a", "int"), ("b", "string")]

@@ -1,7 +1,9 @@
 """Merging order updates gives one result, whatever their order."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cupel.marketplace import ORDERS, UPDATE_SCHEMA
@@ -40,3 +42,18 @@ def test_merges_commute_and_a_repeat_writes_nothing(lake, frame, deliveries):
         [("o1", None, 2), ("new", "created", 3), ("o2", "kept", None), ("o2", "kept", None), (None, "kept", None)],
     )
     assert rows(lake.read(QUARANTINE, "order_updates")) == OLDER[1:]
+
+
+def test_merging_one_update_writes_one_row(lake, frame):
+    stored = [*(order(f"o{n}", "old") for n in [*range(50), 2]), order(None, "kept")]
+    convert_and_store(lake, ORDERS, frame(ORDERS.text_schema.toDDL(), stored), RUN_TIME)
+    merge_updates(lake, frame(UPDATE_SCHEMA, OLDER), RUN_TIME)
+    before = set(Path(lake.root).rglob("part-*"))
+    report = merge_updates(lake, frame(UPDATE_SCHEMA, [NEWER[0], update(6, 3, None, "keyless")]), RUN_TIME)
+
+    written = set(Path(lake.root).rglob("part-*")) - before
+    layers = [file.parts[-4] for file in written for _ in range(pq.read_metadata(file).num_rows)]
+    assert sorted(layers) == [QUARANTINE, SILVER]
+    assert report == MergeReport(inserted=0, replaced=1, set_aside=2)
+    expected = [(order_id, "rival" if order_id == "o1" else status) for order_id, _, status, *_ in stored]
+    assert_same_rows(lake.read(SILVER, "orders").select("order_id", "order_status"), expected)
