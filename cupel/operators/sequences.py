@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import all_present, evaluated_once, fan_out
 from cupel.functions.sql import identifier, literal
-from cupel.functions.times import epoch_seconds, seconds_between
+from cupel.functions.times import SECONDS_PER_DAY, epoch_seconds, seconds_between
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import literal_frame, materialize
 
@@ -39,7 +39,9 @@ def missing_numbers(df: DataFrame, keys: Sequence[str], number: str, slice_size:
     return gaps.where(F.col("gap_start") <= F.col("gap_end"))
 
 
-def value_periods(df: DataFrame, keys: Sequence[str], time: str, value: str, slice_seconds: int = 60) -> DataFrame:
+def value_periods(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, slice_seconds: int = 7 * SECONDS_PER_DAY
+) -> DataFrame:
     """``*keys, version, value, valid_from, valid_to, is_current`` for each unbroken run of an equal value.
 
     ``df`` must have at most one row per key and time. Null is a value. Periods neither overlap nor leave gaps.

@@ -219,9 +219,10 @@ REFERENTIAL_CLEANUP_SQL = """
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item prices over four times, or under a quarter of, their product's median, such as lost decimal points."""
-    outliers = ratio_outliers(inputs.extract(spark, data_dir).typed(ORDER_ITEMS.name), "product_id", "price")
+    items = inputs.extract(spark, data_dir).typed(ORDER_ITEMS.name).select(*ORDER_ITEMS.key, "product_id", "price")
+    outliers = ratio_outliers(materialize(items), "product_id", "price")
     named = outliers.withColumnsRenamed({"median": "median_price", "n_values": "n_prices"})
-    return named.select("order_id", "order_item_id", "product_id", "price", "median_price", "n_prices", "side")
+    return named.select(*items.columns, "median_price", "n_prices", "side")
 
 
 PRICE_OUTLIERS_SQL = with_views("""

@@ -6,7 +6,9 @@ from itertools import groupby, pairwise
 
 from pyspark.sql import functions as F
 
+from cupel.operators.running_totals import with_running_total
 from cupel.operators.sequences import missing_numbers, number_rows, value_periods
+from cupel.runtime import Workspace
 from tests.support import assert_same_rows
 
 
@@ -41,3 +43,14 @@ def test_rows_are_numbered_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_same_rows(number_rows(session.range(500), [F.desc("id")], "n"), [(n, 500 - n) for n in range(500)])
+
+
+def test_running_totals_continue_across_the_stretches_of_a_large_group(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    df = session.range(400).selectExpr("nullif(id % 10 DIV 8, 1) AS k", "id")
+    expected = [
+        (None if n % 10 > 7 else 0, n, sum(m for m in range(n + 1) if m % 10 // 8 == n % 10 // 8)) for n in range(400)
+    ]
+    with Workspace(session) as workspace:
+        assert_same_rows(with_running_total(df, "total", F.col("id"), ["id"], workspace, by=["k"]), expected)
