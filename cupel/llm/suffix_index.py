@@ -85,14 +85,15 @@ class SuffixIndex:
         with corpus_workspace(self.spark) as workspace:
             sample = partial(_sample_suffixes, min_length=self.min_length)
             suffixes = workspace.store(map_chunks(texts_of(batch), f"prefix binary, n long, {_PLACE_DDL}", sample))
-            array = self._write_array(suffixes)
+            entries = suffixes.groupBy("prefix").agg(F.sum("n"), *map(F.min, PLACE))
+            if shuffle_partitions(self.spark) != self._manifest.n_buckets:
+                entries = entries.repartition(self._manifest.n_buckets, "prefix")
+            array = self._write_array(entries)
             seeds = self._write_seeds(suffixes, array)
             levels, merged_away = [*self._manifest.levels, (array, 1)], []
             while len(levels) > 1 and levels[-1][1] == levels[-2][1]:
                 (newer, n_batches), (older, _) = levels.pop(), levels.pop()
-                with self._table(older) as first, self._table(newer) as second:
-                    both = self.spark.table(first).union(self.spark.table(second))
-                    levels.append((self._write_array(both, bucketed=True), 2 * n_batches))
+                levels.append((self._merge(older, newer), 2 * n_batches))
                 merged_away += [older, newer]
 
         manifest = replace(self._manifest, levels=levels, seeds=[*self._manifest.seeds, seeds])
@@ -107,11 +108,14 @@ class SuffixIndex:
             return literal_frame(self.spark, [], _SEEDS_DDL)
         return self.spark.read.schema(_SEEDS_DDL).parquet(*(str(self._folder / name) for name in self._manifest.seeds))
 
-    def _write_array(self, suffixes: DataFrame, bucketed: bool = False) -> str:
+    def _merge(self, older: str, newer: str) -> str:
+        with self._table(older) as first, self._table(newer) as second:
+            both = self.spark.table(first).hint("merge").join(self.spark.table(second), "prefix", "full")
+            place = (f"nvl({first}.{name}, {second}.{name})" for name in PLACE)
+            return self._write_array(both.selectExpr("prefix", f"nvl({first}.n, 0) + nvl({second}.n, 0)", *place))
+
+    def _write_array(self, entries: DataFrame) -> str:
         """Store one entry per prefix. Its place is valid only if ``n`` is 1; the others are among the seeds."""
-        entries = suffixes.groupBy("prefix").agg(F.sum("n"), *map(F.min, PLACE))
-        if not bucketed and shuffle_partitions(self.spark) != self._manifest.n_buckets:
-            entries = entries.repartition(self._manifest.n_buckets, "prefix")
         name = self._new_folder("array")
         with self._table(name) as table:
             entries.write.insertInto(table)
