@@ -34,10 +34,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, min_percent: int = 75
     """
     with corpus_workspace(docs.sparkSession) as workspace:
         join = _partition_vertically(docs, width, min_percent, workspace)
-        rough = connected_components(join.links(join.pairs_with_hubs()).select("a", "b"))
+        rough = connected_components(join.links(join.pairs_with_hubs()).select("a", "b"), within=workspace)
         members = workspace.store(with_component(join.postings(), "doc_id", rough, "group"))
         bridges = join.links(join.pairs_across_groups(members), carry=("group_a", "group_b"))
-        final = connected_components(bridges.select("group_a", "group_b"))
+        final = connected_components(bridges.select("group_a", "group_b"), within=workspace)
 
         grouped = with_component(join.classes, "representative", rough, "group")
         components = with_component(grouped, "group", final, "component_id")
