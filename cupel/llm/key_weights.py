@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import CHUNK_BYTES, Columns, chunks, map_partitions
+from cupel.llm.screens import bloom_filter, may_hold
 from cupel.operators.joins import skew_safe_join
 
 # For a chunk of texts, blocks of 64-bit keys together with the number of each key's text.
@@ -23,7 +24,6 @@ KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 MAX_BROADCAST_KEYS = 1 << 19
 _MAX_TALLIED_KEYS = 1 << 20
-_SCREEN_WORDS = 1 << 19
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
@@ -68,7 +68,7 @@ def sum_key_weights(
     """
     context = texts.sparkSession.sparkContext
     common = context.broadcast(_commonest(weights, max_broadcast_keys))
-    bloom = context.broadcast(_bloom_filter(weights) if screen else None)
+    bloom = context.broadcast(bloom_filter(weights) if screen else None)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         common_keys, common_weights = pd.Index(common.value[0]), np.append(common.value[1], 0.0)
@@ -82,7 +82,7 @@ def sum_key_weights(
                 n_keys += np.bincount(owners, minlength=len(doc_ids))
                 n_missed += np.bincount(owners[missed], minlength=len(doc_ids))
                 total += np.bincount(owners, common_weights[places], len(doc_ids))
-                asked = missed[_may_hold(bloom.value, keys[missed])] if screen else missed
+                asked = missed[may_hold(bloom.value, keys[missed])] if screen else missed
                 yield {"doc_id": doc_ids[owners[asked]], "key": keys[asked]}
             # A text's subtotal rides through the join under its id as key, which spreads those rows evenly.
             subtotal = pa.StructArray.from_arrays([n_keys, n_keys - n_missed, total], ["n_keys", "n_found", "total"])
@@ -108,18 +108,3 @@ def _commonest(weights: DataFrame, max_keys: int) -> tuple[np.ndarray, np.ndarra
             lowest = number
     chosen = weights.where(band >= lowest).select("key", "weight").toArrow()
     return chosen["key"].to_numpy(), chosen["weight"].to_numpy()
-
-
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    """64-bit words in which each key sets three bits of one word."""
-    bits = "shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63)) | shiftleft(1L, int(key >> 12 & 63))"
-    word = F.expr(f"int(key >> 18 & {_SCREEN_WORDS - 1})").alias("word")
-    filled = weights.groupBy(word).agg(F.expr(f"bit_or({bits})").alias("bits")).toArrow()
-    words = np.zeros(_SCREEN_WORDS, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint64)
-
-
-def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    word = words[keys >> 18 & _SCREEN_WORDS - 1]
-    return (word >> (keys & 63) & word >> (keys >> 6 & 63) & word >> (keys >> 12 & 63) & 1).astype(bool)
