@@ -20,6 +20,8 @@ from cupel.llm.repeats import strip_repeats
 from cupel.runtime import materialize
 
 MIN_LANGUAGE_SHARE = 0.5
+# A passage of over 50 words counts as a repeat, even if its words have only four letters each.
+MIN_REPEAT_BYTES = 250
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeats out of the texts and keep ``n_chars`` true. Null and short texts stay as they are."""
-    stripped = strip_repeats(docs)
+    stripped = strip_repeats(docs, MIN_REPEAT_BYTES)
     return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
 
 

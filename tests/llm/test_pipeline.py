@@ -26,7 +26,8 @@ def test_stages_on_odd_documents(spark, odd_docs, corpus_dir):
 
     assert ODD_TEXTS.keys() - languages.keys() == {-1, 0, 1, 5, 14} and languages.items() <= ODD_TEXTS.items()
     assert languages.keys() - distinct.keys() == {3, 10, 11, 2**63 - 1}
-    assert stripped == {doc: kept.decode() for doc, _, _, kept in brute_force.without_repeats(distinct, 400)}
+    expected = brute_force.without_repeats(distinct, corpus_pipeline.MIN_REPEAT_BYTES)
+    assert stripped == {doc: kept.decode() for doc, _, _, kept in expected}
     assert {doc for doc in stripped if stripped[doc] != distinct[doc]} == {7, 8, 9, 12}
     assert stripped.keys() - clean.keys() == {20}
     assert mixed.items() <= clean.items() and docs.where("copy > 1").count() > 0
