@@ -51,22 +51,47 @@ def salted_join(
     over several lanes, and their lookup rows copied to each. If ``df`` is costly to compute, give the ``source``
     table that its keys come from, which is then scanned instead.
     """
-    common_types = df.select(*map(identifier, on)).union(lookup.select(*map(identifier, on))).dtypes
-    key_hash = f"xxhash64({', '.join(f'CAST({identifier(key)} AS {kind})' for key, kind in common_types)})"
+    key_hash = _key_hash(df, lookup, on)
     lanes = {} if fits_broadcast(lookup) else _lanes_of_hot_keys(source or df, key_hash)
     if not lanes:
         return skew_safe_join(df, lookup, on, how)
+    return skew_safe_join(*_salted(df, lookup, key_hash, lanes, "_lane"), [*on, "_lane"], how).drop("_lane")
 
+
+def salted_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``salted_join`` for tables that may both have hot keys, even the same ones."""
+    key_hash, names = _key_hash(left, right, on), []
+    hot_on_left, hot_on_right = (_lanes_of_hot_keys(side, key_hash) for side in (left, right))
+    if hot_on_left:
+        left, right = _salted(left, right, key_hash, hot_on_left, "_left_lane")
+        names.append("_left_lane")
+    if hot_on_right:
+        right, left = _salted(right, left, key_hash, hot_on_right, "_right_lane")
+        names.append("_right_lane")
+    return skew_safe_join(left, right, [*on, *names], "inner").drop(*names)
+
+
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
+    """SQL for a hash of the key in the types common to both tables, so that an int meets an equal bigint."""
+    common_types = left.select(*map(identifier, on)).union(right.select(*map(identifier, on))).dtypes
+    return f"xxhash64({', '.join(f'CAST({identifier(key)} AS {kind})' for key, kind in common_types)})"
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, key_hash: str, lanes: Mapping[int, int], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the lane ``name``: rows of a hot key take the lanes in turn on one side, and all of them on the other."""
     # There are fewer hot keys than shuffle partitions.
-    hot = F.broadcast(literal_frame(df.sparkSession, lanes.items(), "_hot_key bigint, _n_lanes int"))
+    hot = F.broadcast(literal_frame(dealt.sparkSession, lanes.items(), "_hot_key bigint, _n_lanes int"))
 
     def with_lane(side: DataFrame, lane: str) -> DataFrame:
         marked = side.join(hot, F.expr(f"{key_hash} = _hot_key"), "left")
-        return marked.withColumn("_lane", F.expr(lane)).drop("_hot_key", "_n_lanes")
+        return marked.withColumn(name, F.expr(lane)).drop("_hot_key", "_n_lanes")
 
-    dealt = with_lane(_with_turns(df), "int(_turn % nvl(_n_lanes, 1))").drop("_turn")
-    copied = with_lane(lookup, "explode(sequence(0, nvl(_n_lanes, 1) - 1))")
-    return skew_safe_join(dealt, copied, [*on, "_lane"], how).drop("_lane")
+    return (
+        with_lane(_with_turns(dealt), "int(_turn % nvl(_n_lanes, 1))").drop("_turn"),
+        with_lane(copied, "explode(sequence(0, nvl(_n_lanes, 1) - 1))"),
+    )
 
 
 def _with_turns(df: DataFrame) -> DataFrame:
@@ -83,7 +108,7 @@ def _with_turns(df: DataFrame) -> DataFrame:
 def _lanes_of_hot_keys(df: DataFrame, key_hash: str) -> dict[int, int]:
     """The lanes for the hash of each key that would fill more than an average partition on its own."""
     n_partitions = shuffle_partitions(df.sparkSession)
-    sample = df.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_SHARE, seed=1)
+    sample = df.selectExpr(f"{key_hash} AS key").sample(fraction=_SAMPLE_SHARE, seed=1)
     commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + n_partitions))
     average = commonest.pop(None, 0) / n_partitions
     hot = {key: rows for key, rows in commonest.items() if rows > max(average, _MIN_SAMPLED_ROWS)}

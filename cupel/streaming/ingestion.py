@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -14,8 +13,8 @@ from cupel.functions.json_lines import CORRUPT_RECORD
 from cupel.marketplace import ORDER_ITEMS, UNKNOWN_CATEGORY
 from cupel.operators.audit_columns import LINEAGE_SCHEMA, SOURCE_FILE, stamp_lineage, stamp_processed
 from cupel.operators.collapse import collapse_tallies, tally
-from cupel.operators.conversion import AuditedConversion, apply_types
-from cupel.operators.joins import fill_defaults, salted_join, skew_safe_join
+from cupel.operators.conversion import AuditedConversion, ColumnAudit, apply_types
+from cupel.operators.joins import fill_defaults, salted_join
 from cupel.plans.entities import product_categories
 from cupel.runtime import materialize
 from cupel.sources.files import parse_json_lines
@@ -23,7 +22,7 @@ from cupel.sources.tables import BRONZE, QUARANTINE
 from cupel.sources.text_tables import TextTables
 from cupel.specs import TableSpec
 from cupel.streaming.job import StreamJob
-from cupel.streaming.sinks import AppendTable, UpsertTable
+from cupel.streaming.sinks import AppendTable, BatchTable, UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -59,28 +58,32 @@ class BronzeIngest(StreamJob):
 class SilverItems(StreamJob):
     """Append order items to ``silver``, typed, with their category and whether product and seller are known.
 
-    Products, translations and sellers are taken as they are when the job is created. Items ``at_hand``, such as a
-    backlog or an earlier load, show which products and sellers are hot and need salting.
+    Products, translations and sellers are taken as they are when the job is created. Each batch is salted by its own
+    hot products and sellers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: TextTables, at_hand: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, tables: TextTables) -> None:
         super().__init__(spark, folder)
-        self._join = skew_safe_join if at_hand is None else partial(salted_join, source=at_hand)
         self._products = materialize(product_categories(tables).withColumn("product_known", F.lit(True)))
         self._sellers = materialize(tables.merged("sellers").select("seller_id", F.lit(True).alias("seller_known")))
         self._conversion = AuditedConversion(ORDER_ITEMS.types)
-        self.silver = AppendTable(spark, f"{folder}/silver")
+        self._audits: dict[int, list[ColumnAudit]] = {}
+        self.silver = BatchTable(spark, f"{folder}/silver")
 
     def writers(self, items: DataFrame) -> dict[str, DataStreamWriter]:
-        items = self._join(self._conversion.apply(items), self._products, ["product_id"])
-        items = self._join(items, self._sellers, ["seller_id"])
+        return {"items": stamp_processed(items, F.current_timestamp()).writeStream.foreachBatch(self._refine)}
+
+    def _refine(self, batch: DataFrame, batch_id: int) -> None:
+        items = salted_join(self._conversion.apply(batch), self._products, ["product_id"], source=batch)
+        items = salted_join(items, self._sellers, ["seller_id"], source=batch)
         items = fill_defaults(items, {"product_known": False, "seller_known": False, "category": UNKNOWN_CATEGORY})
-        audited = items.observe("nulls", *self._conversion.sums()).drop(*self._conversion.counters)
-        return {"items": self.silver.sink(stamp_processed(audited, F.current_timestamp()))}
+        nulls = Observation()
+        self.silver.append(items.observe(nulls, *self._conversion.sums()).drop(*self._conversion.counters), batch_id)
+        self._audits[batch_id] = self._conversion.report(nulls.get)
 
     def report(self, name: str, batch: StreamingQueryProgress) -> None:
         super().report(name, batch)
-        audit = self._conversion.report(batch.observedMetrics["nulls"])
+        audit = self._audits.pop(batch.batchId)
         new_nulls = {column.column_name: column.new_nulls for column in audit}
         level = logging.WARNING if any(new_nulls.values()) else logging.INFO
         log.log(level, "%s batch %d: new nulls %s", name, batch.batchId, new_nulls)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,15 +10,18 @@ from cupel.functions.times import SECONDS_PER_DAY, seconds_between
 from cupel.marketplace import DELIVERY, ORDER_REVIEWS, ORDERS, PURCHASE, UPDATE_VERSION
 from cupel.operators.collapse import newest_per_key
 from cupel.operators.conversion import apply_types, has_unreadable
+from cupel.operators.joins import salted_pairs
 from cupel.operators.profiling import count_violations
-from cupel.operators.sketches import estimate_heavy_keys
-from cupel.sources.storage import StoragePath
 from cupel.streaming.job import StreamJob
-from cupel.streaming.sinks import AppendTable, UpsertTable
+from cupel.streaming.sinks import AppendTable, BatchTable, UpsertTable
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 REVIEW_WINDOW_SECONDS = 60 * SECONDS_PER_DAY
 
+_ANSWER = "review_answer_timestamp"
+_ORDER_SIDE = ("order_id", "order_status", PURCHASE)
+_REVIEW_SIDE = ("order_id", "review_id", "review_score", _ANSWER)
+
 
 class CurrentOrders(StreamJob):
     """Keep ``orders`` at each order's newest update; updates without an order id go to ``set_aside``."""
@@ -60,47 +61,32 @@ class QualityWindows(StreamJob):
 class ReviewMatch(StreamJob):
     """Append to ``pairs`` every order row with every review of it that was answered within 60 days of purchase.
 
-    A stream-stream join keeps all rows of a key in one partition, and adaptive execution cannot split it.
-    Orders that ``spread_hot_orders`` found to be hot are therefore salted: the side on which the order is hot
-    is dealt out over ``lanes`` partitions, and the other side's rows of that order are copied to each.
+    A stream-stream join would keep all rows of an order in one partition for good. Here both sides are stored instead,
+    and each batch is joined with what has arrived so far, salted by the orders that are hot at that moment. A pair is
+    found in the batch that brings the later of its two rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lanes: int = 32) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._lanes = lanes
-        self._salting = StoragePath(spark, f"{folder}/salting.json")
-        self.pairs = AppendTable(spark, f"{folder}/pairs")
-
-    def spread_hot_orders(self, orders: DataFrame, reviews: DataFrame, min_rows: int = 10_000) -> None:
-        """Find the hot order ids, at most 200 per side, in the data at hand. After the first start it is too late."""
-        if self._salting.exists():
-            return
-        heavy = estimate_heavy_keys({"orders": orders.select("order_id"), "reviews": reviews.select("order_id")})
-        hot = heavy.where(F.col("approx_rows") >= min_rows).select("table_name", "key_value")
-        self._fix_salting(hot.collect())
-
-    def _fix_salting(self, hot: list[tuple[str, str]]) -> None:
-        """Saved state is partitioned by the salt, so the choice is written once and never changed."""
-        self._salting.write_text(json.dumps({"lanes": self._lanes, "hot": hot}))
+        self.pairs = BatchTable(spark, f"{folder}/pairs")
 
     def writers(self, orders: DataFrame, reviews: DataFrame) -> dict[str, DataStreamWriter]:
-        if not self._salting.exists():
-            self._fix_salting([])
-        order_columns = ["order_status", PURCHASE]
-        review_columns = ["review_id", "review_score", "review_answer_timestamp"]
-        keys = ["order_id", "_orders_lane", "_reviews_lane"]
-        left = apply_types(self._salted(orders, "orders"), ORDERS.types).select(*keys, *order_columns)
-        right = apply_types(self._salted(reviews, "reviews"), ORDER_REVIEWS.types).select(*keys, *review_columns)
-        wait = seconds_between(F.col(PURCHASE), F.col("review_answer_timestamp"))
-        matches = left.join(right, keys).where(wait.between(0, REVIEW_WINDOW_SECONDS))
-        return {"pairs": self.pairs.sink(matches.select("order_id", *order_columns, *review_columns))}
-
-    def _salted(self, rows: DataFrame, own_side: str) -> DataFrame:
-        salting = json.loads(self._salting.read_text())
-        own_lane = F.array(F.pmod(F.hash(*rows.columns), salting["lanes"]))
-        every_lane = F.sequence(F.lit(0), F.lit(salting["lanes"] - 1))
-        for side in ("orders", "reviews"):
-            is_hot = F.col("order_id").isin([order_id for hot_side, order_id in salting["hot"] if hot_side == side])
-            lanes = F.when(is_hot, own_lane if side == own_side else every_lane).otherwise(F.lit([0]))
-            rows = rows.withColumn(f"_{side}_lane", F.explode(lanes))
-        return rows
+        arrivals = (
+            apply_types(orders, ORDERS.types)
+            .select(*_ORDER_SIDE)
+            .unionByName(apply_types(reviews, ORDER_REVIEWS.types).select(*_REVIEW_SIDE), allowMissingColumns=True)
+        )
+        return {"pairs": arrivals.where("order_id IS NOT NULL").writeStream.foreachBatch(self._match)}
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        def pairs(of_orders: DataFrame, of_reviews: DataFrame) -> DataFrame:
+            orders = of_orders.select(*_ORDER_SIDE).where(F.col(PURCHASE).isNotNull())
+            reviews = of_reviews.select(*_REVIEW_SIDE).where(F.col(_ANSWER).isNotNull())
+            wait = seconds_between(F.col(PURCHASE), F.col(_ANSWER))
+            return salted_pairs(orders, reviews, ["order_id"]).where(wait.between(0, REVIEW_WINDOW_SECONDS))
+
+        arrived = BatchTable(batch.sparkSession, f"{self.folder}/arrived")
+        arrived.append(batch, batch_id)
+        new = arrived.read([batch_id])
+        found = pairs(new, arrived.read(range(batch_id + 1)))
+        self.pairs.append(found.union(pairs(arrived.read(range(batch_id)), new)) if batch_id else found, batch_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.operators.joins import skew_safe_join
+from cupel.sources.storage import NewFolder, StoragePath
 from cupel.sources.versions import find_version, latest_version, write_version
 
 _BATCH = "_batch_id"
@@ -30,6 +31,37 @@ class AppendTable:
         return self._spark.read.load(self.path, "parquet", schema)
 
 
+class BatchTable:
+    """The rows of all batches, for jobs that work on each batch in ``foreachBatch``.
+
+    A batch is written to a hidden folder and then renamed to its partition, so ``path`` is a plain Parquet table that
+    never shows half a batch, and a replayed batch adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = StoragePath(spark, path)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        if self._partition(batch_id + 1).exists():
+            raise _foreign_progress(str(self._path), batch_id)
+        draft = NewFolder(self._spark, str(self._path / "_draft"))
+        try:
+            batch.write.parquet(str(draft))
+            if not self._partition(batch_id).exists():
+                draft.move_to(self._partition(batch_id))
+        finally:
+            draft.discard()
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all."""
+        folders = [self._path] if batch_ids is None else map(self._partition, batch_ids)
+        return self._spark.read.parquet(*map(str, folders)).drop(_BATCH)
+
+    def _partition(self, batch_id: int) -> StoragePath:
+        return self._path / f"{_BATCH}={batch_id}"
+
+
 class UpsertTable:
     """One row per key, from the latest batch that had the key. Null is a key like any other.
 
@@ -75,9 +107,13 @@ class UpsertTable:
         return rows.groupBy(*self._keys).agg(latest.alias("_row")).select(*self._keys, "_row.*").select(*rows.columns)
 
 
+def _foreign_progress(path: str, batch_id: int) -> RuntimeError:
+    return RuntimeError(f"{path} already holds batch {batch_id + 1}; the saved progress belongs to another table")
+
+
 def _write_once(batch: DataFrame, path: str, batch_id: int) -> None:
     if find_version(batch.sparkSession, path, batch_id + 1):
-        raise RuntimeError(f"{path} already holds batch {batch_id + 1}; the saved progress belongs to another table")
+        raise _foreign_progress(path, batch_id)
     if find_version(batch.sparkSession, path, batch_id):
         # Stateful operators save their state only when the whole batch is read.
         batch.write.save(format="noop", mode="append")

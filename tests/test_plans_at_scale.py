@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.marketplace import MARKETPLACE, ORDER_ITEMS, ORDER_REVIEWS, ORDERS
 from cupel.operators.comparison import row_changes
 from cupel.operators.duplicates import duplicate_rows
-from cupel.operators.joins import mark_known, salted_join, skew_safe_join
+from cupel.operators.joins import mark_known, salted_join, salted_pairs, skew_safe_join
 from cupel.queries import catalog
 from cupel.runtime import materialize
-from cupel.streaming.sinks import AppendTable
+from cupel.sources.text_tables import TextTables
+from cupel.streaming.inbox import watch_parquet
+from cupel.streaming.ingestion import SilverItems
+from cupel.streaming.orders import ReviewMatch
 from tests.support import final_plan
 
 N_ROWS = 60_000
@@ -72,16 +76,53 @@ def test_salting_changes_no_row(session, how, key_type):
     assert row_changes(copies.join(lookup, "k", how), salted_join(copies, lookup, ["k"], how)).isEmpty()
 
 
-def test_a_stream_is_salted_by_the_rows_at_hand(session, tmp_path):
-    copies = skewed(session, payload="k")
-    copies.write.parquet(str(tmp_path / "inbox"))
-    lookup = materialize(copies.groupBy("k").count())
-    stream = session.readStream.schema(copies.schema).parquet(str(tmp_path / "inbox"))
-    table = AppendTable(session, str(tmp_path / "joined"))
-    writer = table.sink(salted_join(stream, lookup, ["k"], source=copies)).trigger(availableNow=True)
-    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert row_changes(copies.join(lookup, "k"), table.read()).isEmpty()
-    assert max(n for _, n in table.read().groupBy("_metadata.file_name").count().collect()) < N_ROWS / 5
+def test_salting_both_sides_neither_loses_nor_repeats_a_pair(session, monkeypatch):
+    monkeypatch.setattr("cupel.operators.joins._SAMPLE_SHARE", 1.0)
+    left, right = (
+        session.range(300).selectExpr(f"elt(int(id % 3) + 1, 'both', '{side}', string(id)) AS k", f"id % 9 AS {side}_v")
+        for side in ("left", "right")
+    )
+    left = left.union(session.sql("VALUES ('right', 1), (NULL, 1)"))
+    assert row_changes(left.join(right, "k"), salted_pairs(left, right, ["k"])).isEmpty()
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_flood_is_spread_even_if_it_is_stored_in_one_piece(session, key_type):
+    copies = materialize(skewed(session, payload="k").orderBy("k"))
+    lookup = session.range(N_ROWS).selectExpr(f"CAST(id AS {key_type}) AS k", "id AS entry")
+    assert most_rows_in_a_task(copies) >= N_ROWS / 3
+    assert most_rows_in_a_task(salted_join(copies, lookup, ["k"])) < N_ROWS / 10
+
+
+def test_rows_take_the_same_lanes_in_whatever_order_a_task_gets_them(session):
+    rows, lookup = skewed(session, payload="id % 7"), session.range(N_ROWS).toDF("k")
+    first, second = (
+        salted_join(rows.sortWithinPartitions(order), lookup, ["k"], "inner", source=rows)
+        .withColumn("task", F.spark_partition_id())
+        for order in (F.asc("v"), F.desc("v"))
+    )
+    assert row_changes(materialize(first), materialize(second)).isEmpty()
+
+
+@pytest.mark.parametrize("hot_table", [ORDER_ITEMS, ORDERS, ORDER_REVIEWS], ids=lambda spec: spec.name)
+def test_a_stream_spreads_a_key_that_turns_hot_in_its_second_delivery(session, tmp_path, hot_table):
+    def table(spec, keys):
+        values = (F.col("k").cast("string") if "_id" in name else F.lit("2025-01-01") for name in spec.columns)
+        return keys.select(*values).toDF(*spec.columns)
+
+    every_key = session.range(N_ROWS).toDF("k")
+    if hot_table is ORDER_ITEMS:
+        job = SilverItems(session, str(tmp_path), TextTables(session, MARKETPLACE, lambda spec: table(spec, every_key)))
+        specs, output = [ORDER_ITEMS], job.silver
+    else:
+        job = ReviewMatch(session, str(tmp_path))
+        specs, output = [ORDERS, ORDER_REVIEWS], job.pairs
+    for delivery in ([(spec, every_key) for spec in specs], [(hot_table, skewed(session, payload="k").orderBy("k"))]):
+        for spec, keys in delivery:
+            table(spec, keys).write.parquet(f"{tmp_path}/{spec.name}", mode="append")
+        job.run(*(watch_parquet(session, f"{tmp_path}/{spec.name}", spec.text_schema) for spec in specs))
+    rows_per_task = [n for _, n in output.read([1]).groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows_per_task) == N_ROWS and max(rows_per_task) < N_ROWS / 10
 
 
 @pytest.mark.parametrize("name", ["locations_by_zip", "order_time_ranges", "repeated_item_keys", "review_key_check"])

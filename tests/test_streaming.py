@@ -50,16 +50,18 @@ def test_upsert_table_reads_only_what_came_after_its_snapshot(spark, frame, tmp_
     assert not any("changes/v0000000000" in file for file in table.read().inputFiles())
 
 
-def test_salting_hot_orders_neither_loses_nor_repeats_a_match(spark, frame, tmp_path):
+def test_matches_across_batches_are_neither_lost_nor_repeated(spark, frame, tmp_path):
     n_orders = {"left": 30, "right": 2, "both": 12, "cold": 1}
     n_reviews = {"left": 2, "right": 30, "both": 12, "cold": 1}
     orders = [order(key, str(n % 5)) for key in n_orders for n in range(n_orders[key])]
     reviews = [(str(n), key, "5", None, None, None, "2025-03-02") for key in n_reviews for n in range(n_reviews[key])]
     too_late = ("late", "cold", "5", None, None, None, "2025-03-02 00:00:01")
     sides = frame(ORDERS.text_schema.toDDL(), orders), frame(ORDER_REVIEWS.text_schema.toDDL(), [*reviews, too_late])
-    job = ReviewMatch(spark, str(tmp_path), lanes=4)
-    job.spread_hot_orders(*sides, min_rows=10)
-    backfill(job, *map(Backlog.of_rows, sides), deliveries=2)
+    job, backlogs = ReviewMatch(spark, str(tmp_path)), list(map(Backlog.of_rows, sides))
+    backfill(job, *backlogs, deliveries=2)
+    # The job dies after it stored the last batch's pairs and before Spark recorded that.
+    (tmp_path / "progress/pairs/commits/1").unlink()
+    job.run(*(backlog.stream for backlog in backlogs))
     expected = [(o[0], o[2], r[0]) for o in orders for r in reviews if o[0] == r[1]]
     assert_same_rows(job.pairs.read().select("order_id", "order_status", "review_id"), expected)
 
