@@ -36,6 +36,9 @@ _ARGUMENTS = {
     "--root": {"required": True, "help": "root folder of the lakehouse"},
     "--inbox": {"required": True, "help": "folder with a subfolder for each arriving source"},
     "--updates": {"required": True, "help": "Parquet file or folder of order updates"},
+    "--csv": {"required": True, "help": "folder of further CSV review files"},
+    "--json": {"required": True, "help": "folder of further NDJSON review files"},
+    "--load": {"nargs": 2, "metavar": ("NUMBER", "UPDATES"), "help": "a load's number, from 1, and its Parquet folder"},
     "--data": {"required": True, "help": "folder of an extract, or root of a lakehouse"},
     "--since": {"required": True, "type": int, "help": "number of the earlier version"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time to stamp rows with, in UTC unless it has a zone"},
@@ -44,6 +47,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
     "--dataset": {"type": _dataset_file, "default": MARKETPLACE, "help": "JSON file in the form that describe prints"},
     "--format": {"default": "parquet", "help": "format of stored tables: parquet (default), orc or delta"},
+    "--database": {"help": "also expose each written table as a view in this database of the catalog"},
     "--output": {"help": "store the whole report as a table at this path instead of printing it"},
     "--rows": {"type": int, "default": 200, "help": "how many rows of the report to print (default: 200)"},
     "tables": {"nargs": "*", "help": "tables to work on (default: all)"},
@@ -52,7 +56,7 @@ _ARGUMENTS = {
     "job": {"choices": commands.STREAM_SOURCES},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of the names that list prints"},
 }
-_COMMON_ARGUMENTS = ["--dataset", "--format", "--output", "--rows"]
+_COMMON_ARGUMENTS = ["--dataset", "--format", "--database", "--output", "--rows"]
 _COMMANDS = {
     commands.land: ["--raw", "--landing"],
     commands.ingest: ["--landing", "--root", "--run-time", "tables"],
@@ -71,6 +75,9 @@ _COMMANDS = {
     commands.remove_orphans: ["--root"],
     commands.merge: ["--root", "--updates", "--run-time"],
     commands.gold: ["--root"],
+    commands.star: ["--root"],
+    commands.summarize: ["--root", "--load"],
+    commands.consolidate: ["--root", "--csv", "--json", "--run-time"],
     commands.train: ["--root", "model"],
     commands.predict: ["--root", "model"],
     commands.stream: ["--root", "--inbox", "--every", "job"],

@@ -15,7 +15,7 @@ from cupel.models import freight, late_delivery, product_category, review_score,
 from cupel.operators.conversion import inferred_schema
 from cupel.operators.keys import key_uniqueness
 from cupel.operators.rules import check_rules, suggest_rules
-from cupel.plans import bronze, quarantine, silver
+from cupel.plans import bronze, daily_orders, quarantine, review_sources, silver
 from cupel.plans.gold import build_gold
 from cupel.plans.investigation import changes_since, investigate_duplicates
 from cupel.plans.landing import land_raw_files
@@ -23,6 +23,7 @@ from cupel.plans.order_updates import merge_updates
 from cupel.plans.profile import profile_folder
 from cupel.plans.refresh import reconcile_layers, silver_stages
 from cupel.plans.refresh import refresh as run_refresh
+from cupel.plans.star_schema import build_star_schema
 from cupel.queries import catalog
 from cupel.runtime import literal_frame, run_concurrently
 from cupel.sources.tables import BRONZE, QUALITY, SILVER, Lakehouse
@@ -168,6 +169,31 @@ def gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return _rows_written(spark, build_gold(_lake(spark, args), _bronze(spark, args)))
 
 
+def star(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the star schema: four dimensions and the item facts that point at them."""
+    reports = build_star_schema(_lake(spark, args), _bronze(spark, args))
+    return literal_frame(spark, map(astuple, reports), "table_name string, rows_written long, unknown_references long")
+
+
+def summarize(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start the daily order summary from Bronze, or adjust it by a numbered load of order updates."""
+    if args.load is None:
+        report = daily_orders.start_summary(_lake(spark, args), _bronze(spark, args))
+    else:
+        number, path = args.load
+        updates = spark.read.schema(UPDATE_SCHEMA).parquet(path)
+        report = daily_orders.apply_load(_lake(spark, args), updates, int(number))
+    return literal_frame(spark, [astuple(report)], "load_no int, added long, changed long, removed long")
+
+
+def consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ingest further review files, and rebuild Silver reviews from all sources, keeping each latest revision."""
+    review_sources.ingest_review_files(_lake(spark, args), args.csv, args.json, args.run_time)
+    reports = review_sources.consolidate_reviews(_lake(spark, args), args.run_time)
+    columns = "source string, read long, kept long, superseded long, quarantined long"
+    return literal_frame(spark, map(astuple, reports), columns)
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and store a model, and report its quality on held-out rows."""
     trained = MODELS[args.model].train(_lake(spark, args), _bronze(spark, args))
@@ -184,10 +210,6 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from its saved progress, until nothing is waiting or --every interval."""
     folder, sources = f"{args.root}/streams/{args.job}", STREAM_SOURCES[args.job]
 
-    def at_hand(source: str) -> DataFrame:
-        reader = spark.read.schema(args.dataset[source].text_schema)
-        return reader.parquet(f"{args.inbox}/{source}", recursiveFileLookup=True)
-
     def watch(source: str) -> DataFrame:
         inbox = f"{args.inbox}/{source}"
         if source == "review_lines":
@@ -197,7 +219,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
     jobs = {
         "bronze_reviews": lambda: BronzeIngest(spark, folder, ORDER_REVIEWS),
-        "silver_items": lambda: SilverItems(spark, folder, _bronze(spark, args), at_hand("order_items")),
+        "silver_items": lambda: SilverItems(spark, folder, _bronze(spark, args)),
         "current_orders": lambda: CurrentOrders(spark, folder),
         "distinct_updates": lambda: Deduplicate(spark, folder, ["extracted_at", *ORDERS.columns]),
         "update_quality": lambda: QualityWindows(spark, folder),
@@ -205,10 +227,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         "payment_duplicates": lambda: DuplicateMonitor(spark, folder, ORDER_PAYMENTS.key),
         "reviewed_orders": lambda: ReviewMatch(spark, folder),
     }
-    job = jobs[args.job]()
-    if isinstance(job, ReviewMatch):
-        job.spread_hot_orders(*map(at_hand, sources))
-    job.run(*map(watch, sources), every=args.every)
+    jobs[args.job]().run(*map(watch, sources), every=args.every)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -217,7 +236,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.root, args.format)
+    return Lakehouse(spark, args.root, args.format, args.database)
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> TextTables:

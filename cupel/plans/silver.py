@@ -105,7 +105,7 @@ def refine_enriched(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> Refin
     conversion = AuditedConversion(spec.types)
     typed = conversion.apply(lake.read(BRONZE, spec.name))
     sums = typed.agg(*conversion.sums()).first()
-    audit = _warn_about_new_nulls(spec.name, conversion.report(sums))
+    audit = warn_about_new_nulls(spec.name, conversion.report(sums))
 
     entries = lake.read(SILVER, lookup.table)
     enriched = lookup_enrich(typed.drop(*conversion.counters), entries, [lookup.on], [lookup.column])
@@ -132,7 +132,7 @@ def refine_collapsed(lake: Lakehouse, spec: TableSpec, run_ts: datetime) -> Refi
     nulls = conversion.sums()
     tallies = tally(typed, keys, means, modes, *nulls)
     groups, sums = materialize_measured(collapse_tallies(tallies, keys, means, modes, *nulls), *nulls)
-    audit = _warn_about_new_nulls(spec.name, conversion.report(sums))
+    audit = warn_about_new_nulls(spec.name, conversion.report(sums))
 
     collapsed = require_key_count(groups, groups.where(all_present(keys)).drop(*conversion.counters), keys)
     rows = _write(lake, spec.name, collapsed, run_ts)
@@ -155,14 +155,14 @@ def convert_and_store(lake: Lakehouse, spec: TableSpec, bronze: DataFrame, run_t
     conversion, nulls = AuditedConversion(spec.types), Observation()
     typed = conversion.apply(bronze).observe(nulls, *conversion.sums()).drop(*conversion.counters)
     rows = _write(lake, spec.name, typed, run_ts)
-    return RefineReport(spec.name, rows, _warn_about_new_nulls(spec.name, conversion.report(nulls.get)))
+    return RefineReport(spec.name, rows, warn_about_new_nulls(spec.name, conversion.report(nulls.get)))
 
 
 def _write(lake: Lakehouse, table: str, df: DataFrame, run_ts: datetime) -> int:
     return lake.replace(SILVER, table, stamp_processed(df, run_ts))
 
 
-def _warn_about_new_nulls(table: str, audit: list[ColumnAudit]) -> list[ColumnAudit]:
+def warn_about_new_nulls(table: str, audit: list[ColumnAudit]) -> list[ColumnAudit]:
     for column in audit:
         if lost := column.new_nulls:
             log.warning("%s.%s: %d values are unreadable as %s", table, column.column_name, lost, column.data_type)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import fan_out
 from cupel.functions.sql import literal
 from cupel.functions.text import tidy
-from cupel.marketplace import CATEGORY, GEOLOCATION, PRODUCT_SIZES
+from cupel.marketplace import CATEGORY, GEOLOCATION, ORDER_REVIEWS, PRODUCT_SIZES
 from cupel.operators.collapse import collapse_to_key, group_mean, group_mode
 from cupel.operators.geometric_median import geometric_medians
 from cupel.operators.imputation import impute_medians
 from cupel.operators.spelling import typo_clusters
-from cupel.plans import entities, places
+from cupel.plans import entities, places, review_sources
 from cupel.queries import inputs
 from cupel.queries.duckdb_views import union, with_views
 from cupel.runtime import materialize
@@ -179,3 +179,13 @@ PRODUCT_SIZE_IMPUTATION_SQL = with_views(
         for name in PRODUCT_SIZES
     )
 )
+
+
+def review_sources_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored Silver reviews: the latest revision per review and order, from the extract and the monthly files."""
+    lake = inputs.bronze_lakehouse(spark, data_dir, ORDER_REVIEWS)
+    csv_folder = inputs.unpacked(inputs.archived_csv_records(spark, data_dir), header=",".join(ORDER_REVIEWS.columns))
+    json_folder = inputs.unpacked(inputs.archived_json_lines(spark, data_dir))
+    review_sources.ingest_review_files(lake, csv_folder, json_folder, inputs.INGESTION_TIME)
+    review_sources.consolidate_reviews(lake, inputs.PROCESSING_TIME)
+    return lake.read(SILVER, ORDER_REVIEWS.name).select(*ORDER_REVIEWS.columns, "source", "n_rows")

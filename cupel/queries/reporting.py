@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.plans import gold
+from cupel.functions.times import clock_time
+from cupel.plans import daily_orders, gold, star_schema
 from cupel.queries import inputs
 from cupel.queries.duckdb_views import distance_km, with_views
 from cupel.sources.tables import GOLD
 
+SECOND_LOAD_FROM = "2025-01-15"
+
 
 def category_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per translated category, and how many fall back to ``unknown`` and why."""
@@ -109,3 +113,66 @@ GOLD_SHIPPING_DISTANCE_SQL = with_views(f"""
     LEFT JOIN merged_sellers USING (seller_id) LEFT JOIN zip_positions a ON a.zip = seller_zip_code_prefix
     LEFT JOIN zip_positions b ON b.zip = customer_zip_code_prefix GROUP BY 1
 """)
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored item fact, read through the stored date, customer, seller and product dimensions."""
+    lake = inputs.new_lakehouse(spark)
+    star_schema.build_star_schema(lake, inputs.extract(spark, data_dir))
+    return star_schema.described_items(lake)
+
+
+def _members(name: str) -> str:
+    return f"(SELECT *, row_number() OVER (ORDER BY {name}_id) AS {name}_key FROM merged_{name}s)"
+
+
+GOLD_STAR_SCHEMA_SQL = with_views(f"""
+    SELECT i.order_id, order_item_id, price, freight_value,
+           coalesce(CAST(strftime(order_purchase_timestamp, '%Y%m%d') AS int), -1) AS date_key,
+           coalesce(c.customer_key, -1) AS customer_key, c.customer_id, customer_state,
+           coalesce(s.seller_key, -1) AS seller_key, s.seller_id, seller_state,
+           coalesce(p.product_key, -1) AS product_key, p.product_id,
+           coalesce(product_category_name_english, 'unknown') AS category
+    FROM distinct_order_items i LEFT JOIN merged_orders o ON i.order_id = o.order_id
+    LEFT JOIN {_members("customer")} c ON o.customer_id = c.customer_id
+    LEFT JOIN {_members("seller")} s ON i.seller_id = s.seller_id
+    LEFT JOIN {_members("product")} p ON i.product_id = p.product_id
+    LEFT JOIN merged_category_translation USING (product_category_name)
+""")
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily order summary after two loads of updates, each of which adjusted only what it changed."""
+    lake, updates = inputs.new_lakehouse(spark), inputs.order_updates(spark, data_dir)
+    daily_orders.start_summary(lake, inputs.extract(spark, data_dir))
+    is_early = F.col("received_at") < clock_time(SECOND_LOAD_FROM)
+    for load_no, belongs in enumerate([is_early, ~is_early], start=1):
+        daily_orders.apply_load(lake, updates.where(belongs), load_no)
+    return lake.read(GOLD, daily_orders.SUMMARY)
+
+
+GOLD_INCREMENTAL_REFRESH_SQL = with_views(f"""
+    WITH states AS (
+        SELECT * FROM (
+            SELECT *, 0 AS first_load FROM merged_orders
+            UNION ALL BY NAME
+            SELECT u.*, if(received_at < TIMESTAMP '{SECOND_LOAD_FROM}', 1, 2) AS first_load
+            FROM typed_updates u JOIN raw_order_updates USING (update_id) WHERE u.order_id IS NOT NULL
+        ) JOIN (SELECT unnest([0, 1, 2]) AS load_no) ON first_load <= load_no
+        QUALIFY row_number() OVER (
+            PARTITION BY load_no, order_id ORDER BY extracted_at DESC NULLS LAST, update_id DESC) = 1
+    ), rebuilt AS (
+        SELECT load_no, CAST(order_purchase_timestamp AS date) AS purchase_date, order_status,
+               [count(*), count(order_delivered_customer_date), count(*) FILTER (
+                   CAST(order_delivered_customer_date AS date) > CAST(order_estimated_delivery_date AS date))] AS counts
+        FROM states GROUP BY 1, 2, 3
+    ), history AS (
+        SELECT purchase_date, order_status, any_value(counts) FILTER (load_no = 0) AS at_0,
+               any_value(counts) FILTER (load_no = 1) AS at_1, any_value(counts) FILTER (load_no = 2) AS at_2
+        FROM rebuilt GROUP BY 1, 2
+    )
+    SELECT purchase_date, order_status, at_2[1] AS n_orders, at_2[2] AS n_delivered, at_2[3] AS n_late,
+           CASE WHEN at_2 IS DISTINCT FROM at_1 THEN 2 WHEN at_1 IS DISTINCT FROM at_0 THEN 1 ELSE 0 END
+               AS changed_in_load
+    FROM history WHERE at_2 IS NOT NULL
+""")

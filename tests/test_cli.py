@@ -123,6 +123,16 @@ def test_a_stream_run_twice_leaves_a_plain_parquet_table(spark, market, extracts
     assert_same_rows(spark.read.parquet(f"{market.root}/streams/{job}/{table}").select(names), expected)
 
 
+def test_the_star_schema_and_the_summary_can_be_read_by_name(spark, run, market, extracts):
+    published = "--root", market.root, "--database", "market"
+    written = {row.table_name: row.rows_written for row in run("star", *published)}
+    assert written == {name: spark.table(f"market.gold_{name}").count() for name in written} and len(written) == 5
+
+    (first,) = run("summarize", *published)
+    (second,) = run("summarize", *published, "--load", 1, f"{extracts['small']}/raw_order_updates.parquet")
+    assert spark.table("market.gold_daily_orders").count() == first.added + second.added - second.removed
+
+
 def test_list_and_describe(capsys):
     assert main(["describe"]) == 0
     assert Dataset.from_dict(json.loads(capsys.readouterr().out)).names == MARKETPLACE.names
