@@ -16,6 +16,9 @@ from cupel.runtime import literal_frame
 from cupel.sources.tables import Lakehouse
 from tests.made_up import write_extract
 from tests.support import Answer, local_session
+from tests.worked_example import write_worked_example
+
+_OPTIONAL_EXTRACTS = ["dirty"] if os.path.isdir(f"{os.environ['TEST_DATA_DIR']}/odd") else []
 
 
 def pytest_configure(config):
@@ -42,12 +45,14 @@ def extracts(tmp_path_factory):
     return {
         "small": f"{root}/sf0.001",
         "medium": f"{root}/sf0.01",
+        "dirty": f"{root}/odd",
+        "worked": write_worked_example(tmp_path_factory.mktemp("worked")),
         "odd": write_extract(tmp_path_factory.mktemp("odd")),
         "empty": write_extract(tmp_path_factory.mktemp("empty"), empty=True),
     }
 
 
-@pytest.fixture(params=["medium", "odd", "empty"])
+@pytest.fixture(params=["medium", "odd", "empty", *_OPTIONAL_EXTRACTS])
 def data_dir(request, extracts):
     return extracts[request.param]
 
