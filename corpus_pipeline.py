@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.corpus import corpus_workspace, identified
+from cupel.llm.corpus import broadcast_if_few, corpus_workspace, identified
 from cupel.llm.decontamination import find_contamination
 from cupel.llm.jaccard import near_duplicate_groups
 from cupel.llm.language_id import identify_languages, train_language_model
@@ -79,6 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are stored first, so that Spark knows their size and shuffles the texts only if it has to."""
     with corpus_workspace(docs.sparkSession):
-        return docs.join(materialize(rejected.select("doc_id")), "doc_id", "left_anti")
+        return docs.join(broadcast_if_few(materialize(rejected.select("doc_id"))), "doc_id", "left_anti")

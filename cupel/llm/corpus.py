@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import Workspace
 
+MAX_BROADCAST_VERDICTS = 1 << 21
+
 _CORPUS_SETTINGS = {
     # Each step ends in a stored table, after which its shuffle files would only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -65,6 +67,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def broadcast_if_few(verdicts: DataFrame) -> DataFrame:
+    """A stored table of a number or two per document, for joining to texts.
+
+    Texts are a hundred times larger, so up to ``MAX_BROADCAST_VERDICTS`` rows it pays to move the verdicts instead.
+    """
+    return F.broadcast(verdicts) if verdicts.count() <= MAX_BROADCAST_VERDICTS else verdicts
+
+
 def fold_of(n_folds: int) -> Column:
     """A stable fold from 0 to ``n_folds - 1`` for each ``doc_id``, for holding documents out of training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
-from cupel.llm.corpus import corpus_workspace, identified, unused_name
+from cupel.llm.corpus import broadcast_if_few, corpus_workspace, identified, unused_name
 from cupel.llm.words import WORD_PATTERN
 from cupel.operators.joins import skew_safe_join
 from cupel.operators.running_totals import with_rank, with_running_total
@@ -77,7 +77,8 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each identified document as often as ``plan`` says. ``copy``, added or replaced, numbers its rows from 1."""
     copies = unused_name(docs, "copies")
-    taken = identified(docs).join(plan.where("copies > 0").select("doc_id", F.col("copies").alias(copies)), "doc_id")
+    wanted = broadcast_if_few(plan.where("copies > 0").select("doc_id", F.col("copies").alias(copies)))
+    taken = identified(docs).join(wanted, "doc_id")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
