@@ -34,6 +34,7 @@ from cupel.llm.arrays import (
     unpack,
 )
 from cupel.llm.corpus import corpus_workspace, identified, texts_of, unused_name, utf8
+from cupel.llm.screens import split_by_ids
 from cupel.llm.suffix_index import SuffixIndex
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import materialize
@@ -57,10 +58,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 3) -
     including its own. Every occurrence goes, so exact copies lose all their bytes. Shorter texts, null and empty
     ones included, lose none. The documents enter the index in ``n_batches``, which does not change the result.
     """
-    with corpus_workspace(docs.sparkSession):
-        docs = identified(docs)
-        marked = texts_of(docs).join(_spans_of_corpus(docs, min_length, n_batches), "doc_id", "left")
-    return marked.select(
+    return _with_spans(texts_of(identified(docs)), "spans", min_length, n_batches).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -73,9 +71,8 @@ def strip_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 3) ->
 
     A character that a span cuts through goes as a whole. Texts without repeats stay as they are, null included.
     """
-    with corpus_workspace(docs.sparkSession):
-        docs, spans = identified(docs), unused_name(docs, "spans")
-        marked = docs.join(_spans_of_corpus(docs, min_length, n_batches).toDF("doc_id", spans), "doc_id", "left")
+    spans = unused_name(docs, "spans")
+    marked = _with_spans(identified(docs), spans, min_length, n_batches)
     kept = _without_spans(utf8(), F.col(spans), whole_characters=True).cast("string")
     return marked.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(kept)).drop(spans)
 
@@ -97,7 +94,8 @@ def repeated_spans(index: SuffixIndex, docs: DataFrame) -> DataFrame:
         )
         wanted = dealt.groupBy("doc_id").agg(F.collect_set(F.struct(*_SEED_FIELDS)).alias("seeds"))
         cut = partial(_cut_pieces, min_length=index.min_length)
-        pieces = map_partitions(texts_of(docs).join(wanted, "doc_id"), _PIECE_DDL, cut)
+        seeded, _ = split_by_ids(texts_of(docs), seeds)
+        pieces = map_partitions(seeded.join(wanted, "doc_id"), _PIECE_DDL, cut)
 
         parallelism = index.spark.sparkContext.defaultParallelism
         n_shards = max(parallelism, math.ceil(measured["windows"] / _WINDOWS_PER_SHARD))
@@ -114,12 +112,15 @@ def repeated_spans(index: SuffixIndex, docs: DataFrame) -> DataFrame:
         return materialize(_merged(spans.union(compared.where("shard IS NULL").select(spans.columns))))
 
 
-def _spans_of_corpus(docs: DataFrame, min_length: int, n_batches: int) -> DataFrame:
+def _with_spans(docs: DataFrame, name: str, min_length: int, n_batches: int) -> DataFrame:
+    """Add the column ``name``, which is null for a document without repeats."""
     with corpus_workspace(docs.sparkSession) as workspace:
         index = SuffixIndex(docs.sparkSession, workspace.new_folder("suffix-index"), min_length)
         for batch in range(n_batches):
             index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)) == batch))
-        return repeated_spans(index, docs)
+        spans = repeated_spans(index, docs).toDF("doc_id", name)
+    suspects, clean = split_by_ids(docs, spans)
+    return clean.unionByName(suspects.join(spans, "doc_id", "left"), allowMissingColumns=True)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Columns]:
