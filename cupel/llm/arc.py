@@ -6,7 +6,6 @@ depend on that version, and then as many bytes as the line declares. Nothing els
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -22,6 +21,8 @@ from cupel.sources.versions import current_location
 
 Record = dict[str, Any]
 
+GZIP_WBITS = 16 + zlib.MAX_WBITS
+
 # The header line of each version. Old crawlers left spaces in URLs and content types.
 _COMMON_FIELDS = r"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,14}) (?P<content_type>.*?)"
 _LENGTH = r"(?P<length>\d{1,9})"
@@ -33,6 +34,7 @@ _HEADER_FIELDS = ("url", "ip_address", "archive_date", "content_type", "status",
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _MAX_HEADER_BYTES = 1 << 16
 _RECORDS_PER_BATCH = 128
+_INFLATED_AT_ONCE = 1 << 13
 
 ARC_DDL = (
     f"path string, position long, version int, {', '.join(f'{name} string' for name in _HEADER_FIELDS)}, "
@@ -71,7 +73,35 @@ def parse_archives(archives: DataFrame, ddl: str, parse: Callable[[bytes], Itera
 
 
 def uncompressed(content: bytes) -> BinaryIO:
-    return gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    return io.BufferedReader(_GzipMembers(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+
+
+class _GzipMembers(io.RawIOBase):
+    """The bytes of consecutive gzip members. On many small members, ``gzip.GzipFile`` takes twice as long."""
+
+    def __init__(self, content: bytes) -> None:
+        self._rest = memoryview(content)
+        self._member = None
+        self._position = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and (self._rest or self._member):
+            member, piece = self._member or zlib.decompressobj(GZIP_WBITS), self._rest[:_INFLATED_AT_ONCE]
+            data = member.decompress(piece, len(buffer))
+            if not (data or piece or member.eof):
+                raise EOFError
+            self._rest = self._rest[len(piece) - len(member.unused_data if member.eof else member.unconsumed_tail) :]
+            self._member = None if member.eof else member
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -94,7 +124,7 @@ def arc_records(content: bytes) -> Iterator[Record]:
             elif text and not lost:
                 yield {"position": position, "problem": "no header line"}
             lost, position = lost if not text else not header, stream.tell()
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield {"position": position, "problem": "broken compression"}
 
 

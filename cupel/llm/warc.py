@@ -7,7 +7,6 @@ payloads; each task then splices the headers of one file with its blocks.
 
 from __future__ import annotations
 
-import gzip
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -19,8 +18,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arc import Record, arc_records, parse_archives, read_arc, split_http, uncompressed
-from cupel.llm.arrays import Columns, map_partitions
+from cupel.llm.arc import GZIP_WBITS, Record, arc_records, parse_archives, read_arc, split_http, uncompressed
+from cupel.llm.arrays import Columns, bounds_of, map_partitions
 from cupel.llm.corpus import corpus_workspace
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import materialize
@@ -78,7 +77,7 @@ def convert_to_warc(
         records = workspace.store(_described(read_arc(archives), precedence).distinct())
         sound = _with_originals(records.where("problem IS NULL"), min_revisit_bytes)
         planned = F.struct("position", "record_type", "record_id", _header().alias("header"), "new_block")
-        plans = sound.groupBy("path").agg(F.collect_list(planned).alias("records"))
+        plans = sound.groupBy("path").agg(F.sort_array(F.collect_list(planned)).alias("records"))
 
         target = StoragePath(spark, version)
         target.make_folder()
@@ -182,20 +181,32 @@ def _header() -> Column:
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
     """A file gets its name once it is whole, so a task that is lost or run twice leaves nothing that readers see."""
     storage, root = FileSystem.from_uri(folder)
-    for archive in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        plans = {plan["position"]: plan for plan in archive["records"]}
+    for archive in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        path, content, name = (archive[column][0].as_py() for column in ("path", "content", "warc_file"))
+        plans = archive["records"].flatten()
+        members = _gzip_members(content, plans)
         draft = f"{root}/_draft-{uuid.uuid4().hex}"
         with storage.open_output_stream(draft) as output:
-            for record in arc_records(archive["content"]):
-                if plan := plans.get(record["position"]):
-                    payload = b"" if plan["record_type"] == "revisit" else record["payload"]
-                    block = plan["new_block"] or record["http_head"] + payload
-                    plan["warc_offset"] = output.tell()
-                    output.write(gzip.compress(b"%b\r\n\r\n%b\r\n\r\n" % (plan["header"].encode(), block), 6, mtime=0))
-        storage.move(draft, f"{root}/{archive['warc_file']}")
-        rows = [archive | plan for plan in plans.values()]
-        names = ("path", "position", "record_type", "record_id", "warc_file", "warc_offset")
-        yield {name: [row[name] for row in rows] for name in names}
+            output.write(b"".join(members))
+        storage.move(draft, f"{root}/{name}")
+        yield {
+            **{column: plans.field(column) for column in ("position", "record_type", "record_id")},
+            "path": pa.repeat(path, len(plans)),
+            "warc_file": pa.repeat(name, len(plans)),
+            "warc_offset": bounds_of(list(map(len, members)))[:-1],
+        }
+
+
+def _gzip_members(content: bytes, plans: pa.StructArray) -> list[bytes]:
+    """The WARC record of each plan, in the order of the ARC file."""
+    fields = (plans.field(name).to_pylist() for name in ("position", "record_type", "header", "new_block"))
+    planned, members = {position: rest for position, *rest in zip(*fields)}, []
+    for record in arc_records(content):
+        if record["position"] in planned:
+            record_type, header, new_block = planned[record["position"]]
+            block = new_block or record["http_head"] + (b"" if record_type == "revisit" else record["payload"])
+            members.append(zlib.compress(b"%b\r\n\r\n%b\r\n\r\n" % (header.encode(), block), wbits=GZIP_WBITS))
+    return members
 
 
 def _warc_records(content: bytes) -> Iterator[Record]:
@@ -205,7 +216,7 @@ def _warc_records(content: bytes) -> Iterator[Record]:
             if line.strip():
                 yield {"position": position, **_warc_record(line, stream)}
             position = stream.tell()
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield {"position": position, "problem": "broken compression"}
     except ValueError as damage:
         yield {"position": position, "problem": str(damage)}
