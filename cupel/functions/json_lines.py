@@ -57,20 +57,22 @@ def parse_object(line: Column, schema: StructType) -> Column:
     return F.from_json(all_text, wanted, options).cast(with_distinct_names(wanted))
 
 
-def shape_of_objects(line: Column) -> Column:
-    """An aggregate that describes the fields of all complete objects, for ``text_schema_of``.
+def as_variant(line: Column) -> Column:
+    """The line's object, for discovering its fields; null if ``holds_one_object`` or ``parse_object`` rejects it.
 
-    Unlike the JSON reader's own inference, it tells names apart by case. A variant cannot hold an object that
-    repeats a name, so such a line contributes its top-level names only.
+    A variant cannot hold an object that repeats a name, so such a line gives its top-level names with empty texts.
     """
     names = F.array_distinct(F.json_object_keys(line))
-    nulls = F.array_repeat(F.lit(None).cast("string"), F.size(names))
-    names_only = F.to_variant_object(F.map_from_arrays(names, nulls))
-    return F.schema_of_variant_agg(F.when(holds_one_object(line), F.coalesce(F.try_parse_json(line), names_only)))
+    names_only = F.to_variant_object(F.map_from_arrays(names, F.array_repeat(F.lit(""), F.size(names))))
+    is_strict = parse_object(line, StructType())[CORRUPT_RECORD].isNull()
+    return F.when(holds_one_object(line), F.coalesce(F.try_parse_json(line), F.when(is_strict, names_only)))
 
 
 def text_schema_of(shape: str) -> StructType:
-    """A ``shape_of_objects`` with text for every primitive, and for every field whose shape varies."""
+    """A ``schema_of_variant_agg`` with text for every primitive, and for every field whose shape varies.
+
+    Unlike the JSON reader's own inference, that aggregate tells names apart by case.
+    """
 
     def as_text(data_type: DataType) -> DataType:
         if isinstance(data_type, ArrayType):

@@ -18,10 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions.json_lines import (
     CORRUPT_RECORD,
+    as_variant,
     holds_one_object,
     is_blank,
     parse_object,
-    shape_of_objects,
     text_schema_of,
     with_distinct_names,
 )
@@ -147,8 +147,8 @@ def scan_ndjson_raw(
     """
     line = F.col("value")
     lines = scan_lines(spark, path, file_column)
-    filled = lines.where(~is_blank(line))
-    shape, any_broken = filled.agg(shape_of_objects(line), F.some(~holds_one_object(line))).first()
+    objects = lines.where(~is_blank(line)).select(as_variant(line).alias("fields"))
+    shape, any_broken = objects.agg(F.schema_of_variant_agg("fields"), F.some(F.isnull("fields"))).first()
     declared = [name for name in expected if name != CORRUPT_RECORD]
     further = [field for field in text_schema_of(shape) if field.name not in declared]
     parsed = parse_json_lines(lines, StructType([*_text_schema(declared), *further]))

@@ -164,6 +164,12 @@ def test_no_json_line_changes_how_another_is_read(spark, tmp_path, others):
     assert_same_rows(read, [*((None, line) for line in broken), ("c", None), *[(None, None)] * len(others)])
 
 
+@pytest.mark.parametrize("broken", ["{'a':'1'}", '{"a":"raw\ttab"}', '{"a":01}', '{"a":NaN}'])
+def test_a_line_that_only_a_lenient_parser_reads_is_kept_as_corrupt(spark, tmp_path, broken):
+    (tmp_path / "a.json").write_text(f'{{"a":"1"}}\n{broken}')
+    assert_same_rows(files.scan_ndjson_raw(spark, str(tmp_path)), [("1", None), (None, broken)])
+
+
 def test_every_field_survives_whatever_its_name(spark, tmp_path):
     names = ["", "OBJECT<`a`.b", "_corrupt_record", "_metadata", "file", "userId", "userid", "value"]
     lines = [*(json.dumps({name: name}) for name in names), '{"twice":"twice","twice":"twice"}']
