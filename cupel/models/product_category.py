@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from cupel.marketplace import CATEGORY, PRODUCTS
 from cupel.models import training
 from cupel.models.training import TEST, TRAIN, Trained
+from cupel.operators.gates import GateError
 from cupel.runtime import materialize
 from cupel.sources.tables import Lakehouse
 from cupel.sources.text_tables import TextTables
 
 NAME = "product_category"
+# The model holds every category in memory.
+MAX_CATEGORIES = 10_000
 _MEASURES = list(PRODUCTS.types)
 
 
@@ -32,7 +35,10 @@ def examples(tables: TextTables) -> DataFrame:
 
 
 def fit(train: DataFrame) -> PipelineModel:
-    if train.isEmpty():
+    n_categories = train.select(CATEGORY).distinct().count()
+    if n_categories > MAX_CATEGORIES:
+        raise GateError(f"{n_categories} categories are more than the {MAX_CATEGORIES} that the model can hold")
+    if not n_categories:
         return training.constant_model(predicted_category="CAST(NULL AS string)")
     labels = StringIndexer(inputCol=CATEGORY, outputCol="label").fit(train)
     stages = [

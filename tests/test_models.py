@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.parsing import parse
 from cupel.marketplace import MILESTONES, PURCHASE
-from cupel.models import freight, late_delivery, training
+from cupel.models import freight, late_delivery, product_category, training
+from cupel.operators.gates import GateError
 from cupel.queries import inputs
 from cupel.queries.duckdb_views import with_views
 from cupel.runtime import run_concurrently
@@ -115,3 +116,9 @@ def test_binned_auc_is_close_to_the_exact_one_and_uses_only_test_rows(frame):
     df = frame("split string, label boolean, p double", predictions)
     assert training.held_out_auc(df, "label", "p") == pytest.approx(auc(labelled), abs=1e-3)
     assert training.held_out_auc(df.where("label"), "label", "p") is None
+
+
+def test_more_categories_than_a_model_can_hold_are_refused(spark):
+    products = spark.range(product_category.MAX_CATEGORIES + 1).selectExpr("string(id) AS product_category_name")
+    with pytest.raises(GateError, match="categories"):
+        product_category.fit(products)
