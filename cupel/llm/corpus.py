@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import skew_safe_join
 from cupel.runtime import Workspace
 
-MAX_BROADCAST_VERDICTS = 1 << 21
+MAX_BROADCAST_ROWS = 1 << 21
 
 _CORPUS_SETTINGS = {
     # Each step ends in a stored table, after which its shuffle files would only take up disk.
@@ -67,12 +67,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_few(verdicts: DataFrame) -> DataFrame:
-    """A stored table of a number or two per document, for joining to texts.
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """A table of a number or two per row that is cheap to count, for joining to texts or posting lists.
 
-    Texts are a hundred times larger, so up to ``MAX_BROADCAST_VERDICTS`` rows it pays to move the verdicts instead.
+    Those are a hundred times larger, so up to ``MAX_BROADCAST_ROWS`` it pays to move the numbers instead.
     """
-    return F.broadcast(verdicts) if verdicts.count() <= MAX_BROADCAST_VERDICTS else verdicts
+    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
 
 
 def fold_of(n_folds: int) -> Column:

@@ -29,7 +29,7 @@ from cupel.llm.arrays import (
     run_bounds,
     unpack,
 )
-from cupel.llm.corpus import identified, texts_of
+from cupel.llm.corpus import broadcast_if_few, identified, texts_of
 from cupel.llm.words import NOT_ALPHANUMERIC, split_words
 from cupel.operators.joins import skew_safe_join
 
@@ -64,7 +64,9 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     returned. Each phrase needs a ``phrase_id`` of its own, a long. A phrase without terms occurs nowhere.
     """
     wanted = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-    postings = index.join(wanted.select("term").distinct(), "term", "left_semi").select(index.columns)
+    key = F.xxhash64("term").alias("key")
+    keyed, keys = index.where("term IS NOT NULL").select("*", key), broadcast_if_few(wanted.select(key).distinct())
+    postings = skew_safe_join(keyed, keys, ["key"], "left_semi").drop("key")
     frequencies = postings.groupBy("term").agg(F.sum("n").alias("frequency"))
 
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
