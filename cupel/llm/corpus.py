@@ -23,13 +23,13 @@ _CORPUS_SETTINGS = {
 
 
 @contextmanager
-def corpus_workspace(spark: SparkSession) -> Iterator[Workspace]:
+def corpus_workspace(spark: SparkSession, parent: Workspace | None = None) -> Iterator[Workspace]:
     """A ``Workspace``, with the session tuned for rows of long text while it is open. Results do not depend on it."""
     replaced = {key: now for key, wanted in _CORPUS_SETTINGS.items() if (now := spark.conf.get(key)) != wanted}
     for key in replaced:
         spark.conf.set(key, _CORPUS_SETTINGS[key])
     try:
-        with Workspace(spark) as workspace:
+        with Workspace(spark, parent) as workspace:
             yield workspace
     finally:
         for key, value in replaced.items():
