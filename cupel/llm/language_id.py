@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import (
@@ -45,9 +45,11 @@ CHAIN_WORDS = 256
 
 _SPAN_TYPE = "struct<language: string, start: long, end: long>"
 _N_FEATURES = 1 << 16
-_LEXICON_WORDS = 500
+# A word is in a language's lexicon if it is one in this many, which is thus also the most that a lexicon holds.
+_LEXICON_WORDS = 5000
 # Each sampled document is charged this much beyond its text, which bounds the number of ids to broadcast.
 _DOCUMENT_BYTES = 64
+_SHARD_BYTES = 1 << 20
 _TRAINING_CHAIN_WORDS = 32
 _MEAN_SPLICE_WORDS = 16
 _WORDS_PER_STEP = 2048
@@ -90,8 +92,8 @@ def train_language_model(docs: DataFrame, max_bytes_per_language: int = 1 << 20,
             F.sum(F.length("text")).alias("n_bytes"),
         )
         model = model._replace(lexicon=_frequent_words(sample))
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("doc_id"))
-        shards = sample.withColumn("shard", turn % math.ceil((measured["n_bytes"] or 1) / CHUNK_BYTES * 2))
+        n_shards = math.ceil((measured["n_bytes"] or 1) / _SHARD_BYTES)
+        shards = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
         for number in range(n_passes):
             model = model._replace(weights=_averaged_pass(shards, model, seed=number))
         return model
@@ -154,15 +156,10 @@ def _frequent_words(sample: DataFrame) -> dict[str, int]:
         words = _letter_words(chunk["text"])
         yield {"word": words.vocabulary.take(words.codes), "label": chunk["label"].take(words.owners())}
 
-    language = Window.partitionBy("label")
     counts = map_chunks(sample, "word string, label int", occurrences).groupBy("label", "word").count()
-    ranked = counts.select(
-        (F.col("count") / F.sum("count").over(language)).alias("share"),
-        "word",
-        "label",
-        F.row_number().over(language.orderBy(F.desc("count"), "word")).alias("rank"),
-    )
-    return {word: label for _, word, label, _ in sorted(ranked.where(F.col("rank") <= _LEXICON_WORDS).collect())}
+    one_row_per_language = F.broadcast(counts.groupBy("label").agg(F.sum("count").alias("total")))
+    frequent = counts.join(one_row_per_language, "label").where(f"count * {_LEXICON_WORDS} >= total")
+    return {word: label for _, word, label in sorted(frequent.selectExpr("count / total", "word", "label").collect())}
 
 
 def _features(vocabulary: pa.Array, lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
