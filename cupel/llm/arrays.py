@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -18,6 +19,8 @@ Columns = Mapping[str, Any]
 # Work on a chunk takes some fifty times its text in memory.
 CHUNK_BYTES = 1 << 21
 _ROW_BYTES = 32
+# Shards are sized to fit in memory, so a large corpus has millions: far more than a shuffle should have partitions.
+MAX_SHARD_TASKS = 1 << 16
 
 
 def map_partitions(
@@ -41,6 +44,28 @@ def map_chunks(
     return map_partitions(df, ddl, lambda batches: (out for rows in chunks(batches, n_bytes) for out in function(rows)))
 
 
+def map_shards(
+    df: DataFrame, ddl: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], n_shards: int
+) -> DataFrame:
+    """``map_partitions`` for a function of all rows with the same ``shard``, a number below ``n_shards``.
+
+    Beyond ``MAX_SHARD_TASKS`` shards, each task takes several, one after the other.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = run_bounds(batch["shard"].to_numpy())
+            yield from map(batch.slice, bounds[:-1], np.diff(bounds))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, shard in groupby(pieces(batches), lambda piece: piece["shard"][0].as_py()):
+            yield from function(shard)
+
+    n_tasks = min(n_shards, MAX_SHARD_TASKS)
+    dealt = df.repartitionById(n_tasks, df["shard"] % n_tasks)
+    return map_partitions(dealt if n_tasks == n_shards else dealt.sortWithinPartitions("shard"), ddl, run)
+
+
 def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Columns in the types of ``schema``. Spark has no unsigned numbers, so hashes travel as their signed twins."""
     n_rows = len(next(iter(columns.values())))

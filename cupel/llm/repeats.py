@@ -26,6 +26,7 @@ from cupel.llm.arrays import (
     concatenated,
     eight_bytes_at,
     map_partitions,
+    map_shards,
     owners_of,
     pack_by_shard,
     ranges,
@@ -108,7 +109,7 @@ def repeated_spans(index: SuffixIndex, docs: DataFrame) -> DataFrame:
         )
         passed_on = compared.where("shard IS NOT NULL").drop("doc_id", "start", "end")
         across = partial(_compare_across_lanes, min_length=index.min_length)
-        spans = map_partitions(passed_on.repartitionById(n_shards, "shard"), _SPAN_DDL, across)
+        spans = map_shards(passed_on, _SPAN_DDL, across, n_shards)
         return materialize(_merged(spans.union(compared.where("shard IS NULL").select(spans.columns))))
 
 

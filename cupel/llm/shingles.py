@@ -29,7 +29,7 @@ from cupel.llm.arrays import (
     chain,
     list_array,
     map_chunks,
-    map_partitions,
+    map_shards,
     owners_of,
     pack_by_shard,
     ranges,
@@ -41,7 +41,7 @@ from cupel.llm.arrays import (
 from cupel.llm.words import TEXT_END, split_words
 from cupel.runtime import Workspace
 
-# One task counts the n-grams of this much text.
+# The n-grams of this much text are counted in memory at once.
 _TEXT_BYTES_PER_SHARD = 8 << 20
 
 _SET_COLUMNS = ("doc_id", "n_shingles", "digest", "teams")
@@ -69,7 +69,7 @@ def shingle_sets(texts: DataFrame, width: int, workspace: Workspace) -> ShingleS
         partial(_announce, width=width, n_shards=n_shards),
     )
     ddl = f"{_SET_DDL}, team long, bundle long, frequency long, weight long"
-    counted = workspace.store(map_partitions(announced.repartitionById(n_shards, "shard"), ddl, _bundle))
+    counted = workspace.store(map_shards(announced, ddl, _bundle, n_shards))
     bundles = counted.where("team IS NOT NULL").groupBy("team", "bundle", "frequency")
     return ShingleSets(
         counted.where("doc_id IS NOT NULL").select(*_SET_COLUMNS), bundles.agg(F.sum("weight").alias("weight"))

@@ -25,6 +25,13 @@ def test_groups_need_links_that_no_hub_has(docs_of):
     assert_same_rows(near_duplicate_groups(docs_of(texts), 1, 70), brute_force.near_duplicate_groups(texts, 1, 70))
 
 
+def test_groups_are_the_same_when_a_task_takes_several_shards(docs_of, monkeypatch):
+    monkeypatch.setattr("cupel.llm.arrays.MAX_SHARD_TASKS", 3)
+    monkeypatch.setattr("cupel.llm.shingles._TEXT_BYTES_PER_SHARD", 100)
+    texts = tangle(3)
+    assert_same_rows(near_duplicate_groups(docs_of(texts), 1, 70), brute_force.near_duplicate_groups(texts, 1, 70))
+
+
 def test_the_threshold_a_chain_and_a_flood_of_near_copies(docs_of):
     numbers, base = [f"n{n}" for n in range(400)], prose("flood", 80)
     texts = [" ".join(numbers[:104]), " ".join(numbers[:79]), " ".join(numbers[30:104])]

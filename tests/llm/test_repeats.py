@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cupel.llm.arrays import MAX_SHARD_TASKS
 from cupel.llm.repeats import remove_repeats, repeated_spans, strip_repeats
 from cupel.llm.suffix_index import SuffixIndex
 from tests.llm import brute_force
@@ -37,7 +38,9 @@ def test_limits_periods_and_crowds(docs_of):
     assert_same_rows(plain(removed), brute_force.without_repeats(corpus, 40))
 
 
-def test_lanes_of_one_crowd_are_compared_across_tasks(spark):
+@pytest.mark.parametrize("max_tasks", [1, MAX_SHARD_TASKS])
+def test_lanes_of_one_crowd_are_compared_across_tasks(spark, monkeypatch, max_tasks):
+    monkeypatch.setattr("cupel.llm.arrays.MAX_SHARD_TASKS", max_tasks)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw, line = random.Random(4), prose("line", 20)[:36]
