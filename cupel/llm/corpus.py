@@ -8,8 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.llm.screens import split_by_ids
 from cupel.operators.joins import skew_safe_join
-from cupel.runtime import Workspace
+from cupel.runtime import Workspace, materialize
 
 MAX_BROADCAST_ROWS = 1 << 21
 
@@ -39,14 +40,16 @@ def corpus_workspace(spark: SparkSession, parent: Workspace | None = None) -> It
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``. A row without an id is no document; of rows that share one, the smallest text counts.
 
-    The ids are checked first, so that a table with sound ids is not shuffled.
+    The ids are counted first, so that only the texts whose id may be repeated are shuffled.
     """
     with_id = docs.where(F.col("doc_id").isNotNull())
-    if with_id.groupBy("doc_id").count().where("count > 1").count() == 0:
+    repeated = with_id.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.count() == 0:
         return with_id
+    rivals, unrivalled = split_by_ids(with_id, materialize(repeated))
     row = F.struct("*")
     preference = F.struct(F.col("text").isNull(), "text", F.xxhash64(F.to_json(row)))
-    return with_id.groupBy("doc_id").agg(F.min_by(row, preference).alias("row")).select("row.*")
+    return unrivalled.union(rivals.groupBy("doc_id").agg(F.min_by(row, preference).alias("row")).select("row.*"))
 
 
 def utf8(text: str = "text") -> Column:

@@ -11,7 +11,7 @@ from cupel.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, split_words
 from cupel.sources.storage import StoragePath
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, final_plan, rows
 
 TEXTS = st.lists(st.text(" \t\n\x0b\x1c\u00a0aB-_9é😀", max_size=12), min_size=1, max_size=6)
 
@@ -22,6 +22,13 @@ def test_a_document_is_one_row_with_an_id(odd_docs):
     assert_same_rows(documents.select("doc_id", "text"), ODD_TEXTS.items())
 
 
+def test_one_repeated_id_does_not_shuffle_the_other_texts(spark):
+    documents = identified(spark.range(1001).selectExpr("id % 1000 AS doc_id", "string(id) AS text", "1 AS word"))
+    before_any_shuffle, _, shuffled = final_plan(documents).partition("Exchange hashpartitioning(doc_id")
+    assert "LeftAnti" in before_any_shuffle and "LeftSemi" in shuffled
+    assert_same_rows(documents, [(doc, str(doc), 1) for doc in range(1000)])
+
+
 def test_a_sample_keeps_to_its_budget_for_each_label_whatever_the_partitioning(spark):
     population = spark.range(5000).selectExpr("id AS doc_id", "if(id < 3, 'rare', 'common') AS kind")
     first, second = (
