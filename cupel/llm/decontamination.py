@@ -31,8 +31,9 @@ def contamination_in_index(
 
     Every ``window`` consecutive words of a benchmark item are searched for, and a shorter item as a whole. A word is
     hit if it lies in any occurrence, and a document is contaminated if it has hits on ``min_hit_percent`` of its
-    words. ``item_ids`` lists the quoted items once each, in order. Items without words or ``item_id`` are skipped,
-    and rows that share an ``item_id`` are all searched for. A null or empty text has no words and is clean.
+    words. ``item_ids`` lists the quoted items once each, in order. Items without words are skipped, and rows that
+    share an ``item_id`` are all searched for. So are those without one, which hit words but are not listed. A null or
+    empty text has no words and is clean.
     """
     with corpus_workspace(index.sparkSession) as workspace:
         windows = workspace.store(_windows(benchmark, window))
@@ -55,7 +56,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``item_id, terms, phrase_id``. Equal windows have the same id, so they are searched for once."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(_TERM_PATTERN), 0).alias("words"))
-    starts = items.where("item_id IS NOT NULL AND size(words) > 0").selectExpr(
+    starts = items.where("size(words) > 0").selectExpr(
         "*", f"explode(sequence(1, greatest(1, size(words) - {window - 1}))) AS start"
     )
     windows = starts.selectExpr("item_id", f"slice(words, start, {window}) AS terms").distinct()

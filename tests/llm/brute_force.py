@@ -151,7 +151,7 @@ def occurrences(own: list[str], phrase: list[str], slop: int) -> list[tuple[int,
 def contamination(texts: Texts, items: list[tuple], width: int = 13) -> list[tuple]:
     quoted_by = defaultdict(set)
     for item, text in items:
-        if item is not None and terms(text):
+        if terms(text):
             for window in windows(terms(text), min(width, len(terms(text)))):
                 quoted_by[window].add(item)
     results = []
@@ -161,7 +161,7 @@ def contamination(texts: Texts, items: list[tuple], width: int = 13) -> list[tup
             for start, window in enumerate(windows(own, length)):
                 if window in quoted_by:
                     hit |= set(range(start, start + length))
-                    quoted |= quoted_by[window]
+                    quoted |= quoted_by[window] - {None}
         results.append((doc, len(own), len(hit), sorted(quoted), bool(hit) and 20 * len(hit) >= len(own)))
     return results
 

@@ -43,3 +43,9 @@ def test_a_twentieth_of_the_words_contaminates(frame, docs_of):
     texts = {1: f"{prose(1, 247)} {window}", 2: f"{window} {prose(2, 248)}", 3: too_short}
     found = find_contamination(docs_of(texts), frame(BENCHMARK_DDL, [(1, item)]))
     assert_same_rows(found, [(1, 260, 13, [1], True), (2, 261, 13, [1], False), (3, 12, 0, [], False)])
+
+
+def test_an_item_without_an_id_contaminates_too(frame, docs_of):
+    item = prose("item", 13)
+    found = find_contamination(docs_of({1: item, 2: prose(2, 13)}), frame(BENCHMARK_DDL, [(None, item)]))
+    assert_same_rows(found, [(1, 13, 13, [], True), (2, 13, 0, [], False)])
