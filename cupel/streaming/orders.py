@@ -16,7 +16,8 @@ from cupel.streaming.job import StreamJob
 from cupel.streaming.sinks import AppendTable, BatchTable, UpsertTable
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
-REVIEW_WINDOW_SECONDS = 60 * SECONDS_PER_DAY
+REVIEW_WINDOW_DAYS = 60
+REVIEW_WINDOW_SECONDS = REVIEW_WINDOW_DAYS * SECONDS_PER_DAY
 
 _ANSWER = "review_answer_timestamp"
 _ORDER_SIDE = ("order_id", "order_status", PURCHASE)
@@ -63,7 +64,8 @@ class ReviewMatch(StreamJob):
 
     A stream-stream join would keep all rows of an order in one partition for good. Here both sides are stored instead,
     and each batch is joined with what has arrived so far, salted by the orders that are hot at that moment. A pair is
-    found in the batch that brings the later of its two rows.
+    found in the batch that brings the later of its two rows. Only the stored days within reach of a batch are read, so
+    rows that arrive about on time cost the same however long the history is.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -76,7 +78,8 @@ class ReviewMatch(StreamJob):
             .select(*_ORDER_SIDE)
             .unionByName(apply_types(reviews, ORDER_REVIEWS.types).select(*_REVIEW_SIDE), allowMissingColumns=True)
         )
-        return {"pairs": arrivals.where("order_id IS NOT NULL").writeStream.foreachBatch(self._match)}
+        dated = arrivals.withColumn("day", F.unix_date(F.coalesce(PURCHASE, _ANSWER).cast("date")))
+        return {"pairs": dated.dropna(subset=["order_id", "day"]).writeStream.foreachBatch(self._match)}
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         def pairs(of_orders: DataFrame, of_reviews: DataFrame) -> DataFrame:
@@ -88,5 +91,10 @@ class ReviewMatch(StreamJob):
         arrived = BatchTable(batch.sparkSession, f"{self.folder}/arrived")
         arrived.append(batch, batch_id)
         new = arrived.read([batch_id])
-        found = pairs(new, arrived.read(range(batch_id + 1)))
-        self.pairs.append(found.union(pairs(arrived.read(range(batch_id)), new)) if batch_id else found, batch_id)
+        first, last = new.agg(F.min("day") - REVIEW_WINDOW_DAYS, F.max("day") + REVIEW_WINDOW_DAYS).first()
+
+        def within_reach(n_batches: int) -> DataFrame:
+            return arrived.read(range(n_batches)).where(F.col("day").between(first, last))
+
+        found = pairs(new, within_reach(batch_id + 1))
+        self.pairs.append(found.union(pairs(within_reach(batch_id), new)) if batch_id else found, batch_id)

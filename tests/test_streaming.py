@@ -66,6 +66,21 @@ def test_matches_across_batches_are_neither_lost_nor_repeated(spark, frame, tmp_
     assert_same_rows(job.pairs.read().select("order_id", "order_status", "review_id"), expected)
 
 
+@pytest.mark.parametrize("first", [ORDERS, ORDER_REVIEWS], ids=lambda spec: spec.name)
+def test_a_batch_reaches_sixty_days_into_the_history_on_either_side(spark, frame, tmp_path, first):
+    sent = {
+        ORDERS.name: ("o", "c", "shipped", "2025-01-01 23:59:59", None, None, None, None),
+        ORDER_REVIEWS.name: ("r", "o", "5", None, None, None, "2025-03-02 23:59:59"),
+    }
+    job, specs = ReviewMatch(spark, str(tmp_path / "job")), [ORDERS, ORDER_REVIEWS]
+    for is_first in (True, False):
+        for spec in specs:
+            delivery = frame(spec.text_schema.toDDL(), [sent[spec.name]] if (spec is first) == is_first else [])
+            delivery.write.parquet(f"{tmp_path}/{spec.name}", mode="append")
+        job.run(*(watch_parquet(spark, f"{tmp_path}/{spec.name}", spec.text_schema) for spec in specs))
+    assert rows(job.pairs.read().select("order_id", "review_id")) == [("o", "r")]
+
+
 def test_a_restart_ingests_only_new_files_and_keeps_broken_lines_unchanged(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
