@@ -25,7 +25,7 @@ def read_landed(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame
     path = f"{landing}/{spec.landing_file}"
     if spec.landing_format == "json":
         return scan_ndjson_raw(spark, path, expected=list(spec.columns))
-    return scan_csv_raw(spark, path, expected=list(spec.columns), multi_line=spec.multi_line)
+    return scan_csv_raw(spark, path, list(spec.columns), multi_line=spec.multi_line, line_ending=spec.line_ending)
 
 
 def ingest_sources(lake: Lakehouse, specs: Sequence[TableSpec], landing: str, run_ts: datetime) -> dict[str, int]:

@@ -49,6 +49,7 @@ def scan_csv_raw(
     expected: Sequence[str] = (),
     file_column: str | None = None,
     multi_line: bool = True,
+    line_ending: str | None = None,
     **options: object,
 ) -> DataFrame:
     """Read headed CSV with every column as text, named by the header, or by ``expected`` if there is no file.
@@ -62,9 +63,12 @@ def scan_csv_raw(
     comes before. Turn ``multi_line`` off if no field spans lines, and many tasks share a large file. A field that spans
     lines after all then fails the read. The rows are otherwise the same, except that Spark may take a U+FEFF at the
     very start of a record for a byte order mark.
+
+    With ``multi_line`` on, every file is opened beforehand to learn its line ending, unless all have a declared
+    ``line_ending``, LF or CRLF. A file whose header ends otherwise then fails the read.
     """
     location = current_location(spark, path)
-    by_ending = _files_by_line_ending(spark, location) if multi_line else {None: [location]}
+    by_ending = _files_by_line_ending(spark, location, line_ending) if multi_line else {None: [location]}
 
     def read(schema: StructType | None, **more: object) -> Iterator[DataFrame]:
         for ending, paths in by_ending.items():
@@ -88,17 +92,26 @@ def scan_csv_raw(
     return records.union(_white_space_records(lines, len(schema), file_column))
 
 
-def _files_by_line_ending(spark: SparkSession, location: str) -> dict[str, list[str]]:
+def _files_by_line_ending(spark: SparkSession, location: str, declared: str | None) -> dict[str, list[str]]:
     """The paths to read with each line ending, found from the first bytes of every file.
 
-    Left to detect the ending itself, Spark's parser also rewrites it inside quoted fields.
+    Left to detect the ending itself, Spark's parser also rewrites it inside quoted fields. A ``declared`` ending is
+    verified on one file only, since the tasks compare the header of every other with it.
     """
 
     def ending_of(file: str) -> str:
         found = _FIRST_LINE_ENDING.match(StoragePath(spark, file).head(_MAX_HEADER_BYTES))
-        return found[1].decode() if found else "\n"
+        return found[1].decode() if found else declared or "\n"
 
     files = sorted(map(unquote, spark.read.text(location, recursiveFileLookup=True).inputFiles()))
+    if declared:
+        # A lone CR also ends the header of a CRLF file, so it could not be enforced.
+        if declared not in ("\n", "\r\n"):
+            raise ValueError("only LF or CRLF can be declared as the line ending")
+        first = next((file for file in files if StoragePath(spark, file).head(1)), None)
+        if first and ending_of(first) != declared:
+            raise ValueError(f"the header of {first} does not end in {declared!r}")
+        return {declared: [location]}
     patterns = defaultdict(list)
     for file, ending in zip(files, run_concurrently(spark, ending_of, files)):
         patterns[ending].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file))

@@ -32,7 +32,8 @@ class TextTables:
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, dataset: Dataset = MARKETPLACE) -> TextTables:
         def read(spec: TableSpec) -> DataFrame:
-            return scan_csv_raw(spark, f"{folder}/{spec.raw_file}", list(spec.columns), multi_line=spec.multi_line)
+            path, columns = f"{folder}/{spec.raw_file}", list(spec.columns)
+            return scan_csv_raw(spark, path, columns, multi_line=spec.multi_line, line_ending=spec.line_ending)
 
         return cls(spark, dataset, read)
 

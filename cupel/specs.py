@@ -63,7 +63,8 @@ class TableSpec:
     ``columns`` maps each column, in file order, to its Silver type. ``key`` is the declared key, which is
     only measured; ``grain`` is a key that the Silver job enforces. ``raw_file`` and ``landing_file`` default
     to the table's name plus an extension. Turn ``multi_line`` off if no field of the table's CSV files spans lines,
-    so that many tasks can share a large file.
+    so that many tasks can share a large file. If it stays on, declare the files' ``line_ending`` where there are very
+    many, so that they need not be opened one by one before the job starts.
     """
 
     name: str
@@ -76,6 +77,7 @@ class TableSpec:
     grain: Sequence[str] = ()
     lookup: Lookup | None = None
     collapse: Collapse | None = None
+    line_ending: str | None = None
 
     def __post_init__(self) -> None:
         if self.landing_format not in LANDING_FORMATS:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.marketplace import ORDER_ITEMS, ORDER_REVIEWS
 from cupel.sources import files
+from cupel.sources.storage import StoragePath
 from tests.made_up import AWKWARD_TEXTS
 from tests.support import assert_same_rows, final_plan, rows, stored_rows
 
@@ -57,6 +58,30 @@ def test_ragged_csv_is_padded_and_cut(spark, tmp_path):
     assert_same_rows(read, [(*row, "a b.csv") for row in expected])
 
 
+@pytest.mark.parametrize(("ending", "other"), [("\n", "\r\n"), ("\n", "\r"), ("\r\n", "\n"), ("\r\n", "\r")])
+def test_a_declared_line_ending_spares_opening_each_file_and_is_enforced(spark, tmp_path, monkeypatch, ending, other):
+    def land(name: str, end: str) -> None:
+        (tmp_path / name).write_bytes(f'k,v{end}1,"x\r\ny"{end}'.encode())
+
+    def head(path: StoragePath, n_bytes: int, read=StoragePath.head) -> bytes:
+        opened.add(str(path))
+        return read(path, n_bytes)
+
+    opened = set()
+    monkeypatch.setattr(StoragePath, "head", head)
+    for name in "abc":
+        land(name, ending)
+    assert rows(files.scan_csv_raw(spark, str(tmp_path), line_ending=ending)) == [("1", "x\r\ny")] * 3
+    assert sum(str(tmp_path) in path for path in opened) == 1
+    with pytest.raises(ValueError, match="does not end in"):
+        files.scan_csv_raw(spark, str(tmp_path), line_ending=other)
+    with pytest.raises(ValueError, match="only LF or CRLF"):
+        files.scan_csv_raw(spark, str(tmp_path), line_ending="\r")
+    land("d", other)
+    with pytest.raises(Exception, match="header"):
+        files.scan_csv_raw(spark, str(tmp_path), line_ending=ending).collect()
+
+
 def test_compressed_files_can_be_chosen_by_pattern(spark, tmp_path):
     for name in ("2024-01.csv.gz", "2024-02.csv.gz", "2025-01.csv.gz"):
         (tmp_path / name).write_bytes(gzip.compress(f'month,note\n{name[:7]},"a\nb"\n'.encode()))
