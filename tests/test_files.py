@@ -73,11 +73,11 @@ def test_a_declared_line_ending_spares_opening_each_file_and_is_enforced(spark,
         land(name, ending)
     assert rows(files.scan_csv_raw(spark, str(tmp_path), line_ending=ending)) == [("1", "x\r\ny")] * 3
     assert sum(str(tmp_path) in path for path in opened) == 1
-    with pytest.raises(ValueError, match="does not end in"):
-        files.scan_csv_raw(spark, str(tmp_path), line_ending=other)
     with pytest.raises(ValueError, match="only LF or CRLF"):
         files.scan_csv_raw(spark, str(tmp_path), line_ending="\r")
     land("d", other)
+    with pytest.raises(ValueError, match="does not end in"):
+        files.scan_csv_raw(spark, str(tmp_path / "d"), line_ending=ending)
     with pytest.raises(Exception, match="header"):
         files.scan_csv_raw(spark, str(tmp_path), line_ending=ending).collect()
 
