@@ -23,6 +23,8 @@ from cupel.runtime import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.7
+# Tukey's rule for outliers, in interquartile ranges.
+PERPLEXITY_FENCE = 1.5
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -62,7 +64,7 @@ def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled as good, and whether its language keeps it."""
     trusted = corpus_table(spark, data_dir, "labels").where("quality = 1")
-    return classify_quality(corpus_table(spark, data_dir), trusted)
+    return classify_quality(corpus_table(spark, data_dir), trusted, fence=PERPLEXITY_FENCE)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,23 @@ def test_junk_is_the_worst_of_its_language_even_for_a_model_of_a_small_sample(fr
     judged = classify_quality(docs, odd_docs.where("doc_id > 12"), 2, keep_quantile=0.7, max_training_bytes=6000)
     kept = dict(rows(judged.select("doc_id", "kept")))
     assert set(kept) == {*ODD_TEXTS, 99} and kept[16] and not kept[99]
+
+
+def test_a_fence_spares_a_language_without_outliers(frame):
+    usual = [100.0 + n for n in range(40)]
+    scored = [*(("clean", value) for value in usual), *(("dirty", value) for value in [*usual, 900.0, 5000.0])]
+    judged = with_language_thresholds(frame("lang string, perplexity double", scored), fence=1.5)
+    assert_same_rows(judged.where("NOT kept").select("lang", "perplexity"), [("dirty", 900.0), ("dirty", 5000.0)])
+
+
+def test_no_text_is_scored_by_a_model_that_has_seen_it_or_its_copy(frame):
+    texts = {doc: prose(doc % 20, 60) for doc in range(24)}
+    docs = frame("doc_id long, text string, lang string", [(doc, text, "aa") for doc, text in texts.items()])
+    half_of = dict(rows(docs.selectExpr("doc_id", "xxhash64(text) < 0")))
+    models = {
+        half: brute_force.KneserNey([texts[doc] for doc in range(12) if half_of[doc] != half], 2)
+        for half in (False, True)
+    }
+    judged = classify_quality(docs, docs.where("doc_id < 12"), order=2)
+    expected = [(doc, models[half_of[doc]].log10_probability(text)) for doc, text in texts.items()]
+    assert_same_rows(judged.select("doc_id", "log10_probability"), expected)
