@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import partial
 
 from cupel.llm.words import NOT_ALPHANUMERIC
 
@@ -14,8 +15,9 @@ _HOMOGLYPHS = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx")),
     **dict(zip("αεικνορτυχ", "aeikvoptux")),
 }
-# Digits and signs that stand in for letters.
+# Digits and signs that stand in for letters, and the second reading of the one that passes for two.
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
+_SECOND_SUBSTITUTES = _SUBSTITUTES | str.maketrans("1", "l")
 
 _HOMOGLYPH = re.compile(f"[{''.join(_HOMOGLYPHS)}]")
 _RARE_SIGN = re.compile(r"[^\x00-\x7f\w]")
@@ -29,11 +31,17 @@ def fold(text: str) -> str:
     Case, compatibility forms such as full-width letters, and homoglyphs are folded, and invisible characters go.
     Digits that touch a letter are read as letters, and so are signs inside a word. Accents stay, as do numbers.
     """
+    return readings(text)[0]
+
+
+def readings(text: str) -> list[str]:
+    """``fold`` of a text, which reads a 1 as i, and also with l instead if that differs. Both are equally long."""
     if not text.isascii():
         text = _HOMOGLYPH.sub(lambda match: _HOMOGLYPHS[match[0]], unicodedata.normalize("NFKC", text))
         text = _RARE_SIGN.sub(_plain_sign, text)
-    text = _SUBSTITUTE_RUN.sub(_spelled_out, text.lower())
-    return b" ".join(text.encode().translate(_SIGNS_TO_SPACES).split()).decode()
+    tables = (_SUBSTITUTES, _SECOND_SUBSTITUTES) if "1" in text else (_SUBSTITUTES,)
+    spellings = dict.fromkeys(_SUBSTITUTE_RUN.sub(partial(_spelled_out, table), text.lower()) for table in tables)
+    return [b" ".join(spelling.encode().translate(_SIGNS_TO_SPACES).split()).decode() for spelling in spellings]
 
 
 def _plain_sign(match: re.Match[str]) -> str:
@@ -41,7 +49,7 @@ def _plain_sign(match: re.Match[str]) -> str:
     return match[0] if category.startswith("M") else "" if category == "Cf" else " "
 
 
-def _spelled_out(match: re.Match[str]) -> str:
+def _spelled_out(substitutes: dict[int, int], match: re.Match[str]) -> str:
     run, text = match[0], match.string
     after_letter = match.start() > 0 and text[match.start() - 1].isalpha()
     before_letter = text[match.end() : match.end() + 1].isalpha()
@@ -49,4 +57,4 @@ def _spelled_out(match: re.Match[str]) -> str:
         return run
     # At the edge of a word, these signs are punctuation.
     letters = run if after_letter and before_letter else run.rstrip("@$!") if after_letter else run.lstrip("!")
-    return letters.translate(_SUBSTITUTES)
+    return letters.translate(substitutes)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import total
 from cupel.llm.arrays import Columns, chunks, map_chunks, map_partitions
 from cupel.llm.corpus import bounded_sample, corpus_workspace, identified, texts_of
-from cupel.llm.folding import fold
+from cupel.llm.folding import fold, readings
 
 # Added to a text's length, so that one term in a handful of words is not infinitely worse than in a paragraph.
 _PADDING_WORDS = 20
@@ -163,9 +163,10 @@ def _match_partition(batches: Iterator[pa.RecordBatch], patterns: Broadcast) ->
     automaton.make_automaton()
 
     def measure(text: bytes) -> tuple[int, list[str], float]:
-        folded = fold(text.decode(errors="replace"))
-        n_words = folded.count(" ") + bool(folded)
-        hits = _outside_exceptions(list(automaton.iter(f" {folded} "))) if len(automaton) else []
+        folded = readings(text.decode(errors="replace"))
+        n_words = folded[0].count(" ") + bool(folded[0])
+        matches = {match for reading in folded for match in automaton.iter(f" {reading} ")} if len(automaton) else set()
+        hits = _outside_exceptions(matches)
         density = math.fsum(weight for _, weight in hits) / (n_words + _PADDING_WORDS)
         return n_words, sorted({pattern.strip() for pattern, _ in hits}), density
 
@@ -174,7 +175,7 @@ def _match_partition(batches: Iterator[pa.RecordBatch], patterns: Broadcast) ->
         yield {"doc_id": chunk["doc_id"], **dict(zip(("n_words", "terms", "density"), measured))}
 
 
-def _outside_exceptions(matches: list[tuple[int, tuple[str, float | None]]]) -> list[tuple[str, float]]:
+def _outside_exceptions(matches: set[tuple[int, tuple[str, float | None]]]) -> list[tuple[str, float]]:
     """The terms among the automaton's matches that no exception encloses."""
     hits, excepted_from = [], math.inf
     for end, (pattern, weight) in sorted(matches, key=lambda match: (-match[0], -len(match[1][0]))):

@@ -34,6 +34,12 @@ def test_terms_count_by_weight_unless_an_exception_encloses_them(docs_of):
     assert 0 < scores[4] == scores[3] < scores[2] < scores[5] == pytest.approx(0.5) and scores[0] < scores[1] < 1
 
 
+def test_a_one_is_read_as_i_and_as_l_and_each_term_counts_once(docs_of):
+    lexicon = Lexicon({"nitwit": 1, "lout": 2}, ["lager lout"])
+    scored = score_toxicity(docs_of({1: "n1tw1t 10ut nitwit lout", 2: "1ager lout", 3: "iout nltwlt 1 out"}), lexicon)
+    assert_same_rows(scored.select("terms", "density"), [(["lout", "nitwit"], 6 / 24), ([], 0.0), ([], 0.0)])
+
+
 def test_terms_and_exceptions_are_learned_from_labels(frame, docs_of):
     endings = ["nitwit"] * 15 + ["snob"] * 25 + ["wine snob"] * 4 + [""] * 200
     texts = {doc: f"{prose(doc, 40)} {ending}" for doc, ending in enumerate(endings)}
