@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.screens import split_by_ids
 from cupel.operators.joins import skew_safe_join
+from cupel.operators.running_totals import with_running_total
 from cupel.runtime import Workspace, materialize
 
 MAX_BROADCAST_ROWS = 1 << 21
@@ -83,16 +84,20 @@ def fold_of(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
 
 
-def bounded_sample(rows: DataFrame, label: Column, cost: Column, budget: int) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, label: Column, cost: Column, budget: int, within: Workspace | None = None
+) -> DataFrame:
     """The ``doc_id`` of a repeatable random sample of ``rows`` that costs at most ``budget`` for each ``label``.
 
     A row costs at least 1, so the sample has at most ``budget`` rows per label. Rows are thinned to about twice
-    the budget before they are ranked, so the rows of a label never meet in one task.
+    the budget, and their costs then summed up in stretches, so the rows of a label never meet in one task. The sample
+    lasts as long as the workspace it is made ``within``, if any.
     """
-    priced = rows.select("doc_id", label.alias("label"), F.greatest(cost, F.lit(1)).alias("cost"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 53)) / (1 << 53)
+    priced = rows.select("doc_id", label.alias("label"), F.greatest(cost, F.lit(1)).alias("cost"), draw.alias("draw"))
     priced = priced.where(F.col("cost") <= budget)
     totals = priced.groupBy("label").agg(F.sum("cost").alias("total"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 53)) / (1 << 53)
-    thinned = skew_safe_join(priced, totals, ["label"], "inner").where(draw * F.col("total") < 2 * budget)
-    so_far = Window.partitionBy("label").orderBy(draw, "doc_id")
-    return thinned.withColumn("spent", F.sum("cost").over(so_far)).where(F.col("spent") <= budget).select("doc_id")
+    thinned = skew_safe_join(priced, totals, ["label"], "inner").where(F.col("draw") * F.col("total") < 2 * budget)
+    with corpus_workspace(rows.sparkSession, within) as workspace:
+        summed = with_running_total(thinned, "spent", F.col("cost"), ["draw", "doc_id"], workspace, by=["label"])
+        return workspace.keep(workspace.store(summed.where(F.col("spent") <= budget).select("doc_id")))

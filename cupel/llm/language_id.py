@@ -85,7 +85,7 @@ def train_language_model(docs: DataFrame, max_bytes_per_language: int = 1 << 20,
         if not languages:
             return model
 
-        chosen = bounded_sample(sizes, F.col("lang"), cost, max_bytes_per_language)
+        chosen = bounded_sample(sizes, F.col("lang"), cost, max_bytes_per_language, within=workspace)
         label = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label")
         sample, measured = workspace.store_measured(
             _valid_texts(labelled.join(F.broadcast(chosen), "doc_id", "left_semi"), label),

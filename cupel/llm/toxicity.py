@@ -71,8 +71,8 @@ def learn_lexicon(
     """
     with corpus_workspace(docs.sparkSession) as workspace:
         verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-        chosen = verdicts.join(bounded_sample(verdicts, F.col("toxic"), F.lit(1), max_documents_per_label), "doc_id")
-        labelled = texts_of(identified(docs)).join(F.broadcast(chosen), "doc_id")
+        chosen = bounded_sample(verdicts, F.col("toxic"), F.lit(1), max_documents_per_label, within=workspace)
+        labelled = texts_of(identified(docs)).join(F.broadcast(verdicts.join(chosen, "doc_id")), "doc_id")
         folded = map_chunks(labelled, "doc_id long, text string, toxic boolean", _fold_chunk)
         words = F.array_remove(F.split("text", " "), "")
         n_distinct = F.size(F.array_distinct(words))
