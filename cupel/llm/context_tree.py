@@ -8,6 +8,9 @@ long contexts count only where they have proved themselves.
 The weights depend on counts alone, so the tree is built level by level with aggregations. It then stays fixed, and
 the code length of a byte depends only on its *gram*: the byte with its full context, packed into one number with the
 nearest bytes lowest. A node is packed alike, with the bits already decided, behind a leading 1, in the lowest byte.
+
+All joins are hinted to merge. Spark would judge the tables by their Parquet files, where a gram takes a few bytes,
+and broadcast millions of decisions that take a hundred times as much memory.
 """
 
 from __future__ import annotations
@@ -81,7 +84,7 @@ def _code_lengths(grams: DataFrame, depth: int, workspace: Workspace) -> DataFra
         "shiftright(key, place) & 1 AS bit",
     )
     leaves = _predictions(_weighted_levels(decisions, depth, workspace))
-    costs = decisions.join(leaves, "node").groupBy("key", "frequency")
+    costs = decisions.join(leaves.hint("merge"), "node").groupBy("key", "frequency")
     return costs.agg(F.expr("-sum(log2(if(bit = 1, p_one, p_zero)))").alias("weight"))
 
 
@@ -124,7 +127,7 @@ def _predictions(levels: list[DataFrame]) -> DataFrame:
     mixed = descend(levels[0].selectExpr("*", "0D AS p_zero", "0D AS p_one", "1D AS undecided"))
     for n_bytes, level in enumerate(levels[1:], start=1):
         children = level.withColumn("parent", F.expr(f"node & {_low_bytes(n_bytes)}L"))
-        mixed = descend(children.join(mixed.withColumnRenamed("node", "parent"), "parent"))
+        mixed = descend(children.join(mixed.withColumnRenamed("node", "parent").hint("merge"), "parent"))
     return mixed.drop("undecided")
 
 

@@ -90,7 +90,8 @@ def sum_key_weights(
 
     ddl = "doc_id long, key long, subtotal struct<n_keys: long, n_found: long, total: double>"
     requests = map_partitions(texts.select("doc_id", "text"), ddl, look_up)
-    answers = skew_safe_join(requests, weights.select("key", "weight"), ["key"])
+    # A table that looks small enough to broadcast as Parquet is many times larger as a hash table.
+    answers = skew_safe_join(requests, weights.select("key", "weight").hint("merge"), ["key"])
     return answers.groupBy("doc_id").agg(
         F.sum("subtotal.n_keys").alias("n_keys"),
         F.sum(F.coalesce("subtotal.n_found", F.col("weight").isNotNull().cast("long"))).alias("n_found"),

@@ -5,12 +5,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cupel import runtime
 from cupel.llm.context_tree import context_tree_scores
 from cupel.llm.kneser_ney import classify_quality, perplexities, train_kneser_ney, with_language_thresholds
+from cupel.llm.queries import document_code_lengths
 from cupel.llm.unigram import unigram_scores
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, final_plan, rows
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 50])
@@ -35,6 +37,22 @@ def test_an_untrained_context_tree_spends_eight_bits_on_each_byte_of_any_text(do
     assert_same_rows(scores.select("doc_id", "n_bytes", "bits_per_byte"), expected)
 
 
+def test_code_lengths_broadcast_no_table_that_grows_with_the_corpus(spark, docs_of, tmp_path, monkeypatch):
+    docs_of({doc: prose(doc, 30) for doc in range(10)}).write.parquet(str(tmp_path / "documents.parquet"))
+    session, plans, store = spark.newSession(), [], runtime._through_parquet
+
+    def explained(df, path):
+        # The queries of other tests store tables meanwhile.
+        if df.sparkSession is session:
+            plans.append(final_plan(df))
+        return store(df, path)
+
+    monkeypatch.setattr(runtime, "_through_parquet", explained)
+    assert runtime.materialize(document_code_lengths(session, str(tmp_path))).count() == 10
+    joins = [plan for plan in plans if "Join" in plan]
+    assert joins and sum(plan.count("BroadcastExchange") for plan in joins) == 0
+
+
 @pytest.mark.parametrize(("order", "max_broadcast_keys"), [(1, 0), (3, 300)])
 def test_summed_ngram_weights_equal_recursive_kneser_ney(docs_of, odd_docs, order, max_broadcast_keys):
     trusted = {doc: ODD_TEXTS[doc] for doc in (-1, 2, 7, 9, 10, 13, 16)}
