@@ -7,6 +7,8 @@ joined to the table shard by shard.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -15,15 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import CHUNK_BYTES, Columns, chunks, map_partitions
+from cupel.llm.arrays import CHUNK_BYTES, Columns, chunks, map_partitions, map_shards, pack_by_shard, scramble, unpack
 from cupel.llm.screens import bloom_filter, may_hold
-from cupel.operators.joins import skew_safe_join
+from cupel.runtime import shuffle_partitions
 
 # For a chunk of texts, blocks of 64-bit keys together with the number of each key's text.
 KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 MAX_BROADCAST_KEYS = 1 << 19
 _MAX_TALLIED_KEYS = 1 << 20
+_WEIGHTS_PER_SHARD = 1 << 19
+_PACKED_AT_ONCE = 1 << 19
+
+_PACKED_DDL = "shard int, key binary, weight binary, doc_id binary, n_keys binary, n_found binary, total binary"
+_SUMS_DDL = "doc_id long, n_keys long, n_found long, total double"
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
@@ -83,20 +90,57 @@ def sum_key_weights(
                 n_missed += np.bincount(owners[missed], minlength=len(doc_ids))
                 total += np.bincount(owners, common_weights[places], len(doc_ids))
                 asked = missed[may_hold(bloom.value, keys[missed])] if screen else missed
-                yield {"doc_id": doc_ids[owners[asked]], "key": keys[asked]}
+                yield {"key": keys[asked], "doc_id": doc_ids[owners[asked]]}
             # A text's subtotal rides through the join under its id as key, which spreads those rows evenly.
-            subtotal = pa.StructArray.from_arrays([n_keys, n_keys - n_missed, total], ["n_keys", "n_found", "total"])
-            yield {"doc_id": doc_ids, "key": doc_ids, "subtotal": subtotal}
-
-    ddl = "doc_id long, key long, subtotal struct<n_keys: long, n_found: long, total: double>"
-    requests = map_partitions(texts.select("doc_id", "text"), ddl, look_up)
-    # A table that looks small enough to broadcast as Parquet is many times larger as a hash table.
-    answers = skew_safe_join(requests, weights.select("key", "weight").hint("merge"), ["key"])
-    return answers.groupBy("doc_id").agg(
-        F.sum("subtotal.n_keys").alias("n_keys"),
-        F.sum(F.coalesce("subtotal.n_found", F.col("weight").isNotNull().cast("long"))).alias("n_found"),
-        F.sum(F.coalesce("subtotal.total", "weight")).alias("total"),
-    )
+            yield {"doc_id": doc_ids, "n_keys": n_keys, "n_found": n_keys - n_missed, "total": total}
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({name: batch[name].to_numpy() for name in ("key", "weight")} for batch in batches)
+
+    n_shards = max(shuffle_partitions(texts.sparkSession), math.ceil(weights.count() / _WEIGHTS_PER_SHARD))
+    table = _packed(weights.select("key", "weight"), entries, n_shards)
+    requests = _packed(texts.select("doc_id", "text"), look_up, n_shards)
+    answers = map_shards(requests.union(table), _SUMS_DDL, _answers, n_shards, order=[F.isnull("weight")])
+    return answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in answers.columns[1:]))
+
+
+def _packed(
+    df: DataFrame, blocks_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], n_shards: int
+) -> DataFrame:
+    """Blocks of numbers, packed by the shard of their first column. Those with the same columns are gathered first."""
+
+    def packed(blocks: list[Columns]) -> Columns:
+        columns = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+        return pack_by_shard(scramble(next(iter(columns.values()))) % n_shards, **columns)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pending, n_rows = defaultdict(list), 0
+        for block in blocks_of(batches):
+            pending[tuple(block)].append(block)
+            n_rows += len(next(iter(block.values())))
+            if n_rows >= _PACKED_AT_ONCE:
+                yield from map(packed, pending.values())
+                pending, n_rows = defaultdict(list), 0
+        yield from map(packed, pending.values())
+
+    return map_partitions(df, _PACKED_DDL, pack)
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A shard's part of each text's sums. Its weights come first, and only they are held from batch to batch."""
+    keys, weights = pd.Index([], np.int64), np.empty(0)
+    for batch in batches:
+        if entries := batch.select(["key", "weight"]).drop_null():
+            keys = pd.Index(np.append(keys, unpack(entries["key"], np.int64)))
+            weights = np.append(weights, unpack(entries["weight"], np.float64))
+        if requests := batch.select(["key", "doc_id"]).drop_null():
+            places = keys.get_indexer(unpack(requests["key"], np.int64))
+            owners, doc_ids = pd.factorize(unpack(requests["doc_id"], np.int64)[places >= 0])
+            total = np.bincount(owners, weights[places[places >= 0]])
+            yield {"doc_id": doc_ids, "n_found": np.bincount(owners), "total": total}
+        if subtotals := batch.select(["doc_id", "n_keys", "n_found", "total"]).drop_null():
+            counts = {name: unpack(subtotals[name], np.int64) for name in ("doc_id", "n_keys", "n_found")}
+            yield {**counts, "total": unpack(subtotals["total"], np.float64)}
 
 
 def _commonest(weights: DataFrame, max_keys: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,18 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import Columns, bounds_of, chain, map_chunks, owners_of, ranges
+from cupel.llm.arrays import owners_of, ranges
 from cupel.llm.corpus import bounded_sample, corpus_workspace, identified, texts_of
 from cupel.llm.key_weights import MAX_BROADCAST_KEYS, sum_key_weights
-from cupel.llm.words import TEXT_END, TEXT_START, split_words
+from cupel.llm.ngram_counts import EMPTY_CONTEXT, Level, count_ngrams, ngrams
+from cupel.llm.screens import split_by_ids
 from cupel.operators.joins import skew_safe_join
 from cupel.operators.running_totals import with_running_total
 from cupel.runtime import Workspace, materialize, union_all
 
 # Discounts for the counts 1, 2 and more, where too few n-grams are at hand to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_EMPTY_CONTEXT = 0
-# Each sampled document is charged this much beyond its text, which bounds the number of ids to broadcast.
+# Each sampled document is charged this much beyond its text, which bounds the number of documents in a sample.
 _DOCUMENT_BYTES = 64
 # Quantiles are taken over bands of perplexity that are 0.23% wide.
 _BANDS_PER_DECADE = 1000
@@ -49,74 +49,85 @@ def classify_quality(
     trusted: DataFrame,
     order: int = 3,
     keep_quantile: float = 0.9,
-    max_training_bytes: int = 8 << 20,
+    max_training_bytes: int | None = None,
     fence: float | None = None,
+    n_passes: int = 3,
 ) -> DataFrame:
     """``doc_id, lang, n_tokens, log10_probability, perplexity, threshold, bucket, kept`` of each identified document.
 
-    Training takes a random sample of at most ``max_training_bytes`` of the documents whose ``doc_id`` is in
-    ``trusted``. Scores and thresholds cover all documents: see ``perplexities`` and ``with_language_thresholds``.
+    Training takes all documents whose ``doc_id`` is in ``trusted``, unless the caller asks for a random sample of
+    ``max_training_bytes``. Scores and thresholds cover all documents: see ``perplexities`` and
+    ``with_language_thresholds``. More ``n_passes`` take less disk and more time, and do not change the result.
 
     A model finds its own training texts far less perplexing than others as good, which would bend the quantiles. All
-    texts are therefore dealt into two halves by hash, and each half is scored by a model of the other half's sample.
-    Only if that is empty does it use its own.
+    texts are therefore dealt into two halves by hash, and each half is scored by a model of the other half's trusted
+    texts. Only if there are none does it use its own.
     """
     with corpus_workspace(docs.sparkSession) as workspace:
         docs = identified(docs)
-        texts = texts_of(docs)
-        sizes = texts.select("doc_id", (F.length("text") + _DOCUMENT_BYTES).alias("cost"))
-        candidates = workspace.store(sizes.join(trusted.select("doc_id"), "doc_id", "left_semi"))
-        chosen = bounded_sample(candidates, F.col("cost") > 0, F.col("cost"), max_training_bytes, within=workspace)
-        sample = workspace.store(texts.join(F.broadcast(chosen), "doc_id", "left_semi"))
+        texts, chosen = texts_of(docs), trusted.select("doc_id")
+        if max_training_bytes is not None:
+            sizes = texts.select("doc_id", (F.length("text") + _DOCUMENT_BYTES).alias("cost"))
+            candidates = workspace.store(sizes.join(chosen, "doc_id", "left_semi"))
+            chosen = bounded_sample(candidates, F.col("cost") > 0, F.col("cost"), max_training_bytes, within=workspace)
+        training = split_by_ids(texts, chosen)[0].join(chosen.hint("merge"), "doc_id", "left_semi")
 
         in_first_half, scores = F.xxhash64("text") < 0, []
         for half in (in_first_half, ~in_first_half):
-            others = sample.where(~half)
-            model = train_kneser_ney(sample if others.isEmpty() else others, order, within=workspace)
-            scores.append(workspace.store(_perplexities(texts.where(half), model)))
+            others, own = workspace.store(training.where(~half)), texts.where(half)
+            model = train_kneser_ney(training if others.isEmpty() else others, order, workspace, own, n_passes)
+            workspace.release(others)
+            scores.append(workspace.store(_perplexities(own, model)))
             workspace.release(model.weights)
-        scored = workspace.store(docs.select("doc_id", "lang").join(union_all(scores), "doc_id"))
+        scored = workspace.store(docs.select("doc_id", "lang").join(union_all(scores).hint("merge"), "doc_id"))
         return with_language_thresholds(scored, keep_quantile, fence)
 
 
-def train_kneser_ney(docs: DataFrame, order: int = 3, within: Workspace | None = None) -> NgramModel:
+def train_kneser_ney(
+    docs: DataFrame,
+    order: int = 3,
+    within: Workspace | None = None,
+    only_for: DataFrame | None = None,
+    n_passes: int = 1,
+) -> NgramModel:
     """Estimate a model from all rows of ``docs``. It lasts as long as the workspace it is made ``within``, if any.
 
     Tokens are the words between white space, with A to Z in lower case, and an end marker. N-grams are compared by
     hash. All unseen words count as one more word of the vocabulary; without rows, that word has probability 1.
+
+    A model that is ``only_for`` some documents leaves out weights that they never look up. It gives them the scores
+    of the whole model, and must score no others. The n-grams are counted in ``n_passes``: see ``count_ngrams``.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or n_passes < 1:
+        raise ValueError("order must be at least 1" if order < 1 else "n_passes must be at least 1")
     with corpus_workspace(docs.sparkSession, within) as workspace:
-        levels = _adjusted_counts(docs, order, workspace)
-        uniform = 1 / (levels[0][0].count() + 1)
+        with corpus_workspace(docs.sparkSession) as counting:
+            wanted = None if only_for is None else texts_of(only_for)
+            levels = count_ngrams(texts_of(docs), wanted, order, n_passes, counting)
+            uniform = 1 / (levels[0].grams.count() + 1)
+            discounted = [_discounted(level, workspace) for level in levels]
+
         parts, lower = [], None
-        for n, (level, discounts) in enumerate(levels, start=1):
-            grams = level.select(
-                F.col(f"gram_{n}").alias("key"),
-                F.col(f"context_{n}").alias("context"),
-                F.col(f"gram_{max(n - 1, 1)}").alias("suffix"),
-                "frequency",
-                "count",
-                F.element_at(F.lit(list(discounts)), F.least("count", F.lit(3)).cast("int")).alias("discount"),
-            )
-            contexts = grams.groupBy("context").agg(
-                F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
-            )
-            grams = skew_safe_join(grams, contexts, ["context"])
-            grams = skew_safe_join(grams, lower, ["suffix"]) if n > 1 else grams.withColumn("lower", F.lit(uniform))
-            probability = "((count - discount) / total + backoff * lower)"
+        for n, (grams, contexts) in enumerate(discounted, start=1):
+            if n == 1:
+                joined = grams.join(F.broadcast(contexts), "context").withColumn("lower", F.lit(uniform))
+            else:
+                joined = skew_safe_join(grams, contexts.hint("merge"), ["context"])
+                # Only an n-gram that was wanted by chance can lack its suffix, and no text looks it up.
+                joined = skew_safe_join(joined, lower.hint("merge"), ["suffix"], "inner")
+            probability = "(discounted / total + backoff * lower)"
             estimated = workspace.store(
-                grams.selectExpr(
+                joined.selectExpr(
                     "key", "frequency", f"{probability} AS p", f"log10({probability} / backoff / lower) AS weight"
                 )
             )
+            workspace.release(grams)
             lower = estimated.selectExpr("key AS suffix", "p AS lower")
             backoffs = contexts.selectExpr("context AS key", "1L AS frequency", "log10(backoff) AS weight")
             parts += [estimated.drop("p"), backoffs]
 
         summed = union_all(parts).groupBy("key").agg(F.max("frequency").alias("frequency"), F.sum("weight"))
-        root = F.max(F.when(F.col("key") == _EMPTY_CONTEXT, F.col("weight"))).alias("backoff")
+        root = F.max(F.when(F.col("key") == EMPTY_CONTEXT, F.col("weight"))).alias("backoff")
         weights, measured = workspace.store_measured(summed.toDF("key", "frequency", "weight"), root)
         return NgramModel(order, workspace.keep(weights), math.log10(uniform) + (measured["backoff"] or 0.0))
 
@@ -175,28 +186,21 @@ def _perplexities(texts: DataFrame, model: NgramModel, max_broadcast_keys: int =
     )
 
 
-def _adjusted_counts(docs: DataFrame, order: int, workspace: Workspace) -> list[tuple[DataFrame, Sequence[float]]]:
-    """For each order from 1, its n-grams and its discounts.
-
-    ``count`` is the frequency at the highest order, and below it the number of different words seen before.
-    """
-
-    def columns(n: int) -> list[str]:
-        return [f"{kind}_{length}" for length in range(1, n + 1) for kind in ("gram", "context")]
-
-    ddl = ", ".join(f"{name} long" for name in columns(order))
-    level = map_chunks(texts_of(docs), ddl, partial(_training_ngrams, order=order)).withColumn("frequency", F.lit(1))
-    counts_of_counts = [F.count_if(F.col("count") == count).alias(str(count)) for count in range(1, 5)]
-    levels = []
-    for n in range(order, 0, -1):
-        counted = level.groupBy(*columns(n)).agg(F.sum("frequency").alias("frequency"), F.count("*").alias("count"))
-        level, measured = workspace.store_measured(counted, *counts_of_counts)
-        levels.insert(0, (level, _discounts([measured[str(count)] for count in range(1, 5)])))
-    return levels
+def _discounted(level: Level, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of a level's n-grams with their ``discounted`` count, and of ``context, total, backoff``."""
+    count = F.col("count")
+    discount = F.element_at(F.lit(list(_discounts(level.tallies))), F.least(count, F.lit(3)).cast("int"))
+    total, freed = (F.sum(F.col("n_grams") * each) for each in (count, discount))
+    contexts = level.tallies.where("context IS NOT NULL").groupBy("context")
+    return (
+        workspace.store(level.grams.withColumn("discounted", count - discount).drop("count")),
+        workspace.store(contexts.agg(total.alias("total"), (freed / total).alias("backoff"))),
+    )
 
 
-def _discounts(seen: Sequence[int]) -> Sequence[float]:
-    """Chen and Goodman's estimates from the numbers of n-grams that are ``seen`` once, twice, three and four times."""
+def _discounts(tallies: DataFrame) -> Sequence[float]:
+    """Chen and Goodman's estimates from the numbers of n-grams that are seen once, twice, three and four times."""
+    seen = tallies.agg(*(F.sum(F.when(F.col("count") == count, F.col("n_grams"))) for count in range(1, 5))).first()
     if not all(seen):
         return _FALLBACK_DISCOUNTS
     ratio = seen[0] / (seen[0] + 2 * seen[1])
@@ -204,34 +208,9 @@ def _discounts(seen: Sequence[int]) -> Sequence[float]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Per order, the n-gram that ends at each place of the padded texts; each text's first token and token count."""
-    words = split_words(texts)
-    n_words = words.counts()
-    bounds = bounds_of(n_words + order)
-    firsts = bounds[:-1] + order - 1
-    tokens = np.full(bounds[-1], TEXT_START)
-    tokens[ranges(firsts, n_words)] = words.hashes()
-    tokens[bounds[1:] - 1] = TEXT_END
-    grams = [tokens]
-    for _ in range(1, order):
-        grams.append(chain(np.roll(grams[-1], 1), tokens))
-    return grams, firsts, n_words + 1
-
-
-def _training_ngrams(chunk: pa.RecordBatch, order: int) -> Iterator[Columns]:
-    grams, firsts, n_tokens = _ngrams(chunk["text"], order)
-    places = ranges(firsts, n_tokens)
-    yield {
-        "context_1": np.full(len(places), _EMPTY_CONTEXT),
-        **{f"context_{n}": gram[places - 1] for n, gram in enumerate(grams[:-1], start=2)},
-        **{f"gram_{n}": gram[places] for n, gram in enumerate(grams, start=1)},
-    }
-
-
 def _scored_ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The n-grams that end at each token, and the start markers, which are contexts only."""
-    grams, firsts, n_tokens = _ngrams(texts, order)
+    grams, firsts, n_tokens = ngrams(texts, order)
     places, owners = ranges(firsts, n_tokens), owners_of(n_tokens)
     for gram in grams:
         yield gram[places], owners

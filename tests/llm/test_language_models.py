@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cupel import runtime
 from cupel.llm.context_tree import context_tree_scores
 from cupel.llm.kneser_ney import classify_quality, perplexities, train_kneser_ney, with_language_thresholds
+from cupel.llm.ngram_counts import count_ngrams
 from cupel.llm.queries import document_code_lengths
 from cupel.llm.unigram import unigram_scores
 from tests.llm import brute_force
@@ -102,3 +103,40 @@ def test_no_text_is_scored_by_a_model_that_has_seen_it_or_its_copy(frame):
     judged = classify_quality(docs, docs.where("doc_id < 12"), order=2)
     expected = [(doc, models[half_of[doc]].log10_probability(text)) for doc, text in texts.items()]
     assert_same_rows(judged.select("doc_id", "log10_probability"), expected)
+
+
+def test_quality_is_learned_from_every_trusted_text_however_large(frame):
+    texts = {doc: prose(doc, 40) + " " * (1 << 20) for doc in range(12)}
+    docs = frame("doc_id long, text string, lang string", [(doc, text, "aa") for doc, text in texts.items()])
+    docs = runtime.materialize(docs)
+    half_of = dict(rows(docs.selectExpr("doc_id", "xxhash64(text) < 0")))
+    models = {
+        half: brute_force.KneserNey([texts[doc] for doc in texts if half_of[doc] != half], 3) for half in (False, True)
+    }
+    expected = [(doc, models[half_of[doc]].log10_probability(text)) for doc, text in texts.items()]
+    assert_same_rows(classify_quality(docs, docs).select("doc_id", "log10_probability"), expected)
+
+
+@pytest.mark.parametrize(("order", "n_passes"), [(1, 1), (2, 1), (3, 2), (4, 3)])
+def test_a_model_for_given_texts_is_smaller_and_scores_them_alike(docs_of, monkeypatch, order, n_passes):
+    monkeypatch.setattr("cupel.llm.ngram_counts._WINDOWS_PER_SHARD", 5000)
+    monkeypatch.setattr("cupel.llm.ngram_counts._CROWDED_FROM", 3)
+    trusted = {**ODD_TEXTS, 100: "one"}
+    texts = {**{doc: ODD_TEXTS[doc] for doc in range(-1, 13)}, 100: prose("new", 2000)}
+    expected = brute_force.KneserNey(trusted.values(), order)
+
+    model = train_kneser_ney(docs_of(trusted).coalesce(2), order, only_for=docs_of(texts), n_passes=n_passes)
+    scores = perplexities(docs_of(texts), model).select("doc_id", "log10_probability")
+    assert_same_rows(scores, [(doc, expected.log10_probability(text)) for doc, text in texts.items()])
+    assert order == 1 or model.weights.count() < sum(map(len, expected.counts.values())) / 2
+
+
+def test_ngrams_that_are_kept_by_chance_change_no_score(docs_of, monkeypatch):
+    def with_all_trigrams(texts, wanted, *settings):
+        return [*count_ngrams(texts, wanted, *settings)[:2], count_ngrams(texts, None, *settings)[2]]
+
+    monkeypatch.setattr("cupel.llm.kneser_ney.count_ngrams", with_all_trigrams)
+    trusted, text = prose("trusted", 2000), prose("new", 100)
+    model = train_kneser_ney(docs_of({1: trusted}), only_for=docs_of({2: text}))
+    scores = perplexities(docs_of({2: text}), model).select("doc_id", "log10_probability")
+    assert_same_rows(scores, [(2, brute_force.KneserNey([trusted], 3).log10_probability(text))])
