@@ -2,7 +2,8 @@
 
 A language model whose log probability is a sum over n-grams is such a table. Only its commonest keys are
 broadcast. They are the ones that would skew a join, and they account for most lookups. The other keys are
-joined to the table shard by shard.
+joined to the table shard by shard. A text's keys are spread over the shards, so the answers are packed like the
+requests: a row for each text and shard would grow with both.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,14 +25,17 @@ from cupel.runtime import shuffle_partitions
 
 # For a chunk of texts, blocks of 64-bit keys together with the number of each key's text.
 KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
+_BlocksOf = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 MAX_BROADCAST_KEYS = 1 << 19
 _MAX_TALLIED_KEYS = 1 << 20
+_MAX_SUMMED_TEXTS = 1 << 19
 _WEIGHTS_PER_SHARD = 1 << 19
 _PACKED_AT_ONCE = 1 << 19
 
 _PACKED_DDL = "shard int, key binary, weight binary, doc_id binary, n_keys binary, n_found binary, total binary"
 _SUMS_DDL = "doc_id long, n_keys long, n_found long, total double"
+_SUM_TYPES = {"doc_id": np.int64, "n_keys": np.int64, "n_found": np.int64, "total": np.float64}
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
@@ -56,8 +61,8 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
         if tallies:
             yield dict(zip(names, merged(tallies)))
 
-    partial = map_partitions(texts.select("text", "trains"), "key long, frequency long, n_train long", count)
-    return partial.groupBy("key").agg(F.sum("frequency").alias("frequency"), F.sum("n_train").alias("n_train"))
+    tallied = map_partitions(texts.select("text", "trains"), "key long, frequency long, n_train long", count)
+    return tallied.groupBy("key").agg(F.sum("frequency").alias("frequency"), F.sum("n_train").alias("n_train"))
 
 
 def sum_key_weights(
@@ -97,20 +102,22 @@ def sum_key_weights(
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ({name: batch[name].to_numpy() for name in ("key", "weight")} for batch in batches)
 
-    n_shards = max(shuffle_partitions(texts.sparkSession), math.ceil(weights.count() / _WEIGHTS_PER_SHARD))
-    table = _packed(weights.select("key", "weight"), entries, n_shards)
-    requests = _packed(texts.select("doc_id", "text"), look_up, n_shards)
-    answers = map_shards(requests.union(table), _SUMS_DDL, _answers, n_shards, order=[F.isnull("weight")])
-    return answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in answers.columns[1:]))
+    n_text_shards = shuffle_partitions(texts.sparkSession)
+    n_shards = max(n_text_shards, math.ceil(weights.count() / _WEIGHTS_PER_SHARD))
+    table = map_partitions(weights.select("key", "weight"), _PACKED_DDL, _packing(entries, n_shards))
+    requests = map_partitions(texts.select("doc_id", "text"), _PACKED_DDL, _packing(look_up, n_shards))
+    answer = _packing(_answers, n_text_shards)
+    answers = map_shards(requests.union(table), _PACKED_DDL, answer, n_shards, order=[F.isnull("weight")])
+    add_up = partial(_sums, max_texts=_MAX_SUMMED_TEXTS)
+    sums = map_shards(answers.select("shard", *_SUM_TYPES), _SUMS_DDL, add_up, n_text_shards)
+    return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
 
 
-def _packed(
-    df: DataFrame, blocks_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], n_shards: int
-) -> DataFrame:
-    """Blocks of numbers, packed by the shard of their first column. Those with the same columns are gathered first."""
+def _packing(blocks_of: _BlocksOf, n_shards: int) -> _BlocksOf:
+    """Packs blocks of numbers by the shard of their first column. Those with the same columns are gathered first."""
 
     def packed(blocks: list[Columns]) -> Columns:
-        columns = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+        columns = _gathered(blocks)
         return pack_by_shard(scramble(next(iter(columns.values()))) % n_shards, **columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -123,7 +130,7 @@ def _packed(
                 pending, n_rows = defaultdict(list), 0
         yield from map(packed, pending.values())
 
-    return map_partitions(df, _PACKED_DDL, pack)
+    return pack
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -137,10 +144,30 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             places = keys.get_indexer(unpack(requests["key"], np.int64))
             owners, doc_ids = pd.factorize(unpack(requests["doc_id"], np.int64)[places >= 0])
             total = np.bincount(owners, weights[places[places >= 0]])
-            yield {"doc_id": doc_ids, "n_found": np.bincount(owners), "total": total}
-        if subtotals := batch.select(["doc_id", "n_keys", "n_found", "total"]).drop_null():
-            counts = {name: unpack(subtotals[name], np.int64) for name in ("doc_id", "n_keys", "n_found")}
-            yield {**counts, "total": unpack(subtotals["total"], np.float64)}
+            yield {"doc_id": doc_ids, "n_keys": np.zeros_like(doc_ids), "n_found": np.bincount(owners), "total": total}
+        if subtotals := batch.select(list(_SUM_TYPES)).drop_null():
+            yield _unpacked_sums(subtotals)
+
+
+def _sums(batches: Iterator[pa.RecordBatch], max_texts: int) -> Iterator[Columns]:
+    """A shard's answers added up by text. A text gets one row, unless the shard has more than ``max_texts``."""
+    held = []
+    for batch in batches:
+        parts = _gathered([*held, _unpacked_sums(batch)])
+        owners, doc_ids = pd.factorize(parts.pop("doc_id"))
+        sums = {name: np.bincount(owners, values).astype(values.dtype) for name, values in parts.items()}
+        held = [{"doc_id": doc_ids, **sums}]
+        if len(doc_ids) > max_texts:
+            yield held.pop()
+    yield from held
+
+
+def _unpacked_sums(batch: pa.RecordBatch) -> Columns:
+    return {name: unpack(batch[name], kind) for name, kind in _SUM_TYPES.items()}
+
+
+def _gathered(blocks: list[Columns]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
 
 
 def _commonest(weights: DataFrame, max_keys: int) -> tuple[np.ndarray, np.ndarray]:

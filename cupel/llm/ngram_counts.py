@@ -36,7 +36,7 @@ from cupel.llm.arrays import (
     ranges,
     run_bounds,
 )
-from cupel.llm.words import TEXT_END, TEXT_START, split_words
+from cupel.llm.words import TEXT_END, TEXT_START, hashed_words
 from cupel.runtime import Workspace, union_all
 
 EMPTY_CONTEXT = 0
@@ -63,12 +63,11 @@ class Level(NamedTuple):
 
 def ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Per order, the n-gram that ends at each place of the padded texts; each text's first token and token count."""
-    words = split_words(texts)
-    n_words = words.counts()
+    words, n_words = hashed_words(texts)
     bounds = bounds_of(n_words + order)
     firsts = bounds[:-1] + order - 1
     tokens = np.full(bounds[-1], TEXT_START)
-    tokens[ranges(firsts, n_words)] = words.hashes()
+    tokens[ranges(firsts, n_words)] = words
     tokens[bounds[1:] - 1] = TEXT_END
     grams = [tokens]
     for _ in range(1, order):

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cupel.llm.arrays import binary_array, bounds_of, concatenated, owners_of
+from cupel.llm.arrays import binary_array, bounds_of, concatenated, eight_bytes_at, owners_of, scramble
 
 # Sets of bytes that separate words. Bytes beyond ASCII always belong to a word.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -22,6 +22,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 TEXT_START = np.uint64(xxhash.xxh3_64_intdigest(b" start "))
 TEXT_END = np.uint64(xxhash.xxh3_64_intdigest(b" end "))
 
+# Words of up to this many bytes are hashed side by side, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD_BYTES = 32
+
 
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[codes[bounds[i] : bounds[i + 1]]]``."""
@@ -68,3 +71,29 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     letters = data.translate(bytes(range(256)).lower() if lower else None, separators)
     encoded = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds))
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word between white space, with A to Z in lower case, and each text's number of words.
+
+    This spares the vocabulary, which is most of the cost of ``split_words``. The hashes are not ``word_hashes``.
+    """
+    parts = texts.cast(pa.large_binary()).to_pylist()
+    data = b" ".join([b"", *parts, b" " * 7]).lower()
+    codes = np.frombuffer(data, np.uint8)
+    blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    def leading(places: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        return eight_bytes_at(data)[places] >> (64 - 8 * np.minimum(n_bytes, 8)).view(np.uint64)
+
+    hashes = scramble(scramble(lengths) + leading(starts, lengths))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = scramble(hashes[longer] + leading(starts[longer] + done, left))
+        longer = longer[left > 8]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = word_hashes([data[start : start + length] for start, length in spans])
+    return hashes, np.diff(np.searchsorted(starts, bounds_of([len(part) + 1 for part in parts])))

@@ -2,15 +2,18 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cupel import runtime
+from cupel.llm.arrays import map_shards
 from cupel.llm.context_tree import context_tree_scores
 from cupel.llm.kneser_ney import classify_quality, perplexities, train_kneser_ney, with_language_thresholds
 from cupel.llm.ngram_counts import count_ngrams
 from cupel.llm.queries import document_code_lengths
 from cupel.llm.unigram import unigram_scores
+from cupel.llm.words import hashed_words
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import assert_same_rows, final_plan, rows
@@ -22,6 +25,47 @@ def test_unigram_scores(odd_docs, max_broadcast_keys):
     assert_same_rows(scores, brute_force.unigram_scores(ODD_TEXTS, lambda doc: doc % 3))
 
 
+@pytest.mark.parametrize("n_shards", [2, 10])
+def test_lookups_make_no_more_rows_than_there_are_texts(spark, monkeypatch, n_shards):
+    session, n_rows = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", n_shards)
+
+    def counted(*arguments, **options):
+        df = map_shards(*arguments, **options)
+        # The queries of other tests look up weights meanwhile.
+        if df.sparkSession is session:
+            n_rows.append(df.count())
+        return df
+
+    monkeypatch.setattr("cupel.llm.key_weights.map_shards", counted)
+    texts = {doc: prose(doc, 50) for doc in range(300)}
+    docs = runtime.literal_frame(session, texts.items(), "doc_id long, text string")
+    scores = unigram_scores(docs, F.lit(True), max_broadcast_keys=0)
+    assert_same_rows(scores, brute_force.unigram_scores(texts, lambda doc: True))
+    assert max(n_rows) <= len(texts)
+
+
+def test_a_shard_with_more_texts_than_a_task_holds_is_summed_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("cupel.llm.key_weights._MAX_SUMMED_TEXTS", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    docs = runtime.literal_frame(session, ODD_TEXTS.items(), "doc_id long, text string")
+    scores = unigram_scores(docs, F.expr("doc_id % 3 != 0"), max_broadcast_keys=0)
+    assert_same_rows(scores, brute_force.unigram_scores(ODD_TEXTS, lambda doc: doc % 3))
+
+
+def test_words_of_any_length_share_a_hash_only_if_they_are_equal():
+    # Made up for the test: words that differ in one byte or in their length alone, and every byte between letters.
+    spelled = [bytes(n) + letter + bytes(m) for n in range(42) for m in range(42) for letter in (b"\0", b"a", b"A")]
+    texts = [b" ".join(spelled), *(b"x%cy" % code for code in range(256)), *reversed(spelled)]
+    texts += [(text or "").encode() for text in ODD_TEXTS.values()]
+    words = [word for text in texts for word in text.lower().split()]
+    hashes, n_words = hashed_words(pa.array(texts))
+    assert n_words.tolist() == [len(text.split()) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+    assert [part.tolist() for part in hashed_words(pa.array([b"", b" "]))] == [[], [0, 0]]
+
+
 def test_context_tree_from_counts_equals_the_sequential_one(odd_docs):
     texts = {doc: text for doc, text in ODD_TEXTS.items() if doc != 13}
     tree = brute_force.SequentialContextTree(depth=3)
